@@ -1,0 +1,79 @@
+"""Keeping the report, and its readers, up to date while bulletins arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from patchloom import schema
+from patchloom.functions.periods import MICROS_PER_HOUR
+from patchloom.jobs.refresh import StoredReport
+from patchloom.jobs.requests import with_period
+from patchloom.plans.report import REPORT_FIELDS, STANDARD_RULES, ReportSettings
+from patchloom.sources import tables
+from patchloom.sources.files import escape_glob
+from patchloom.sources.keyed_table import KeyedTable
+from patchloom.sources.responses import triage
+from patchloom.sources.scratch import scratch_folder
+from patchloom.streaming.runtime import CATCH_UP, Pace, run, run_batches
+
+NOTICE_HOURS = 14 * 24
+# Requests and copies meet in slots of time this long.
+_SLOT_HOURS = 7 * 24
+
+
+def stream_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: ReportSettings = STANDARD_RULES,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Keep the report current while raw downloads and their reissues arrive, and return the stored report.
+
+    A newer usable copy replaces its feed's month in ``report``, even with no rows. Late, older and repeated copies
+    change nothing. Unusable downloads go to ``quarantine`` with their reason.
+    """
+    output_dir = output_dir or scratch_folder(spark, "live-report")
+    report = StoredReport(spark, f"{output_dir}/report", "fetch_id", settings)
+    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", ["fetch_id"])
+
+    def apply(responses: DataFrame) -> None:
+        bulletins, rejected = triage(responses, REPORT_FIELDS)
+        quarantine.upsert(rejected)
+        report.apply(bulletins)
+
+    arriving = tables.stream_table(spark, data_dir, tables.RESPONSES, schema.RESPONSES, pace.batch_bytes)
+    run_batches(arriving, apply, output_dir, pace)
+    return report.read()
+
+
+def stale_notices(requests: DataFrame, copies: DataFrame) -> DataFrame:
+    """Pair each request with the copies of its bulletin that were fetched within 14 days after it.
+
+    The slot of time is part of the join key. That spreads a busy feed's month over several tasks, and a request
+    is compared only with the copies near it.
+    """
+    slot, notice = _SLOT_HOURS * MICROS_PER_HOUR, NOTICE_HOURS * MICROS_PER_HOUR
+    slots = f"sequence(unix_micros(as_of) DIV {slot}, (unix_micros(as_of) + {notice}) DIV {slot})"
+    asked = with_period(requests).selectExpr("request_id", *schema.FEED_MONTH, "as_of", f"explode({slots}) AS slot")
+    fetched = copies.selectExpr("doc_id", *schema.FEED_MONTH, "fetched_at", f"unix_micros(fetched_at) DIV {slot} AS slot")
+    return (
+        asked.join(fetched, [*schema.FEED_MONTH, "slot"])
+        .where((F.unix_micros("fetched_at") - F.unix_micros("as_of")).between(1, notice))
+        .select("request_id", "doc_id", *schema.FEED_MONTH, "as_of", "fetched_at")
+    )
+
+
+def stream_stale_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Tell users when a newer copy of the bulletin arrives soon after they ran its report.
+
+    Two streams are joined, and Spark's file sink writes each pair to ``notices`` exactly once.
+    """
+    output_dir = output_dir or scratch_folder(spark, "stale-reports")
+    notices = stale_notices(
+        tables.stream_table(spark, data_dir, tables.REQUESTS, schema.REQUESTS, pace.batch_bytes),
+        tables.stream_table(spark, data_dir, tables.ARCHIVE, schema.archive_schema((), tree=False), pace.batch_bytes),
+    )
+    run(spark, notices.writeStream.format("parquet").option("path", f"{output_dir}/notices"), output_dir, pace)
+    return spark.read.schema(notices.schema).parquet(escape_glob(f"{output_dir}/notices"))

@@ -74,6 +74,8 @@ def busiest_cves(updates: DataFrame) -> DataFrame:
         .withColumn("tier", F.expr(f"spark_partition_id() DIV {_SKETCH_MERGE_FAN_IN}"))
         .groupBy("tier")
         .agg(F.expr(f"approx_top_k_accumulate(cve, {counters}) AS sketch"), F.count("*").alias("total"))
+        # Grouped by a constant, so that no updates give no group; Spark cannot combine zero sketches.
+        .groupBy(F.lit(True))
         .agg(*merged)
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * BUSY_ONE_IN}))", "total")
         .where(f"count * {BUSY_ONE_IN} >= 0.75 * total")

@@ -22,14 +22,16 @@ def has_sql(query: Callable) -> bool:
     return _file_of(query).is_file()
 
 
+def _relations(name: str) -> str:
+    return _file("patchloom.plans", name).read_text(encoding="utf-8")
+
+
+def with_shared_relations(statement: str) -> str:
+    """Make a statement self-contained by putting the relations that it may use in front of it."""
+    inner = statement.replace("$report_relations", _relations("report_relations"))
+    return f"{_relations('shared_relations')}SELECT * FROM (\n{inner}\n)"
+
+
 def sql_of(query: Callable) -> str:
-    """One self-contained statement that returns what the query returns with its default settings."""
-    shared, report, statement = (
-        file.read_text(encoding="utf-8")
-        for file in (
-            _file("patchloom.plans", "shared_relations"),
-            _file("patchloom.plans", "report_relations"),
-            _file_of(query),
-        )
-    )
-    return f"{shared}SELECT * FROM (\n{statement.replace('$report_relations', report)})"
+    """One statement that returns what the query returns with its default settings."""
+    return with_shared_relations(_file_of(query).read_text(encoding="utf-8"))

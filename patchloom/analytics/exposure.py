@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from patchloom.functions.lists import concatenated, joined_distinct, length
 from patchloom.functions.text import squeezed, yes_or_no
-from patchloom.plans.flat_tables import product_table
+from patchloom.plans.flat_tables import entries_per_cve, product_table
 from patchloom.plans.listings import (
     AFFECTED_FIELDS,
     AFFECTS,
     FIX_LISTING_FIELDS,
     IS_FIX,
-    entries_per_cve,
     fields_of,
     is_record,
     listings,

@@ -7,8 +7,8 @@ from patchloom.functions.lists import concatenated, length
 from patchloom.functions.periods import leading_date
 from patchloom.functions.text import normalized
 from patchloom.functions.versions import version_order
-from patchloom.plans.flat_tables import entries
-from patchloom.plans.listings import FIX_LISTING_FIELDS, entries_per_cve, fields_of, fix_records
+from patchloom.plans.flat_tables import entries, entries_per_cve
+from patchloom.plans.listings import FIX_LISTING_FIELDS, fields_of, fix_records
 from patchloom.schema import FEED_MONTH, REMEDIATION_FIX, REMEDIATIONS, REVISIONS, SCORES
 from patchloom.sources.tables import load_current
 

@@ -8,8 +8,7 @@ from patchloom.functions.periods import month_start
 from patchloom.functions.versions import version_order
 from patchloom.operators.nested import with_computed
 from patchloom.operators.ordered import with_previous
-from patchloom.plans.flat_tables import last_entries, product_table
-from patchloom.plans.listings import entries_per_cve
+from patchloom.plans.flat_tables import entries_per_cve, last_entries, product_table
 from patchloom.schema import FEED_MONTH, REVISIONS, SCORES, WHOLE_ENTRY
 from patchloom.sources.scratch import scratch_folder, store
 from patchloom.sources.tables import load_archive, load_current

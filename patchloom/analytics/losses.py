@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from patchloom.functions.lists import at_least_one, concatenated, joined_distinct, product_key
 from patchloom.functions.tree import leaves
-from patchloom.plans.listings import entries_per_cve, is_record, product_records
+from patchloom.plans.flat_tables import entries_per_cve
+from patchloom.plans.listings import is_record, product_records
 from patchloom.schema import DEFAULT_FAMILY, REMEDIATIONS, SCORES, THREATS
 from patchloom.sources.tables import load_archive, load_current
 

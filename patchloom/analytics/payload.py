@@ -10,10 +10,11 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
-from patchloom.sources.responses import accepted, distinct_responses
+from patchloom.operators.nested import with_computed
+from patchloom.sources.responses import accepted
 from patchloom.sources.tables import load_responses
 
 # The JSON name of each type of decoded value. All numbers are decoded as floats.
@@ -21,35 +22,33 @@ JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", boo
 
 
 def _walk_bodies(responses: DataFrame, walk: Callable[[dict], Iterable[tuple]], columns: str) -> DataFrame:
-    """Replace each ``body`` with the rows that ``walk`` draws from its decoded document."""
-    carried = responses.drop("body").schema
-    found = StructType.fromDDL(columns)
-    kinds = to_arrow_schema(found).types
+    """The rows that ``walk`` draws from each usable response's decoded body, once per download attempt.
 
-    def to_arrow(values: tuple, kind: pyarrow.DataType) -> pyarrow.Array:
+    Repeated responses are removed after the walk, so what is shuffled is its findings and not the bodies.
+    """
+    findings = ArrayType(StructType.fromDDL(columns))
+    arrow_type = to_arrow_type(findings)
+
+    def encodable(row: tuple) -> tuple:
+        return tuple(cell.encode(errors="replace") if isinstance(cell, str) else cell for cell in row)
+
+    @F.arrow_udf(findings)
+    def walk_batch(bodies: pyarrow.Array) -> pyarrow.Array:
+        found = [list(walk(json.loads(body.as_py(), parse_int=float))) for body in bodies]
         try:
-            return pyarrow.array(values, kind)
+            return pyarrow.array(found, arrow_type)
         except UnicodeEncodeError:
             # JSON can spell half a surrogate pair, which UTF-8 cannot hold; it becomes "?" as in Spark's parser.
-            return pyarrow.array([value and value.encode(errors="replace") for value in values], kind)
-
-    def walk_batches(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        for batch in batches:
-            origins, rows = [], []
-            for origin, body in enumerate(batch["body"]):
-                rows.extend(walk(json.loads(body.as_py(), parse_int=float)))
-                origins.extend([origin] * (len(rows) - len(origins)))
-            if rows:
-                cells = [*batch.select(carried.names).take(origins).columns, *map(to_arrow, zip(*rows), kinds)]
-                yield pyarrow.record_batch(cells, [*carried.names, *found.names])
+            return pyarrow.array([list(map(encodable, rows)) for rows in found], arrow_type)
 
-    return responses.mapInArrow(walk_batches, StructType([*carried, *found]))
+    walked = with_computed(accepted(responses), "findings", walk_batch("body")).drop("body")
+    return walked.dropDuplicates(["fetch_id"]).selectExpr("*", "inline(findings)").drop("findings")
 
 
 def observed_paths(responses: DataFrame) -> DataFrame:
     """Per JSON path and type in the usable responses, how many responses and feeds show it, and when."""
 
-    def typed_paths(document: dict) -> Iterator[tuple[str, str]]:
+    def typed_paths(document: dict) -> list[tuple[str, str]]:
         # All values at one path are handled together, so a path is spelt out once however often it occurs.
         seen = set()
         pending = [(key, [value]) for key, value in document.items()]
@@ -63,11 +62,10 @@ def observed_paths(responses: DataFrame) -> DataFrame:
                 objects = [value for value in values if type(value) is dict]
                 for key in set().union(*objects):
                     pending.append((f"{path}.{key}", [value[key] for value in objects if key in value]))
-        return iter(seen)
+        return sorted(seen)
 
-    usable = accepted(distinct_responses(responses)).select("feed_id", "fetched_at", "body")
     return (
-        _walk_bodies(usable, typed_paths, "json_path string, json_type string")
+        _walk_bodies(responses, typed_paths, "json_path string, json_type string")
         .groupBy("json_path", "json_type")
         .agg(
             F.count("*").alias("responses"),
@@ -100,7 +98,7 @@ def entry_fields(responses: DataFrame) -> DataFrame:
                 yield entry_index, name, JSON_TYPES[kind], text, number
 
     columns = "entry_index int, field_name string, json_type string, text_value string, number_value double"
-    return _walk_bodies(accepted(distinct_responses(responses)).select("fetch_id", "body"), flat_values, columns)
+    return _walk_bodies(responses, flat_values, columns).drop("feed_id", "doc_key", "fetched_at")
 
 
 def raw_entry_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchloom.operators.overlap import overlapping_sets
@@ -22,11 +22,11 @@ _MENTION_FIELDS = (*AFFECTED_FIELDS, f"{THREATS}.ProductID", f"{REMEDIATIONS}.Pr
 def cooccurrence_rules(affected: DataFrame, least_shared: int = LEAST_SHARED_CVES) -> DataFrame:
     """Per feed, each ordered pair of products that enough CVEs affect together, with its CVE counts.
 
-    ``affected`` has ``feed_id``, ``cve`` and ``product_id``.
+    ``affected`` has distinct rows of ``feed_id``, ``cve`` and ``product_id``.
     """
     members = affected.selectExpr("feed_id", "product_id AS set_id", "cve AS element")
     both_ways = "stack(2, set_a, set_b, size_a, size_b, set_b, set_a, size_b, size_a)"
-    return overlapping_sets(members, lambda size: F.lit(least_shared), ["feed_id"]).selectExpr(
+    return overlapping_sets(members, least_shared, scope=["feed_id"]).selectExpr(
         "feed_id", f"{both_ways} AS (product_a, product_b, cves_a, cves_b)", "shared AS shared_cves"
     )
 
@@ -56,23 +56,17 @@ def product_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_pairs(bulletins: DataFrame, least_similarity: Fraction = LEAST_SIMILARITY) -> DataFrame:
     """All pairs of products, in any feeds, whose sets of CVEs have at least the given Jaccard similarity."""
-
-    def share_of(size: Column) -> Column:
-        return F.ceil(size * least_similarity.numerator / least_similarity.denominator)
-
     members = affected_products(bulletins).selectExpr("struct(feed_id, product_id) AS set_id", "cve AS element")
-    return (
-        overlapping_sets(materialize(members.distinct()), share_of, least_size=LEAST_PRODUCT_CVES)
-        .withColumn("either", F.expr("size_a + size_b - shared"))
-        .where(F.col("shared") >= share_of(F.col("either")))
-        .selectExpr(
-            "set_a.feed_id AS feed_a",
-            "set_a.product_id AS product_a",
-            "set_b.feed_id AS feed_b",
-            "set_b.product_id AS product_b",
-            "shared AS shared_cves",
-            "shared / either AS similarity",
-        )
+    pairs = overlapping_sets(
+        materialize(members.distinct()), least_similarity=least_similarity, least_size=LEAST_PRODUCT_CVES
+    )
+    return pairs.selectExpr(
+        "set_a.feed_id AS feed_a",
+        "set_a.product_id AS product_a",
+        "set_b.feed_id AS feed_b",
+        "set_b.product_id AS product_b",
+        "shared AS shared_cves",
+        "shared / (size_a + size_b - shared) AS similarity",
     )
 
 
@@ -85,7 +79,7 @@ def suggest_products(bulletins: DataFrame, least_likelihood: float = LEAST_LIKEL
     """Per feed and CVE, the products that it probably affects although the feed never mentions them for it.
 
     Each affected product vouches for the products that its other CVEs usually hit too. ``likelihood`` is the best
-    such share, with one imagined hit and one miss added so that thin evidence counts for less. ``because_of`` is
+    such share, with one hit and one miss added so that thin evidence counts for less. ``because_of`` is
     the product behind it, ``shared_cves`` the evidence, and ``supporters`` the number of products that vouch.
     Products that the feed calls not affected, or mentions in any other way, are not suggested.
     """

@@ -32,18 +32,20 @@ def _edges(fixes: DataFrame) -> DataFrame:
 
 def _lineage(fixes: DataFrame) -> DataFrame:
     """Every ``source`` fix with each ``target`` that it is or supersedes, and the fewest ``hops`` between them."""
-    paths = shortest_paths(_edges(fixes), ["feed_id"])
-    known = fixes.select(*FIX).union(paths.where("hops = 1").select("feed_id", "target")).distinct()
-    return paths.unionByName(known.selectExpr("feed_id", "fix_id AS source", "fix_id AS target", "0 AS hops"))
+    edges = _edges(fixes)
+    known = fixes.select(*FIX).union(edges.select("feed_id", "target")).distinct()
+    selves = known.selectExpr("feed_id", "fix_id AS source", "fix_id AS target", "0 AS hops")
+    return shortest_paths(edges, "feed_id").unionByName(selves)
 
 
 def final_fixes(bulletins: DataFrame) -> DataFrame:
     """Per fix, the number of fixes that it leads to and that nothing supersedes, and the greatest of them."""
-    lineage = _lineage(_fixes(bulletins))
-    superseded = lineage.where("hops = 1").selectExpr("feed_id", "target AS source", "true AS superseded").distinct()
+    fixes = _fixes(bulletins)
+    superseded = _edges(fixes).selectExpr("feed_id", "target AS source", "true AS superseded").distinct()
     final = "FILTER (WHERE superseded IS NULL)"
     return (
-        lineage.join(materialize(superseded).hint("merge"), ["feed_id", "source"], "left")
+        _lineage(fixes)
+        .join(materialize(superseded).hint("merge"), ["feed_id", "source"], "left")
         .groupBy("feed_id", F.col("target").alias("fix_id"))
         .agg(F.expr(f"count(*) {final} AS final_fixes"), F.expr(f"max(struct(source, hops)) {final} AS latest"))
         .selectExpr(*FIX, "final_fixes", "latest.source AS latest_fix_id", "latest.hops")
@@ -82,7 +84,7 @@ def circles(bulletins: DataFrame) -> DataFrame:
     # Ids cannot fall all the way around a circle, so a feed whose ids only ever fall along its edges has none.
     rising = materialize(edges.where("source < target").select("feed_id").distinct())
     return (
-        shortest_paths(edges.join(rising, "feed_id", "left_semi"), ["feed_id"])
+        shortest_paths(edges.join(rising, "feed_id", "left_semi"), "feed_id")
         .groupBy("feed_id", F.least("source", "target").alias("low"), F.greatest("source", "target").alias("high"))
         .agg(F.count("*").alias("directions"))
         .where("directions = 2")
@@ -131,7 +133,7 @@ def install_plan(bulletins: DataFrame) -> DataFrame:
     fixes = _fixes(bulletins, "cve", "ProductID")
     own = fixes.selectExpr(*FIX, "cve", "explode(ProductID) AS product_id").dropna()
     inherited = (
-        shortest_paths(_edges(fixes), ["feed_id"])
+        shortest_paths(_edges(fixes), "feed_id")
         .join(own.withColumnRenamed("fix_id", "target").hint("merge"), ["feed_id", "target"])
         .selectExpr("feed_id", "source AS fix_id", "cve", "product_id")
     )

@@ -45,29 +45,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def grouped_by(records: Column, field: str) -> Column:
-    """Split a list of records into lists that agree on ``field``, nulls being equal.
+def grouped_by(records: str, field: str) -> Column:
+    """Split the list column ``records`` into lists that agree on ``field``, nulls being equal.
 
-    Records keep their order within a group. Sorting positions by key makes this n log n, where filtering the
-    list once per key would be quadratic.
+    Records keep their order within a group. The positions are sorted by key and cut where the key changes, which
+    is n log n where filtering the list once per key would be quadratic. The three outer lambdas only name a
+    value, as :func:`let` does.
     """
-
-    def cut(items: Column, order: Column) -> Column:
-        size = F.size(order)
-        borders = F.filter(
-            F.sequence(F.lit(0), size),
-            lambda at: (at == 0) | (at == size) | ~F.get(order, at)["key"].eqNullSafe(F.get(order, at - 1)["key"]),
-        )
-        return let(
-            borders,
-            lambda border: F.transform(
-                F.slice(border, 2, size),
-                lambda end, group: F.transform(F.sequence(border[group], end - 1), lambda at: items[order[at]["at"]]),
-            ),
-        )
-
-    def group(items: Column) -> Column:
-        keys = F.transform(items, lambda item, at: F.struct(item[field].alias("key"), at.alias("at")))
-        return let(F.sort_array(keys), lambda order: cut(items, order))
-
-    return let(fill_missing_lists(records), group)
+    keys = f"sort_array(transform(items, (item, at) -> struct(item.{field} AS key, at AS at)))"
+    is_border = "at IN (0, size(sorted)) OR get(sorted, at).key IS DISTINCT FROM get(sorted, at - 1).key"
+    members = "transform(sequence(borders[number], next_border - 1), at -> items[sorted[at].at])"
+    return F.expr(f"""
+        transform(array(coalesce({records}, array())), items ->
+            transform(array({keys}), sorted ->
+                transform(array(filter(sequence(0, size(sorted)), at -> {is_border})), borders ->
+                    transform(slice(borders, 2, size(sorted)), (next_border, number) -> {members})
+                )[0]
+            )[0]
+        )[0]
+    """)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patchloom.functions.lists import SEPARATOR, concatenated, fill_missing_lists, length, let
 from patchloom.functions.tree import leaves
 from patchloom.jobs.ingest import RECORD_COUNTS
-from patchloom.plans.flat_tables import entries
+from patchloom.plans.flat_tables import entries, record_shape
 from patchloom.schema import DEFAULT_FAMILY, PRODUCT_LISTS, SECTIONS, WHOLE_ENTRY, document_schema
 from patchloom.sources.month_folders import JSON_LINES, read_months, replace_months
 from patchloom.sources.scratch import scratch_folder
@@ -34,7 +34,7 @@ def cut_to_family(bulletins: DataFrame, family: str = DEFAULT_FAMILY) -> DataFra
 
     Shape, order and repeats are preserved.
     """
-    fields = bulletins.schema["vulnerability"].dataType.elementType.names
+    fields = record_shape(bulletins).names
 
     def cut_entry(entry: Column, wanted: Column) -> Column:
         parts = {name: _cut_records(entry[name], wanted) if name in PRODUCT_LISTS else entry[name] for name in fields}

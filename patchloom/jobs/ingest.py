@@ -10,7 +10,7 @@ from patchloom.schema import NOTES, REMEDIATIONS, REVISIONS, SCORES, STATUSES, T
 from patchloom.sources import files
 from patchloom.sources.landing import land_documents, read_landed
 from patchloom.sources.month_folders import PARQUET, read_months, replace_months
-from patchloom.sources.responses import IS_ACCEPTED, accepted, classify, decode, distinct_responses, newest_accepted
+from patchloom.sources.responses import IS_ACCEPTED, accepted, classify, decode, distinct_by_month, newest_accepted
 from patchloom.sources.scratch import scratch_folder
 from patchloom.sources.tables import load_responses
 
@@ -32,11 +32,11 @@ def ingest(responses: DataFrame, output_dir: str) -> DataFrame:
     lands in exactly one place however often the job is stopped or repeated. Returns everything stored.
     """
     spark = responses.sparkSession
-    fresh = distinct_responses(responses)
     if files.exists(spark, output_dir) and files.holds_data(spark, output_dir):
         known = spark.read.schema("fetch_id bigint").parquet(files.escape_glob(output_dir))
-        fresh = fresh.join(known.select("fetch_id"), "fetch_id", "left_anti")
-    judged = classify(fresh).withColumn("state", F.expr(f"if({IS_ACCEPTED}, 'accepted', 'quarantined')"))
+        responses = responses.join(known.select("fetch_id"), "fetch_id", "left_anti")
+    state = F.expr(f"if({IS_ACCEPTED}, 'accepted', 'quarantined')")
+    judged = classify(distinct_by_month(responses)).withColumn("state", state)
     judged.write.partitionBy("state", "doc_key").parquet(output_dir, mode="append")
     return read_months(spark, output_dir, PARQUET, judged.schema)
 
@@ -68,7 +68,7 @@ def read_bulletins(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def store_decoded(responses: DataFrame, output_dir: str) -> DataFrame:
     """Decode every usable response once into a nested table divided by month, and return that table."""
-    decoded = decode(accepted(distinct_responses(responses)))
+    decoded = decode(accepted(distinct_by_month(responses)))
     replace_months(decoded, output_dir, PARQUET, responses)
     return read_months(responses.sparkSession, output_dir, PARQUET, decoded.schema)
 

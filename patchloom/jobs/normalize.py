@@ -24,13 +24,19 @@ CHILD_TABLES = {
 
 
 def flat_tables(bulletins: DataFrame) -> dict[str, DataFrame]:
-    """The eight tables by name. Each reads only its own columns, so together they read the bulletins about once."""
-    children = {
-        name: child_table(with_entry_fields(bulletins, ["CVE", list_name]), list_name)
-        for name, list_name in CHILD_TABLES.items()
+    """The eight tables by name, in partitions of even size that hold few months each.
+
+    Each table reads only its own columns, and is arranged by month while its rows are still nested and few.
+    """
+
+    def arranged(*fields: str) -> DataFrame:
+        return with_entry_fields(bulletins, fields).repartitionByRange("doc_key", "doc_id")
+
+    return {
+        "vulnerabilities": entry_table(arranged(*HEADLINE_FIELDS)),
+        **{name: child_table(arranged("CVE", list_name), list_name) for name, list_name in CHILD_TABLES.items()},
+        "products": product_table(arranged("CVE")),
     }
-    parent = entry_table(with_entry_fields(bulletins, HEADLINE_FIELDS))
-    return {"vulnerabilities": parent, **children, "products": product_table(bulletins)}
 
 
 def normalize(bulletins: DataFrame, output_dir: str) -> dict[str, DataFrame]:

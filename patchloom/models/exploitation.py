@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patchloom.functions.lists import concatenated, fill_missing_lists
 from patchloom.functions.scores import top_score_on_scale
 from patchloom.functions.text import normalized, squeezed, yes_or_no
-from patchloom.models.training import HELD_OUT_PREFIX, Examples, report_metrics, token_features
+from patchloom.models.training import HELD_OUT_PREFIX, Examples, report_metrics
 from patchloom.plans.listings import fields_of
 from patchloom.schema import SCORES, THREAT_EXPLOIT_STATUS, THREAT_IMPACT, THREATS
 from patchloom.sources.scratch import scratch_folder, store
@@ -50,8 +50,8 @@ def predict_exploitation(bulletins: DataFrame, output_dir: str, held_out_prefix:
     Writes ``model``, ``predictions`` and ``metrics``, which has the held-out area under the ROC curve.
     """
     examples = Examples(bulletins, _flag("exploited").cast("double"), _signals(), held_out_prefix)
-    regression = LogisticRegression(family="binomial", regParam=0.03, maxIter=20, tol=1e-4)
-    if model := examples.fit([token_features(4096, least_share=0.002), regression], output_dir):
+    regression = LogisticRegression(family="binomial", regParam=0.03, maxIter=20, tol=1e-3)
+    if model := examples.fit([examples.token_features(4096, least_share=0.002), regression], output_dir):
         scored = model.transform(examples.held_out).withColumn("probability", vector_to_array("probability")[1])
     else:
         scored = examples.held_out.withColumn("probability", F.lit(0.5))

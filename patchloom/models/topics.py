@@ -39,7 +39,7 @@ def monthly_topics(bulletins: DataFrame, topics: int = TOPICS) -> DataFrame:
     which keeps very long notes from taking over. Notes without a telling word are left out.
     """
     notes, count = materialize_measured(note_words(bulletins), F.count("*"))
-    rarest, commonest = TELLING_SHARES
+    rarest, commonest = (max(1.0, share * count) for share in TELLING_SHARES)
     counter = CountVectorizer(
         inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=rarest, maxDF=commonest
     ).fit(notes)

@@ -41,6 +41,12 @@ class Examples:
         self.training = stored.where(_IS_TRAINING)
         self.held_out = stored.where("held_out")
 
+    def token_features(self, vocabulary_size: int, least_share: float) -> CountVectorizer:
+        """A stage that marks which of the commonest tokens an entry has, skipping those too rare to learn from."""
+        # Given a share instead of a count, the stage would cache all the tokens just to count the rows.
+        least = max(1.0, least_share * self._training_rows)
+        return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, minDF=least, binary=True)
+
     def fit(self, stages: Sequence[Estimator | Transformer], output_dir: str) -> PipelineModel | None:
         """Fit the stages, save them as ``model`` in ``output_dir`` and load them back; ``None`` without labels."""
         if not self._training_rows:
@@ -50,13 +56,6 @@ class Examples:
         return PipelineModel.load(f"{output_dir}/model")
 
 
-def token_features(vocabulary_size: int, least_share: float) -> CountVectorizer:
-    """A stage that marks which of the commonest tokens an entry has, skipping those too rare to learn from."""
-    return CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, minDF=least_share, binary=True
-    )
-
-
 def report_metrics(metrics: DataFrame, output_dir: str) -> None:
     """Write a one-row table of held-out figures as JSON to ``metrics`` in ``output_dir``, and log it."""
     figures = Observation()

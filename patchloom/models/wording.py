@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from patchloom.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, top_score_on_scale
 from patchloom.functions.text import WORDING_FIELDS, distinct_words, wording
-from patchloom.models.training import HELD_OUT_PREFIX, Examples, report_metrics, token_features
+from patchloom.models.training import HELD_OUT_PREFIX, Examples, report_metrics
 from patchloom.schema import SCORES
 from patchloom.sources.scratch import scratch_folder, store
 from patchloom.sources.tables import load_current
@@ -22,7 +22,7 @@ def estimate_scores(bulletins: DataFrame, output_dir: str, held_out_prefix: str
     """
     tokens = F.array_append(distinct_words(wording()), F.concat_ws("=", F.lit("weakness"), "CWE.ID"))
     examples = Examples(bulletins, top_score_on_scale(F.col(f"{SCORES}.BaseScore")), tokens, held_out_prefix)
-    stages = [token_features(1024, least_share=0.01), LinearRegression(solver="normal", regParam=0.3)]
+    stages = [examples.token_features(1024, least_share=0.01), LinearRegression(solver="normal", regParam=0.3)]
     if model := examples.fit(stages, output_dir):
         scored = model.transform(examples.held_out)
     else:
@@ -57,7 +57,7 @@ def classify_weaknesses(bulletins: DataFrame, output_dir: str, held_out_prefix:
     """
     examples = Examples(bulletins, F.col("CWE.ID"), distinct_words(wording()), held_out_prefix)
     classes = StringIndexer(inputCol="label", outputCol="class")
-    stages = [classes, token_features(2**14, least_share=0.005), NaiveBayes(labelCol="class")]
+    stages = [classes, examples.token_features(2**14, least_share=0.005), NaiveBayes(labelCol="class")]
     # Without its input column the indexer stands aside, so held-out classes never reach the model.
     unseen = examples.held_out.withColumnRenamed("label", "cwe_id")
     if model := examples.fit(stages, output_dir):

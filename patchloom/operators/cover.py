@@ -2,39 +2,37 @@
 
 import heapq
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchloom.sources.scratch import materialize, materialize_measured
+from patchloom.operators.scopes import solve_each, split_by_size
+from patchloom.sources.scratch import materialize
 
 # The most rows of one scope that a single task is given.
 TASK_ROWS = 500_000
 
 
-def _cover_in_tasks(members: DataFrame, scope: str, name: str, element: Sequence[str]) -> DataFrame:
+def _cover_in_tasks(members: DataFrame, scope: str, name: str) -> DataFrame:
     """Run the greedy choice for each scope in one task, with a heap of gains that are corrected on demand."""
 
-    def choose(key: tuple[pyarrow.Scalar], rows: pyarrow.Table) -> pyarrow.Table:
+    def choose(rows: list[tuple]) -> Iterator[tuple]:
         sets = defaultdict(set)
-        for set_name, *item in zip(*(rows[column].to_pylist() for column in (name, *element))):
-            sets[set_name].add(tuple(item))
-        heap = sorted((-len(items), set_name) for set_name, items in sets.items())
-        covered, gains = set(), {}
+        for row in rows:
+            sets[row[0]].add(row[1:])
+        heap, covered = sorted((-len(items), set_name) for set_name, items in sets.items()), set()
         while heap:
             assumed, set_name = heapq.heappop(heap)
             fresh = sets[set_name] - covered
             if len(fresh) == -assumed:
-                gains[set_name] = len(fresh)
                 covered |= fresh
+                yield set_name, len(fresh)
             elif fresh:
                 heapq.heappush(heap, (-len(fresh), set_name))
-        return pyarrow.table({scope: pyarrow.repeat(key[0], len(gains)), name: list(gains), "gain": [*gains.values()]})
 
-    return members.groupBy(scope).applyInArrow(choose, members.selectExpr(scope, name, "bigint(NULL) AS gain").schema)
+    return solve_each(members, scope, choose, members.selectExpr(scope, name, "0L AS gain").schema)
 
 
 def _certain_picks(members: DataFrame, scope: str, name: str, element: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -66,15 +64,11 @@ def greedy_cover(
     The choice is sequential, so a scope of at most ``task_rows`` members is finished in one task. A larger one is
     whittled down by distributed steps, which make the same choices, until it is that small.
     """
-    members = materialize(members.select(scope, name, *element).distinct())
-    picks = []
+    members, picks = materialize(members.select(scope, name, *element).distinct()), []
     while True:
-        oversized, any_oversized = materialize_measured(
-            members.groupBy(scope).count().where(f"count > {task_rows}").select(scope), F.count("*")
-        )
-        small = members.join(oversized, scope, "left_anti") if any_oversized else members
-        picks.append(_cover_in_tasks(small, scope, name, element))
-        if not any_oversized:
+        small, large = split_by_size(members, scope, task_rows)
+        picks.append(_cover_in_tasks(small.select(scope, name, *element), scope, name))
+        if large is None:
             return materialize(reduce(DataFrame.unionByName, picks))
-        certain, members = _certain_picks(members.join(oversized, scope, "left_semi"), scope, name, element)
+        certain, members = _certain_picks(large, scope, name, element)
         picks.append(certain)

@@ -1,70 +1,115 @@
-"""Graph algorithms as loops of joins. Both need a number of steps that is logarithmic in the longest chain.
+"""Reachability and connected components, with no limit on the length of a chain.
 
-Every step is stored in the shared scratch folder, so a lost executor costs at most one step. Joins are
-sort-merge joins of stored tables, which spill to disk and which adaptive execution splits at hot nodes.
+The loops need a number of steps that is logarithmic in the graph's size. Every step is stored in the shared
+scratch folder, so a lost executor costs at most one step. Joins are sort-merge joins of stored tables, which
+spill to disk and which adaptive execution splits at hot nodes.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchloom.operators.scopes import map_tuples, solve_each, split_by_size
 from patchloom.sources.scratch import materialize, materialize_measured
 
+# The most edges of one scope whose paths a single task works out. Even as one chain they have 2 million paths.
+TASK_EDGES = 2000
+# The most links that a task holds in memory while merging nodes.
+TASK_LINKS = 1_000_000
+
+
+def _paths_by_search(edges: DataFrame, scope: str) -> DataFrame:
+    def search(pairs: list[tuple]) -> Iterator[tuple]:
+        targets = defaultdict(set)
+        for source, target in pairs:
+            targets[source].add(target)
+        for source, frontier in targets.items():
+            seen, hops = {source}, 1
+            while frontier:
+                yield from ((source, target, hops) for target in frontier)
+                seen |= frontier
+                frontier, hops = {target for node in frontier for target in targets.get(node, ())} - seen, hops + 1
+
+    return solve_each(edges, scope, search, edges.withColumn("hops", F.lit(1)).schema)
 
-def shortest_paths(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Every ``source`` and other ``target`` that it reaches within its ``scope``, with the fewest ``hops``.
 
-    Given all paths of up to n hops, extending only those of exactly n hops yields all of up to 2n. On a chain
-    that finds each pair once, so the work is in proportion to the result.
+def _paths_by_doubling(edges: DataFrame, scope: str) -> DataFrame:
+    """Given all paths of up to n hops, extending only those of exactly n hops yields all of up to 2n.
+
+    On a chain that finds each pair once, so the work is in proportion to the result.
     """
-    pair = [*scope, "source", "target"]
-    direct = edges.where("source <> target").select(*pair).distinct().withColumn("hops", F.lit(1))
-    paths, extendable = materialize_measured(direct, F.count("*"))
+    paths, extendable = materialize_measured(edges.withColumn("hops", F.lit(1)), F.count("*"))
     reach = 1
     while extendable:
-        heads = paths.where(f"hops = {reach}").selectExpr(*scope, "source", "target AS via")
-        tails = paths.selectExpr(*scope, "source AS via", "target", f"hops + {reach} AS hops")
-        longer = heads.join(tails.hint("merge"), [*scope, "via"]).where("source <> target").drop("via")
-        shortest = paths.unionByName(longer).groupBy(*pair).agg(F.min("hops").alias("hops"))
+        heads = paths.where(f"hops = {reach}").selectExpr(scope, "source", "target AS via")
+        tails = paths.selectExpr(scope, "source AS via", "target", f"hops + {reach} AS hops")
+        longer = heads.join(tails.hint("merge"), [scope, "via"]).where("source <> target").drop("via")
+        shortest = paths.unionByName(longer).groupBy(scope, "source", "target").agg(F.min("hops").alias("hops"))
         reach *= 2
         paths, extendable = materialize_measured(shortest, F.expr(f"count_if(hops = {reach})"))
     return paths
 
 
-def _distinct_links(edges: DataFrame) -> tuple[DataFrame, int]:
-    links = edges.where("source <> target").selectExpr(
-        "least(source, target) AS source", "greatest(source, target) AS target"
-    )
-    return materialize_measured(links.distinct(), F.count("*"))
+def shortest_paths(edges: DataFrame, scope: str, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Every ``source`` and other ``target`` that it reaches within its ``scope``, with the fewest ``hops``.
+
+    A scope of at most ``task_edges`` edges is searched in one task, and a larger one by a loop of joins.
+    ``edges`` is read more than once.
+    """
+    edges = edges.where("source <> target").select(scope, "source", "target").distinct()
+    small, large = split_by_size(edges, scope, task_edges)
+    paths = _paths_by_search(small, scope)
+    return paths if large is None else paths.unionByName(_paths_by_doubling(large, scope))
+
+
+def _leaders(links: DataFrame, seed: int, task_links: int) -> DataFrame:
+    """Each linked ``node`` with the ``leader`` that it joins: the lowest-hashing node it is seen connected to.
+
+    Tasks run union-find on whichever links they hold. That sees at least a node's neighbours, and often far more.
+    """
+
+    def propose(rows: Iterator[tuple]) -> Iterator[tuple]:
+        def root(node: tuple) -> tuple:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parents[node]
+            return node
 
+        while held := list(islice(rows, task_links)):
+            parents = {}
+            for row in held:
+                lower, higher = sorted((root(row[:2]), root(row[2:])))
+                parents[higher] = lower
+            yield from ((node[1], *root(node)) for node in parents)
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked ``node`` with the ``leader`` it joins: whichever of it and its neighbours hashes lowest."""
-    lower = f"least(({_drawn('source', seed)}), ({_drawn('target', seed)})) AS lower"
-    ends = links.selectExpr("explode(array(source, target)) AS node", lower)
-    return materialize(ends.groupBy("node").agg(F.expr("min(lower).name AS leader")))
+    drawn = links.selectExpr(f"xxhash64({seed}, source) AS lot", "source", f"xxhash64({seed}, target)", "target")
+    proposals = map_tuples(drawn, propose, drawn.selectExpr("source AS node", "lot", "source AS leader").schema)
+    return materialize(proposals.groupBy("node").agg(F.expr("min(struct(lot, leader)).leader AS leader")))
 
 
-def _drawn(column: str, seed: int) -> str:
-    return f"struct(xxhash64({seed}, {column}) AS lot, {column} AS name)"
+def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        moves = leaders.withColumnRenamed("node", end).hint("merge")
+        links = links.join(moves, end).drop(end).withColumnRenamed("leader", end)
+    ends = ["least(source, target) AS source", "greatest(source, target) AS target"]
+    return links.where("source <> target").selectExpr(*ends).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Each ``node`` that is linked to another, with one node of its ``component``. Direction is ignored.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with
-    the lowest hash, which shrinks the graph by a constant factor per step whatever its shape.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a connected node of
+    lower hash, which shrinks the graph by a constant factor per step whatever its shape.
     """
-    links, remaining = _distinct_links(edges)
-    steps = [_leaders(links, seed=0)]
-    while remaining:
-        for end in ("source", "target"):
-            moves = steps[-1].withColumnRenamed("node", end).hint("merge")
-            links = links.join(moves, end).drop(end).withColumnRenamed("leader", end)
-        links, remaining = _distinct_links(links)
-        if remaining:
-            steps.append(_leaders(links, seed=len(steps)))
+    links, steps = materialize(edges.where("source <> target")), []
+    while True:
+        steps.append(_leaders(links, len(steps), task_links))
+        links, remaining = materialize_measured(_contracted(links, steps[-1]), F.count("*"))
+        if not remaining:
+            break
 
     # Later steps are smaller, so composing them from the last backwards touches each node once.
     components = steps.pop().toDF("node", "component")

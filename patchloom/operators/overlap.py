@@ -1,8 +1,9 @@
 """Finding sets that overlap much, without pairing all the sets that share an element."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchloom.sources.scratch import materialize
@@ -12,12 +13,12 @@ BLOCK_SETS = 1000
 
 
 def _ranked(members: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add each element's number of ``holders``, each set's ``size`` and the element's ``rarity`` rank in the set."""
+    """Add the element's number of ``holders``, the set's ``size``, and how many of its elements are ``commoner``."""
     holders = materialize(members.groupBy(*scope, "element").agg(F.count("*").alias("holders")))
-    by_rarity = Window.partitionBy(*scope, "set_id").orderBy("holders", "element")
-    whole_set = by_rarity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = members.join(holders.hint("merge"), [*scope, "element"])
-    return counted.withColumns({"rarity": F.row_number().over(by_rarity), "size": F.count("*").over(whole_set)})
+    commonest_first = Window.partitionBy(*scope, "set_id").orderBy(F.desc("holders"), "element")
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"commoner": F.row_number().over(commonest_first) - 1, "size": F.count("*").over(whole_set)}
+    return members.join(holders.hint("merge"), [*scope, "element"]).withColumns(places)
 
 
 def _side(prefixes: DataFrame, scope: Sequence[str], own: str, other: str, block_sets: int) -> DataFrame:
@@ -28,7 +29,7 @@ def _side(prefixes: DataFrame, scope: Sequence[str], own: str, other: str, block
         "element",
         f"set_id AS set_{own}",
         f"size AS size_{own}",
-        f"size - rarity + 1 AS rest_{own}",
+        f"commoner AS commoner_{own}",
         f"pmod(xxhash64(set_id), {blocks}) AS block_{own}",
         f"explode(sequence(0L, {blocks} - 1)) AS block_{other}",
     )
@@ -36,42 +37,49 @@ def _side(prefixes: DataFrame, scope: Sequence[str], own: str, other: str, block
 
 def overlapping_sets(
     members: DataFrame,
-    least_overlap: Callable[[Column], Column],
-    scope: Sequence[str] = (),
+    least_shared: int = 1,
+    least_similarity: Fraction = Fraction(0),
     least_size: int = 1,
+    scope: Sequence[str] = (),
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """All pairs of sets in one ``scope`` that share at least ``least_overlap(size)`` elements for both their sizes.
+    """All pairs of sets in one ``scope`` that reach the given overlap, Jaccard similarity and size.
 
     ``members`` has distinct rows of ``set_id`` and ``element``, and is read twice. The result has ``set_a`` <
     ``set_b``, their sizes ``size_a`` and ``size_b``, and the exact number ``shared``.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Sets that must share k elements share one even
-    if each withholds its k - 1 commonest, so those elements, which would pair the most sets, pair none. No
-    qualifying pair is lost.
+    This is prefix filtering with positions (Xiao, Wang, Lin and Yu, 2008). Sets that must share k elements share
+    one even if each withholds its k - 1 commonest, so the elements that would pair the most sets pair none. The
+    pairs that do meet are completed by looking up only what lies past their last meeting. No pair is lost.
     """
-    ranked = materialize(_ranked(members, scope).where(f"size >= {least_size} AND holders > 1"))
-    prefixes = ranked.where(F.col("rarity") <= F.col("size") - least_overlap(F.col("size")) + 1)
-    left, right = _side(prefixes, scope, "a", "b", block_sets), _side(prefixes, scope, "b", "a", block_sets)
-    needed = F.greatest(least_overlap(F.col("size_a")), least_overlap(F.col("size_b")))
+    part, whole = least_similarity.as_integer_ratio()
+    needed_alone = f"greatest({least_shared}, ceil(size * {part} / {whole}))"
+    needed = f"greatest({least_shared}, ceil((size_a + size_b) * {part} / {whole + part}))"
     pair = [*scope, "set_a", "set_b", "size_a", "size_b"]
-    candidates = (
-        left.join(right.hint("merge"), [*scope, "element", "block_a", "block_b"])
-        .where((F.col("set_a") < F.col("set_b")) & (F.least("rest_a", "rest_b") >= needed))
-        .select(*pair)
-        .distinct()
-    )
-
-    def elements_of(role: str) -> DataFrame:
-        return ranked.selectExpr(*scope, f"set_id AS {role}", "element").hint("merge")
 
-    # Looking up the smaller set's elements in the larger one keeps a huge set from being copied for each partner.
-    roles = ["if(size_a <= size_b, set_a, set_b) AS smaller", "if(size_a <= size_b, set_b, set_a) AS larger"]
+    ranked = materialize(_ranked(members, scope).where(f"size >= {least_size} AND holders > 1"))
+    prefixes = ranked.where(f"commoner >= {needed_alone} - 1")
+    met = (
+        _side(prefixes, scope, "a", "b", block_sets)
+        .join(_side(prefixes, scope, "b", "a", block_sets).hint("merge"), [*scope, "element", "block_a", "block_b"])
+        .where("set_a < set_b")
+        .groupBy(*pair)
+        .agg(F.count("*").alias("met"), F.min("commoner_a").alias("rest_a"), F.min("commoner_b").alias("rest_b"))
+        .where(f"met + least(rest_a, rest_b) >= {needed}")
+    )
+    lookups = met.selectExpr(
+        *pair,
+        "met",
+        "if(rest_a <= rest_b, set_a, set_b) AS set_id",
+        "if(rest_a <= rest_b, set_b, set_a) AS partner",
+        "explode_outer(slice(sequence(0, least(rest_a, rest_b)), 1, least(rest_a, rest_b))) AS commoner",
+    )
+    own = ranked.select(*scope, "set_id", "commoner", "element")
+    partners = ranked.selectExpr(*scope, "set_id AS partner", "element", "true AS found")
     return (
-        candidates.selectExpr("*", *roles)
-        .join(elements_of("smaller"), [*scope, "smaller"])
-        .join(elements_of("larger"), [*scope, "larger", "element"])
+        lookups.join(own.hint("merge"), [*scope, "set_id", "commoner"], "left")
+        .join(partners.hint("merge"), [*scope, "partner", "element"], "left")
         .groupBy(*pair)
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= needed)
+        .agg(F.expr("max(met) + count(found) AS shared"))
+        .where(f"shared >= {needed}")
     )

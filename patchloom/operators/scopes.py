@@ -1,0 +1,53 @@
+"""Independent problems of very different sizes in one table, such as the fix graphs of many feeds.
+
+Nearly all such scopes are tiny, and one task solves thousands of them faster than a loop of shuffles could. But
+any one may be huge. So sizes are counted first, and only the scopes within a limit are handed to tasks.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from patchloom.sources.scratch import materialize
+
+_BATCH_ROWS = 10_000
+
+
+def split_by_size(rows: DataFrame, scope: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the scopes that have at most ``limit`` rows, and those of the others if there are any."""
+    oversized = rows.groupBy(scope).count().where(F.col("count") > limit).select(scope)
+    if oversized.isEmpty():
+        return rows, None
+    oversized = materialize(oversized)
+    return rows.join(oversized, scope, "left_anti"), rows.join(oversized, scope, "left_semi")
+
+
+def map_tuples(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterator[tuple]], result: StructType) -> DataFrame:
+    """Stream each partition's rows through ``work`` as plain tuples, moving them in Arrow batches."""
+    schema = to_arrow_schema(result)
+
+    def work_on_batches(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        results = work(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        while chunk := list(islice(results, _BATCH_ROWS)):
+            yield pyarrow.record_batch(list(zip(*chunk)), schema=schema)
+
+    return rows.mapInArrow(work_on_batches, result)
+
+
+def solve_each(
+    rows: DataFrame, scope: str, solve: Callable[[list[tuple]], Iterable[tuple]], result: StructType
+) -> DataFrame:
+    """Call ``solve`` on each scope's rows. The scope is the first column of ``rows`` and ``result``, and not passed."""
+
+    def solve_scopes(tuples: Iterator[tuple]) -> Iterator[tuple]:
+        for key, group in groupby(tuples, itemgetter(0)):
+            for answer in solve([row[1:] for row in group]):
+                yield key, *answer
+
+    return map_tuples(rows.repartition(scope).sortWithinPartitions(scope), solve_scopes, result)

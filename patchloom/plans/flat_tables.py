@@ -1,17 +1,20 @@
 """The flat tables cut from a bulletin: its entries, their six child lists and its products.
 
 Bulletins are DataFrames with a ``vulnerability`` and/or ``producttree`` column. Their other columns identify
-the document and are carried onto every row. Nothing here shuffles except the distinct remediations.
+the document and are carried onto every row. Nothing here shuffles.
 """
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from patchloom.functions.lists import fill_missing_lists, grouped_by, length, product_key
+from patchloom.functions.lists import at_least_one, concatenated, fill_missing_lists, grouped_by, length, product_key
 from patchloom.functions.tree import families
-from patchloom.operators.nested import drop_columns, flatten_structs, prefix_columns, unnest
+from patchloom.operators.nested import drop_columns, flat_fields, flatten_structs, prefix_columns, unnest
 from patchloom.schema import (
     DEFAULT_FAMILY,
     ENTRY,
@@ -46,14 +49,19 @@ def document_columns(bulletins: DataFrame) -> list[str]:
     return [name for name in bulletins.columns if name not in SECTIONS]
 
 
-def entry_list(window: EntryWindow | None = None) -> Column:
-    """A bulletin's entries, or those at positions ``start <= position < stop`` counted from 0."""
+def within_window(bulletins: DataFrame, window: EntryWindow | None) -> DataFrame:
+    """Keep each bulletin's entries at positions ``start <= position < stop``, counted from 0, or all of them."""
     if window is None:
-        return F.col("vulnerability")
+        return bulletins
     start, stop = window
     if not 0 <= start <= stop:
         raise ValueError(f"an entry window needs 0 <= start <= stop, got {window}")
-    return F.slice("vulnerability", start + 1, stop - start)
+    return bulletins.withColumn("vulnerability", F.slice("vulnerability", start + 1, stop - start))
+
+
+def entries_by_cve() -> Column:
+    """A bulletin's entries as one list per CVE, and one for those without a CVE."""
+    return grouped_by("vulnerability", "CVE")
 
 
 def with_entry_fields(bulletins: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -65,15 +73,19 @@ def with_entry_fields(bulletins: DataFrame, names: Iterable[str]) -> DataFrame:
 def entries(bulletins: DataFrame, window: EntryWindow | None = None) -> DataFrame:
     """One row per entry: its ``entry_index`` in the bulletin and its fields, still nested."""
     document = document_columns(bulletins)
-    exploded = bulletins.select(*document, F.posexplode(entry_list(window)).alias("entry_index", "entry"))
-    if window:
-        exploded = exploded.withColumn("entry_index", F.col("entry_index") + window[0])
-    return exploded.select(*document, "entry_index", "entry.*")
+    exploded = within_window(bulletins, window).selectExpr(*document, "posexplode(vulnerability) AS (at, entry)")
+    return exploded.selectExpr(*document, f"at + {window[0] if window else 0} AS entry_index", "entry.*")
+
+
+def entries_per_cve(bulletins: DataFrame) -> DataFrame:
+    """One row per bulletin and ``cve``, null included, with its entries as ``members``."""
+    members = F.explode(entries_by_cve()).alias("members")
+    return bulletins.select(*document_columns(bulletins), members).selectExpr("*", "members[0].CVE AS cve")
 
 
 def last_entries(bulletins: DataFrame) -> DataFrame:
     """One row per bulletin and non-null CVE, with the last ``entry`` that has the CVE."""
-    last = F.transform(grouped_by(entry_list(), "CVE"), lambda members: F.element_at(members, -1))
+    last = F.transform(entries_by_cve(), lambda members: F.element_at(members, -1))
     return bulletins.select(*document_columns(bulletins), F.explode(last).alias("entry")).where("entry.CVE IS NOT NULL")
 
 
@@ -101,9 +113,39 @@ def child_table(bulletins: DataFrame, list_name: str) -> DataFrame:
     return prefix_columns(records, f"{list_name}_", spare=document_columns(bulletins))
 
 
+def record_shape(bulletins: DataFrame, *lists: str) -> StructType:
+    """The type of the bulletins' entries, or of the records in the given child list."""
+    return reduce(lambda shape, name: shape[name].dataType.elementType, ("vulnerability", *lists), bulletins.schema)
+
+
+def flat_record(record: Column, shape: StructType, product: Column) -> Column:
+    """A record with flat fields, no file list, and ``product`` in place of its product list.
+
+    A null record becomes a record of nulls, and a missing ``Description`` equals one whose ``Value`` is missing.
+    """
+    cells = {
+        name: product if name == "ProductID" else reduce(getitem, path, record)
+        for name, (path, _) in flat_fields(shape).items()
+        if path[0] != "AffectedFiles"
+    }
+    return F.struct(*(cell.alias(name) for name, cell in cells.items()))
+
+
+def per_product(records: Column, shape: StructType) -> Column:
+    """A list of records as one :func:`flat_record` per listed product, or one with a null id if none is listed."""
+
+    def spread(record: Column) -> Column:
+        return F.transform(at_least_one(record["ProductID"]), lambda product_id: flat_record(record, shape, product_id))
+
+    return F.flatten(F.transform(records, spread))
+
+
 def distinct_remediation_table(bulletins: DataFrame) -> DataFrame:
     """Each bulletin's remediations per CVE and product, once, regardless of the files they list."""
-    return drop_columns(child_table(bulletins, REMEDIATIONS), "Remediations_AffectedFiles").distinct()
+    document = document_columns(bulletins)
+    listed = per_product(concatenated(f"members.{REMEDIATIONS}"), record_shape(bulletins, REMEDIATIONS))
+    table = entries_per_cve(bulletins).select(*document, F.col("cve").alias("CVE"), F.inline(F.array_distinct(listed)))
+    return prefix_columns(table, f"{REMEDIATIONS}_", spare=document)
 
 
 def _family_leaves(bulletins: DataFrame, family: str | None) -> DataFrame:

@@ -8,9 +8,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchloom.functions.lists import grouped_by
 from patchloom.functions.tree import families
-from patchloom.plans.flat_tables import child_records, document_columns, entries, entry_list
+from patchloom.plans.flat_tables import child_records, document_columns, entries
 from patchloom.schema import PRODUCT_LISTS, REMEDIATION_FIX, REMEDIATIONS, SCORES, STATUS_AFFECTED, STATUSES
 
 # The record fields that the lists can contribute, with the column and type that each becomes.
@@ -42,12 +41,6 @@ FIX_LISTING_FIELDS = (*FIX_FIELDS, *fields_of(REMEDIATIONS, "ProductID"))
 IS_FIX = is_record(REMEDIATIONS, REMEDIATION_FIX)
 
 
-def entries_per_cve(bulletins: DataFrame) -> DataFrame:
-    """One row per bulletin and ``cve``, null included, with its entries as ``members``. Needs no shuffle."""
-    members = F.explode(grouped_by(entry_list(), "CVE")).alias("members")
-    return bulletins.select(*document_columns(bulletins), members).selectExpr("*", "members[0].CVE AS cve")
-
-
 def product_records(bulletins: DataFrame, fields: Collection[str], carry: Sequence[str] = ()) -> DataFrame:
     """The records of several child lists in one shape, from one scan.
 

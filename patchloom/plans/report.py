@@ -9,15 +9,14 @@ Columns are discovered from the bulletins' schema. Only CVEs, product ids and pr
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from patchloom.functions.lists import at_least_one, concatenated, grouped_by
+from patchloom.functions.lists import at_least_one, concatenated
 from patchloom.functions.tree import leaves
-from patchloom.operators.nested import flat_fields, flatten_structs, quoted, with_computed
+from patchloom.operators.nested import flatten_structs, quoted, with_computed
 from patchloom.plans.flat_tables import (
     CHILD_LISTS,
     HEADLINE_FIELDS,
@@ -25,7 +24,11 @@ from patchloom.plans.flat_tables import (
     REMEDIATION_FIELDS,
     EntryWindow,
     document_columns,
-    entry_list,
+    entries_by_cve,
+    flat_record,
+    per_product,
+    record_shape,
+    within_window,
 )
 from patchloom.schema import DEFAULT_FAMILY, REMEDIATIONS, REVISIONS, SCORES, STATUSES, THREATS
 
@@ -66,30 +69,8 @@ STANDARD_RULES = ReportSettings()
 LEGACY_RULES = ReportSettings(window=(1, 3), match="product", dedupe=False)
 
 
-def _flat_record(record: Column, shape: StructType, product: Column) -> Column:
-    """A record with flat fields, no file list, and ``product`` in place of its product list.
-
-    A null record becomes a record of nulls, and a missing ``Description`` equals one whose ``Value`` is missing.
-    """
-    cells = {
-        name: product if name == "ProductID" else reduce(lambda parent, key: parent[key], path, record)
-        for name, (path, _) in flat_fields(shape).items()
-        if path[0] != "AffectedFiles"
-    }
-    return F.struct(*(cell.alias(name) for name, cell in cells.items()))
-
-
 def _keyed_threats(threats: Column, shape: StructType) -> Column:
-    return F.transform(threats, lambda threat: _flat_record(threat, shape, PRODUCT_CELLS[THREATS](threat["ProductID"])))
-
-
-def _remediations_per_product(remediations: Column, shape: StructType, dedupe: bool) -> Column:
-    def spread(remediation: Column) -> Column:
-        ids = at_least_one(remediation["ProductID"])
-        return F.transform(ids, lambda product_id: _flat_record(remediation, shape, product_id))
-
-    records = F.flatten(F.transform(remediations, spread))
-    return F.array_distinct(records) if dedupe else records
+    return F.transform(threats, lambda threat: flat_record(threat, shape, PRODUCT_CELLS[THREATS](threat["ProductID"])))
 
 
 def _pooled(members: Column, shape: StructType, dedupe: bool) -> Column:
@@ -97,11 +78,12 @@ def _pooled(members: Column, shape: StructType, dedupe: bool) -> Column:
     own_fields = [name for name in shape.names if name not in ("Acknowledgments", *CHILD_LISTS)]
     pooled = [F.arrays_zip(*(members[name].alias(name) for name in own_fields)).alias("_entries")]
     for name in (name for name in JOINED_LISTS if name in shape.names):
-        records, record_shape = concatenated(members[name]), shape[name].dataType.elementType
+        records = concatenated(members[name])
         if name == THREATS:
-            records = _keyed_threats(records, record_shape)
+            records = _keyed_threats(records, shape[name].dataType.elementType)
         elif name == REMEDIATIONS:
-            records = _remediations_per_product(records, record_shape, dedupe)
+            records = per_product(records, shape[name].dataType.elementType)
+            records = F.array_distinct(records) if dedupe else records
         pooled.append(records.alias(name))
     return F.struct(*pooled)
 
@@ -116,10 +98,9 @@ def cve_groups(bulletins: DataFrame, settings: ReportSettings = STANDARD_RULES,
     products = [PRODUCTS] if "producttree" in bulletins.columns else []
     if products:
         bulletins = bulletins.withColumn(PRODUCTS, leaves(settings.family))
-    shape = bulletins.schema["vulnerability"].dataType.elementType
-    groups = F.transform(
-        grouped_by(entry_list(settings.window), "CVE"), lambda members: _pooled(members, shape, settings.dedupe)
-    )
+    bulletins = within_window(bulletins, settings.window)
+    shape = record_shape(bulletins)
+    groups = F.transform(entries_by_cve(), lambda members: _pooled(members, shape, settings.dedupe))
     if settings.match == "cve":
         rows = bulletins.select(*document, F.inline(groups), *products)
         return _with_blank_entry(rows, f"array(struct(_entries, {SCORES}))", "true") if unpaired else rows

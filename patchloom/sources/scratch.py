@@ -23,10 +23,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, _shared_folder(spark), f"patchloom-{label}")
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(folder))
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as the Parquet table in ``folder``, in place of an earlier one, and return the stored table."""
     rows.write.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(files.escape_glob(folder))
+    return _stored(rows, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,7 +39,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage as ``checkpoint()`` does. It also lets later steps read single columns, and gives the
     planner true sizes where its estimates would compound over the steps of a loop.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "table"))
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, mode="append")
+    return _stored(rows, folder)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:

@@ -72,7 +72,7 @@ def test_product_keys_keep_order_and_repeats(spark):
 @given(st.lists(st.none() | st.lists(st.sampled_from(["a", "b", "A", "", None])), min_size=5))
 def test_grouping_a_list_equals_filtering_it_per_key(spark, key_lists):
     records = [keys and [(key, place) for place, key in enumerate(keys)] for keys in key_lists]
-    grouped = evaluate(spark, lambda items: lists.grouped_by(items, "k"), "array<struct<k: string, n: int>>", records)
+    grouped = evaluate(spark, lambda _: lists.grouped_by("value", "k"), "array<struct<k: string, n: int>>", records)
     for items, groups in zip(records, grouped):
         expected = {key: [item for item in items if item[0] == key] for key, _ in items or []}
         assert len(groups) == len(expected)

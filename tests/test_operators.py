@@ -1,6 +1,7 @@
 """The skew-proof operators against brute force, on inputs with a hot key that spans many partitions."""
 
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
 
@@ -95,20 +96,23 @@ def graph_shapes():
     }
 
 
-def test_shortest_paths_equal_breadth_first_search(spark):
+@pytest.mark.parametrize("task_edges", [0, 40, 1000], ids=["distributed", "mixed", "in tasks"])
+def test_shortest_paths_equal_breadth_first_search(spark, task_edges):
     shapes, expected = graph_shapes(), Counter()
     for shape, edges in shapes.items():
         neighbours = sets_of(edges)
         for start in neighbours:
             expected.update((shape, start, end, hops) for end, hops in distances_from(start, neighbours).items() if hops)
     rows = [(shape, *edge) for shape, edges in shapes.items() for edge in edges]
-    assert bag(shortest_paths(spark.createDataFrame(rows, ["shape", "source", "target"]), ["shape"])) == expected
+    table = spark.createDataFrame(rows, ["shape", "source", "target"])
+    assert bag(shortest_paths(table, "shape", task_edges)) == expected
 
 
-def test_components_equal_breadth_first_search(spark):
+@pytest.mark.parametrize("task_links", [1, 1000])
+def test_components_equal_breadth_first_search(spark, task_links):
     edges = [(f"{shape} {a}", f"{shape} {b}") for shape, pairs in graph_shapes().items() for a, b in pairs]
     neighbours = sets_of(pair for a, b in edges if a != b for pair in ((a, b), (b, a)))
-    found = connected_components(spark.createDataFrame(edges, ["source", "target"])).collect()
+    found = connected_components(spark.createDataFrame(edges, ["source", "target"]), task_links).collect()
     assert len(found) == len(neighbours)
     components = sets_of((row.component, row.node) for row in found)
     assert all(members == distances_from(name, neighbours).keys() for name, members in components.items())
@@ -128,12 +132,8 @@ def test_greedy_cover_chooses_as_the_sequential_algorithm_does(spark, task_rows)
     assert bag(picks) == Counter(expected)
 
 
-@pytest.mark.parametrize(
-    ("as_column", "as_number"),
-    [(lambda size: F.lit(3), lambda size: 3), (lambda size: F.ceil(size / 2), lambda size: size / 2)],
-    ids=["three elements", "half of each"],
-)
-def test_prefix_filtering_loses_no_pair(spark, as_column, as_number):
+@pytest.mark.parametrize(("least_shared", "least_similarity"), [(1, Fraction(0)), (3, Fraction(0)), (1, Fraction(2, 5))])
+def test_prefix_filtering_loses_no_pair(spark, least_shared, least_similarity):
     random = Random(7)
     sets = {name: {0, *random.sample(range(1, 25), random.randint(0, 9))} for name in range(60)}
     sets |= {60: sets[1], 61: set(range(40))}
@@ -141,7 +141,7 @@ def test_prefix_filtering_loses_no_pair(spark, as_column, as_number):
     expected = [
         (a, b, len(sets[a]), len(sets[b]), shared)
         for a, b in combinations(sets, 2)
-        if (shared := len(sets[a] & sets[b])) >= max(as_number(len(sets[a])), as_number(len(sets[b])))
+        if (shared := len(sets[a] & sets[b])) >= max(least_shared, least_similarity * len(sets[a] | sets[b]))
     ]
-    found = overlapping_sets(members, as_column, block_sets=4)
+    found = overlapping_sets(members, least_shared, least_similarity, block_sets=4)
     assert bag(found, "set_a", "set_b", "size_a", "size_b", "shared") == Counter(expected)

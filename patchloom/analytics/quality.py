@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patchloom.functions.lists import concatenated, length, let
 from patchloom.functions.scores import is_on_scale, vector_score
 from patchloom.functions.tree import leaves
+from patchloom.operators.joins import having_keys_of
 from patchloom.operators.nested import with_computed
 from patchloom.operators.ordered import as_of_join
 from patchloom.plans.flat_tables import entries, product_table
@@ -85,9 +86,9 @@ def recover_product_names(archive: DataFrame) -> DataFrame:
     names = (
         product_table(archive)
         .where("product_name IS NOT NULL")
-        .join(unnamed.select(*product).distinct(), product, "left_semi")
         .groupBy(*product, F.col("fetched_at").alias("named_at"), F.col("doc_id").alias("source_doc_id"))
         .agg(F.min("product_name").alias("recovered_name"))
+        .transform(having_keys_of, unnamed, product)
     )
     recovered = as_of_join(unnamed, names, product, "fetched_at", ["named_at", "source_doc_id"], strict=True)
     return recovered.select("doc_id", "product_id", "in_tree", "mentions", "source_doc_id", "recovered_name")

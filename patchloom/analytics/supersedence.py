@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patchloom.operators.cover import greedy_cover
 from patchloom.operators.graph import connected_components, shortest_paths
-from patchloom.operators.joins import salted_join
+from patchloom.operators.joins import having_keys_of, salted_join
 from patchloom.operators.ordered import with_running_total
 from patchloom.plans.flat_tables import entries
 from patchloom.plans.listings import FIX_FIELDS, fix_records
@@ -82,9 +82,9 @@ def circles(bulletins: DataFrame) -> DataFrame:
     """The fixes that supersede one another, each with its circle's smallest fix id and size."""
     edges = _edges(_fixes(bulletins))
     # Ids cannot fall all the way around a circle, so a feed whose ids only ever fall along its edges has none.
-    rising = materialize(edges.where("source < target").select("feed_id").distinct())
+    suspect = materialize(having_keys_of(edges, edges.where("source < target"), ["feed_id"]))
     return (
-        shortest_paths(edges.join(rising, "feed_id", "left_semi"), "feed_id")
+        shortest_paths(suspect, "feed_id")
         .groupBy("feed_id", F.least("source", "target").alias("low"), F.greatest("source", "target").alias("high"))
         .agg(F.count("*").alias("directions"))
         .where("directions = 2")

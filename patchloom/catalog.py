@@ -17,7 +17,7 @@ from patchloom.analytics import (
 from patchloom.jobs import backfill, family_export, ingest, merge, normalize, refresh, reports, requests
 from patchloom.models import clusters, exploitation, topics, wording
 from patchloom.plans import flat_tables, stages
-from patchloom.streaming import bulletins, sequences, updates
+from patchloom.streaming import alerts, bulletins, sequences, updates
 
 QUERIES = (
     reports.monthly_report,
@@ -100,7 +100,7 @@ QUERIES = (
     bulletins.stream_stale_reports,
     updates.stream_vulnerability_state,
     updates.stream_daily_updates,
-    updates.stream_critical_alerts,
+    alerts.stream_critical_alerts,
     sequences.stream_score_escalations,
     sequences.stream_update_bursts,
     exploitation.exploitation_model,

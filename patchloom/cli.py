@@ -8,7 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,7 @@ _OPTIONS = {
     "match": {"choices": MATCH_RULES, "help": "what threats and fixes must share with a score (default: %(default)s)"},
     "dedupe": {"action": argparse.BooleanOptionalAction, "help": "count identical remediations once"},
     "months_per_step": {"type": int, "help": "months written between records of progress (default: %(default)s)"},
+    "cutoffs": {"type": datetime.fromisoformat, "nargs": "*", "help": "instants that cut the archive into loads"},
     "batch_bytes": {"type": int, "help": "input per micro-batch (default: %(default)s)"},
     "interval": {"help": "keep running and look for new files this often, like '1 minute' (default: catch up, stop)"},
     "terms": {"nargs": "+", "help": "words to search for"},

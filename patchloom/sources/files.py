@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -52,10 +53,18 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder in ``parent``. That folder, and only it, goes when the application ends."""
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> tuple[str, Callable[[], None]]:
+    """Create a uniquely named folder in ``parent``, which goes when the application ends.
+
+    Returns its path, and a function that removes this one folder sooner.
+    """
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    file_system, located = _locate(spark, path)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return path
+    file_system, created = _locate(spark, path)
+    file_system.mkdirs(created)
+    file_system.deleteOnExit(created)
+
+    def remove() -> None:
+        file_system.delete(created, True)
+        file_system.cancelDeleteOnExit(created)
+
+    return path, remove

@@ -1,6 +1,9 @@
 """Working space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -8,6 +11,8 @@ from patchloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_current_block: ContextVar[ExitStack | None] = ContextVar("scratch block", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -19,8 +24,19 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts as long as the Spark application."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"patchloom-{label}")
+    """A new, empty folder that lasts as long as the Spark application, or the enclosing :func:`short_lived` block."""
+    path, remove = files.make_temporary_folder(spark, _shared_folder(spark), f"patchloom-{label}")
+    if block := _current_block.get():
+        block.callback(remove)
+    return path
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block, so that a long stream leaves none."""
+    with ExitStack() as block:
+        block.callback(_current_block.reset, _current_block.set(block))
+        yield
 
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchloom import schema
 from patchloom.functions.periods import MICROS_PER_HOUR
 from patchloom.jobs.refresh import StoredReport
 from patchloom.jobs.requests import with_period
 from patchloom.plans.report import REPORT_FIELDS, STANDARD_RULES, ReportSettings
+from patchloom.schema import FEED_MONTH, REQUESTS, RESPONSES, archive_schema
 from patchloom.sources import tables
 from patchloom.sources.files import escape_glob
 from patchloom.sources.keyed_table import KeyedTable
@@ -16,8 +16,11 @@ from patchloom.sources.scratch import scratch_folder
 from patchloom.streaming.runtime import CATCH_UP, Pace, run, run_batches
 
 NOTICE_HOURS = 14 * 24
-# Requests and copies meet in slots of time this long.
-_SLOT_HOURS = 7 * 24
+
+_NOTICE = NOTICE_HOURS * MICROS_PER_HOUR
+# Requests and copies meet in slots of time as long as the notice period, so a request looks into two.
+_SLOT = _NOTICE
+_MEETING_PLACE = [*FEED_MONTH, "slot"]
 
 
 def stream_report(
@@ -41,25 +44,43 @@ def stream_report(
         quarantine.upsert(rejected)
         report.apply(bulletins)
 
-    arriving = tables.stream_table(spark, data_dir, tables.RESPONSES, schema.RESPONSES, pace.batch_bytes)
+    arriving = tables.stream_table(spark, data_dir, tables.RESPONSES, RESPONSES, pace.batch_bytes)
     run_batches(arriving, apply, output_dir, pace)
     return report.read()
 
 
-def stale_notices(requests: DataFrame, copies: DataFrame) -> DataFrame:
+def _with_slot(copies: DataFrame) -> DataFrame:
+    return copies.selectExpr("doc_id", *FEED_MONTH, "fetched_at", f"unix_micros(fetched_at) DIV {_SLOT} AS slot")
+
+
+def crowded_slots(archive: DataFrame, tasks: int) -> DataFrame:
+    """The slots of a feed's month that hold more than one task's share of all copies, with the ``ways`` to split them.
+
+    There are fewer of these than ``tasks``.
+    """
+    counts = _with_slot(archive).groupBy(*_MEETING_PLACE).count()
+    ways = F.ceil(F.col("count") * tasks / archive.agg(F.count("*")).scalar())
+    return counts.select(*_MEETING_PLACE, ways.alias("ways")).where("ways > 1")
+
+
+def stale_notices(requests: DataFrame, copies: DataFrame, crowded: DataFrame) -> DataFrame:
     """Pair each request with the copies of its bulletin that were fetched within 14 days after it.
 
-    The slot of time is part of the join key. That spreads a busy feed's month over several tasks, and a request
-    is compared only with the copies near it.
+    The slot of time is part of the join key, so a request is compared only with the copies near it. A streaming
+    join is not split adaptively, so the copies of a ``crowded`` slot are salted and its requests visit each salt.
     """
-    slot, notice = _SLOT_HOURS * MICROS_PER_HOUR, NOTICE_HOURS * MICROS_PER_HOUR
-    slots = f"sequence(unix_micros(as_of) DIV {slot}, (unix_micros(as_of) + {notice}) DIV {slot})"
-    asked = with_period(requests).selectExpr("request_id", *schema.FEED_MONTH, "as_of", f"explode({slots}) AS slot")
-    fetched = copies.selectExpr("doc_id", *schema.FEED_MONTH, "fetched_at", f"unix_micros(fetched_at) DIV {slot} AS slot")
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        split = rows.join(F.broadcast(crowded), _MEETING_PLACE, "left").fillna(1, ["ways"])
+        return split.withColumn("salt", F.expr(salt)).drop("ways")
+
+    slots = f"sequence(unix_micros(as_of) DIV {_SLOT}, (unix_micros(as_of) + {_NOTICE}) DIV {_SLOT})"
+    asked = with_period(requests).selectExpr("request_id", *FEED_MONTH, "as_of", f"explode({slots}) AS slot")
     return (
-        asked.join(fetched, [*schema.FEED_MONTH, "slot"])
-        .where((F.unix_micros("fetched_at") - F.unix_micros("as_of")).between(1, notice))
-        .select("request_id", "doc_id", *schema.FEED_MONTH, "as_of", "fetched_at")
+        salted(asked, "explode(sequence(0L, ways - 1))")
+        .join(salted(_with_slot(copies), "pmod(xxhash64(doc_id), ways)"), [*_MEETING_PLACE, "salt"])
+        .where(f"unix_micros(fetched_at) - unix_micros(as_of) BETWEEN 1 AND {_NOTICE}")
+        .select("request_id", "doc_id", *FEED_MONTH, "as_of", "fetched_at")
     )
 
 
@@ -71,9 +92,15 @@ def stream_stale_reports(
     Two streams are joined, and Spark's file sink writes each pair to ``notices`` exactly once.
     """
     output_dir = output_dir or scratch_folder(spark, "stale-reports")
+    # The salts are part of the join's state, so they are measured on the first start and then kept.
+    crowded = KeyedTable(spark, f"{output_dir}/crowded_slots", _MEETING_PLACE)
+    if not crowded.exists():
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        crowded.upsert(crowded_slots(tables.load_archive(spark, data_dir), tasks))
     notices = stale_notices(
-        tables.stream_table(spark, data_dir, tables.REQUESTS, schema.REQUESTS, pace.batch_bytes),
-        tables.stream_table(spark, data_dir, tables.ARCHIVE, schema.archive_schema((), tree=False), pace.batch_bytes),
+        tables.stream_table(spark, data_dir, tables.REQUESTS, REQUESTS, pace.batch_bytes),
+        tables.stream_table(spark, data_dir, tables.ARCHIVE, archive_schema((), tree=False), pace.batch_bytes),
+        crowded.read(),
     )
     run(spark, notices.writeStream.format("parquet").option("path", f"{output_dir}/notices"), output_dir, pace)
     return spark.read.schema(notices.schema).parquet(escape_glob(f"{output_dir}/notices"))

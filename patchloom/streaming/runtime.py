@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from patchloom.sources.scratch import short_lived
+
 # No row is too late for these jobs, so their state is never evicted and has to live on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,5 +64,9 @@ def run_batches(stream: DataFrame, apply: Callable[[DataFrame], object], output_
 
     The batch at which a stream was stopped is delivered again on resuming, so ``apply`` must be idempotent.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch))
-    run(stream.sparkSession, writer, output_dir, pace)
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        with short_lived():
+            apply(batch)
+
+    run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(handle), output_dir, pace)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from patchloom.functions.periods import MICROS_PER_HOUR
 from patchloom.functions.scores import CRITICAL_FROM
+from patchloom.operators.joins import having_keys_of
 from patchloom.operators.ordered import with_previous
 from patchloom.sources.keyed_table import KeyedTable
-from patchloom.sources.scratch import scratch_folder
+from patchloom.sources.scratch import materialize, scratch_folder
 from patchloom.streaming.runtime import CATCH_UP, Pace, run_batches
 from patchloom.streaming.updates import IS_PLACEABLE, IS_WITHDRAWAL, SCORE_FIELD, TOP_SCORE, stream_updates
 
@@ -30,7 +31,7 @@ def scored_updates(updates: DataFrame) -> DataFrame:
 def changed_steps(history: DataFrame, arrived: DataFrame) -> DataFrame:
     """Each update whose predecessor is new because of ``arrived``, with the score before and after it."""
     steps = (
-        history.join(arrived.select(*_VULNERABILITY).distinct(), _VULNERABILITY, "left_semi")
+        having_keys_of(history, arrived, _VULNERABILITY)
         .join(arrived.selectExpr("update_id", "true AS arrived"), "update_id", "left")
         .withColumn("own", F.struct("update_id", "score", "arrived"))
     )
@@ -118,7 +119,7 @@ def stream_update_bursts(
 
     def apply(changed_slots: DataFrame) -> None:
         touched = slots.upsert(changed_slots).select("cve").distinct()
-        bursts.replace(touched, bursts_of(slots.read().join(touched, "cve", "left_semi")))
+        bursts.replace(touched, bursts_of(materialize(having_keys_of(slots.read(), touched, ["cve"]))))
 
     run_batches(activity_slots(stream_updates(spark, data_dir, (), pace)), apply, output_dir, pace)
     return bursts.read()

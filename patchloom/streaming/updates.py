@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 
 from patchloom.functions.periods import MICROS_PER_HOUR, utc_date
 from patchloom.functions.scores import CRITICAL_FROM
-from patchloom.plans.flat_tables import family_table
-from patchloom.plans.listings import fields_of
-from patchloom.schema import DEFAULT_FAMILY, FEED_MONTH, SCORES, update_schema
+from patchloom.schema import SCORES, update_schema
 from patchloom.sources.keyed_table import KeyedTable
-from patchloom.sources.scratch import materialize, scratch_folder
-from patchloom.sources.tables import UPDATES, load_current, stream_table
+from patchloom.sources.scratch import scratch_folder
+from patchloom.sources.tables import UPDATES, stream_table
 from patchloom.streaming.runtime import CATCH_UP, Pace, run_batches
 
 LATE_AFTER_HOURS = 24
@@ -92,49 +90,3 @@ def stream_daily_updates(
     """Maintain daily counts of each feed's updates by time of publication, corrected when late ones arrive."""
     counts = daily_counts(stream_updates(spark, data_dir, (SCORE_FIELD,), pace))
     return _maintain(counts, ["feed_id", "published_on"], "daily_counts", output_dir, pace)
-
-
-def product_names(current: DataFrame, family: str) -> DataFrame:
-    """The smallest name that each feed's month gives each product of a family."""
-    return (
-        family_table(current, family)
-        .where("ProductTree_ProductID IS NOT NULL AND ProductTree_Value IS NOT NULL")
-        .groupBy(*FEED_MONTH, F.col("ProductTree_ProductID").alias("product_id"))
-        .agg(F.min("ProductTree_Value").alias("product_name"))
-    )
-
-
-def critical_alerts(updates: DataFrame, names: DataFrame) -> DataFrame:
-    """Per feed, CVE and product in ``names``, the earliest update that scores the product as critical."""
-    return (
-        updates.where(f"{IS_PLACEABLE} AND NOT {IS_WITHDRAWAL}")
-        .selectExpr(*FEED_MONTH, "cve", "update_id", "published_at", f"inline(entry.{SCORES})")
-        .where(f"BaseScore >= {CRITICAL_FROM}")
-        .withColumn("product_id", F.explode("ProductID"))
-        .join(names, [*FEED_MONTH, "product_id"])
-        .groupBy("feed_id", "cve", "product_id")
-        # A minimum is not moved by repeated messages, so they need not be removed first.
-        .agg(F.expr("min(struct(published_at, update_id, -BaseScore, BaseScore AS base_score, product_name)) AS first"))
-        .select(
-            "feed_id",
-            "cve",
-            "product_id",
-            *(f"first.{name}" for name in ("update_id", "published_at", "base_score", "product_name")),
-        )
-    )
-
-
-def stream_critical_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    family: str = DEFAULT_FAMILY,
-    pace: Pace = CATCH_UP,
-) -> DataFrame:
-    """Raise one alert for each product of the family that an arriving update scores as critical.
-
-    Products are looked up in the bulletins that are current when the stream starts.
-    """
-    names = materialize(product_names(load_current(spark, data_dir, tree=True), family))
-    updates = stream_updates(spark, data_dir, fields_of(SCORES, "ProductID", "BaseScore"), pace)
-    return _maintain(critical_alerts(updates, names), ["feed_id", "cve", "product_id"], "alerts", output_dir, pace)

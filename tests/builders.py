@@ -4,7 +4,9 @@ import csv
 import json
 import uuid
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -120,6 +122,12 @@ def bag(rows: DataFrame | pyarrow.Table, *columns: str) -> Counter:
     return Counter(zip(*cells))
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(folder, statement: str) -> pyarrow.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

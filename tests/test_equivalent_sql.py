@@ -1,14 +1,18 @@
 """Every query that has a SQL equivalent returns the same columns, types and rows as DuckDB does."""
 
+import re
+
 import pytest
 
 from patchloom.catalog import QUERIES
 from patchloom.equivalent_sql import has_sql
-from tests.builders import assert_matches_sql
+from tests.builders import assert_matches_sql, plan_of
 
 
 @pytest.mark.parametrize("data", ["small_dir", "messy_dir"])
 @pytest.mark.parametrize("query", [query for query in QUERIES if has_sql(query)], ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, request, query, data):
     folder = request.getfixturevalue(data)
-    assert_matches_sql(query(spark, folder), query, folder)
+    result = query(spark, folder)
+    assert_matches_sql(result, query, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -9,10 +9,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from patchloom.sources import month_folders
+from patchloom.sources import files, month_folders
 from patchloom.sources.keyed_table import KeyedTable
 from patchloom.sources.month_folders import CSV, EXACT_CSV, JSON_LINES, PARQUET, read_months, replace_months
-from patchloom.sources.scratch import scratch_folder
+from patchloom.sources.scratch import materialize, scratch_folder, short_lived
 from tests.builders import bag
 
 AWKWARD = [None, "", " ", '"', '""', ",", "\\", '\\"', "a\r\nb", "\r", "\n", "#", " é教\U0001f600 ", "null", "﻿"]
@@ -51,22 +51,22 @@ def test_only_the_loaded_months_are_replaced_even_by_no_rows(spark, tmp_path, fi
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "keyed [table]"), ["key"], compact_after=3)
+    return KeyedTable(spark, str(tmp_path / "keyed [table]"), ["key"], merge_after=2)
 
 
 def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), "key string, value int")
 
 
-def test_upserts_and_deletes_hold_across_compaction(spark, table):
+def test_upserts_and_deletes_hold_when_folders_are_merged(spark, table):
     expected = {}
-    for step in range(7):
+    for step in range(9):
         change = {f"k{(step * 2 + offset) % 5}": -1 if (step + offset) % 4 == 3 else step for offset in range(2)}
         table.upsert(pairs(spark, *change.items()), delete_where="value < 0")
         expected |= change
         assert bag(table.read()) == Counter(item for item in expected.items() if item[1] >= 0)
     assert bag(table.headings()) == Counter(expected.items())
-    assert len({name.rsplit("/", 1)[0] for name in table.read().inputFiles()}) < table.compact_after
+    assert len({name.rsplit("/", 1)[0] for name in table.read().inputFiles()}) == 2
 
 
 def test_a_key_can_be_replaced_by_many_rows_or_none(spark, table):
@@ -96,6 +96,15 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir", "/"))
 
 
+def test_a_short_lived_block_removes_only_its_own_folders(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived():
+        passing = scratch_folder(spark, "test")
+        assert files.exists(spark, passing)
+    later = scratch_folder(spark, "test")
+    assert (files.exists(spark, passing), files.exists(spark, later), lasting.count()) == (False, True, 3)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

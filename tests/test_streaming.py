@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from patchloom.sources.keyed_table import KeyedTable
+from patchloom.streaming.alerts import stream_critical_alerts
 from patchloom.streaming.bulletins import stream_report, stream_stale_reports
 from patchloom.streaming.runtime import Pace
 from patchloom.streaming.sequences import stream_score_escalations, stream_update_bursts
-from patchloom.streaming.updates import stream_critical_alerts, stream_daily_updates, stream_vulnerability_state
+from patchloom.streaming.updates import stream_daily_updates, stream_vulnerability_state
 from tests.builders import append_rows, assert_matches_sql, at, bag, body, entry, read_rows, response, update, write_tables
 
 FILE_BY_FILE = Pace(batch_bytes=1)

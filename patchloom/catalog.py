@@ -17,7 +17,7 @@ from patchloom.analytics import (
 from patchloom.jobs import backfill, family_export, ingest, merge, normalize, refresh, reports, requests
 from patchloom.models import clusters, exploitation, topics, wording
 from patchloom.plans import flat_tables, stages
-from patchloom.streaming import alerts, bulletins, sequences, updates
+from patchloom.streaming import alerts, notices, report, sequences, updates
 
 QUERIES = (
     reports.monthly_report,
@@ -96,8 +96,8 @@ QUERIES = (
     estimates.approx_score_quantiles,
     estimates.approx_busiest_cves,
     estimates.review_sample,
-    bulletins.stream_report,
-    bulletins.stream_stale_reports,
+    report.stream_report,
+    notices.stream_stale_reports,
     updates.stream_vulnerability_state,
     updates.stream_daily_updates,
     alerts.stream_critical_alerts,

@@ -16,7 +16,7 @@ from patchloom.jobs.requests import requested_reports
 from patchloom.schema import FEED_MONTH
 from patchloom.sources.keyed_table import KeyedTable
 from patchloom.sources.landing import MissingMonthError
-from patchloom.streaming.bulletins import stream_report
+from patchloom.streaming.report import stream_report
 from tests.builders import (
     assert_matches_sql,
     at,

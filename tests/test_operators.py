@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patchloom.operators.cover import greedy_cover
 from patchloom.operators.graph import connected_components, shortest_paths
-from patchloom.operators.joins import salted_join
+from patchloom.operators.joins import crowded_keys, grid_join, salted_join
 from patchloom.operators.ordered import as_of_join, with_previous, with_running_total
 from patchloom.operators.overlap import overlapping_sets
 from patchloom.operators.ranking import latest_rows
@@ -83,6 +83,14 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
     assert max(row["count"] for row in tasks.collect()) < 2 * many.where("key = 'hot'").count()
 
 
+def test_a_grid_join_spreads_a_key_that_is_hot_on_both_sides(spark):
+    left, right = (spark.createDataFrame(list(enumerate(skewed_keys(Random(n), 150))), [f"id{n}", "key"]) for n in (1, 2))
+    joined = grid_join(left, right, ["key"], crowded_keys(left, right, ["key"]))
+    assert bag(joined) == bag(left.join(right, "key"))
+    tasks = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < sum(tasks) / 4
+
+
 def graph_shapes():
     random = Random(5)
     shuffled = random.sample(range(70), 70)

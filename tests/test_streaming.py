@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from patchloom.sources.keyed_table import KeyedTable
 from patchloom.streaming.alerts import stream_critical_alerts
-from patchloom.streaming.bulletins import stream_report, stream_stale_reports
+from patchloom.streaming.notices import stream_stale_reports
+from patchloom.streaming.report import stream_report
 from patchloom.streaming.runtime import Pace
 from patchloom.streaming.sequences import stream_score_escalations, stream_update_bursts
 from patchloom.streaming.updates import stream_daily_updates, stream_vulnerability_state

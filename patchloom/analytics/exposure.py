@@ -111,9 +111,8 @@ def exploit_flags(bulletins: DataFrame) -> DataFrame:
         .where("cve IS NOT NULL")
         .withColumn("general", F.filter(concatenated(f"members.{THREATS}"), is_general))
         .withColumn("pieces", F.split(squeezed(F.concat_ws(";", "general.Description.Value")), ";"))
-        .select(
-            "feed_id", "doc_key", "cve", length("general").alias("general_threats"), flag("disclosed"), flag("exploited")
-        )
+        .withColumn("general_threats", length("general"))
+        .select("feed_id", "doc_key", "cve", "general_threats", flag("disclosed"), flag("exploited"))
     )
 
 

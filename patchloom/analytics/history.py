@@ -9,6 +9,7 @@ from patchloom.functions.versions import version_order
 from patchloom.operators.nested import with_computed
 from patchloom.operators.ordered import with_previous
 from patchloom.plans.flat_tables import entries_per_cve, last_entries, product_table
+from patchloom.plans.report import REPORT_FIELDS, STANDARD_RULES, ReportSettings, build_report
 from patchloom.schema import FEED_MONTH, REVISIONS, SCORES, WHOLE_ENTRY
 from patchloom.sources.scratch import scratch_folder, store
 from patchloom.sources.tables import load_archive, load_current
@@ -41,17 +42,21 @@ def latest_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest_revisions(load_current(spark, data_dir, ("CVE", REVISIONS)))
 
 
-def reissue_changes(archive: DataFrame) -> DataFrame:
-    """The CVEs that each copy of a bulletin added, removed or changed against the copy before it.
-
-    Entries are compared by a SHA-256 digest of all their fields, so only digests are shuffled.
-    """
+def _successive_copies(archive: DataFrame) -> DataFrame:
+    """Two rows for each copy that has a predecessor: one whose ``copy_id`` is the new copy, one for the old."""
     copies = archive.select(*FEED_MONTH, "fetched_at", "doc_id")
-    sides = (
+    return (
         with_previous(copies, FEED_MONTH, ["fetched_at", "doc_id"], "doc_id", "previous_doc_id")
         .where("previous_doc_id IS NOT NULL")
         .selectExpr("doc_id", "previous_doc_id", "stack(2, doc_id, true, previous_doc_id, false) AS (copy_id, is_new)")
     )
+
+
+def reissue_changes(archive: DataFrame) -> DataFrame:
+    """The CVEs that each copy of a bulletin added, removed or changed against the copy before it.
+
+    Entries are compared by a SHA-256 digest of all their fields, so only digests are shuffled.
+    """
     digests = last_entries(archive.select("doc_id", "vulnerability")).selectExpr(
         "doc_id AS copy_id",
         "entry.CVE AS cve",
@@ -66,7 +71,8 @@ def reissue_changes(archive: DataFrame) -> DataFrame:
         END AS difference
     """
     return (
-        sides.join(digests.hint("merge"), "copy_id")
+        _successive_copies(archive)
+        .join(digests.hint("merge"), "copy_id")
         .groupBy("doc_id", "cve", "previous_doc_id")
         .agg(
             F.expr(difference),
@@ -82,6 +88,23 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reissue_changes(load_archive(spark, data_dir, WHOLE_ENTRY))
 
 
+def report_changes(archive: DataFrame, settings: ReportSettings = STANDARD_RULES) -> DataFrame:
+    """The report rows that a copy has more or fewer of than the copy before it, and that ``row_change``.
+
+    Both copies of a pair are brought together while they are compact, so their report rows cancel out in place.
+    """
+    documents = archive.withColumnRenamed("doc_id", "copy_id").drop("fetched_at")
+    pairs = _successive_copies(archive).join(documents.hint("merge"), "copy_id").drop("copy_id").repartition("doc_id")
+    rows = build_report(pairs, settings)
+    balance = F.expr("sum(if(is_new, 1, -1)) AS row_change")
+    return rows.groupBy(*rows.drop("is_new").columns).agg(balance).where("row_change <> 0")
+
+
+def report_change_feed(spark: SparkSession, data_dir: str, settings: ReportSettings = STANDARD_RULES) -> DataFrame:
+    """The report rows that each reissue adds and removes, for readers that cannot reload a whole month."""
+    return report_changes(load_archive(spark, data_dir, REPORT_FIELDS, tree=True), settings)
+
+
 def name_periods(current: DataFrame) -> DataFrame:
     """Per feed and product, each run of months under one name. The windows hold one row per month."""
     product = ["feed_id", "product_id"]

@@ -7,22 +7,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchloom.functions.lists import concatenated, length, let
-from patchloom.functions.scores import is_on_scale, vector_score
+from patchloom.functions.scores import is_on_scale, severity, vector_score
+from patchloom.functions.text import normalized
 from patchloom.functions.tree import leaves
 from patchloom.operators.joins import having_keys_of
 from patchloom.operators.nested import with_computed
 from patchloom.operators.ordered import as_of_join
 from patchloom.plans.flat_tables import entries, product_table
-from patchloom.plans.listings import fields_of, product_records
-from patchloom.schema import NOTES, PRODUCT_LISTS, REMEDIATIONS, SCORES, STATUSES, THREATS
+from patchloom.plans.listings import fields_of, is_record, listings, product_records
+from patchloom.schema import NOTES, PRODUCT_LISTS, REMEDIATIONS, SCORES, STATUSES, THREAT_SEVERITY, THREATS
 from patchloom.sources.scratch import materialize
-from patchloom.sources.tables import load_archive, load_type_codes
+from patchloom.sources.tables import load_archive, load_current, load_type_codes
 
 TYPED_LISTS = (NOTES, STATUSES, THREATS, REMEDIATIONS)
 SCORE_TOLERANCE = 0.001
 
 _VALIDATED_FIELDS = ("CVE", *fields_of(SCORES, "ProductID", "BaseScore"), *(f"{name}.Type" for name in TYPED_LISTS))
 _MENTION_FIELDS = ("CVE", *(f"{name}.ProductID" for name in PRODUCT_LISTS))
+_SEVERITY_FIELDS = (
+    "CVE",
+    *fields_of(SCORES, "ProductID", "BaseScore"),
+    *fields_of(THREATS, "ProductID", "Type", "Description.Value"),
+)
 
 
 def _repeated_values(values: Column) -> Column:
@@ -66,7 +72,7 @@ def bulletin_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unnamed_products(bulletins: DataFrame) -> DataFrame:
-    """The products that a bulletin lists but does not name, with their ``mentions`` and whether they are ``in_tree``."""
+    """The products that a bulletin lists but does not name, with ``mentions`` and whether they are ``in_tree``."""
     named = F.filter(leaves(), lambda leaf: leaf["Value"].isNotNull())
     with_ids = bulletins.withColumns({"named_ids": named["ProductID"], "tree_ids": leaves()["ProductID"]})
     return (
@@ -118,3 +124,21 @@ def check_scores(bulletins: DataFrame) -> DataFrame:
 def score_vector_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute every archived base score from its CVSS vector, and flag the published scores that disagree."""
     return check_scores(load_archive(spark, data_dir, fields_of(SCORES, "BaseScore", "Vector")))
+
+
+def compare_severities(bulletins: DataFrame) -> DataFrame:
+    """Per feed, how often each stated severity meets each severity that the same product's top score implies."""
+    stated = F.when(F.expr(is_record(THREATS, THREAT_SEVERITY)), normalized("description"))
+    return (
+        listings(bulletins, _SEVERITY_FIELDS)
+        .groupBy("feed_id", "doc_id", "cve", "product_id")
+        .agg(F.collect_set(stated).alias("stated"), severity(F.max("base_score")).alias("scored_severity"))
+        .selectExpr("feed_id", "explode(stated) AS stated_severity", "scored_severity")
+        .groupBy("feed_id", "stated_severity", "scored_severity")
+        .agg(F.count("*").alias("findings"))
+    )
+
+
+def severity_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each feed's severity words against its own scores, to see whose "critical" can be taken as written."""
+    return compare_severities(load_current(spark, data_dir, _SEVERITY_FIELDS))

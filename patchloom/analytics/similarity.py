@@ -1,4 +1,4 @@
-"""Products that tend to be hit by the same vulnerabilities."""
+"""Products, and whole feeds, that have the same vulnerabilities."""
 
 from fractions import Fraction
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchloom.operators.overlap import overlapping_sets
-from patchloom.plans.listings import AFFECTED_FIELDS, AFFECTS, affected_products, listings
+from patchloom.plans.listings import AFFECTED_FIELDS, AFFECTS, FIX_FIELDS, affected_products, fix_records, listings
 from patchloom.schema import REMEDIATIONS, THREATS
 from patchloom.sources.scratch import materialize
 from patchloom.sources.tables import load_current
@@ -14,6 +14,7 @@ from patchloom.sources.tables import load_current
 LEAST_SHARED_CVES = 3
 LEAST_PRODUCT_CVES = 5
 LEAST_SIMILARITY = Fraction(7, 10)
+LEAST_FEED_SIMILARITY = Fraction(3, 10)
 LEAST_LIKELIHOOD = 0.7
 
 _MENTION_FIELDS = (*AFFECTED_FIELDS, f"{THREATS}.ProductID", f"{REMEDIATIONS}.ProductID")
@@ -75,6 +76,27 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_pairs(load_current(spark, data_dir, AFFECTED_FIELDS))
 
 
+def similar_feeds(bulletins: DataFrame, least_similarity: Fraction = LEAST_FEED_SIMILARITY) -> DataFrame:
+    """All pairs of feeds whose sets of fixed findings, a CVE with a fix id, have at least the given similarity.
+
+    Independent publishers list many of the same CVEs, but do not close them under the same fix ids.
+    """
+    fixes = fix_records(bulletins).dropna(subset=["cve", "fix_id"])
+    members = materialize(fixes.selectExpr("feed_id AS set_id", "struct(cve, fix_id) AS element").distinct())
+    return overlapping_sets(members, least_similarity=least_similarity).selectExpr(
+        "set_a AS feed_a",
+        "set_b AS feed_b",
+        "shared AS shared_findings",
+        "shared / size_a AS share_of_a",
+        "shared / size_b AS share_of_b",
+    )
+
+
+def feed_mirrors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find feeds that republish one another, and so count twice in any figure across publishers."""
+    return similar_feeds(load_current(spark, data_dir, ("CVE", *FIX_FIELDS)))
+
+
 def suggest_products(bulletins: DataFrame, least_likelihood: float = LEAST_LIKELIHOOD) -> DataFrame:
     """Per feed and CVE, the products that it probably affects although the feed never mentions them for it.
 

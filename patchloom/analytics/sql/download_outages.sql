@@ -1,7 +1,10 @@
 -- Runs of failures, numbered by the answers before them.
 WITH numbered AS (
     SELECT *, count(*) FILTER (NOT failed) OVER by_time AS run, lead(fetched_at) OVER by_time AS next_at
-    FROM (SELECT DISTINCT fetch_id, feed_id, fetched_at, coalesce(http_status >= 400, true) AS failed FROM bulletin_responses)
+    FROM (
+        SELECT DISTINCT fetch_id, feed_id, fetched_at, coalesce(http_status >= 400, true) AS failed
+        FROM bulletin_responses
+    )
     WINDOW by_time AS (PARTITION BY feed_id ORDER BY fetched_at, fetch_id)
 )
 SELECT

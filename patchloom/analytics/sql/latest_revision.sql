@@ -1,7 +1,8 @@
 -- The highest of each CVE's distinct revisions.
 SELECT doc_id, cve, count(*) OVER (PARTITION BY doc_id, cve) AS revisions, revision_number, revision_date, description
 FROM (
-    SELECT DISTINCT doc_id, cve, r.Number AS revision_number, r.Date AS revision_date, r.Description.Value AS description
+    SELECT DISTINCT
+        doc_id, cve, r.Number AS revision_number, r.Date AS revision_date, r.Description.Value AS description
     FROM revision_records
     WHERE is_current AND cve IS NOT NULL
 )

@@ -1,6 +1,8 @@
 -- Remedied pairs that no score set, or no threat, lists on its own.
 WITH
-scored AS (SELECT DISTINCT doc_id, cve, product_id, true AS has_score FROM score_listings WHERE list_count(r.ProductID) = 1),
+scored AS (
+    SELECT DISTINCT doc_id, cve, product_id, true AS has_score FROM score_listings WHERE list_count(r.ProductID) = 1
+),
 threatened AS (
     SELECT DISTINCT doc_id, cve, product_id, true AS has_threat FROM threat_listings WHERE list_count(r.ProductID) = 1
 )

@@ -1,8 +1,12 @@
 -- Every month of each product's span, counted directly.
 WITH
-hits AS (SELECT DISTINCT feed_id, product_id, cve, month_start FROM affected JOIN months USING (doc_key) WHERE is_current),
+hits AS (
+    SELECT DISTINCT feed_id, product_id, cve, month_start FROM affected JOIN months USING (doc_key) WHERE is_current
+),
 calendar AS (
-    SELECT feed_id, product_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS day
+    SELECT
+        feed_id, product_id,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS day
     FROM hits
     GROUP BY feed_id, product_id
 ),

@@ -1,6 +1,8 @@
 -- Every value of every raw entry, found by descending one object at a time.
 WITH RECURSIVE visited AS (
-    SELECT fetch_id, (generate_subscripts(items, 1) - 1)::INT AS entry_index, NULL::TEXT AS field_name, unnest(items) AS value
+    SELECT
+        fetch_id, (generate_subscripts(items, 1) - 1)::INT AS entry_index,
+        NULL::TEXT AS field_name, unnest(items) AS value
     FROM (SELECT fetch_id, (document -> '$.Vulnerability')::JSON[] AS items FROM downloads)
     UNION ALL
     SELECT fetch_id, entry_index, concat_ws('_', field_name, member.key), member.value

@@ -138,11 +138,10 @@ def install_plan(bulletins: DataFrame) -> DataFrame:
         .selectExpr("feed_id", "source AS fix_id", "cve", "product_id")
     )
     picks = greedy_cover(own.unionByName(inherited), "feed_id", "fix_id", ["cve", "product_id"])
-    ordered = with_running_total(picks.withColumn("urgency", -F.col("gain")), ["feed_id"], ["urgency", "fix_id"], "gain")
+    ordered = with_running_total(picks.withColumn("rank", -F.col("gain")), ["feed_id"], ["rank", "fix_id"], "gain")
     totals = materialize(picks.groupBy("feed_id").agg(F.sum("gain").alias("total")))
-    return ordered.join(totals, "feed_id").selectExpr(
-        "feed_id", "int(position) AS pick", "fix_id", "gain AS newly_covered", "total - running_total AS still_uncovered"
-    )
+    progress = ["gain AS newly_covered", "total - running_total AS still_uncovered"]
+    return ordered.join(totals, "feed_id").selectExpr("feed_id", "int(position) AS pick", "fix_id", *progress)
 
 
 def patch_install_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,7 @@ QUERIES = (
     quality.bulletin_validation,
     quality.unknown_product_ids,
     quality.score_vector_check,
+    quality.severity_label_check,
     losses.report_loss_audit,
     losses.product_match_fanout,
     losses.orphan_remediations,
@@ -81,6 +82,7 @@ QUERIES = (
     search.researcher_credits,
     history.latest_revision,
     history.reissue_diff,
+    history.report_change_feed,
     history.product_name_history,
     downloads.missing_months,
     downloads.download_outages,
@@ -91,6 +93,7 @@ QUERIES = (
     supersedence.patch_install_plan,
     similarity.product_cooccurrence,
     similarity.similar_products,
+    similarity.feed_mirrors,
     similarity.missing_product_suggestions,
     estimates.approx_distinct_cves,
     estimates.approx_score_quantiles,

@@ -10,10 +10,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
-
 from patchloom.catalog import QUERIES
 from patchloom.plans.report import MATCH_RULES
+from patchloom.session import get_session
 from patchloom.sources.landing import MissingMonthError
 from patchloom.sources.month_folders import CSV, JSON_LINES, PARQUET
 
@@ -68,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(query=query)
         command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
         writes = "output_dir" in inspect.signature(query).parameters
-        purpose = "folder for the job's output" if writes else "new folder for the result (default: show the first rows)"
+        purpose = "folder for the job's output" if writes else "new folder for the result (default: show some rows)"
         command.add_argument("--output", dest="output_dir", required=writes, help=purpose)
         if not writes:
             command.add_argument("--format", choices=_FORMATS, default="parquet", help="format of the result")
@@ -83,7 +82,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger = logging.getLogger("patchloom")
     logger.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"patchloom {options.query.__name__}").getOrCreate()
+    spark = get_session(f"patchloom {options.query.__name__}")
     keywords = _keywords(options.query, vars(options))
     try:
         result = options.query(spark, **keywords)

@@ -39,7 +39,9 @@ def backfill(
     work on a stop, and more of them read less.
     """
     spark = bulletins.sparkSession
-    report = build_report(bulletins, settings)
+    # A step's bulletins lie thick in some input files and thin in the rest. Arranging them while they are still
+    # compact evens out the tasks and keeps each month to a few large files.
+    report = build_report(bulletins.repartitionByRange("doc_key", "doc_id"), settings)
     pending = sorted(set(months_of(bulletins)) - completed_months(spark, output_dir), key=calendar_order)
     for start in range(0, len(pending), months_per_step):
         months = pending[start : start + months_per_step]

@@ -57,9 +57,8 @@ def monthly_topics(bulletins: DataFrame, topics: int = TOPICS) -> DataFrame:
     return (
         with_computed(model.transform(counted), "weights", vector_to_array("topicDistribution"))
         .where("array_max(weights) > 0")
-        .selectExpr(
-            "doc_key", "array_position(weights, array_max(weights)) - 1 AS main", "posexplode(weights) AS (topic_id, weight)"
-        )
+        .withColumn("main", F.expr("array_position(weights, array_max(weights)) - 1"))
+        .selectExpr("doc_key", "main", "posexplode(weights) AS (topic_id, weight)")
         .groupBy("doc_key", "topic_id")
         .agg(F.expr("count_if(main = topic_id) AS notes"), F.avg("weight").alias("share"))
         .select("doc_key", "topic_id", F.get(F.lit(names), F.col("topic_id")).alias("top_terms"), "notes", "share")

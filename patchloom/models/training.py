@@ -45,7 +45,8 @@ class Examples:
         """A stage that marks which of the commonest tokens an entry has, skipping those too rare to learn from."""
         # Given a share instead of a count, the stage would cache all the tokens just to count the rows.
         least = max(1.0, least_share * self._training_rows)
-        return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocabulary_size, minDF=least, binary=True)
+        columns = {"inputCol": "tokens", "outputCol": "features"}
+        return CountVectorizer(**columns, vocabSize=vocabulary_size, minDF=least, binary=True)
 
     def fit(self, stages: Sequence[Estimator | Transformer], output_dir: str) -> PipelineModel | None:
         """Fit the stages, save them as ``model`` in ``output_dir`` and load them back; ``None`` without labels."""

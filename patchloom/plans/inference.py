@@ -91,7 +91,8 @@ def with_distinct_names(document: StructType, reserved: Iterable[str]) -> Struct
         if not isinstance(kind, StructType):
             return kind
         names = [name if (*parents, name) in declared else free_name(parents, name) for name in kind.names]
-        return StructType([StructField(name, renamed(old.dataType, (*parents, name))) for name, old in zip(names, kind)])
+        kinds = [renamed(field.dataType, (*parents, name)) for name, field in zip(names, kind)]
+        return StructType(list(map(StructField, names, kinds)))
 
     return renamed(document, ())
 

@@ -30,6 +30,7 @@ STATUS_AFFECTED = 3
 STATUS_NOT_AFFECTED = 4
 THREAT_IMPACT = 0
 THREAT_EXPLOIT_STATUS = 1
+THREAT_SEVERITY = 3
 REMEDIATION_WORKAROUND = 0
 REMEDIATION_MITIGATION = 1
 REMEDIATION_FIX = 2

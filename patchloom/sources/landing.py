@@ -1,4 +1,4 @@
-"""The landing zone: each downloaded bulletin as one JSON file, ``doc_key=<month>/feed-<feed_id>.json``."""
+"""The landing zone: each downloaded bulletin as one JSON file, under ``doc_key=<month>/feed_id=<feed>``."""
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -7,24 +7,24 @@ from urllib.parse import quote
 import pyarrow
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from patchloom.schema import WHOLE_ENTRY, document_schema
 from patchloom.sources import files
 from patchloom.sources.month_folders import EMPTY_KEY_FOLDER, MONTH_PREFIX, stored_months
+from patchloom.sources.scratch import materialize
+
+# A JSON object ends with a brace or with white space.
+_BODY_ENDINGS = "} \t\r\n"
 
 
 class MissingMonthError(LookupError):
     """No bulletin exists for a month that was asked for."""
 
 
-def land_documents(responses: DataFrame, folder: str) -> None:
-    """Write the ``body`` of each row, byte for byte, as the file of its ``feed_id`` and ``doc_key``.
-
-    Spark's own writers would add a line break and need a folder for every file, so the executors write the files
-    themselves. A file appears by rename under its final name, which makes repeated or lost tasks harmless.
-    """
-    uri = files.qualified_uri(responses.sparkSession, folder).replace("s3a://", "s3://", 1)
+def _write_directly(documents: DataFrame, uri: str) -> None:
+    """Each task writes its own files. One appears by rename, which makes repeated or lost tasks harmless."""
 
     def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
@@ -37,12 +37,38 @@ def land_documents(responses: DataFrame, folder: str) -> None:
                 hidden = f"{months[key]}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(hidden, compression=None) as stream:
                     stream.write(body)
-                file_system.move(hidden, f"{months[key]}/feed-{feed_id}.json")
+                file_system.move(hidden, f"{months[key]}/feed_id={feed_id}.json")
         return iter(())
 
-    documents = responses.selectExpr("feed_id", "doc_key", "binary(body) AS body")
-    documents.mapInArrow(write_files, "feed_id bigint").write.format("noop").mode("append").save()
-    files.touch(responses.sparkSession, f"{folder}/_SUCCESS")
+    as_bytes = documents.selectExpr("feed_id", "doc_key", "binary(body) AS body")
+    as_bytes.mapInArrow(write_files, "feed_id bigint").write.format("noop").mode("append").save()
+
+
+def _write_as_text(documents: DataFrame, folder: str) -> None:
+    """Spark's text writer ends a file with a separator, so each body's own last character is made that separator."""
+    documents, without_last = materialize(documents), F.expr("left(body, length(body) - 1)")
+    for ending in _BODY_ENDINGS:
+        shortened = documents.where(F.col("body").endswith(ending)).withColumn("body", without_last)
+        writer = shortened.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("doc_key", "feed_id").text(folder, lineSep=ending)
+
+
+def land_documents(responses: DataFrame, folder: str) -> None:
+    """Write each row's accepted ``body``, byte for byte, as the file of its ``feed_id`` and ``doc_key``.
+
+    Where PyArrow can reach the folder, the executors write the files themselves. Elsewhere Spark's writer is
+    used, which is much slower because it commits the files one after another.
+    """
+    spark = responses.sparkSession
+    documents = responses.select("feed_id", "doc_key", "body")
+    uri = files.qualified_uri(spark, folder)
+    try:
+        pyarrow.fs.FileSystem.from_uri(uri)
+    except (OSError, pyarrow.ArrowException):
+        _write_as_text(documents, folder)
+    else:
+        _write_directly(documents, uri)
+        files.touch(spark, f"{folder}/_SUCCESS")
 
 
 def read_landed(
@@ -62,7 +88,7 @@ def read_landed(
         basePath=folder, multiLine=True, mode="FAILFAST", allowSingleQuotes=False, allowNonNumericNumbers=False
     )
     landed = reader.json([files.escape_glob(path) for path in paths]).selectExpr(
-        r"bigint(regexp_extract(_metadata.file_name, r'^feed-(-?\d+)\.json$')) AS feed_id",
+        r"bigint(regexp_extract(_metadata.file_path, r'/feed_id=(-?\d+)(\.json|/[^/]+)$')) AS feed_id",
         "coalesce(doc_key, '') AS doc_key",
         "ProductTree AS producttree",
         "Vulnerability AS vulnerability",

@@ -1,7 +1,6 @@
 """Notices that a report went stale, from a join of the request stream with the stream of archived copies."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patchloom.functions.periods import MICROS_PER_HOUR
 from patchloom.jobs.requests import with_period

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from patchloom.session import supply_settings
 from patchloom.sources.scratch import short_lived
 
 # No row is too late for these jobs, so their state is never evicted and has to live on disk, not on the heap.
@@ -38,13 +39,11 @@ CATCH_UP = Pace()
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open. A stream keeps those it was started with."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+    supplied = supply_settings(spark, _STATE_DEFAULTS)
     try:
         yield
     finally:
-        for name in unset:
+        for name in supplied:
             spark.conf.unset(name)
 
 

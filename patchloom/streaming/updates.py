@@ -30,11 +30,11 @@ def stream_updates(spark: SparkSession, data_dir: str, fields: Iterable[str], pa
     return stream_table(spark, data_dir, UPDATES, update_schema(fields), pace.batch_bytes)
 
 
-def _maintain(summary: DataFrame, keys: Sequence[str], table_name: str, output_dir: str | None, pace: Pace) -> DataFrame:
+def _maintain(summary: DataFrame, keys: Sequence[str], name: str, output_dir: str | None, pace: Pace) -> DataFrame:
     """Keep a streaming aggregate in a table, and return the table once the stream stops."""
     spark = summary.sparkSession
-    output_dir = output_dir or scratch_folder(spark, table_name)
-    table = KeyedTable(spark, f"{output_dir}/{table_name}", keys)
+    output_dir = output_dir or scratch_folder(spark, name)
+    table = KeyedTable(spark, f"{output_dir}/{name}", keys)
     run_batches(summary, table.upsert, output_dir, pace)
     return table.read()
 

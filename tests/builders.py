@@ -143,5 +143,5 @@ def facts(folder, statement: str) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, query, folder) -> None:
     actual, expected = result.toArrow(), run_sql(folder, sql_of(query))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(actual) == bag(expected)

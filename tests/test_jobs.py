@@ -46,7 +46,8 @@ def test_the_monthly_report_writes_its_month_and_a_rerun_replaces_only_that(spar
         reports.monthly_report(spark, data, str(output), run_date)
     (april,) = csv_rows(output / "report/doc_key=2022-Apr")
     assert (april["feed_id"], april["CVE"], april["ProductTree_Value"]) == ("1", "April", "OS A")
-    assert bag(spark.read.parquet(f"{output}/quarantine"), "fetch_id", "outcome", "body") == {(3, "http_error", "busy"): 1}
+    quarantined = spark.read.parquet(f"{output}/quarantine")
+    assert bag(quarantined, "fetch_id", "outcome", "body") == {(3, "http_error", "busy"): 1}
 
     emptied = write_tables(tmp_path / "second", bulletin_responses=[*attempts, response(5, body([]), hours=3)])
     reports.monthly_report(spark, emptied, str(output), date(2022, 5, 15))
@@ -107,7 +108,10 @@ def test_a_stored_report_follows_only_newer_copies(spark, tmp_path):
 def test_requests_get_their_own_rows_or_a_reason(spark, tmp_path):
     documents = [bulletin(1, [entry("A", ["100", "200", "900"])], hours=1), bulletin(2, [entry("B")], hours=3)]
     asked = [(at(1), None), (at(2), "Tools"), (at(3), None), (at(3), ""), (at(0), None), (None, None)]
-    requests = [{"request_id": n, "feed_id": 1, "as_of": when, "family": family} for n, (when, family) in enumerate(asked)]
+    requests = [
+        {"request_id": number, "feed_id": 1, "as_of": when, "family": family}
+        for number, (when, family) in enumerate(asked)
+    ]
     data = write_tables(tmp_path / "data", bulletins=documents, report_requests=requests)
     served = requested_reports(spark, data, str(tmp_path)).orderBy("request_id").collect()
     assert [row[2:] for row in served] == [(1, 2), (1, 1), (2, 1), (2, 0), (None, None), (None, None)]
@@ -145,17 +149,18 @@ def test_normalizing_again_replaces_the_loaded_months(spark, tmp_path):
     documents = [bulletin(1, [entry("A")]), bulletin(2, [entry("B", ["100", "200"])], doc_key="2022-May")]
     normalize_bulletins(spark, write_tables(tmp_path / "first", bulletins=documents), output)
     reissue = write_tables(tmp_path / "second", bulletins=[bulletin(3, [{"CVE": "C"}])])
-    counts = {(row.doc_key, row.table_name): row.row_count for row in normalize_bulletins(spark, reissue, output).collect()}
-    assert (counts["2022-Apr", "vulnerabilities"], counts["2022-Apr", "scores"], counts["2022-May", "scores"]) == (1, 0, 2)
+    counts = {row[:2]: row.row_count for row in normalize_bulletins(spark, reissue, output).collect()}
+    assert (counts["2022-Apr", "vulnerabilities"], counts["2022-Apr", "scores"]) == (1, 0)
+    assert counts["2022-May", "scores"] == 2
     scores = bag(spark.read.parquet(f"{output}/scores"), "doc_id", "CVSSScoreSets_CVE", "CVSSScoreSets_ProductID")
     assert scores == {(2, "B", "100"): 1, (2, "B", "200"): 1}
 
 
 def test_the_family_export_is_a_bulletin_of_that_family_alone(spark, tmp_path):
     entries = [entry("other", ["900"]), entry("mixed", ["200", "900", "200"], Notes=[None, {"Value": "kept"}])]
-    data = write_tables(tmp_path / "data", bulletins=[bulletin(1, entries), bulletin(2, None, feed_id=2, products=None)])
-    family_bulletin_export(spark, data, str(tmp_path / "export"))
-    lines = [line for file in tmp_path.glob("export/doc_key=2022-Apr/*.json") for line in file.read_bytes().splitlines()]
+    documents = [bulletin(1, entries), bulletin(2, None, feed_id=2, products=None)]
+    family_bulletin_export(spark, write_tables(tmp_path / "data", bulletins=documents), str(tmp_path / "out"))
+    lines = [line for file in tmp_path.glob("out/doc_key=2022-Apr/*.json") for line in file.read_bytes().splitlines()]
     full, bare = sorted(map(json.loads, lines), key=lambda document: document["doc_id"])
     assert [family["Name"] for family in full["ProductTree"]["Branch"][0]["Items"]] == ["Windows"]
     (kept,) = full["Vulnerability"]

@@ -99,8 +99,8 @@ def test_held_out_labels_are_not_learnt(spark, tmp_path, model):
 
 @each_model
 def test_without_labels_the_prediction_is_neutral(spark, tmp_path, model):
-    data = write_tables(tmp_path, bulletins=[bulletin(1, [None]), bulletin(2, [marked(model, True)], doc_key="2024-Jan")])
-    (row,) = model(spark, data).collect()
+    documents = [bulletin(1, [None]), bulletin(2, [marked(model, True)], doc_key="2024-Jan")]
+    (row,) = model(spark, write_tables(tmp_path, bulletins=documents)).collect()
     assert row[3] == {exploitation_model: 0.5, score_estimation: 5.0, weakness_classifier: None}[model]
 
 

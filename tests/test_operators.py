@@ -84,7 +84,8 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
 
 
 def test_a_grid_join_spreads_a_key_that_is_hot_on_both_sides(spark):
-    left, right = (spark.createDataFrame(list(enumerate(skewed_keys(Random(n), 150))), [f"id{n}", "key"]) for n in (1, 2))
+    left = spark.createDataFrame(list(enumerate(skewed_keys(Random(1), 150))), ["left_id", "key"])
+    right = spark.createDataFrame(list(enumerate(skewed_keys(Random(2), 150))), ["right_id", "key"])
     joined = grid_join(left, right, ["key"], crowded_keys(left, right, ["key"]))
     assert bag(joined) == bag(left.join(right, "key"))
     tasks = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -110,7 +111,8 @@ def test_shortest_paths_equal_breadth_first_search(spark, task_edges):
     for shape, edges in shapes.items():
         neighbours = sets_of(edges)
         for start in neighbours:
-            expected.update((shape, start, end, hops) for end, hops in distances_from(start, neighbours).items() if hops)
+            reached = distances_from(start, neighbours)
+            expected.update((shape, start, end, hops) for end, hops in reached.items() if hops)
     rows = [(shape, *edge) for shape, edges in shapes.items() for edge in edges]
     table = spark.createDataFrame(rows, ["shape", "source", "target"])
     assert bag(shortest_paths(table, "shape", task_edges)) == expected
@@ -140,7 +142,7 @@ def test_greedy_cover_chooses_as_the_sequential_algorithm_does(spark, task_rows)
     assert bag(picks) == Counter(expected)
 
 
-@pytest.mark.parametrize(("least_shared", "least_similarity"), [(1, Fraction(0)), (3, Fraction(0)), (1, Fraction(2, 5))])
+@pytest.mark.parametrize(("least_shared", "least_similarity"), [(1, 0), (3, 0), (1, Fraction(2, 5))])
 def test_prefix_filtering_loses_no_pair(spark, least_shared, least_similarity):
     random = Random(7)
     sets = {name: {0, *random.sample(range(1, 25), random.randint(0, 9))} for name in range(60)}

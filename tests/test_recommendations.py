@@ -19,7 +19,9 @@ def tangled_dir(tmp_path_factory):
     links = [(f"FX{number + 1}", f"FX{number}") for number in range(40)]
     links += [("FX38", "FX40"), ("left", "FX3; left,, unknown "), ("right", "FX3")]
     entries = [entry(f"CVE-{n // 2}", Remediations=[fix(new, supersedes=old)]) for n, (new, old) in enumerate(links)]
-    bridges = [entry(f"CVE-{n}", Remediations=[fix(f"FX{n}", supersedes=f"FX{n + 1}"), fix(f"FX{n + 1}")]) for n in range(30)]
+    bridges = [
+        entry(f"CVE-{n}", Remediations=[fix(f"FX{n}", supersedes=f"FX{n + 1}"), fix(f"FX{n + 1}")]) for n in range(30)
+    ]
     documents = [bulletin(1, entries), bulletin(2, bridges, feed_id=2)]
     return write_tables(tmp_path_factory.mktemp("tangled"), bulletins=documents)
 

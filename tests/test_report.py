@@ -41,7 +41,8 @@ def test_a_window_keeps_the_entries_positions(golden, window, positions):
 )
 def test_each_join_gives_the_rows_counted_by_hand(golden, settings, sizes):
     rows, counted = report.cve_groups(golden, settings), []
-    for step in (report.entry_rows, report.join_scores, report.join_revisions, report.join_statuses, report.join_threats):
+    joins = (report.join_scores, report.join_revisions, report.join_statuses, report.join_threats)
+    for step in (report.entry_rows, *joins):
         rows = step(rows)
         counted.append(rows.count())
     assert [*counted, report.wide_table(golden, settings).count(), build_report(golden, settings).count()] == sizes

@@ -46,7 +46,8 @@ def test_only_the_loaded_months_are_replaced_even_by_no_rows(spark, tmp_path, fi
 
     replace_months(spark.createDataFrame([("renewed", 2)], shape), folder, file_format, ["renewed", "a/b=%41", "new"])
     replace_months(first.where("n > 1"), folder, file_format, [""])
-    assert bag(read_months(spark, folder, file_format, first.schema)) == {("kept", 1): 1, ("renewed", 2): 1, ("007", 1): 1}
+    stored = read_months(spark, folder, file_format, first.schema)
+    assert bag(stored) == {("kept", 1): 1, ("renewed", 2): 1, ("007", 1): 1}
 
 
 @pytest.fixture

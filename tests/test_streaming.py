@@ -12,7 +12,18 @@ from patchloom.streaming.report import stream_report
 from patchloom.streaming.runtime import Pace
 from patchloom.streaming.sequences import stream_score_escalations, stream_update_bursts
 from patchloom.streaming.updates import stream_daily_updates, stream_vulnerability_state
-from tests.builders import append_rows, assert_matches_sql, at, bag, body, entry, read_rows, response, update, write_tables
+from tests.builders import (
+    append_rows,
+    assert_matches_sql,
+    at,
+    bag,
+    body,
+    entry,
+    read_rows,
+    response,
+    update,
+    write_tables,
+)
 
 FILE_BY_FILE = Pace(batch_bytes=1)
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchloom.operators.components import connected_components
 from patchloom.operators.cover import greedy_cover
-from patchloom.operators.graph import connected_components, shortest_paths
-from patchloom.operators.joins import having_keys_of, salted_join
+from patchloom.operators.graph import circle_members, root_paths, shortest_paths
+from patchloom.operators.joins import salted_join
 from patchloom.operators.ordered import with_running_total
 from patchloom.plans.flat_tables import entries
 from patchloom.plans.listings import FIX_FIELDS, fix_records
@@ -30,24 +31,23 @@ def _edges(fixes: DataFrame) -> DataFrame:
     return pieces.withColumn("target", F.trim("target")).where("target NOT IN ('', source)")
 
 
-def _lineage(fixes: DataFrame) -> DataFrame:
-    """Every ``source`` fix with each ``target`` that it is or supersedes, and the fewest ``hops`` between them."""
-    edges = _edges(fixes)
-    known = fixes.select(*FIX).union(edges.select("feed_id", "target")).distinct()
-    selves = known.selectExpr("feed_id", "fix_id AS source", "fix_id AS target", "0 AS hops")
-    return shortest_paths(edges, "feed_id").unionByName(selves)
+def _empty_paths(fix_ids: DataFrame) -> DataFrame:
+    """The path of no hops from each of the fixes to itself."""
+    return fix_ids.selectExpr("feed_id", "fix_id AS source", "fix_id AS target", "0 AS hops")
 
 
 def final_fixes(bulletins: DataFrame) -> DataFrame:
     """Per fix, the number of fixes that it leads to and that nothing supersedes, and the greatest of them."""
     fixes = _fixes(bulletins)
-    superseded = _edges(fixes).selectExpr("feed_id", "target AS source", "true AS superseded").distinct()
-    final = "FILTER (WHERE superseded IS NULL)"
+    edges = _edges(fixes)
+    superseded = edges.select("feed_id", "target")
     return (
-        _lineage(fixes)
-        .join(materialize(superseded).hint("merge"), ["feed_id", "source"], "left")
+        root_paths(edges, "feed_id")
+        .unionByName(_empty_paths(fixes.select(*FIX).subtract(superseded)))
+        # Listed without a source too, a fix that circles cut off from every final one still gets its row.
+        .unionByName(superseded, allowMissingColumns=True)
         .groupBy("feed_id", F.col("target").alias("fix_id"))
-        .agg(F.expr(f"count(*) {final} AS final_fixes"), F.expr(f"max(struct(source, hops)) {final} AS latest"))
+        .agg(F.count("source").alias("final_fixes"), F.expr("max(struct(source, hops)) AS latest"))
         .selectExpr(*FIX, "final_fixes", "latest.source AS latest_fix_id", "latest.hops")
     )
 
@@ -60,9 +60,12 @@ def latest_superseding_fix(spark: SparkSession, data_dir: str) -> DataFrame:
 def fix_coverage(bulletins: DataFrame) -> DataFrame:
     """Per fix, its own distinct CVEs, the fixes it replaces through any chain, and the distinct CVEs of them all."""
     fixes = _fixes(bulletins, "cve")
+    edges = _edges(fixes)
+    known = fixes.select(*FIX).union(edges.select("feed_id", "target")).distinct()
     closes = fixes.selectExpr("feed_id", "fix_id AS target", "cve").distinct()
     return (
-        _lineage(fixes)
+        shortest_paths(edges, "feed_id")
+        .unionByName(_empty_paths(known))
         .join(closes.hint("merge"), ["feed_id", "target"], "left")
         .groupBy("feed_id", F.col("source").alias("fix_id"))
         .agg(
@@ -80,18 +83,10 @@ def cumulative_fix_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def circles(bulletins: DataFrame) -> DataFrame:
     """The fixes that supersede one another, each with its circle's smallest fix id and size."""
-    edges = _edges(_fixes(bulletins))
-    # Ids cannot fall all the way around a circle, so a feed whose ids only ever fall along its edges has none.
-    suspect = materialize(having_keys_of(edges, edges.where("source < target"), ["feed_id"]))
-    return (
-        shortest_paths(suspect, "feed_id")
-        .groupBy("feed_id", F.least("source", "target").alias("low"), F.greatest("source", "target").alias("high"))
-        .agg(F.count("*").alias("directions"))
-        .where("directions = 2")
-        .selectExpr("feed_id", "explode(array(low, high)) AS fix_id", "low")
-        .groupBy(*FIX)
-        .agg(F.min("low").alias("circle_id"), F.expr("count(*) + 1 AS circle_size"))
-    )
+    circle = ["feed_id", "component"]
+    members = materialize(circle_members(_edges(_fixes(bulletins)), "feed_id")).withColumnRenamed("node", "fix_id")
+    totals = members.groupBy(*circle).agg(F.min("fix_id").alias("circle_id"), F.count("*").alias("circle_size"))
+    return salted_join(members, totals, circle, salt_by=["fix_id"]).select(*FIX, "circle_id", "circle_size")
 
 
 def supersedence_cycles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,33 +1,39 @@
-"""Reachability and connected components, with no limit on the length of a chain.
+"""Reachability in many directed graphs at once, with no limit on the length of a chain.
 
-The loops need a number of steps that is logarithmic in the graph's size. Every step is stored in the shared
-scratch folder, so a lost executor costs at most one step. Joins are sort-merge joins of stored tables, which
-spill to disk and which adaptive execution splits at hot nodes.
+Edges have a ``source``, a ``target`` and a scope that says which graph they belong to, and are read more than
+once. A graph of at most ``task_edges`` edges is searched inside one task. A larger one goes through loops of
+sort-merge joins, each step stored in the shared scratch folder so that a lost executor costs at most one step.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchloom.operators.scopes import map_tuples, solve_each, split_by_size
+from patchloom.operators.scopes import solve_each, split_by_size
 from patchloom.sources.scratch import materialize, materialize_measured
 
-# The most edges of one scope whose paths a single task works out. Even as one chain they have 2 million paths.
-TASK_EDGES = 2000
-# The most links that a task holds in memory while merging nodes.
-TASK_LINKS = 1_000_000
+# The most edges of a graph that one task searches: once over, or from every node, which can be quadratic.
+TASK_EDGES = 50_000
+TASK_EDGES_FOR_ALL_PAIRS = 4000
+# Peeling goes on while each step takes at least this share of the nodes.
+_WORTHWHILE_SHARE = 0.02
 
 
-def _paths_by_search(edges: DataFrame, scope: str) -> DataFrame:
+def _by_size(edges: DataFrame, scope: str, task_edges: int) -> tuple[DataFrame, DataFrame | None]:
+    proper = edges.where("source <> target").select(scope, "source", "target").distinct()
+    return split_by_size(proper, scope, task_edges)
+
+
+def _paths_by_search(edges: DataFrame, scope: str, roots_only: bool = False) -> DataFrame:
     def search(pairs: list[tuple]) -> Iterator[tuple]:
         targets = defaultdict(set)
         for source, target in pairs:
             targets[source].add(target)
-        for source, frontier in targets.items():
-            seen, hops = {source}, 1
+        for source in targets.keys() - {target for _, target in pairs if roots_only}:
+            seen, frontier, hops = {source}, targets[source], 1
             while frontier:
                 yield from ((source, target, hops) for target in frontier)
                 seen |= frontier
@@ -36,6 +42,18 @@ def _paths_by_search(edges: DataFrame, scope: str) -> DataFrame:
     return solve_each(edges, scope, search, edges.withColumn("hops", F.lit(1)).schema)
 
 
+def _extended(heads: DataFrame, tails: DataFrame, scope: str) -> DataFrame:
+    """The paths made of one of ``heads`` followed by one of ``tails``."""
+    first = heads.selectExpr(scope, "source", "target AS via", "hops AS earlier")
+    second = tails.selectExpr(scope, "source AS via", "target", "hops").hint("merge")
+    joined = first.join(second, [scope, "via"]).where("source <> target")
+    return joined.selectExpr(scope, "source", "target", "earlier + hops AS hops")
+
+
+def _shortest(paths: DataFrame, scope: str) -> DataFrame:
+    return paths.groupBy(scope, "source", "target").agg(F.min("hops").alias("hops"))
+
+
 def _paths_by_doubling(edges: DataFrame, scope: str) -> DataFrame:
     """Given all paths of up to n hops, extending only those of exactly n hops yields all of up to 2n.
 
@@ -44,76 +62,135 @@ def _paths_by_doubling(edges: DataFrame, scope: str) -> DataFrame:
     paths, extendable = materialize_measured(edges.withColumn("hops", F.lit(1)), F.count("*"))
     reach = 1
     while extendable:
-        heads = paths.where(f"hops = {reach}").selectExpr(scope, "source", "target AS via")
-        tails = paths.selectExpr(scope, "source AS via", "target", f"hops + {reach} AS hops")
-        longer = heads.join(tails.hint("merge"), [scope, "via"]).where("source <> target").drop("via")
-        shortest = paths.unionByName(longer).groupBy(scope, "source", "target").agg(F.min("hops").alias("hops"))
+        longer = _extended(paths.where(f"hops = {reach}"), paths, scope)
         reach *= 2
-        paths, extendable = materialize_measured(shortest, F.expr(f"count_if(hops = {reach})"))
+        paths, extendable = materialize_measured(
+            _shortest(paths.unionByName(longer), scope), F.expr(f"count_if(hops = {reach})")
+        )
     return paths
 
 
-def shortest_paths(edges: DataFrame, scope: str, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Every ``source`` and other ``target`` that it reaches within its ``scope``, with the fewest ``hops``.
+def shortest_paths(edges: DataFrame, scope: str, task_edges: int = TASK_EDGES_FOR_ALL_PAIRS) -> DataFrame:
+    """Every ``source`` and other ``target`` that it reaches, with the fewest ``hops``.
 
-    A scope of at most ``task_edges`` edges is searched in one task, and a larger one by a loop of joins.
-    ``edges`` is read more than once.
+    The result is quadratic in the length of a chain. The other operators here avoid forming it.
     """
-    edges = edges.where("source <> target").select(scope, "source", "target").distinct()
-    small, large = split_by_size(edges, scope, task_edges)
+    small, large = _by_size(edges, scope, task_edges)
     paths = _paths_by_search(small, scope)
     return paths if large is None else paths.unionByName(_paths_by_doubling(large, scope))
 
 
-def _leaders(links: DataFrame, seed: int, task_links: int) -> DataFrame:
-    """Each linked ``node`` with the ``leader`` that it joins: the lowest-hashing node it is seen connected to.
+def _at(edges: DataFrame, end: str, nodes: DataFrame, scope: str, how: str = "left_semi") -> DataFrame:
+    return edges.join(nodes.selectExpr(scope, f"node AS {end}").hint("merge"), [scope, end], how)
 
-    Tasks run union-find on whichever links they hold. That sees at least a node's neighbours, and often far more.
-    """
 
-    def propose(rows: Iterator[tuple]) -> Iterator[tuple]:
-        def root(node: tuple) -> tuple:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
+def _removable(edges: DataFrame, scope: str, seed: int) -> DataFrame | None:
+    """Nodes that are cheap to bypass and not next to one another, if there are enough to be worth a step."""
+    ends = edges.selectExpr(scope, "stack(2, source, 0, 1, target, 1, 0) AS (node, ins, outs)")
+    degrees = ends.groupBy(scope, "node").agg(F.sum("ins").alias("ins"), F.sum("outs").alias("outs"))
+    inner, nodes = materialize_measured(degrees.where("ins > 0"), F.count("*"))
+    cheap = inner.where("ins * outs <= 2 * (ins + outs)")
+    loser = f"if(xxhash64({seed}, source) < xxhash64({seed}, target), target, source) AS node"
+    beaten = _at(_at(edges, "source", cheap, scope), "target", cheap, scope).selectExpr(scope, loser).distinct()
+    chosen, count = materialize_measured(_at(cheap, "node", beaten, scope, "left_anti"), F.count("*"))
+    return chosen if count > _WORTHWHILE_SHARE * nodes else None
+
 
-        while held := list(islice(rows, task_links)):
-            parents = {}
-            for row in held:
-                lower, higher = sorted((root(row[:2]), root(row[2:])))
-                parents[higher] = lower
-            yield from ((node[1], *root(node)) for node in parents)
+def _peel(edges: DataFrame, scope: str) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:
+    """Shrink graphs to their dense cores by replacing nodes with edges that bypass them.
+
+    Distances among the remaining nodes are kept. A step takes about a third of any chain, tree or narrow ladder.
+    Returns the core's edges and, for each step, the edges into and out of the nodes that it removed.
+    """
+    edges, layers = materialize(edges.withColumn("hops", F.lit(1))), []
+    while (removed := _removable(edges, scope, seed=len(layers))) is not None:
+        into, out_of = (materialize(_at(edges, end, removed, scope)) for end in ("target", "source"))
+        untouched = _at(_at(edges, "source", removed, scope, "left_anti"), "target", removed, scope, "left_anti")
+        edges = materialize(_shortest(untouched.unionByName(_extended(into, out_of, scope)), scope))
+        layers.append((into, out_of))
+    return edges, layers
+
+
+def _root_paths_by_relaxing(edges: DataFrame, scope: str) -> DataFrame:
+    """Spread outwards from the roots until no distance improves. Peeling's bypasses keep the steps few."""
+    core, layers = _peel(edges, scope)
+    shortcuts = materialize(reduce(DataFrame.unionByName, (into for into, _ in layers), core))
+    roots = edges.select(scope, "source").subtract(edges.select(scope, "target"))
+    paths, improved = materialize(roots.selectExpr("*", "source AS target", "0 AS hops", "true AS fresh")), True
+    while improved:
+        offered = _extended(paths.where("fresh"), shortcuts, scope).withColumn("fresh", F.lit(True))
+        best = (
+            paths.withColumn("fresh", F.lit(False))
+            .unionByName(offered)
+            .groupBy(scope, "source", "target")
+            .agg(F.expr("min(struct(hops, fresh)) AS best"))
+        )
+        paths, improved = materialize_measured(best.select(scope, "source", "target", "best.*"), F.count_if("fresh"))
+    return paths.where("hops > 0").drop("fresh")
+
+
+def root_paths(edges: DataFrame, scope: str, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Those of the :func:`shortest_paths` whose ``source`` is a root, a node that no edge leads to."""
+    small, large = _by_size(edges, scope, task_edges)
+    paths = _paths_by_search(small, scope, roots_only=True)
+    return paths if large is None else paths.unionByName(_root_paths_by_relaxing(large, scope))
+
+
+def _components_by_search(edges: DataFrame, scope: str) -> DataFrame:
+    """Kosaraju's two passes: going backwards from the node that a depth-first search left last gives its component."""
+
+    def search(pairs: list[tuple]) -> Iterator[tuple]:
+        targets, sources = defaultdict(set), defaultdict(set)
+        for source, target in pairs:
+            targets[source].add(target)
+            sources[target].add(source)
+        stack, left, unassigned = [(node, False) for node in targets], [], set()
+        while stack:
+            node, leaving = stack.pop()
+            if leaving:
+                left.append(node)
+            elif node not in unassigned:
+                unassigned.add(node)
+                stack += [(node, True), *((target, False) for target in targets[node])]
+        for leader in reversed(left):
+            frontier = {leader} & unassigned
+            while frontier:
+                unassigned -= frontier
+                frontier = {source for node in frontier for source in sources[node]} & unassigned
+                yield from ((node, leader) for node in frontier)
 
-    drawn = links.selectExpr(f"xxhash64({seed}, source) AS lot", "source", f"xxhash64({seed}, target)", "target")
-    proposals = map_tuples(drawn, propose, drawn.selectExpr("source AS node", "lot", "source AS leader").schema)
-    return materialize(proposals.groupBy("node").agg(F.expr("min(struct(lot, leader)).leader AS leader")))
+    return solve_each(edges, scope, search, edges.toDF(scope, "node", "component").schema)
 
 
-def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        moves = leaders.withColumnRenamed("node", end).hint("merge")
-        links = links.join(moves, end).drop(end).withColumnRenamed("leader", end)
-    ends = ["least(source, target) AS source", "greatest(source, target) AS target"]
-    return links.where("source <> target").selectExpr(*ends).distinct()
+def _mutually_reaching(paths: DataFrame, scope: str) -> DataFrame:
+    """Each ``node`` that reaches a lesser one and is reached by it, with the least such as its ``component``."""
+    ends = ["greatest(source, target) AS node", "least(source, target) AS other"]
+    mutual = paths.selectExpr(scope, *ends).groupBy(scope, "node", "other").count().where("count = 2")
+    return mutual.groupBy(scope, "node").agg(F.min("other").alias("component"))
 
 
-def connected_components(edges: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """Each ``node`` that is linked to another, with one node of its ``component``. Direction is ignored.
+def _components_by_peeling(edges: DataFrame, scope: str) -> DataFrame:
+    """Solve the cores, then put the removed nodes back, the last first.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a connected node of
-    lower hash, which shrinks the graph by a constant factor per step whatever its shape.
+    A node joins the component that it is both entered from and left for, and there is at most one such.
     """
-    links, steps = materialize(edges.where("source <> target")), []
-    while True:
-        steps.append(_leaders(links, len(steps), task_links))
-        links, remaining = materialize_measured(_contracted(links, steps[-1]), F.count("*"))
-        if not remaining:
-            break
-
-    # Later steps are smaller, so composing them from the last backwards touches each node once.
-    components = steps.pop().toDF("node", "component")
-    for step in reversed(steps):
-        followed = step.join(components.withColumnRenamed("node", "leader").hint("merge"), "leader", "left")
-        components = followed.selectExpr("node", "coalesce(component, leader) AS component")
-    return components
+    core, layers = _peel(edges, scope)
+    members = materialize(_mutually_reaching(shortest_paths(core, scope), scope))
+
+    def touched(layer: DataFrame, own: str, other: str) -> DataFrame:
+        labelled = layer.join(members.withColumnRenamed("node", other).hint("merge"), [scope, other], "left")
+        return labelled.selectExpr(scope, f"{own} AS node", f"coalesce(component, {other}) AS component")
+
+    for into, out_of in reversed(layers):
+        joining = touched(into, "target", "source").intersect(touched(out_of, "source", "target"))
+        members = materialize(members.unionByName(joining))
+    return members
+
+
+def circle_members(edges: DataFrame, scope: str, task_edges: int = TASK_EDGES) -> DataFrame:
+    """The strongly connected components of two or more nodes: each ``node`` with one node of its ``component``."""
+    small, large = _by_size(edges, scope, task_edges)
+    members = _components_by_search(small, scope)
+    if large is not None:
+        members = members.unionByName(_components_by_peeling(large, scope))
+    return members.selectExpr(scope, "explode(array(node, component)) AS node", "component").distinct()

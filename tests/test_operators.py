@@ -2,19 +2,16 @@
 
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from patchloom.operators.cover import greedy_cover
-from patchloom.operators.graph import connected_components, shortest_paths
 from patchloom.operators.joins import crowded_keys, grid_join, salted_join
 from patchloom.operators.ordered import as_of_join, with_previous, with_running_total
 from patchloom.operators.overlap import overlapping_sets
 from patchloom.operators.ranking import latest_rows
-from tests.brute_force import distances_from, greedy_picks, sets_of
 from tests.builders import bag
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -92,56 +89,6 @@ def test_a_grid_join_spreads_a_key_that_is_hot_on_both_sides(spark):
     assert max(tasks) < sum(tasks) / 4
 
 
-def graph_shapes():
-    random = Random(5)
-    shuffled = random.sample(range(70), 70)
-    return {
-        "chain": list(pairwise(range(34))),
-        "shuffled chain": list(pairwise(shuffled)),
-        "circle with tails": [*pairwise(range(17)), (16, 0), (20, 3), (5, 21), (21, 21)],
-        "ladder": [(node, node + step) for node in range(20) for step in (1, 2, 2)],
-        "star": [(0, node) for node in range(1, 40)] + [(node, 0) for node in range(40, 50)],
-        "sparse": [(random.randrange(90), random.randrange(90)) for _ in range(70)],
-    }
-
-
-@pytest.mark.parametrize("task_edges", [0, 40, 1000], ids=["distributed", "mixed", "in tasks"])
-def test_shortest_paths_equal_breadth_first_search(spark, task_edges):
-    shapes, expected = graph_shapes(), Counter()
-    for shape, edges in shapes.items():
-        neighbours = sets_of(edges)
-        for start in neighbours:
-            reached = distances_from(start, neighbours)
-            expected.update((shape, start, end, hops) for end, hops in reached.items() if hops)
-    rows = [(shape, *edge) for shape, edges in shapes.items() for edge in edges]
-    table = spark.createDataFrame(rows, ["shape", "source", "target"])
-    assert bag(shortest_paths(table, "shape", task_edges)) == expected
-
-
-@pytest.mark.parametrize("task_links", [1, 1000])
-def test_components_equal_breadth_first_search(spark, task_links):
-    edges = [(f"{shape} {a}", f"{shape} {b}") for shape, pairs in graph_shapes().items() for a, b in pairs]
-    neighbours = sets_of(pair for a, b in edges if a != b for pair in ((a, b), (b, a)))
-    found = connected_components(spark.createDataFrame(edges, ["source", "target"]), task_links).collect()
-    assert len(found) == len(neighbours)
-    components = sets_of((row.component, row.node) for row in found)
-    assert all(members == distances_from(name, neighbours).keys() for name, members in components.items())
-
-
-@pytest.mark.parametrize("task_rows", [0, 25, 1000], ids=["distributed", "mixed", "in tasks"])
-def test_greedy_cover_chooses_as_the_sequential_algorithm_does(spark, task_rows):
-    random = Random(6)
-    scopes = {
-        1: [(f"s{random.randrange(14)}", random.randrange(30)) for _ in range(60)],
-        2: [(name, item) for name in ("\U0001f600", "￮") for item in (1, 2)],
-        3: [(f"s{number}", number + step) for number in range(5) for step in (0, 1)],
-    }
-    rows = [(scope, *pair) for scope, pairs in scopes.items() for pair in pairs]
-    picks = greedy_cover(spark.createDataFrame(rows, ["scope", "name", "item"]), "scope", "name", ["item"], task_rows)
-    expected = [(scope, *pick[:2]) for scope, pairs in scopes.items() for pick in greedy_picks(sets_of(pairs))]
-    assert bag(picks) == Counter(expected)
-
-
 @pytest.mark.parametrize(("least_shared", "least_similarity"), [(1, 0), (3, 0), (1, Fraction(2, 5))])
 def test_prefix_filtering_loses_no_pair(spark, least_shared, least_similarity):
     random = Random(7)

@@ -24,6 +24,7 @@ from patchloom.schema import PRODUCT_LISTS, REVISIONS, SECTIONS, document_schema
 # What the report needs to exist, whether or not any body has it.
 REQUIRED = document_schema(("CVE", f"{REVISIONS}.Number", *(f"{name}.ProductID" for name in PRODUCT_LISTS)))
 
+_BIGINT_DIGITS = 18
 _Path = tuple[str, ...]
 _LEAF = ("ProductTree", "Branch", "Items", "Items")
 
@@ -42,7 +43,8 @@ def _settled(seen: DataType, required: DataType | None = None) -> DataType | Non
         needed = {field.name: field.dataType for field in required or ()}
         kinds = needed | {field.name: _settled(field.dataType, needed.get(field.name)) for field in seen}
         return StructType([StructField(name, kind) for name, kind in kinds.items() if kind]) or None
-    if isinstance(seen, DecimalType) and seen.scale > 0:
+    # Only whole numbers that are too long for a bigint stay decimals.
+    if isinstance(seen, DecimalType) and (seen.scale > 0 or seen.precision <= _BIGINT_DIGITS):
         return DoubleType()
     return StringType() if isinstance(seen, NullType | VariantType) else seen
 

@@ -1,6 +1,7 @@
 """The report of the whole archive, in a run that can be stopped and resumed."""
 
 import logging
+from hashlib import sha256
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,29 @@ from patchloom.sources.scratch import scratch_folder
 logger = logging.getLogger(__name__)
 
 MONTHS_PER_STEP = 12
-_PROGRESS_FOLDER = "_complete"
-_MARKER_PREFIX = "month-"
+_PROGRESS_FOLDER = "_progress"
+
+
+def _mark(spark: SparkSession, output_dir: str, kind: str, value: str) -> None:
+    files.touch(spark, f"{output_dir}/{_PROGRESS_FOLDER}/{kind}={quote(value, safe='')}")
+
+
+def _marked(spark: SparkSession, output_dir: str, kind: str) -> set[str]:
+    markers = (name.partition("=") for name in files.children(spark, f"{output_dir}/{_PROGRESS_FOLDER}"))
+    return {unquote(value) for found, _, value in markers if found == kind}
 
 
 def completed_months(spark: SparkSession, output_dir: str) -> set[str]:
     """The months whose CSV is known to be whole."""
-    markers = files.children(spark, f"{output_dir}/{_PROGRESS_FOLDER}")
-    return {unquote(name.removeprefix(_MARKER_PREFIX)) for name in markers if name.startswith(_MARKER_PREFIX)}
+    return _marked(spark, output_dir, "complete")
+
+
+def _pin_settings(spark: SparkSession, output_dir: str, settings: ReportSettings) -> None:
+    """Refuse to resume under other settings, which would leave months that follow different rules."""
+    fingerprint = sha256(repr(settings).encode()).hexdigest()
+    if _marked(spark, output_dir, "settings") - {fingerprint}:
+        raise ValueError(f"the backfill in {output_dir} was started with other settings than {settings}")
+    _mark(spark, output_dir, "settings", fingerprint)
 
 
 def backfill(
@@ -39,6 +55,7 @@ def backfill(
     work on a stop, and more of them read less.
     """
     spark = bulletins.sparkSession
+    _pin_settings(spark, output_dir, settings)
     # A step's bulletins lie thick in some input files and thin in the rest. Arranging them while they are still
     # compact evens out the tasks and keeps each month to a few large files.
     report = build_report(bulletins.repartitionByRange("doc_key", "doc_id"), settings)
@@ -47,7 +64,7 @@ def backfill(
         months = pending[start : start + months_per_step]
         replace_months(report.where(F.col("doc_key").isin(months)), output_dir, EXACT_CSV, months)
         for key in months:
-            files.touch(spark, f"{output_dir}/{_PROGRESS_FOLDER}/{_MARKER_PREFIX}{quote(key, safe='')}")
+            _mark(spark, output_dir, "complete", key)
         logger.info("completed %s", ", ".join(months))
     files.touch(spark, f"{output_dir}/_SUCCESS")
     return read_months(spark, output_dir, EXACT_CSV, report.schema)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +18,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Streams of one session start one at a time, so that none takes the settings away from another.
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def run(spark: SparkSession, writer: DataStreamWriter, output_dir: str, pace: Pace) -> None:
     """Run a stream until it stops, keeping its progress and state in ``output_dir``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _starting, _state_on_disk(spark):
         query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,9 +15,11 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_every_query_is_a_documented_command():
     parser = build_parser()
+    manual = Path(__file__).parents[1].joinpath("JOBS.md").read_text(encoding="utf-8")
     for query in QUERIES:
-        options = parser.parse_args([query.__name__.replace("_", "-"), "--input", "in", "--output", "out"])
-        assert options.query is query
+        command = query.__name__.replace("_", "-")
+        assert parser.parse_args([command, "--input", "in", "--output", "out"]).query is query
+        assert f"| `{command}`" in manual
     assert "monthly-report" in parser.format_help()
 
 

@@ -1,6 +1,7 @@
 """Every query that has a SQL equivalent returns the same columns, types and rows as DuckDB does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,10 +10,26 @@ from patchloom.equivalent_sql import has_sql
 from tests.builders import assert_matches_sql, plan_of
 
 
-@pytest.mark.parametrize("data", ["small_dir", "messy_dir"])
-@pytest.mark.parametrize("query", [query for query in QUERIES if has_sql(query)], ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, data):
-    folder = request.getfixturevalue(data)
+def check(spark, query, folder):
     result = query(spark, folder)
     assert_matches_sql(result, query, folder)
+    return result
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, running a few at a time because one alone leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["data"]): pool.submit(check, spark, case["query"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["small_dir", "messy_dir"])
+@pytest.mark.parametrize("query", [query for query in QUERIES if has_sql(query)], ids=lambda query: query.__name__)
+def test_query_matches_its_sql(checks, query, data):
+    result = checks[query, data].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -13,6 +13,7 @@ from patchloom.jobs.merge import ENTRY_KEY, apply_updates, bulletin_archive_merg
 from patchloom.jobs.normalize import normalize_bulletins
 from patchloom.jobs.refresh import StoredReport
 from patchloom.jobs.requests import requested_reports
+from patchloom.plans.report import LEGACY_RULES
 from patchloom.schema import FEED_MONTH
 from patchloom.sources.keyed_table import KeyedTable
 from patchloom.sources.landing import MissingMonthError
@@ -90,6 +91,8 @@ def test_a_stopped_backfill_resumes_without_redoing_complete_months(spark, tmp_p
     assert_matches_sql(backfill.report_backfill(spark, data, str(output)), backfill.report_backfill, data)
     assert set((output / "doc_key=2022-Feb").iterdir()) == february
     assert backfill.completed_months(spark, str(output)) == set(months)
+    with pytest.raises(ValueError, match="other settings"):
+        backfill.report_backfill(spark, data, str(output), LEGACY_RULES)
 
 
 def test_a_stored_report_follows_only_newer_copies(spark, tmp_path):

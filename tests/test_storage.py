@@ -15,6 +15,7 @@ from patchloom.sources.month_folders import CSV, EXACT_CSV, JSON_LINES, PARQUET,
 from patchloom.sources.scratch import materialize, scratch_folder, short_lived
 from tests.builders import bag
 
+# Made-up cells that tend to break CSV writers and readers.
 AWKWARD = [None, "", " ", '"', '""', ",", "\\", '\\"', "a\r\nb", "\r", "\n", "#", " é教\U0001f600 ", "null", "﻿"]
 CELLS = st.sampled_from(AWKWARD) | st.text(st.sampled_from('a ,"\\\r\n\t\x00#\'é')) | st.text()
 NUMBERS = st.none() | st.floats(allow_nan=False, allow_infinity=False)

@@ -45,7 +45,7 @@ def rules_with_lift(bulletins: DataFrame) -> DataFrame:
             "product_b",
             "shared_cves",
             "shared_cves / cves_a AS confidence",
-            "shared_cves * feed_cves / (cves_a * cves_b) AS lift",
+            "(shared_cves / cves_a) / (cves_b / feed_cves) AS lift",
         )
     )
 

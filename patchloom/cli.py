@@ -83,7 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger = logging.getLogger("patchloom")
     logger.setLevel(logging.INFO)
     spark = get_session(f"patchloom {options.query.__name__}")
-    keywords = _keywords(options.query, vars(options))
+    given = {name: tuple(value) if isinstance(value, list) else value for name, value in vars(options).items()}
+    keywords = _keywords(options.query, given)
     try:
         result = options.query(spark, **keywords)
     except MissingMonthError as error:

@@ -64,11 +64,11 @@ def greedy_cover(
     The choice is sequential, so a scope of at most ``task_rows`` members is finished in one task. A larger one is
     whittled down by distributed steps, which make the same choices, until it is that small.
     """
-    members, picks = materialize(members.select(scope, name, *element).distinct()), []
+    members, picks = materialize(members.select(scope, name, *element)), []
     while True:
         small, large = split_by_size(members, scope, task_rows)
         picks.append(_cover_in_tasks(small.select(scope, name, *element), scope, name))
         if large is None:
             return materialize(reduce(DataFrame.unionByName, picks))
-        certain, members = _certain_picks(large, scope, name, element)
+        certain, members = _certain_picks(materialize(large.distinct()), scope, name, element)
         picks.append(certain)

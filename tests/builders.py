@@ -89,10 +89,12 @@ def frame(spark, table: str, rows) -> DataFrame:
 
 
 def append_rows(folder, table: str, rows) -> None:
-    """Add one file to a table, as a delivery would."""
+    """Add one file to a table, as a delivery would: it shows up only once it is whole."""
     path = Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pyarrow.parquet.write_table(arrow_table(table, rows), path / f"{uuid.uuid4().hex}.parquet")
+    name = f"{uuid.uuid4().hex}.parquet"
+    pyarrow.parquet.write_table(arrow_table(table, rows), path / f".{name}")
+    (path / f".{name}").rename(path / name)
 
 
 def write_tables(folder, **tables) -> str:

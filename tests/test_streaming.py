@@ -1,5 +1,7 @@
 """Streams reach the batch result whatever the order of arrival, the batching or the stops along the way."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -114,3 +116,21 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, after):
     after(stream_daily_updates, update(1, "A", 0))
     assert spark.conf.getAll == settings
     assert not spark.streams.active
+
+
+def test_a_stream_with_an_interval_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    data, output = write_tables(tmp_path / "data"), str(tmp_path / "output")
+    states = KeyedTable(spark, f"{output}/states", ["feed_id", "cve"])
+    deadline = time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_vulnerability_state, spark, data, output, Pace(interval="1 second"))
+        try:
+            for number in (1, 2):
+                append_rows(data, "vuln_updates", [update(number, f"CVE-{number}", hours=0)])
+                while not states.exists() or states.read().count() < number:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.2)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert bag(running.result(), "cve") == {("CVE-1",): 1, ("CVE-2",): 1}

@@ -4,16 +4,17 @@ Every step is stored in the shared scratch folder, so a lost executor costs at m
 sort-merge joins of stored tables, which spill to disk and which adaptive execution splits at hot nodes.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchloom.operators.scopes import map_tuples
 from patchloom.sources.scratch import materialize, materialize_measured
 
-# The most links that a task holds in memory while merging nodes.
+# About the most links that a task holds in memory while merging nodes.
 TASK_LINKS = 500_000
 
 
@@ -23,23 +24,32 @@ def _leaders(links: DataFrame, seed: int, task_links: int) -> DataFrame:
     Tasks run union-find on whichever links they hold. That sees at least a node's neighbours, and often far more.
     """
 
-    def propose(rows: Iterator[tuple]) -> Iterator[tuple]:
-        def root(node: tuple) -> tuple:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        while held := list(islice(rows, task_links)):
-            parents = {}
-            for row in held:
-                lower, higher = sorted((root(row[:2]), root(row[2:])))
-                parents[higher] = lower
-            yield from ((node[1], *root(node)) for node in parents)
-
-    drawn = links.selectExpr(f"xxhash64({seed}, source) AS lot", "source", f"xxhash64({seed}, target)", "target")
-    proposals = map_tuples(drawn, propose, drawn.selectExpr("source AS node", "lot", "source AS leader").schema)
-    return materialize(proposals.groupBy("node").agg(F.expr("min(struct(lot, leader)).leader AS leader")))
+    def merged(held: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(held["source"].chunks + held["target"].chunks)
+        names = ends.field("node").dictionary_encode().indices.to_numpy()
+        nodes = ends.take(np.unique(names, return_index=True)[1])
+        by_lot = np.argsort(nodes.field("lot").to_numpy())
+        nodes, pairs, roots = nodes.take(by_lot), np.argsort(by_lot)[names].reshape(2, -1), np.arange(len(nodes))
+        while (pairs[0] != pairs[1]).any():
+            np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            pairs = roots[pairs]
+        return pa.record_batch([nodes.field("node"), nodes.take(roots)], ["node", "leader"])
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for part in (batch.slice(start, task_links) for batch in batches for start in range(0, len(batch), task_links)):
+            held.append(part)
+            if sum(map(len, held)) >= task_links:
+                yield merged(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield merged(pa.Table.from_batches(held))
+
+    drawn = links.selectExpr(*(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node) {end}" for end in links.columns))
+    proposals = drawn.mapInArrow(propose, drawn.selectExpr("source.node", "source AS leader").schema)
+    return materialize(proposals.groupBy("node").agg(F.expr("min(leader).node AS leader")))
 
 
 def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -56,12 +66,15 @@ def connected_components(edges: DataFrame, task_links: int = TASK_LINKS) -> Data
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a connected node of
     lower hash, which shrinks the graph by a constant factor per step whatever its shape.
     """
-    links, steps = materialize(edges.where("source <> target")), []
+    links, steps = edges.where("source <> target").select("source", "target"), []
     while True:
-        steps.append(_leaders(links, len(steps), task_links))
-        links, remaining = materialize_measured(_contracted(links, steps[-1]), F.count("*"))
-        if not remaining:
+        links, count = materialize_measured(links, F.count("*"))
+        tasks = max(1, math.ceil(count / task_links))
+        steps.append(_leaders(links.coalesce(tasks), len(steps), task_links))
+        # A task that held all remaining links has left none between its leaders.
+        if tasks == 1:
             break
+        links = _contracted(links, steps[-1])
 
     # Later steps are smaller, so composing them from the last backwards touches each node once.
     components = steps.pop().toDF("node", "component")

@@ -47,6 +47,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(located)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken."""
+    file_system, located = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """A path as an absolute URI, resolved against the session's default file system."""
     file_system, located = _locate(spark, path)

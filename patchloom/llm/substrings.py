@@ -57,7 +57,7 @@ def _windows(block: pa.Table, size: int, shards: int) -> _Windows:
     words = split_words(block["text"].combine_chunks())
     starts = words.ngram_starts(size)
     prints = np.stack([ngram_hashes(half[words.codes], size)[starts] for half in words.hashes()])
-    doc_ids = block["doc_id"].fill_null(_AFTER_ALL_IDS).to_numpy()[words.owners()[starts]]
+    doc_ids = block["doc_id"].cast(pa.int64()).fill_null(_AFTER_ALL_IDS).to_numpy()[words.owners()[starts]]
     return _Windows(words.bounds, starts, doc_ids, prints, (prints[0] % shards) << 32 | prints[1] >> 32)
 
 
@@ -199,10 +199,10 @@ def remove_repeated_passages(
     total = corpus_bytes(docs)
     shards = max(1, math.ceil(total * _COUNTERS_PER_BYTE / sketch_width))
     added = StructType.fromDDL(_RESULT)
-    hidden, restored = passengers(docs, added.names)
-    own = {"block": block_of(total, block_bytes), "doc_id": F.col("doc_id").cast("long"), "text": whole_text()}
-    blocks = docs.select(*(column.alias(name) for name, column in own.items()), *hidden)
-    result = StructType(blocks.drop(*own).schema.fields + added.fields)
+    # Without other columns, all three passes over the blocks read one and the same shuffle.
+    hidden, restored = passengers(docs, ["doc_id", *added.names])
+    blocks = docs.select(block_of(total, block_bytes).alias("block"), "doc_id", whole_text().alias("text"), *hidden)
+    result = StructType(blocks.drop("block", "text").schema.fields + added.fields)
     arrow_result = to_arrow_schema(result)
 
     def sketch(block: pa.Table) -> pa.Table:
@@ -218,11 +218,11 @@ def remove_repeated_passages(
         windows = _windows(block, window, shards)
         covered = np.split(_covered_words(windows, rulings, window), windows.word_bounds[1:])
         outcomes = zip(*map(_cut, block["text"].to_pylist(), covered))
-        return pa.table([*block.drop_columns(["block", "doc_id", "text"]).columns, *outcomes], schema=arrow_result)
+        return pa.table([*block.drop_columns(["block", "text"]).columns, *outcomes], schema=arrow_result)
 
-    texts = blocks.select(*own).groupBy("block")
+    texts = blocks.select("block", "doc_id", "text").groupBy("block")
     estimates = texts.applyInArrow(sketch, _MESSAGE).groupBy("shard").applyInArrow(estimate, _MESSAGE)
     claims = texts.cogroup(estimates.groupBy("block")).applyInArrow(claim, _MESSAGE)
     rulings = claims.groupBy("shard").applyInArrow(_settle, _MESSAGE)
     cleaned = blocks.groupBy("block").cogroup(rulings.groupBy("block")).applyInArrow(cut, result)
-    return cleaned.select(*restored, *added.names)
+    return cleaned.select("doc_id", *restored, *added.names)

@@ -1,18 +1,16 @@
 """Grouping products by the kinds of weakness they suffer from."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchloom.models.training import FEATURE_SLOTS, with_clusters
 from patchloom.plans.listings import AFFECTED_FIELDS, affected_products
 from patchloom.sources.scratch import materialize, scratch_folder, store
 from patchloom.sources.tables import load_current
 
 CLUSTERS = 4
 LEAST_FINDINGS = 5
-# The public catalogue has about a thousand weakness classes; ten times as many means that the ids are broken.
-MOST_CLASSES = 10_000
 
 
 def weakness_profiles(bulletins: DataFrame) -> DataFrame:
@@ -31,16 +29,11 @@ def weakness_profiles(bulletins: DataFrame) -> DataFrame:
 
 
 def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
-    seen = profiles.select(F.explode(F.map_keys("profile"))).distinct().limit(MOST_CLASSES + 1)
-    classes = sorted(row[0] for row in seen.collect())
-    if len(classes) > MOST_CLASSES:
-        raise ValueError(f"the bulletins use more than {MOST_CLASSES} weakness classes")
-    if not classes:
-        return profiles.withColumn("cluster_id", F.lit(0))
-    shares = F.transform(F.lit(classes), lambda cwe_id: F.zeroifnull(F.try_element_at("profile", cwe_id)))
-    points = profiles.withColumn("features", array_to_vector(shares))
-    model = KMeans(k=clusters, predictionCol="cluster_id", maxIter=50, tol=1e-3, seed=1).fit(points)
-    return model.transform(points).drop("features")
+    repeated = "flatten(transform(map_entries(profile), e -> array_repeat(e.key, int(round(e.value * findings)))))"
+    counter = HashingTF(inputCol="classes", outputCol="counts", numFeatures=FEATURE_SLOTS)
+    counted = counter.transform(profiles.withColumn("classes", F.expr(repeated)))
+    points = Normalizer(inputCol="counts", outputCol="features", p=1.0).transform(counted).drop("classes", "counts")
+    return with_clusters(points, clusters, "cluster_id", steps=50).drop("features")
 
 
 def _mean_profiles(clustered: DataFrame) -> DataFrame:
@@ -51,7 +44,7 @@ def _mean_profiles(clustered: DataFrame) -> DataFrame:
 
 
 def cluster_products(bulletins: DataFrame, output_dir: str, clusters: int = CLUSTERS) -> DataFrame:
-    """Run k-means on the weakness profiles. Writes each cluster's size and mean profile to ``clusters``."""
+    """Run k-means on the profiles as sparse vectors. Writes each cluster's size and mean profile to ``clusters``."""
     clustered = _with_cluster(materialize(weakness_profiles(bulletins)), clusters)
     store(_mean_profiles(clustered), f"{output_dir}/clusters")
     return clustered.drop("profile")

@@ -50,8 +50,8 @@ def predict_exploitation(bulletins: DataFrame, output_dir: str, held_out_prefix:
     Writes ``model``, ``predictions`` and ``metrics``, which has the held-out area under the ROC curve.
     """
     examples = Examples(bulletins, _flag("exploited").cast("double"), _signals(), held_out_prefix)
-    regression = LogisticRegression(family="binomial", regParam=0.03, maxIter=20, tol=1e-3)
-    if model := examples.fit([examples.token_features(4096, least_share=0.002), regression], output_dir):
+    regression = LogisticRegression(family="binomial", maxIter=20, tol=1e-3, **examples.penalty(10))
+    if model := examples.fit(regression, output_dir):
         scored = model.transform(examples.held_out).withColumn("probability", vector_to_array("probability")[1])
     else:
         scored = examples.held_out.withColumn("probability", F.lit(0.5))

@@ -1,68 +1,68 @@
 """Recurring themes in vulnerability notes."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patchloom.functions.text import distinct_words
+from patchloom.models.training import FEATURE_SLOTS, with_clusters
 from patchloom.operators.nested import with_computed
+from patchloom.operators.ranking import top_rows
 from patchloom.plans.flat_tables import entries
-from patchloom.sources.scratch import materialize_measured
+from patchloom.sources.scratch import materialize, materialize_measured
 from patchloom.sources.tables import load_current
 
 TOPICS = 12
 TERMS_SHOWN = 8
-VOCABULARY_SIZE = 2**14
-# A word says something about a theme if it is in at least the first and at most the second share of the notes.
-TELLING_SHARES = (0.005, 0.2)
-
-_STEPS = 20
-_LEAST_NOTES_PER_STEP = 2000
-_COLUMNS = "doc_key string, topic_id int, top_terms string, notes bigint, share double"
 
 
 def note_words(bulletins: DataFrame) -> DataFrame:
-    """One row per note that has any ``words`` other than English stop words, with its month."""
+    """One row per note that has any word, with its month and its ``words`` other than English stop words."""
     texts = entries(bulletins).select("doc_key", F.explode("Notes.Value").alias("text"))
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    worded = with_computed(texts, "words", F.array_except(distinct_words(F.col("text")), stop_words))
-    return worded.where("size(words) > 0").drop("text")
+    worded = with_computed(texts, "words", distinct_words(F.col("text"))).where("size(words) > 0")
+    return worded.select("doc_key", F.array_except("words", stop_words).alias("words"))
+
+
+def _with_topic(notes: DataFrame, topics: int) -> DataFrame:
+    """Add the ``topic_id`` that k-means gives a note's unit vector of word weights; null if all weights are zero."""
+    no_topic = F.lit(None).cast("int")
+    if notes.isEmpty():
+        return notes.withColumn("topic_id", no_topic)
+    stages = [
+        HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURE_SLOTS, binary=True),
+        IDF(inputCol="present", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
+    points = Pipeline(stages=stages).fit(notes).transform(notes)
+    is_telling = F.zeroifnull(F.array_max(F.unwrap_udt("weights")["values"])) > 0
+    assigned = with_clusters(points.where(is_telling), topics, "topic_id", steps=15)
+    return assigned.select(*notes.columns, "topic_id").union(points.where(~is_telling).select(*notes.columns, no_topic))
+
+
+def _topic_names(notes: DataFrame, count: int) -> DataFrame:
+    """Each topic's ``top_terms``: the words that its notes have most often, weighed by their rarity in all notes."""
+    words = notes.selectExpr("topic_id", "explode(words) AS word").groupBy("topic_id", "word").count()
+    rarity = F.log(count / F.sum("count").over(Window.partitionBy("word")))
+    telling = words.withColumn("weight", F.col("count") * rarity).where("weight > 0")
+    terms = top_rows(telling, ["topic_id"], [F.desc("weight"), "word"], TERMS_SHOWN, "place").groupBy("topic_id")
+    return terms.agg(F.expr("array_join(array_sort(collect_list(struct(place, word))).word, ', ') AS top_terms"))
 
 
 def monthly_topics(bulletins: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Fit latent Dirichlet allocation to the notes, and give one row per month and topic.
+    """Cluster all notes into at most so many ``topics``, and give one row per month and topic that occurs in it.
 
-    ``top_terms`` names the topic by its likeliest words, ``notes`` counts the month's notes that are mostly about
-    it, and ``share`` is its mean weight in them, so a month's shares add up to 1. A word counts once per note,
-    which keeps very long notes from taking over. Notes without a telling word are left out.
+    ``top_terms`` names the topic, ``notes`` counts the month's notes about it, and ``share`` is their share of the
+    month. Every word counts, once per note, and for less the more notes have it. Notes made only of stop words and
+    of words that every note has are counted under a null topic.
     """
     notes, count = materialize_measured(note_words(bulletins), F.count("*"))
-    rarest, commonest = (max(1.0, share * count) for share in TELLING_SHARES)
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=rarest, maxDF=commonest
-    ).fit(notes)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return bulletins.sparkSession.createDataFrame([], _COLUMNS)
-
-    # Online learning takes the notes in mini-batches: about one pass in all, or more if there are few notes.
-    batch_share = min(1.0, max(1 / _STEPS, _LEAST_NOTES_PER_STEP / count))
-    counted = counter.transform(notes)
-    model = LDA(k=topics, maxIter=_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=1).fit(counted)
-    described = sorted(model.describeTopics(TERMS_SHOWN).collect())
-    names = [", ".join(vocabulary[term] for term in topic.termIndices) for topic in described]
-
-    return (
-        with_computed(model.transform(counted), "weights", vector_to_array("topicDistribution"))
-        .where("array_max(weights) > 0")
-        .withColumn("main", F.expr("array_position(weights, array_max(weights)) - 1"))
-        .selectExpr("doc_key", "main", "posexplode(weights) AS (topic_id, weight)")
-        .groupBy("doc_key", "topic_id")
-        .agg(F.expr("count_if(main = topic_id) AS notes"), F.avg("weight").alias("share"))
-        .select("doc_key", "topic_id", F.get(F.lit(names), F.col("topic_id")).alias("top_terms"), "notes", "share")
-    )
+    assigned = materialize(_with_topic(notes, topics))
+    counted = assigned.groupBy("doc_key", "topic_id").agg(F.count("*").alias("notes"))
+    share = F.col("notes") / F.sum("notes").over(Window.partitionBy("doc_key"))
+    named = counted.join(_topic_names(assigned, count), "topic_id", "left")
+    return named.select("doc_key", "topic_id", "top_terms", "notes", share.alias("share"))
 
 
 def note_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:

@@ -1,10 +1,10 @@
-"""What the supervised models share: a split by time, saving and reloading, and the held-out report."""
+"""What the models share: a split by time, saving and reloading, the held-out report, and k-means."""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -15,10 +15,12 @@ logger = logging.getLogger(__name__)
 
 # Entries of the months whose key starts with this are predicted and never learnt from.
 HELD_OUT_PREFIX = "2024"
+# Tokens are hashed to this many features, so all of them count and no model grows with the vocabulary.
+FEATURE_SLOTS = 2**16
+# Every example has this token, so that even one without text has something in common with every class.
+CONSTANT_TOKEN = "<entry>"
 
 _IS_TRAINING = "NOT held_out AND label IS NOT NULL"
-# Every example has this token, so that the vocabulary is never empty.
-_CONSTANT_TOKEN = "<entry>"
 
 
 class Examples:
@@ -26,6 +28,7 @@ class Examples:
 
     Attributes:
         training: The labelled entries of the months that are not held out.
+        training_rows: Their number.
         held_out: All entries of the held-out months, labelled or not.
     """
 
@@ -35,28 +38,37 @@ class Examples:
             "entry_index",
             F.col("doc_key").startswith(held_out_prefix).alias("held_out"),
             label.alias("label"),
-            F.array_append(tokens, _CONSTANT_TOKEN).alias("tokens"),
+            F.array_append(tokens, CONSTANT_TOKEN).alias("tokens"),
         )
-        stored, self._training_rows = materialize_measured(examples, F.expr(f"count_if({_IS_TRAINING})"))
+        stored, self.training_rows = materialize_measured(examples, F.expr(f"count_if({_IS_TRAINING})"))
         self.training = stored.where(_IS_TRAINING)
         self.held_out = stored.where("held_out")
 
-    def token_features(self, vocabulary_size: int, least_share: float) -> CountVectorizer:
-        """A stage that marks which of the commonest tokens an entry has, skipping those too rare to learn from."""
-        # Given a share instead of a count, the stage would cache all the tokens just to count the rows.
-        least = max(1.0, least_share * self._training_rows)
-        columns = {"inputCol": "tokens", "outputCol": "features"}
-        return CountVectorizer(**columns, vocabSize=vocabulary_size, minDF=least, binary=True)
+    def penalty(self, prior_weight: float) -> dict:
+        """Settings for a ridge penalty that weighs as much as so many examples, whatever the number of real ones.
 
-    def fit(self, stages: Sequence[Estimator | Transformer], output_dir: str) -> PipelineModel | None:
-        """Fit the stages, save them as ``model`` in ``output_dir`` and load them back; ``None`` without labels."""
-        if not self._training_rows:
+        A token's coefficient then grows with the evidence for it, so rare tokens need not be cut off.
+        """
+        return {"regParam": prior_weight / max(1, self.training_rows), "standardization": False}
+
+    def fit(self, estimator: Estimator, output_dir: str) -> PipelineModel | None:
+        """Fit on the hashed tokens, save as ``model`` in ``output_dir`` and load it back; ``None`` without labels."""
+        if not self.training_rows:
             logger.warning("no labelled entries to learn from, so no model is saved in %s", output_dir)
             return None
-        Pipeline(stages=list(stages)).fit(self.training).write().overwrite().save(f"{output_dir}/model")
+        features = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
+        Pipeline(stages=[features, estimator]).fit(self.training).write().overwrite().save(f"{output_dir}/model")
         return PipelineModel.load(f"{output_dir}/model")
 
 
+def with_clusters(points: DataFrame, clusters: int, name: str, steps: int) -> DataFrame:
+    """Add the column ``name``: the k-means cluster of ``features``. There are no more clusters than distinct points."""
+    clusters = points.select(F.xxhash64("features")).distinct().limit(clusters).count()
+    if clusters < 2:
+        return points.withColumn(name, F.lit(0))
+    return KMeans(k=clusters, predictionCol=name, maxIter=steps, tol=1e-3, seed=1).fit(points).transform(points)
+
+
 def report_metrics(metrics: DataFrame, output_dir: str) -> None:
     """Write a one-row table of held-out figures as JSON to ``metrics`` in ``output_dir``, and log it."""
     figures = Observation()

@@ -1,13 +1,12 @@
 """Estimating a vulnerability's score and weakness class from how it is described."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchloom.functions.scores import HIGHEST_SCORE, LOWEST_SCORE, top_score_on_scale
 from patchloom.functions.text import WORDING_FIELDS, distinct_words, wording
+from patchloom.models.naive_bayes import fit_naive_bayes, predict_naive_bayes
 from patchloom.models.training import HELD_OUT_PREFIX, Examples, report_metrics
 from patchloom.schema import SCORES
 from patchloom.sources.scratch import scratch_folder, store
@@ -18,12 +17,12 @@ def estimate_scores(bulletins: DataFrame, output_dir: str, held_out_prefix: str
     """Fit a ridge regression on words and weakness class, and give each held-out entry an ``estimated_score``.
 
     Writes ``model``, ``predictions`` and ``metrics``, which sets the held-out error beside that of always
-    predicting the training median. The normal equations make the fit a single pass over the entries.
+    predicting the training median.
     """
     tokens = F.array_append(distinct_words(wording()), F.concat_ws("=", F.lit("weakness"), "CWE.ID"))
     examples = Examples(bulletins, top_score_on_scale(F.col(f"{SCORES}.BaseScore")), tokens, held_out_prefix)
-    stages = [examples.token_features(1024, least_share=0.01), LinearRegression(solver="normal", regParam=0.3)]
-    if model := examples.fit(stages, output_dir):
+    regression = LinearRegression(solver="l-bfgs", maxIter=25, tol=1e-3, **examples.penalty(30))
+    if model := examples.fit(regression, output_dir):
         scored = model.transform(examples.held_out)
     else:
         scored = examples.held_out.withColumn("prediction", F.lit((LOWEST_SCORE + HIGHEST_SCORE) / 2))
@@ -56,13 +55,11 @@ def classify_weaknesses(bulletins: DataFrame, output_dir: str, held_out_prefix:
     predicting the commonest training class.
     """
     examples = Examples(bulletins, F.col("CWE.ID"), distinct_words(wording()), held_out_prefix)
-    classes = StringIndexer(inputCol="label", outputCol="class")
-    stages = [classes, examples.token_features(2**14, least_share=0.005), NaiveBayes(labelCol="class")]
-    # Without its input column the indexer stands aside, so held-out classes never reach the model.
     unseen = examples.held_out.withColumnRenamed("label", "cwe_id")
-    if model := examples.fit(stages, output_dir):
-        names = IndexToString(inputCol="prediction", outputCol="predicted_cwe_id", labels=model.stages[0].labels)
-        scored = names.transform(model.transform(unseen))
+    if examples.training_rows:
+        model = store(fit_naive_bayes(examples.training), f"{output_dir}/model")
+        scored = predict_naive_bayes(model, unseen, ["doc_id", "entry_index", "cwe_id"])
+        scored = scored.withColumnRenamed("prediction", "predicted_cwe_id")
     else:
         scored = unseen.withColumn("predicted_cwe_id", F.lit(None).cast("string"))
     predictions = store(

@@ -38,7 +38,7 @@ def run(spark, model, data, output):
     rows = model(spark, data, str(output)).collect()
     assert Counter(row[:3] for row in rows) == Counter(labelled(model, data, held_out=True))
     assert None not in [row[3] for row in rows]
-    assert Path(output, "model/stages").is_dir()
+    assert Path(output, "model", "_SUCCESS" if model is weakness_classifier else "stages").exists()
     (figures,) = [json.loads(line) for file in output.glob("metrics/*.json") for line in file.read_text().splitlines()]
     training = [label for *_, label in labelled(model, data, held_out=False) if label is not None]
     return [row[2:] for row in rows if row[2] is not None], training, figures
@@ -147,6 +147,35 @@ def test_topics_follow_planted_themes_from_month_to_month(spark, tmp_path):
     assert all(term.startswith("theme") for row in rows for term in row.top_terms.split(", "))
 
 
-def test_notes_without_telling_words_give_no_topics(spark, tmp_path):
+def test_notes_without_telling_words_are_counted_under_no_topic(spark, tmp_path):
     data = write_tables(tmp_path, bulletins=[bulletin(1, [{"Notes": [{"Value": "the same words"}] * 3}])])
-    assert bag(note_topics(spark, data)) == {}
+    assert bag(note_topics(spark, data)) == {("2022-Apr", None, None, 3, 1.0): 1}
+
+
+def test_a_few_common_themes_are_found(spark, tmp_path):
+    notes = [{"Value": " ".join(f"theme{number % 3}word{word}" for word in range(8))} for number in range(600)]
+    rows = note_topics(spark, write_tables(tmp_path, bulletins=[bulletin(1, [{"Notes": notes}])])).collect()
+    found = sorted((sorted({term[:6] for term in row.top_terms.split(", ")}), row.notes) for row in rows)
+    assert found == [([f"theme{theme}"], 200) for theme in range(3)]
+
+
+def long_tail(spark, tmp_path, model, classes, copies):
+    documents = [bulletin(1, classes * copies), bulletin(2, classes, doc_key="2024-Jan")]
+    return [row[2:] for row in model(spark, write_tables(tmp_path, bulletins=documents)).collect()]
+
+
+def test_words_of_rare_classes_count(spark, tmp_path):
+    classes = [{"Title": {"Value": f"flaw kind{number}"}, "CWE": {"ID": f"CWE-{number}"}} for number in range(250)]
+    assert all(label == predicted for label, predicted in long_tail(spark, tmp_path, weakness_classifier, classes, 20))
+
+
+def test_rare_weaknesses_count_towards_the_score(spark, tmp_path):
+    classes = [entry("A", score=number / 12, CWE={"ID": f"CWE-{number}"}) for number in range(120)]
+    rows = long_tail(spark, tmp_path, score_estimation, classes, 40)
+    assert fmean(abs(label - estimate) for label, estimate in rows) < 1
+
+
+def test_any_number_of_weakness_classes_can_be_clustered(spark, tmp_path):
+    flaws = [entry(f"CVE-{number}", [str(number % 8)], CWE={"ID": f"dirty {number}"}) for number in range(10_400)]
+    clustered = product_risk_clusters(spark, write_tables(tmp_path, bulletins=[bulletin(1, flaws)]))
+    assert bag(clustered, "findings") == {(1300,): 8}

@@ -32,14 +32,17 @@ def _walk_bodies(responses: DataFrame, walk: Callable[[dict], Iterable[tuple]],
     def encodable(row: tuple) -> tuple:
         return tuple(cell.encode(errors="replace") if isinstance(cell, str) else cell for cell in row)
 
-    @F.arrow_udf(findings)
-    def walk_batch(bodies: pyarrow.Array) -> pyarrow.Array:
-        found = [list(walk(json.loads(body.as_py(), parse_int=float))) for body in bodies]
+    def walk_body(body: str) -> pyarrow.Array:
+        rows = list(walk(json.loads(body, parse_int=float)))
         try:
-            return pyarrow.array(found, arrow_type)
+            return pyarrow.array([rows], arrow_type)
         except UnicodeEncodeError:
             # JSON can spell half a surrogate pair, which UTF-8 cannot hold; it becomes "?" as in Spark's parser.
-            return pyarrow.array([list(map(encodable, rows)) for rows in found], arrow_type)
+            return pyarrow.array([list(map(encodable, rows))], arrow_type)
+
+    @F.arrow_udf(findings)
+    def walk_batch(bodies: pyarrow.Array) -> pyarrow.Array:
+        return pyarrow.concat_arrays([walk_body(body.as_py()) for body in bodies])
 
     walked = with_computed(accepted(responses), "findings", walk_batch("body")).drop("body")
     return walked.dropDuplicates(["fetch_id"]).selectExpr("*", "inline(findings)").drop("findings")

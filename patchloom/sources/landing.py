@@ -8,11 +8,11 @@ import pyarrow
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from patchloom.schema import WHOLE_ENTRY, document_schema
+from patchloom.schema import WHOLE_ENTRY
 from patchloom.sources import files
 from patchloom.sources.month_folders import EMPTY_KEY_FOLDER, MONTH_PREFIX, stored_months
+from patchloom.sources.responses import classify, decode
 from patchloom.sources.scratch import materialize
 
 # A JSON object ends with a brace or with white space.
@@ -76,7 +76,8 @@ def read_landed(
 ) -> DataFrame:
     """The landed bulletins of all months, or of the given ones, with feed and month taken from their place.
 
-    Raises :class:`MissingMonthError` if a given month has no file. A file that is not JSON fails the scan.
+    Raises :class:`MissingMonthError` if a given month has no file. A file that holds anything but one JSON
+    object fails the scan.
     """
     paths = [folder]
     if months:
@@ -84,13 +85,13 @@ def read_landed(
         if missing := [key for key in months if key not in stored or not files.holds_data(spark, stored[key])]:
             raise MissingMonthError(f"no bulletin has been landed for {', '.join(missing)}")
         paths = sorted({stored[key] for key in months})
-    reader = spark.read.schema(document_schema(fields).add("doc_key", StringType())).options(
-        basePath=folder, multiLine=True, mode="FAILFAST", allowSingleQuotes=False, allowNonNumericNumbers=False
-    )
-    landed = reader.json([files.escape_glob(path) for path in paths]).selectExpr(
-        r"bigint(regexp_extract(_metadata.file_path, r'/feed_id=(-?\d+)(\.json|/[^/]+)$')) AS feed_id",
+    reader = spark.read.schema("body string, doc_key string").option("basePath", folder)
+    texts = reader.text([files.escape_glob(path) for path in paths], wholetext=True)
+    judged = classify(texts.selectExpr("body", "doc_key", "_metadata.file_path AS path", "200 AS http_status"))
+    checked = judged.selectExpr(
+        r"bigint(regexp_extract(path, r'/feed_id=(-?\d+)(\.json|/[^/]+)$')) AS feed_id",
         "coalesce(doc_key, '') AS doc_key",
-        "ProductTree AS producttree",
-        "Vulnerability AS vulnerability",
+        "if(outcome = 'not_json_object', raise_error(path || ' is not one JSON object'), body) AS body",
     )
+    landed = decode(checked, fields)
     return landed if months is None or months else landed.limit(0)

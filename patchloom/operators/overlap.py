@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchloom.operators.ordered import with_running_total
 from patchloom.sources.scratch import materialize
 
 # An element's holders are paired in blocks of about this many, so that a common one is shared among tasks.
@@ -13,12 +14,16 @@ BLOCK_SETS = 1000
 
 
 def _ranked(members: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Add the element's number of ``holders``, the set's ``size``, and how many of its elements are ``commoner``."""
-    holders = materialize(members.groupBy(*scope, "element").agg(F.count("*").alias("holders")))
-    commonest_first = Window.partitionBy(*scope, "set_id").orderBy(F.desc("holders"), "element")
-    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    places = {"commoner": F.row_number().over(commonest_first) - 1, "size": F.count("*").over(whole_set)}
-    return members.join(holders.hint("merge"), [*scope, "element"]).withColumns(places)
+    """The shared elements with their ``holders``, the set's ``size``, and how many of its elements are ``commoner``.
+
+    A set of any size is ranked in ranges, not in one task.
+    """
+    holders = materialize(members.groupBy(*scope, "element").agg(F.count("*").alias("holders")).where("holders > 1"))
+    sizes = materialize(members.groupBy(*scope, "set_id").agg(F.count("*").alias("size")))
+    shared = members.join(holders.hint("merge"), [*scope, "element"]).withColumn("rarity", -F.col("holders"))
+    ranked = with_running_total(shared, [*scope, "set_id"], ["rarity", "element"], "holders")
+    sized = ranked.join(sizes, [*scope, "set_id"])
+    return sized.selectExpr(*scope, "set_id", "element", "holders", "size", "int(position) - 1 AS commoner")
 
 
 def _side(prefixes: DataFrame, scope: Sequence[str], own: str, other: str, block_sets: int) -> DataFrame:
@@ -45,7 +50,7 @@ def overlapping_sets(
 ) -> DataFrame:
     """All pairs of sets in one ``scope`` that reach the given overlap, Jaccard similarity and size.
 
-    ``members`` has distinct rows of ``set_id`` and ``element``, and is read twice. The result has ``set_a`` <
+    ``members`` has distinct rows of ``set_id`` and ``element``, and is read three times. The result has ``set_a`` <
     ``set_b``, their sizes ``size_a`` and ``size_b``, and the exact number ``shared``.
 
     This is prefix filtering with positions (Xiao, Wang, Lin and Yu, 2008). Sets that must share k elements share
@@ -57,7 +62,7 @@ def overlapping_sets(
     needed = f"greatest({least_shared}, ceil((size_a + size_b) * {part} / {whole + part}))"
     pair = [*scope, "set_a", "set_b", "size_a", "size_b"]
 
-    ranked = materialize(_ranked(members, scope).where(f"size >= {least_size} AND holders > 1"))
+    ranked = materialize(_ranked(members, scope).where(f"size >= {least_size}"))
     prefixes = ranked.where(f"commoner >= {needed_alone} - 1")
     met = (
         _side(prefixes, scope, "a", "b", block_sets)

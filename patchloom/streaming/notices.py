@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patchloom.functions.periods import MICROS_PER_HOUR
 from patchloom.jobs.requests import with_period
-from patchloom.operators.joins import crowded_keys, grid_join
+from patchloom.operators.joins import grid_join
 from patchloom.schema import FEED_MONTH, REQUESTS, archive_schema
 from patchloom.sources import tables
 from patchloom.sources.files import escape_glob
-from patchloom.sources.keyed_table import KeyedTable
 from patchloom.sources.scratch import scratch_folder
 from patchloom.streaming.runtime import CATCH_UP, Pace, run
 
@@ -17,6 +16,8 @@ NOTICE_HOURS = 14 * 24
 _NOTICE = NOTICE_HOURS * MICROS_PER_HOUR
 # Time is cut into slots as long as the notice period. A request looks into two, and meets no copies beyond them.
 _MEETING_PLACE = [*FEED_MONTH, "slot"]
+# Any slot may become hot, so each is split. The grid shapes the join's state: a new one needs a new checkpoint.
+_GRID = (4, 2)
 
 
 def _request_slots(requests: DataFrame) -> DataFrame:
@@ -28,24 +29,15 @@ def _copy_slots(copies: DataFrame) -> DataFrame:
     return copies.selectExpr("doc_id", *FEED_MONTH, "fetched_at", f"unix_micros(fetched_at) DIV {_NOTICE} AS slot")
 
 
-def stale_notices(requests: DataFrame, copies: DataFrame, crowded: DataFrame) -> DataFrame:
+def stale_notices(requests: DataFrame, copies: DataFrame) -> DataFrame:
     """Pair each request with the copies of its bulletin that were fetched within 14 days after it."""
     return (
-        grid_join(_request_slots(requests), _copy_slots(copies), _MEETING_PLACE, crowded)
+        grid_join(_request_slots(requests), _copy_slots(copies), _MEETING_PLACE, *_GRID)
         .where(f"unix_micros(fetched_at) - unix_micros(as_of) BETWEEN 1 AND {_NOTICE}")
         .select("request_id", "doc_id", *FEED_MONTH, "as_of", "fetched_at")
     )
 
 
-def _crowded_slots(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """How hot slots are split. That shapes the join's state, so it is measured on the first start and then kept."""
-    table = KeyedTable(spark, f"{output_dir}/crowded_slots", _MEETING_PLACE)
-    if not table.exists():
-        requests, copies = tables.load_requests(spark, data_dir), tables.load_archive(spark, data_dir)
-        table.upsert(crowded_keys(_request_slots(requests), _copy_slots(copies), _MEETING_PLACE))
-    return table.read()
-
-
 def stream_stale_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -57,7 +49,6 @@ def stream_stale_reports(
     notices = stale_notices(
         tables.stream_table(spark, data_dir, tables.REQUESTS, REQUESTS, pace.batch_bytes),
         tables.stream_table(spark, data_dir, tables.ARCHIVE, archive_schema((), tree=False), pace.batch_bytes),
-        _crowded_slots(spark, data_dir, output_dir),
     )
     run(spark, notices.writeStream.format("parquet").option("path", f"{output_dir}/notices"), output_dir, pace)
     return spark.read.schema(notices.schema).parquet(escape_glob(f"{output_dir}/notices"))

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from patchloom.operators.joins import crowded_keys, grid_join, salted_join
+from patchloom.operators.joins import grid_join, salted_join
 from patchloom.operators.ordered import as_of_join, with_previous, with_running_total
 from patchloom.operators.overlap import overlapping_sets
 from patchloom.operators.ranking import latest_rows
@@ -83,7 +83,7 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark):
 def test_a_grid_join_spreads_a_key_that_is_hot_on_both_sides(spark):
     left = spark.createDataFrame(list(enumerate(skewed_keys(Random(1), 150))), ["left_id", "key"])
     right = spark.createDataFrame(list(enumerate(skewed_keys(Random(2), 150))), ["right_id", "key"])
-    joined = grid_join(left, right, ["key"], crowded_keys(left, right, ["key"]))
+    joined = grid_join(left, right, ["key"], 8, 8)
     assert bag(joined) == bag(left.join(right, "key"))
     tasks = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(tasks) < sum(tasks) / 4

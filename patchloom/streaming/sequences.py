@@ -1,7 +1,7 @@
 """Patterns in the order of updates, which a late update can change in hindsight.
 
-Each job keeps a compact history beside its result. A micro-batch adds to the history and works the result out
-again for just the vulnerabilities that it touched.
+Each job keeps a compact history beside its result. A micro-batch adds to the history, reads back the parts that
+hold the vulnerabilities it touched, and writes only the rows of the result that change.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from patchloom.functions.periods import MICROS_PER_HOUR
 from patchloom.functions.scores import CRITICAL_FROM
-from patchloom.operators.joins import having_keys_of
 from patchloom.operators.ordered import with_previous
 from patchloom.sources.keyed_table import KeyedTable
 from patchloom.sources.scratch import materialize, scratch_folder
@@ -20,6 +19,7 @@ BURST_GAP_HOURS = 6
 
 _GAP = BURST_GAP_HOURS * MICROS_PER_HOUR
 _VULNERABILITY = ["feed_id", "cve"]
+_BURST = ["cve", "started_at"]
 
 
 def scored_updates(updates: DataFrame) -> DataFrame:
@@ -30,11 +30,8 @@ def scored_updates(updates: DataFrame) -> DataFrame:
 
 def changed_steps(history: DataFrame, arrived: DataFrame) -> DataFrame:
     """Each update whose predecessor is new because of ``arrived``, with the score before and after it."""
-    steps = (
-        having_keys_of(history, arrived, _VULNERABILITY)
-        .join(arrived.selectExpr("update_id", "true AS arrived"), "update_id", "left")
-        .withColumn("own", F.struct("update_id", "score", "arrived"))
-    )
+    marked = history.join(arrived.selectExpr("update_id", "true AS arrived"), "update_id", "left")
+    steps = marked.withColumn("own", F.struct("update_id", "score", "arrived"))
     return (
         with_previous(steps, _VULNERABILITY, ["published_at", "update_id"], "own", "before")
         .where("before IS NOT NULL AND (arrived OR before.arrived)")
@@ -57,12 +54,12 @@ def stream_score_escalations(
     When a late update falls between two others, the escalation after it is corrected or withdrawn.
     """
     output_dir = output_dir or scratch_folder(spark, "escalations")
-    history = KeyedTable(spark, f"{output_dir}/scores", ["update_id"])
+    history = KeyedTable(spark, f"{output_dir}/scores", ["update_id"], clustered_by=_VULNERABILITY)
     escalations = KeyedTable(spark, f"{output_dir}/escalations", ["update_id"])
 
     def apply(batch: DataFrame) -> None:
         arrived = history.upsert(batch.distinct())
-        escalations.upsert(changed_steps(history.read(), arrived), delete_where="new_score <= old_score")
+        escalations.upsert(changed_steps(history.rows_like(arrived), arrived), delete_where="new_score <= old_score")
 
     run_batches(scored_updates(stream_updates(spark, data_dir, (SCORE_FIELD,), pace)), apply, output_dir, pace)
     return escalations.read()
@@ -106,6 +103,13 @@ def bursts_of(slots: DataFrame) -> DataFrame:
     )
 
 
+def changed_bursts(bursts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``bursts`` that differ from the ``stored`` ones, and with null figures those that no longer exist."""
+    figures = "struct(ended_at, updates, feeds)"
+    compared = bursts.join(stored.selectExpr(*_BURST, f"{figures} AS earlier"), _BURST, "full")
+    return compared.where(f"earlier IS DISTINCT FROM {figures}").drop("earlier")
+
+
 def stream_update_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -114,12 +118,14 @@ def stream_update_bursts(
     A late update may extend a burst or unite two.
     """
     output_dir = output_dir or scratch_folder(spark, "bursts")
-    slots = KeyedTable(spark, f"{output_dir}/slots", ["cve", "slot", "feed_id"])
-    bursts = KeyedTable(spark, f"{output_dir}/bursts", ["cve"])
+    slots = KeyedTable(spark, f"{output_dir}/slots", ["cve", "slot", "feed_id"], clustered_by=["cve"])
+    bursts = KeyedTable(spark, f"{output_dir}/bursts", _BURST, clustered_by=["cve"])
 
     def apply(changed_slots: DataFrame) -> None:
-        touched = slots.upsert(changed_slots).select("cve").distinct()
-        bursts.replace(touched, bursts_of(materialize(having_keys_of(slots.read(), touched, ["cve"]))))
+        touched = slots.upsert(changed_slots)
+        found = bursts_of(materialize(slots.rows_like(touched)))
+        changed = changed_bursts(found, bursts.rows_like(touched)) if bursts.exists() else found
+        bursts.upsert(changed, delete_where="updates IS NULL")
 
     run_batches(activity_slots(stream_updates(spark, data_dir, (), pace)), apply, output_dir, pace)
     return bursts.read()

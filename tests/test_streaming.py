@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from random import Random
 
 import pytest
@@ -20,7 +21,9 @@ from tests.builders import (
     at,
     bag,
     body,
+    bulletin,
     entry,
+    plan_of,
     read_rows,
     response,
     update,
@@ -111,6 +114,32 @@ def test_a_late_update_unites_two_bursts(after):
     assert bursts(update(4, "A", 7, feed_id=2), update(1, "A", 1)) == [(at(1), at(13), 3, 2), alone[2]]
 
 
+def test_an_update_rewrites_only_its_own_burst(spark, after, tmp_path):
+    after(stream_update_bursts, *(update(number, "HOT", 10 * number) for number in range(50)))
+    assert after(stream_update_bursts, update(99, "HOT", 21)).count() == 50
+    (change,) = (tmp_path / "output/bursts").glob("changes-1-to-1-*")
+    assert bag(spark.read.parquet(str(change)), "started_at", "updates") == {(at(20), 2): 1}
+
+
+def test_a_lookup_reads_only_its_part_of_a_history(spark, tmp_path):
+    history = KeyedTable(spark, str(tmp_path), ["id"], clustered_by=["cve"])
+    for change in range(2):
+        history.upsert(spark.range(5000).selectExpr("id", "id % 1000 AS cve", f"{change} AS change"))
+    found = history.rows_like(spark.range(7, 8).toDF("cve"))
+    assert bag(found, "cve", "change") == {(7, 1): 5}
+    assert plan_of(found).count("EqualTo(_part,") == 2
+
+
+def test_a_month_that_becomes_hot_after_the_start_is_spread(spark, tmp_path):
+    data, output = write_tables(tmp_path / "data"), str(tmp_path / "output")
+    stream_stale_reports(spark, data, output)
+    append_rows(data, "report_requests", [{"request_id": number, "feed_id": 1, "as_of": at()} for number in range(40)])
+    append_rows(data, "bulletins", [bulletin(number, [], hours=1) for number in range(30)])
+    notices = stream_stale_reports(spark, data, output)
+    assert bag(notices, "request_id", "doc_id") == dict.fromkeys(product(range(40), range(30)), 1)
+    assert max(bag(notices, "_metadata.file_name").values()) < 1200 / 2
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, after):
     settings = spark.conf.getAll
     after(stream_daily_updates, update(1, "A", 0))

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patchloom.functions.lists import concatenated, joined_distinct, length
+from patchloom.functions.lists import by_product, concatenated, explode_candidates, joined_distinct, length
 from patchloom.functions.text import squeezed, yes_or_no
-from patchloom.plans.flat_tables import entries_per_cve, product_table
+from patchloom.functions.tree import families
+from patchloom.plans.flat_tables import entries_per_cve
 from patchloom.plans.listings import (
     AFFECTED_FIELDS,
     AFFECTS,
@@ -41,26 +42,27 @@ def exposure(bulletins: DataFrame) -> DataFrame:
     def descriptions(condition: str) -> Column:
         return joined_distinct(F.expr(f"if({condition}, description, NULL)"))
 
+    def named(family: Column) -> Column:
+        return F.transform(F.array_compact(family["Items"]), lambda leaf: leaf.withField("Name", family["Name"]))
+
     is_impact = is_record(THREATS, THREAT_IMPACT)
-    pairs = (
-        listings(bulletins, _EXPOSURE_FIELDS)
+    catalog = by_product(concatenated(F.transform(families(), named)))
+    return (
+        listings(bulletins.withColumn("leaf", catalog), _EXPOSURE_FIELDS)
         .where(f"{AFFECTS} OR {is_impact} OR {IS_FIX}")
+        .withColumn("leaf", explode_candidates("leaf", "product_id"))
+        .where("leaf IS NULL OR leaf.ProductID = product_id")
         .groupBy("doc_id", "feed_id", "doc_key", "cve", "product_id")
         .agg(
             F.expr(f"bool_or{AFFECTS} AS affected"),
+            F.min("leaf.Name").alias("family"),
+            F.min("leaf.Value").alias("product_name"),
             F.max("base_score").alias("base_score"),
             descriptions(is_impact).alias("impacts"),
             descriptions(IS_FIX).alias("fixes"),
         )
         .where("affected")
-    )
-    names = (
-        product_table(bulletins)
-        .groupBy("doc_id", "product_id")
-        .agg(F.min("family").alias("family"), F.min("product_name").alias("product_name"))
-    )
-    return pairs.join(names.hint("merge"), ["doc_id", "product_id"], "left").select(
-        "feed_id", "doc_key", "cve", "product_id", "family", "product_name", "base_score", "impacts", "fixes"
+        .drop("doc_id", "affected")
     )
 
 

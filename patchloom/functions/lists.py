@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # What stands between the ids of a product key, and between the items of any list shown as text.
 SEPARATOR = "; "
+# Generated code scans a bucket of this many items faster than the list could be split further.
+_BUCKET_ITEMS = 32
 
 
 def fill_missing_lists(items: Column | str) -> Column:
@@ -64,3 +66,42 @@ def grouped_by(records: str, field: str) -> Column:
             )[0]
         )[0]
     """)
+
+
+def hash_table(items: Column, key: Callable[[Column], Column]) -> Column:
+    """A list dealt into buckets by the hash of ``key``, so that :func:`bucket` finds a key without a full scan.
+
+    Each item and each bucket's start is coded as one number, and a single sort brings them into place.
+    """
+
+    def dealt(items: Column) -> Column:
+        count, base = F.ceil(F.size(items) / _BUCKET_ITEMS).cast("int"), F.size(items).cast("bigint") + 1
+        places = F.transform(items, lambda item, at: F.pmod(F.hash(key(item)), count) * base + at + 1)
+
+        def cut(codes: Column) -> Column:
+            def members(start: Column, end: Column) -> Column:
+                return F.transform(F.slice(codes, start + 2, end - start - 1), lambda code: items[code % base - 1])
+
+            borders = F.filter(F.sequence(F.lit(0), F.size(codes) - 1), lambda at: codes[at] % base == 0)
+            return let(borders, lambda at: F.zip_with(F.slice(at, 1, count), F.slice(at, 2, count), members))
+
+        codes = F.sort_array(F.concat(places, F.sequence(F.lit(0), count * base, base)))
+        return F.when(count <= 1, F.array(items)).otherwise(let(codes, cut))
+
+    return let(fill_missing_lists(items), dealt)
+
+
+def bucket(table: str, key: Column | str) -> Column:
+    """The few items of a :func:`hash_table` among which are all that have the ``key``."""
+    return F.col(table)[F.pmod(F.hash(key), F.size(table))]
+
+
+def by_product(records: Column) -> Column:
+    """The :func:`hash_table` of records that have a single ``ProductID``."""
+    return hash_table(records, lambda record: record["ProductID"])
+
+
+def explode_candidates(table: str, product_id: str) -> Column:
+    """The bucket of a product in a table :func:`by_product`, or one null if no record there has that product."""
+    candidates = bucket(table, product_id)
+    return F.explode_outer(F.when(F.array_contains(candidates["ProductID"], F.col(product_id)), candidates))

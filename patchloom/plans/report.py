@@ -1,9 +1,9 @@
 """The report: which vulnerabilities affect which products of a family, with what score, threat and fix.
 
 Every join in the report stays inside one bulletin, and a bulletin is one row. So the joins are lateral: a CVE's
-row carries its child lists, and each join explodes one of them and keeps the records that match. Spark fuses
-the joins into one generated loop. There is one scan and no shuffle, so no feed, month, CVE or product can
-become a hot key.
+row carries its child lists, and each join explodes one of them. Lists that are matched by product are carried as
+hash tables, of which a join explodes one bucket. Spark fuses the joins into one generated loop. There is one scan
+and no shuffle, so no feed, month, CVE or product can become a hot key.
 
 Columns are discovered from the bulletins' schema. Only CVEs, product ids and product names are known by name.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from patchloom.functions.lists import at_least_one, concatenated
+from patchloom.functions.lists import at_least_one, bucket, by_product, concatenated, explode_candidates, hash_table
 from patchloom.functions.tree import leaves
 from patchloom.operators.nested import flatten_structs, quoted, with_computed
 from patchloom.plans.flat_tables import (
@@ -80,10 +80,11 @@ def _pooled(members: Column, shape: StructType, dedupe: bool) -> Column:
     for name in (name for name in JOINED_LISTS if name in shape.names):
         records = concatenated(members[name])
         if name == THREATS:
-            records = _keyed_threats(records, shape[name].dataType.elementType)
+            records = by_product(_keyed_threats(records, shape[name].dataType.elementType))
         elif name == REMEDIATIONS:
-            records = per_product(records, shape[name].dataType.elementType)
-            records = F.array_distinct(records) if dedupe else records
+            records = by_product(per_product(records, shape[name].dataType.elementType))
+            # Spark compares every record of a list with every other, so repeats are sought bucket by bucket.
+            records = F.transform(records, lambda few: F.array_distinct(few)) if dedupe else records
         pooled.append(records.alias(name))
     return F.struct(*pooled)
 
@@ -97,7 +98,7 @@ def cve_groups(bulletins: DataFrame, settings: ReportSettings = STANDARD_RULES,
     document = document_columns(bulletins)
     products = [PRODUCTS] if "producttree" in bulletins.columns else []
     if products:
-        bulletins = bulletins.withColumn(PRODUCTS, leaves(settings.family))
+        bulletins = bulletins.withColumn(PRODUCTS, by_product(leaves(settings.family)))
     bulletins = within_window(bulletins, settings.window)
     shape = record_shape(bulletins)
     groups = F.transform(entries_by_cve(), lambda members: _pooled(members, shape, settings.dedupe))
@@ -108,7 +109,7 @@ def cve_groups(bulletins: DataFrame, settings: ReportSettings = STANDARD_RULES,
     rows = with_computed(bulletins, "groups", groups).selectExpr("*", "posexplode(groups) AS (place, own)")
     rows = rows.select(*document, "own.*", *products, "groups", "place")
     shared = [name for name in (THREATS, REMEDIATIONS) if name in shape.names]
-    rows = rows.withColumns({name: F.flatten(f"groups.{name}") for name in shared})
+    rows = rows.withColumns({name: by_product(F.flatten(F.flatten(f"groups.{name}"))) for name in shared})
     return (_with_blank_entry(rows, "groups", "place = 0") if unpaired else rows).drop("groups", "place")
 
 
@@ -122,7 +123,9 @@ def _with_blank_entry(groups: DataFrame, peers: str, is_first_peer: str) -> Data
     scores = F.flatten(F.transform(named[SCORES], at_least_one))
     score_keys = F.transform(scores, lambda score: PRODUCT_CELLS[SCORES](score["ProductID"]))
     # A row reaches its threat's key, and a row without a threat reaches the null id.
-    reached = F.transform(score_keys, lambda key: F.when(F.array_contains(f"{THREATS}.ProductID", key), key))
+    threat_keys = F.flatten(THREATS)["ProductID"]
+    threatless = F.array_repeat(F.lit(None), F.least(F.lit(1), F.size(F.array_except(score_keys, threat_keys))))
+    reached = hash_table(F.concat(F.array_intersect(score_keys, threat_keys), threatless), lambda key: key)
     entries = f"concat(if(_entries[0].CVE IS NULL, array(), _entries), if({is_first_peer}, array(NULL), array()))"
     return groups.withColumns({"_reached": reached, "_entries": F.expr(entries)})
 
@@ -163,8 +166,7 @@ def join_statuses(rows: DataFrame) -> DataFrame:
 
 def join_threats(rows: DataFrame) -> DataFrame:
     """Attach the threats whose product key equals the score's. Rows without one stay."""
-    candidates = F.expr("if(array_contains(Threats.ProductID, CVSSScoreSets_ProductID), Threats, NULL)")
-    joined = _spread(rows.withColumn(THREATS, F.explode_outer(candidates)), rows)
+    joined = _spread(rows.withColumn(THREATS, explode_candidates(THREATS, "CVSSScoreSets_ProductID")), rows)
     return joined.where("Threats_ProductID IS NULL OR Threats_ProductID = CVSSScoreSets_ProductID")
 
 
@@ -173,15 +175,18 @@ def join_remediations(rows: DataFrame) -> DataFrame:
 
     Rows without a remediation go.
     """
-    condition = "CVE IS NOT NULL AND Remediations_ProductID <=> Threats_ProductID"
+    candidates = bucket(REMEDIATIONS, "Threats_ProductID")
+    condition = F.expr("CVE IS NOT NULL AND Remediations_ProductID <=> Threats_ProductID")
     if "_reached" in rows.columns:
-        condition += " OR CVE IS NULL AND size(array_intersect(_reached, array(Remediations_ProductID))) = 0"
-    return _spread(rows.withColumn(REMEDIATIONS, F.explode(REMEDIATIONS)), rows).where(condition).drop("_reached")
+        candidates = F.when(F.isnull("CVE"), F.flatten(REMEDIATIONS)).otherwise(candidates)
+        reached = F.array_intersect(bucket("_reached", "Remediations_ProductID"), F.array("Remediations_ProductID"))
+        condition |= F.isnull("CVE") & (F.size(reached) == 0)
+    return _spread(rows.withColumn(REMEDIATIONS, F.explode(candidates)), rows).where(condition).drop("_reached")
 
 
 def join_product_names(rows: DataFrame) -> DataFrame:
     """Attach the family's leaves whose id is the score's key. Rows outside the family go."""
-    joined = _spread(rows.withColumn(PRODUCTS, F.explode_outer(PRODUCTS)), rows)
+    joined = _spread(rows.withColumn(PRODUCTS, F.explode_outer(bucket(PRODUCTS, "CVSSScoreSets_ProductID"))), rows)
     return joined.where("ProductTree_ProductID = CVSSScoreSets_ProductID").drop("ProductTree_ProductID")
 
 

@@ -24,6 +24,7 @@ _OPTIONS = {
     "window": {"type": int, "nargs": 2, "metavar": ("START", "STOP"), "help": "positions of the entries to use"},
     "match": {"choices": MATCH_RULES, "help": "what threats and fixes must share with a score (default: %(default)s)"},
     "dedupe": {"action": argparse.BooleanOptionalAction, "help": "count identical remediations once"},
+    "infer_columns": {"action": "store_true", "help": "keep the fields that publishers added, as further columns"},
     "months_per_step": {"type": int, "help": "months written between records of progress (default: %(default)s)"},
     "cutoffs": {"type": datetime.fromisoformat, "nargs": "*", "help": "instants that cut the archive into loads"},
     "batch_bytes": {"type": int, "help": "input per micro-batch (default: %(default)s)"},

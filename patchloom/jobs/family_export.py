@@ -8,7 +8,7 @@ from patchloom.functions.tree import leaves
 from patchloom.jobs.ingest import RECORD_COUNTS
 from patchloom.plans.flat_tables import entries, record_shape
 from patchloom.schema import DEFAULT_FAMILY, PRODUCT_LISTS, SECTIONS, WHOLE_ENTRY, document_schema
-from patchloom.sources.month_folders import JSON_LINES, read_months, replace_months
+from patchloom.sources.month_folders import JSON_LINES, by_month, read_months, replace_months
 from patchloom.sources.scratch import scratch_folder
 from patchloom.sources.tables import load_current
 
@@ -59,7 +59,7 @@ def export_documents(bulletins: DataFrame, output_dir: str) -> DataFrame:
     """Write each bulletin as one line of JSON in its month's folder, and return the documents as read back."""
     published = dict(zip(SECTIONS, document_schema().names))
     documents = bulletins.toDF(*(published.get(name, name) for name in bulletins.columns))
-    replace_months(documents, output_dir, JSON_LINES, bulletins)
+    replace_months(by_month(documents), output_dir, JSON_LINES, bulletins)
     return read_months(bulletins.sparkSession, output_dir, JSON_LINES, documents.schema).toDF(*bulletins.columns)
 
 

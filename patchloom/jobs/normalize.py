@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patchloom.plans.flat_tables import HEADLINE_FIELDS, child_table, entry_table, product_table, with_entry_fields
 from patchloom.schema import NOTES, REMEDIATIONS, REVISIONS, SCORES, STATUSES, THREATS, WHOLE_ENTRY
-from patchloom.sources.month_folders import PARQUET, read_months, replace_months
+from patchloom.sources.month_folders import PARQUET, by_month, read_months, replace_months
 from patchloom.sources.scratch import scratch_folder
 from patchloom.sources.tables import load_archive
 
@@ -40,7 +40,7 @@ def normalize(bulletins: DataFrame, output_dir: str) -> dict[str, DataFrame]:
 
     @inheritable_thread_target(spark)
     def store(name: str) -> DataFrame:
-        replace_months(tables[name], f"{output_dir}/{name}", PARQUET, bulletins)
+        replace_months(by_month(tables[name]), f"{output_dir}/{name}", PARQUET, bulletins)
         return read_months(spark, f"{output_dir}/{name}", PARQUET, tables[name].schema)
 
     # The writes are independent, and side by side they leave no executor idle between them.

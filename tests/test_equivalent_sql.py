@@ -4,12 +4,25 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from patchloom.catalog import QUERIES
 from patchloom.equivalent_sql import has_sql
 from tests.builders import assert_matches_sql, plan_of
 
 
+def assert_plan_scales(rows):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+
+
+def checking_the_plan(write):
+    def checked(writer, *arguments, **options):
+        assert_plan_scales(writer._df)
+        return write(writer, *arguments, **options)
+
+    return checked
+
+
 def check(spark, query, folder):
     result = query(spark, folder)
     assert_matches_sql(result, query, folder)
@@ -19,17 +32,18 @@ def check(spark, query, folder):
 @pytest.fixture(scope="module")
 def checks(spark, request):
     """The selected cases, running a few at a time because one alone leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["query"], case["data"]) for case in selected]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["query"], case["data"]): pool.submit(check, spark, case["query"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    # A result's plan starts at the last stored step, so the plan of everything that is written is checked too.
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "save"):
+            patch.setattr(DataFrameWriter, name, checking_the_plan(getattr(DataFrameWriter, name)))
+        yield {(query, data): pool.submit(check, spark, query, request.getfixturevalue(data)) for query, data in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["small_dir", "messy_dir"])
 @pytest.mark.parametrize("query", [query for query in QUERIES if has_sql(query)], ids=lambda query: query.__name__)
 def test_query_matches_its_sql(checks, query, data):
-    result = checks[query, data].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_plan_scales(checks[query, data].result())

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchloom.operators.chains import Chains, count_reached, cut_into_chains
 from patchloom.operators.components import connected_components
 from patchloom.operators.cover import greedy_cover
-from patchloom.operators.graph import circle_members, root_paths, shortest_paths
+from patchloom.operators.graph import circle_members, root_paths
 from patchloom.operators.joins import salted_join
 from patchloom.operators.ordered import with_running_total
 from patchloom.plans.flat_tables import entries
@@ -16,6 +17,7 @@ from patchloom.sources.tables import load_current
 
 FIX = ["feed_id", "fix_id"]
 
+_NODE = "struct(feed_id, fix_id) AS node"
 _CHAIN_FIELDS = ("CVE", *FIX_FIELDS, f"{REMEDIATIONS}.Supercedence")
 
 
@@ -31,6 +33,12 @@ def _edges(fixes: DataFrame) -> DataFrame:
     return pieces.withColumn("target", F.trim("target")).where("target NOT IN ('', source)")
 
 
+def _chains(fixes: DataFrame) -> Chains:
+    """The chains of all feeds' fixes, the replaced ones included. A node is a feed with a fix id."""
+    edges = _edges(fixes).selectExpr(*(f"struct(feed_id, {end} AS fix_id) AS {end}" for end in ("source", "target")))
+    return cut_into_chains(fixes.selectExpr(_NODE).union(edges.select("target")).distinct(), edges)
+
+
 def _empty_paths(fix_ids: DataFrame) -> DataFrame:
     """The path of no hops from each of the fixes to itself."""
     return fix_ids.selectExpr("feed_id", "fix_id AS source", "fix_id AS target", "0 AS hops")
@@ -60,19 +68,11 @@ def latest_superseding_fix(spark: SparkSession, data_dir: str) -> DataFrame:
 def fix_coverage(bulletins: DataFrame) -> DataFrame:
     """Per fix, its own distinct CVEs, the fixes it replaces through any chain, and the distinct CVEs of them all."""
     fixes = _fixes(bulletins, "cve")
-    edges = _edges(fixes)
-    known = fixes.select(*FIX).union(edges.select("feed_id", "target")).distinct()
-    closes = fixes.selectExpr("feed_id", "fix_id AS target", "cve").distinct()
-    return (
-        shortest_paths(edges, "feed_id")
-        .unionByName(_empty_paths(known))
-        .join(closes.hint("merge"), ["feed_id", "target"], "left")
-        .groupBy("feed_id", F.col("source").alias("fix_id"))
-        .agg(
-            F.expr("count(cve) FILTER (WHERE hops = 0) AS direct_cves"),
-            F.expr("count(DISTINCT target) - 1 AS replaced_fixes"),
-            F.expr("count(DISTINCT cve) AS total_cves"),
-        )
+    chains, closes = _chains(fixes), fixes.selectExpr(_NODE, "struct(feed_id, cve) AS element")
+    members = materialize(closes.where("element.cve IS NOT NULL").distinct().join(chains.places, "node"))
+    counted = count_reached(chains, members).join(members.groupBy("node").count(), "node", "left")
+    return counted.selectExpr(
+        "node.*", "zeroifnull(count) AS direct_cves", "nodes - 1 AS replaced_fixes", "elements AS total_cves"
     )
 
 
@@ -127,12 +127,8 @@ def install_plan(bulletins: DataFrame) -> DataFrame:
     """
     fixes = _fixes(bulletins, "cve", "ProductID")
     own = fixes.selectExpr(*FIX, "cve", "explode(ProductID) AS product_id").dropna()
-    inherited = (
-        shortest_paths(_edges(fixes), "feed_id")
-        .join(own.withColumnRenamed("fix_id", "target").hint("merge"), ["feed_id", "target"])
-        .selectExpr("feed_id", "source AS fix_id", "cve", "product_id")
-    )
-    picks = greedy_cover(own.unionByName(inherited), "feed_id", "fix_id", ["cve", "product_id"])
+    chains, members = _chains(fixes), own.selectExpr(_NODE, "struct(feed_id, cve, product_id) AS element")
+    picks = greedy_cover(chains, members.join(chains.places, "node")).select("node.*", "gain")
     ordered = with_running_total(picks.withColumn("rank", -F.col("gain")), ["feed_id"], ["rank", "fix_id"], "gain")
     totals = materialize(picks.groupBy("feed_id").agg(F.sum("gain").alias("total")))
     progress = ["gain AS newly_covered", "total - running_total AS still_uncovered"]

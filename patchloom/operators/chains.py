@@ -1,0 +1,103 @@
+"""What each node of a directed graph reaches, without a row for every pair of nodes.
+
+The graph is cut into chains, which are paths that share no node. Whoever reaches a place on a chain reaches all
+later ones, so a node needs one row for each chain that it reaches, with the earliest place there (Jagadish, 1990).
+Circles need no special care. Every step is stored, so a lost executor costs at most one step.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from patchloom.operators.ordered import with_running_total
+from patchloom.sources.scratch import materialize, materialize_measured
+
+SPOT = ["chain", "place"]
+
+
+class Chains(NamedTuple):
+    """Both have ``node``, ``chain`` and ``place``: where each node lies, and what it reaches, itself included."""
+
+    places: DataFrame
+    reach: DataFrame
+
+
+def _places(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Keep at most one edge into and out of each node, and find each node's ``head`` by doubling the look back.
+
+    The head is the node without a predecessor or, on a circle, the least one, which shows by turning up twice.
+    """
+    offers = edges.groupBy("target").agg(F.min("source").alias("back"))
+    kept = offers.groupBy("back").agg(F.max("target").alias("node"))
+    state = nodes.join(kept, "node", "left").selectExpr(
+        "node", "back", "struct(back IS NOT NULL AS follows, node AS chain, 0L AS place) AS head"
+    )
+    state, looking = materialize_measured(state, F.count("back"))
+    span = 1
+    while looking:
+        earlier = state.selectExpr("node AS back", "back AS further", "head AS seen")
+        head = F.least("head", F.col("seen").withField("place", F.col("seen.place") + span))
+        back = F.when(F.col("seen.chain") != F.col("head.chain"), F.col("further"))
+        doubled = state.dropna().join(earlier, "back").select("node", back.alias("back"), head.alias("head"))
+        state, looking = materialize_measured(doubled.union(state.where("back IS NULL")), F.count("back"))
+        span *= 2
+    return state.select("node", "head.chain", "head.place")
+
+
+def _exits(places: DataFrame, edges: DataFrame) -> DataFrame:
+    """The earliest place on each chain that a node reaches by going along its own chain and then over one edge."""
+    from_the_end = Window.partitionBy("own", "chain").orderBy(F.desc("at"), "place")
+    best_later = F.min("place").over(from_the_end.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        edges.join(places.toDF("source", "own", "at"), "source")
+        .join(places.toDF("target", *SPOT), "target")
+        .where("own <> chain OR place < at")
+        .withColumn("best_later", best_later)
+        .where("best_later IS NULL OR place < best_later")
+        .withColumn("since", F.lead("at", default=-1).over(from_the_end) + 1)
+        .selectExpr("own", "explode(sequence(since, at)) AS at", *SPOT)
+        .join(places.toDF("node", "own", "at"), ["own", "at"])
+        .select("node", *SPOT)
+    )
+
+
+def cut_into_chains(nodes: DataFrame, edges: DataFrame) -> Chains:
+    """Index the graph of the distinct ``nodes`` and the ``edges`` (``source``, ``target``) between them."""
+    places = _places(nodes, edges)
+    reach, offered = places, _exits(places, edges)
+    while True:
+        merged = reach.withColumn("fresh", F.lit(False)).unionByName(offered.withColumn("fresh", F.lit(True)))
+        best = merged.groupBy("node", "chain").agg(F.expr("min(struct(place, fresh)) AS best"))
+        reach, improved = materialize_measured(best.select("node", "chain", "best.*"), F.count_if("fresh"))
+        if not improved:
+            return Chains(places, reach.drop("fresh"))
+        entered = reach.where("fresh").join(places.toDF("via", *SPOT), SPOT).select("node", "via")
+        offered = entered.join(reach.selectExpr("node AS via", *SPOT), "via").drop("via")
+
+
+def count_reached(chains: Chains, members: DataFrame) -> DataFrame:
+    """Per ``node``, the ``nodes`` that it reaches, itself included, and the distinct ``elements`` that they have.
+
+    ``members`` has ``chain``, ``place`` and ``element``, and is read repeatedly. An element counts at its last place
+    on a chain, in running totals from the end. Only where a node reaches several chains that have the same element
+    are the two paired, to take back what was counted twice.
+    """
+    lasts = members.groupBy("element", "chain").agg(F.max("place").alias("place"))
+    tallies = chains.places.selectExpr(*SPOT, "0 AS own").union(lasts.selectExpr(*SPOT, "1"))
+    tallies = tallies.groupBy(*SPOT).agg(F.sum("own").alias("own")).withColumn("backwards", -F.col("place"))
+    tails = with_running_total(tallies, ["chain"], ["backwards"], "own")
+    counted = chains.reach.join(tails, SPOT).selectExpr("node", "position AS nodes", "running_total AS elements")
+
+    def with_repeated(rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(rows.groupBy(key).count().where("count > 1"), key, "left_semi")
+
+    repeats = (
+        with_repeated(chains.reach, "node")
+        .join(with_repeated(lasts, "element").withColumnRenamed("place", "last"), "chain")
+        .where("last >= place")
+        .groupBy("node", "element")
+        .count()
+        .selectExpr("node", "0", "1 - count")
+    )
+    return counted.union(repeats).groupBy("node").agg(*(F.sum(name).alias(name) for name in ("nodes", "elements")))

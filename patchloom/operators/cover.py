@@ -1,74 +1,39 @@
-"""Greedy set cover, exact at any size."""
+"""Greedy set cover where a node's set holds the elements of all nodes that it reaches. The sets are never listed."""
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchloom.operators.scopes import solve_each, split_by_size
-from patchloom.sources.scratch import materialize
+from patchloom.operators.chains import SPOT, Chains, count_reached
+from patchloom.operators.ordered import with_running_least
+from patchloom.sources.scratch import materialize, materialize_measured
 
-# The most rows of one scope that a single task is given.
-TASK_ROWS = 500_000
 
+def _claims(chains: Chains, members: DataFrame) -> DataFrame:
+    """Each ``element`` with the ``best`` node that covers it: that of the greatest gain, then the least one."""
+    bidders = chains.reach.join(count_reached(chains, members).where("elements > 0"), "node")
+    timeline = bidders.selectExpr(*SPOT, "struct(-elements AS loss, node) AS bid", "0 AS turn")
+    timeline = timeline.unionByName(members.withColumn("turn", F.lit(1)), allowMissingColumns=True)
+    offered = with_running_least(materialize(timeline), ["chain"], ["place", "turn"], "bid", "best")
+    return offered.where("turn = 1").groupBy("element").agg(F.min("best").alias("best"))
 
-def _cover_in_tasks(members: DataFrame, scope: str, name: str) -> DataFrame:
-    """Run the greedy choice for each scope in one task, with a heap of gains that are corrected on demand."""
 
-    def choose(rows: list[tuple]) -> Iterator[tuple]:
-        sets = defaultdict(set)
-        for row in rows:
-            sets[row[0]].add(row[1:])
-        heap, covered = sorted((-len(items), set_name) for set_name, items in sets.items()), set()
-        while heap:
-            assumed, set_name = heapq.heappop(heap)
-            fresh = sets[set_name] - covered
-            if len(fresh) == -assumed:
-                covered |= fresh
-                yield set_name, len(fresh)
-            elif fresh:
-                heapq.heappush(heap, (-len(fresh), set_name))
+def greedy_cover(chains: Chains, members: DataFrame) -> DataFrame:
+    """Keep choosing the node that covers the most uncovered elements; ties go to the least node.
 
-    return solve_each(members, scope, choose, members.selectExpr(scope, name, "0L AS gain").schema)
+    ``members`` has each node's own elements by ``chain``, ``place`` and ``element``. Returns each chosen ``node``
+    with the ``gain`` in elements that it brought. Sorting by falling gain, then node, gives the order of choice.
 
-
-def _certain_picks(members: DataFrame, scope: str, name: str, element: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The sets that outrank every set they overlap, and the members that they leave uncovered.
-
-    Gains only fall, so nothing that overlaps such a set can be chosen before it. The one-by-one greedy choice
-    would therefore take it too, with the same gain.
-    """
-    gains = materialize(members.groupBy(scope, name).agg(F.count("*").alias("gain")))
-    claims = materialize(
-        members.join(gains.hint("merge"), [scope, name])
-        .groupBy(scope, *element)
-        .agg(F.expr(f"min(struct(-gain, {name}, gain)) AS best"))
-        .select(scope, *element, f"best.{name}", "best.gain")
-    )
-    picks = materialize(claims.groupBy(scope, name, "gain").count().where("count = gain").drop("count"))
-    covered = claims.join(picks.hint("merge"), [scope, name], "left_semi")
-    return picks, materialize(members.join(covered.hint("merge"), [scope, *element], "left_anti"))
-
-
-def greedy_cover(
-    members: DataFrame, scope: str, name: str, element: Sequence[str], task_rows: int = TASK_ROWS
-) -> DataFrame:
-    """Within each ``scope``, keep choosing the set with the most uncovered elements; ties go to the least ``name``.
-
-    Returns the chosen sets with the ``gain`` in elements that each brought. Sorting a scope's sets by falling gain,
-    then name, gives the order of choice.
-
-    The choice is sequential, so a scope of at most ``task_rows`` members is finished in one task. A larger one is
-    whittled down by distributed steps, which make the same choices, until it is that small.
+    A step takes all nodes that outrank every node they overlap. Gains only fall, so nothing that overlaps such a
+    node can be chosen before it, and the one-by-one choice would take it too, with the same gain.
     """
-    members, picks = materialize(members.select(scope, name, *element)), []
+    members, picks = materialize(members.select(*SPOT, "element")), []
     while True:
-        small, large = split_by_size(members, scope, task_rows)
-        picks.append(_cover_in_tasks(small.select(scope, name, *element), scope, name))
-        if large is None:
-            return materialize(reduce(DataFrame.unionByName, picks))
-        certain, members = _certain_picks(materialize(large.distinct()), scope, name, element)
-        picks.append(certain)
+        claims = materialize(_claims(chains, members))
+        certain = claims.groupBy("best").agg(F.count("*").alias("gain")).where("gain = -best.loss")
+        picks.append(certain.select("best.node", "gain"))
+        uncovered = members.join(claims.join(certain, "best", "left_anti"), "element", "left_semi")
+        members, remaining = materialize_measured(uncovered, F.count("*"))
+        if not remaining:
+            return materialize(reduce(DataFrame.union, picks))

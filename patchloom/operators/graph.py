@@ -1,51 +1,23 @@
 """Reachability in many directed graphs at once, with no limit on the length of a chain.
 
 Edges have a ``source``, a ``target`` and a scope that says which graph they belong to, and are read more than
-once. A graph of at most ``task_edges`` edges is searched inside one task. A larger one goes through loops of
-sort-merge joins, each step stored in the shared scratch folder so that a lost executor costs at most one step.
+once. Graphs of all sizes go through the same loops of joins, each step stored in the shared scratch folder so that
+a lost executor costs at most one step.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchloom.operators.scopes import solve_each, split_by_size
+from patchloom.operators.chains import cut_into_chains
 from patchloom.sources.scratch import materialize, materialize_measured
 
-# The most edges of a graph that one task searches: once over, or from every node, which can be quadratic.
-TASK_EDGES = 50_000
-TASK_EDGES_FOR_ALL_PAIRS = 4000
-# Peeling goes on while each step takes at least this share of the nodes.
-_WORTHWHILE_SHARE = 0.02
-
-
-def _by_size(edges: DataFrame, scope: str, task_edges: int) -> tuple[DataFrame, DataFrame | None]:
-    proper = edges.where("source <> target").select(scope, "source", "target").distinct()
-    return split_by_size(proper, scope, task_edges)
-
-
-def _paths_by_search(edges: DataFrame, scope: str, roots_only: bool = False) -> DataFrame:
-    def search(pairs: list[tuple]) -> Iterator[tuple]:
-        targets = defaultdict(set)
-        for source, target in pairs:
-            targets[source].add(target)
-        for source in targets.keys() - {target for _, target in pairs if roots_only}:
-            seen, frontier, hops = {source}, targets[source], 1
-            while frontier:
-                yield from ((source, target, hops) for target in frontier)
-                seen |= frontier
-                frontier, hops = {target for node in frontier for target in targets.get(node, ())} - seen, hops + 1
-
-    return solve_each(edges, scope, search, edges.withColumn("hops", F.lit(1)).schema)
-
 
 def _extended(heads: DataFrame, tails: DataFrame, scope: str) -> DataFrame:
     """The paths made of one of ``heads`` followed by one of ``tails``."""
     first = heads.selectExpr(scope, "source", "target AS via", "hops AS earlier")
-    second = tails.selectExpr(scope, "source AS via", "target", "hops").hint("merge")
+    second = tails.selectExpr(scope, "source AS via", "target", "hops")
     joined = first.join(second, [scope, "via"]).where("source <> target")
     return joined.selectExpr(scope, "source", "target", "earlier + hops AS hops")
 
@@ -54,46 +26,13 @@ def _shortest(paths: DataFrame, scope: str) -> DataFrame:
     return paths.groupBy(scope, "source", "target").agg(F.min("hops").alias("hops"))
 
 
-def _paths_by_doubling(edges: DataFrame, scope: str) -> DataFrame:
-    """Given all paths of up to n hops, extending only those of exactly n hops yields all of up to 2n.
-
-    On a chain that finds each pair once, so the work is in proportion to the result.
-    """
-    paths, extendable = materialize_measured(edges.withColumn("hops", F.lit(1)), F.count("*"))
-    reach = 1
-    while extendable:
-        longer = _extended(paths.where(f"hops = {reach}"), paths, scope)
-        reach *= 2
-        paths, extendable = materialize_measured(
-            _shortest(paths.unionByName(longer), scope), F.expr(f"count_if(hops = {reach})")
-        )
-    return paths
-
-
-def shortest_paths(edges: DataFrame, scope: str, task_edges: int = TASK_EDGES_FOR_ALL_PAIRS) -> DataFrame:
-    """Every ``source`` and other ``target`` that it reaches, with the fewest ``hops``.
-
-    The result is quadratic in the length of a chain. The other operators here avoid forming it.
-    """
-    small, large = _by_size(edges, scope, task_edges)
-    paths = _paths_by_search(small, scope)
-    return paths if large is None else paths.unionByName(_paths_by_doubling(large, scope))
-
-
-def _at(edges: DataFrame, end: str, nodes: DataFrame, scope: str, how: str = "left_semi") -> DataFrame:
-    return edges.join(nodes.selectExpr(scope, f"node AS {end}").hint("merge"), [scope, end], how)
-
-
-def _removable(edges: DataFrame, scope: str, seed: int) -> DataFrame | None:
-    """Nodes that are cheap to bypass and not next to one another, if there are enough to be worth a step."""
-    ends = edges.selectExpr(scope, "stack(2, source, 0, 1, target, 1, 0) AS (node, ins, outs)")
+def _removable(edges: DataFrame, scope: str, seed: int) -> DataFrame:
+    """Nodes that are cheap to bypass and not next to one another."""
+    ends = edges.selectExpr(scope, "stack(2, source, target, 0, 1, target, source, 1, 0) AS (node, other, ins, outs)")
     degrees = ends.groupBy(scope, "node").agg(F.sum("ins").alias("ins"), F.sum("outs").alias("outs"))
-    inner, nodes = materialize_measured(degrees.where("ins > 0"), F.count("*"))
-    cheap = inner.where("ins * outs <= 2 * (ins + outs)")
-    loser = f"if(xxhash64({seed}, source) < xxhash64({seed}, target), target, source) AS node"
-    beaten = _at(_at(edges, "source", cheap, scope), "target", cheap, scope).selectExpr(scope, loser).distinct()
-    chosen, count = materialize_measured(_at(cheap, "node", beaten, scope, "left_anti"), F.count("*"))
-    return chosen if count > _WORTHWHILE_SHARE * nodes else None
+    cheap = degrees.where("ins > 0 AND ins * outs <= 2 * (ins + outs)").select(scope, "node")
+    winning = ends.where(f"xxhash64({seed}, node) < xxhash64({seed}, other)").join(cheap, [scope, "node"], "left_semi")
+    return cheap.join(winning.selectExpr(scope, "other AS node"), [scope, "node"], "left_anti")
 
 
 def _peel(edges: DataFrame, scope: str) -> tuple[DataFrame, list[tuple[DataFrame, DataFrame]]]:
@@ -102,17 +41,29 @@ def _peel(edges: DataFrame, scope: str) -> tuple[DataFrame, list[tuple[DataFrame
     Distances among the remaining nodes are kept. A step takes about a third of any chain, tree or narrow ladder.
     Returns the core's edges and, for each step, the edges into and out of the nodes that it removed.
     """
-    edges, layers = materialize(edges.withColumn("hops", F.lit(1))), []
-    while (removed := _removable(edges, scope, seed=len(layers))) is not None:
-        into, out_of = (materialize(_at(edges, end, removed, scope)) for end in ("target", "source"))
-        untouched = _at(_at(edges, "source", removed, scope, "left_anti"), "target", removed, scope, "left_anti")
-        edges = materialize(_shortest(untouched.unionByName(_extended(into, out_of, scope)), scope))
+    edges, layers = edges.where("source <> target").selectExpr(scope, "source", "target", "1 AS hops"), []
+    while True:
+        edges = materialize(_shortest(edges, scope))
+        removed, marked = _removable(edges, scope, seed=len(layers)), edges
+        for end in ("source", "target"):
+            marked = marked.join(removed.selectExpr(scope, f"node {end}", f"true {end}_goes"), [scope, end], "left")
+        marked, touched = materialize_measured(marked, F.count("target_goes"))
+        if not touched:
+            return edges, layers
+        into, out_of, untouched = (
+            marked.where(condition).select(*edges.columns)
+            for condition in ("target_goes", "source_goes", "coalesce(source_goes, target_goes) IS NULL")
+        )
+        edges = untouched.unionByName(_extended(into, out_of, scope))
         layers.append((into, out_of))
-    return edges, layers
 
 
-def _root_paths_by_relaxing(edges: DataFrame, scope: str) -> DataFrame:
-    """Spread outwards from the roots until no distance improves. Peeling's bypasses keep the steps few."""
+def root_paths(edges: DataFrame, scope: str) -> DataFrame:
+    """Each root, a ``source`` that no edge leads to, with every other ``target`` it reaches and the fewest ``hops``.
+
+    Distances spread outwards from the roots until none improves. Peeling's bypasses keep the steps few.
+    """
+    edges = edges.where("source <> target")
     core, layers = _peel(edges, scope)
     shortcuts = materialize(reduce(DataFrame.unionByName, (into for into, _ in layers), core))
     roots = edges.select(scope, "source").subtract(edges.select(scope, "target"))
@@ -129,68 +80,30 @@ def _root_paths_by_relaxing(edges: DataFrame, scope: str) -> DataFrame:
     return paths.where("hops > 0").drop("fresh")
 
 
-def root_paths(edges: DataFrame, scope: str, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Those of the :func:`shortest_paths` whose ``source`` is a root, a node that no edge leads to."""
-    small, large = _by_size(edges, scope, task_edges)
-    paths = _paths_by_search(small, scope, roots_only=True)
-    return paths if large is None else paths.unionByName(_root_paths_by_relaxing(large, scope))
-
+def _core_components(core: DataFrame, scope: str) -> DataFrame:
+    """Each ``node`` with the least one that reaches exactly what it does. Each of two such nodes reaches the other."""
+    edges = core.selectExpr(*(f"struct({scope}, {end} AS node) AS {end}" for end in ("source", "target")))
+    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
+    reached = F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("chain", "place")))), 256)
+    labelled = materialize(cut_into_chains(nodes, edges).reach.groupBy("node").agg(reached.alias("reached")))
+    least = labelled.groupBy("reached").agg(F.min("node.node").alias("component"))
+    return labelled.join(materialize(least), "reached").where("node.node <> component").select("node.*", "component")
 
-def _components_by_search(edges: DataFrame, scope: str) -> DataFrame:
-    """Kosaraju's two passes: going backwards from the node that a depth-first search left last gives its component."""
 
-    def search(pairs: list[tuple]) -> Iterator[tuple]:
-        targets, sources = defaultdict(set), defaultdict(set)
-        for source, target in pairs:
-            targets[source].add(target)
-            sources[target].add(source)
-        stack, left, unassigned = [(node, False) for node in targets], [], set()
-        while stack:
-            node, leaving = stack.pop()
-            if leaving:
-                left.append(node)
-            elif node not in unassigned:
-                unassigned.add(node)
-                stack += [(node, True), *((target, False) for target in targets[node])]
-        for leader in reversed(left):
-            frontier = {leader} & unassigned
-            while frontier:
-                unassigned -= frontier
-                frontier = {source for node in frontier for source in sources[node]} & unassigned
-                yield from ((node, leader) for node in frontier)
+def circle_members(edges: DataFrame, scope: str) -> DataFrame:
+    """The strongly connected components of two or more nodes: each ``node`` with one node of its ``component``.
 
-    return solve_each(edges, scope, search, edges.toDF(scope, "node", "component").schema)
-
-
-def _mutually_reaching(paths: DataFrame, scope: str) -> DataFrame:
-    """Each ``node`` that reaches a lesser one and is reached by it, with the least such as its ``component``."""
-    ends = ["greatest(source, target) AS node", "least(source, target) AS other"]
-    mutual = paths.selectExpr(scope, *ends).groupBy(scope, "node", "other").count().where("count = 2")
-    return mutual.groupBy(scope, "node").agg(F.min("other").alias("component"))
-
-
-def _components_by_peeling(edges: DataFrame, scope: str) -> DataFrame:
-    """Solve the cores, then put the removed nodes back, the last first.
-
-    A node joins the component that it is both entered from and left for, and there is at most one such.
+    The cores are solved first, and then the peeled nodes are put back, the last first. A node joins the component
+    that it is both entered from and left for, and there is at most one such.
     """
     core, layers = _peel(edges, scope)
-    members = materialize(_mutually_reaching(shortest_paths(core, scope), scope))
+    members = materialize(_core_components(core, scope))
 
     def touched(layer: DataFrame, own: str, other: str) -> DataFrame:
-        labelled = layer.join(members.withColumnRenamed("node", other).hint("merge"), [scope, other], "left")
+        labelled = layer.join(members.withColumnRenamed("node", other), [scope, other], "left")
         return labelled.selectExpr(scope, f"{own} AS node", f"coalesce(component, {other}) AS component")
 
     for into, out_of in reversed(layers):
         joining = touched(into, "target", "source").intersect(touched(out_of, "source", "target"))
         members = materialize(members.unionByName(joining))
-    return members
-
-
-def circle_members(edges: DataFrame, scope: str, task_edges: int = TASK_EDGES) -> DataFrame:
-    """The strongly connected components of two or more nodes: each ``node`` with one node of its ``component``."""
-    small, large = _by_size(edges, scope, task_edges)
-    members = _components_by_search(small, scope)
-    if large is not None:
-        members = members.unionByName(_components_by_peeling(large, scope))
     return members.selectExpr(scope, "explode(array(node, component)) AS node", "component").distinct()

@@ -42,6 +42,16 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
     return _in_ranges(rows, keys, order, summary, last_known).withColumn(name, previous).drop(_RANGE, _CARRIED)
 
 
+def with_running_least(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the least ``value`` among the key's earlier rows, else null."""
+
+    def least(column: str, window: WindowSpec) -> Column:
+        return F.min(column).over(window)
+
+    so_far = F.least(least(value, _earlier([*keys, _RANGE], order)), _CARRIED)
+    return _in_ranges(rows, keys, order, F.min(value), least).withColumn(name, so_far).drop(_RANGE, _CARRIED)
+
+
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
     """Add each row's ``position`` within its key, from 1, and the ``running_total`` of ``amount`` up to it."""
 

@@ -1,4 +1,4 @@
-"""The graph algorithms against brute force, both inside tasks and as distributed loops."""
+"""The graph algorithms against brute force."""
 
 from collections import Counter
 from itertools import pairwise, permutations
@@ -6,12 +6,14 @@ from random import Random
 
 import pytest
 
+from patchloom.analytics.supersedence import fix_coverage
+from patchloom.operators.chains import Chains, count_reached, cut_into_chains
 from patchloom.operators.components import connected_components
 from patchloom.operators.cover import greedy_cover
-from patchloom.operators.graph import circle_members, root_paths, shortest_paths
+from patchloom.operators.graph import circle_members, root_paths
 from patchloom.sources.scratch import materialize
 from tests.brute_force import distances_from, greedy_picks, sets_of
-from tests.builders import bag
+from tests.builders import bag, bulletin, fix, frame
 
 
 def graph_shapes():
@@ -42,28 +44,48 @@ def graphs(spark):
     return materialize(spark.createDataFrame(rows, ["shape", "source", "target"]).coalesce(1)), hops
 
 
-each_route = pytest.mark.parametrize("task_edges", [8, 1000], ids=["distributed", "in tasks"])
+def indexed(edges):
+    edges = edges.selectExpr(*(f"struct(shape, {end} AS id) AS {end}" for end in ("source", "target")))
+    return cut_into_chains(edges.selectExpr("explode(array(source, target)) AS node").distinct(), edges)
 
 
-@each_route
-def test_shortest_paths_equal_breadth_first_search(graphs, task_edges):
+@pytest.fixture(scope="module")
+def covering(graphs):
+    """The shapes' chains, an element for most nodes, and each node's reach by breadth-first search."""
     edges, hops = graphs
-    assert bag(shortest_paths(edges, "shape", task_edges)) == Counter((*pair, count) for pair, count in hops.items())
+    chains = indexed(edges)
+    members = chains.places.where("node.id % 5 > 0").selectExpr("*", "struct(node.shape, node.id % 23) AS element")
+    own = [(shape, node, node) for shape, pairs in graph_shapes().items() for pair in pairs for node in pair]
+    return chains, materialize(members), sets_of(((shape, start), end) for shape, start, end in [*own, *hops])
+
+
+def elements_of(nodes):
+    return {node % 23 for node in nodes if node % 5}
+
+
+def test_chains_count_what_breadth_first_search_reaches(covering):
+    chains, members, reached = covering
+    expected = Counter((*node, len(nodes), len(elements_of(nodes))) for node, nodes in reached.items())
+    assert bag(count_reached(chains, members), "node.*", "nodes", "elements") == expected
 
 
-@each_route
-def test_root_paths_are_the_paths_from_unreached_nodes(graphs, task_edges):
+def test_greedy_cover_of_reached_elements_chooses_as_the_sequential_algorithm_does(covering):
+    chains, members, reached = covering
+    picks = greedy_picks({node: {(node[0], item) for item in elements_of(nodes)} for node, nodes in reached.items()})
+    assert bag(greedy_cover(chains, members), "node.*", "gain") == Counter((*node, gain) for node, gain, _ in picks)
+
+
+def test_root_paths_are_the_paths_from_unreached_nodes(graphs):
     edges, hops = graphs
     reached = {(shape, end) for shape, _, end in hops}
     expected = Counter((*pair, count) for pair, count in hops.items() if pair[:2] not in reached)
-    assert bag(root_paths(edges, "shape", task_edges)) == expected
+    assert bag(root_paths(edges, "shape")) == expected
 
 
-@each_route
-def test_circles_are_the_nodes_that_reach_one_another(graphs, task_edges):
+def test_circles_are_the_nodes_that_reach_one_another(graphs):
     edges, hops = graphs
     partners = sets_of(((shape, start), end) for shape, start, end in hops if (shape, end, start) in hops)
-    found = circle_members(edges, "shape", task_edges).collect()
+    found = circle_members(edges, "shape").collect()
     circles = sets_of(((row.shape, row.component), row.node) for row in found)
     assert len(found) == len(partners)
     assert {(row.shape, row.node): circles[row.shape, row.component] - {row.node} for row in found} == partners
@@ -79,8 +101,7 @@ def test_components_equal_breadth_first_search(spark, task_links):
     assert all(members == distances_from(name, neighbours).keys() for name, members in components.items())
 
 
-@pytest.mark.parametrize("task_rows", [0, 25, 1000], ids=["distributed", "mixed", "in tasks"])
-def test_greedy_cover_chooses_as_the_sequential_algorithm_does(spark, task_rows):
+def test_greedy_cover_chooses_as_the_sequential_algorithm_does(spark):
     random = Random(6)
     scopes = {
         1: [(f"s{random.randrange(14)}", random.randrange(30)) for _ in range(60)],
@@ -88,6 +109,20 @@ def test_greedy_cover_chooses_as_the_sequential_algorithm_does(spark, task_rows)
         3: [(f"s{number}", number + step) for number in range(5) for step in (0, 1)],
     }
     rows = [(scope, *pair) for scope, pairs in scopes.items() for pair in pairs]
-    picks = greedy_cover(spark.createDataFrame(rows, ["scope", "name", "item"]), "scope", "name", ["item"], task_rows)
+    members = materialize(spark.createDataFrame(rows, ["scope", "name", "item"])).selectExpr(
+        "struct(scope, name) AS node", "node AS chain", "0 AS place", "struct(scope, item) AS element"
+    )
+    unlinked = members.drop("element").distinct()
+    picks = greedy_cover(Chains(unlinked, unlinked), members).select("node.*", "gain")
     expected = [(scope, *pick[:2]) for scope, pairs in scopes.items() for pick in greedy_picks(sets_of(pairs))]
     assert bag(picks) == Counter(expected)
+
+
+def test_coverage_of_many_roots_above_a_long_chain(spark):
+    count = 20_000
+    links = [(f"link{number}", f"link{number - 1}" if number else None) for number in range(count)]
+    links += [(f"root{number}", f"link{count - 1}") for number in range(count)]
+    entries = [{"CVE": name, "Remediations": [fix(name, supersedes=older)]} for name, older in links]
+    coverage = fix_coverage(frame(spark, "bulletins", [bulletin(1, entries)]))
+    replaced = [*range(count), *[count] * count]
+    assert bag(coverage) == Counter((1, name, 1, older, older + 1) for (name, _), older in zip(links, replaced))

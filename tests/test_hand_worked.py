@@ -36,6 +36,7 @@ def scores(*pairs):
 
 
 FIRST_FIX = {"FixedBuild": "2.1.100", "Date": "2022-01-11T08:00:00", "RestartRequired": {"Value": "Yes"}}
+SECOND_FIX = {"FixedBuild": "2.1.99.5", "AffectedFiles": [{"FileName": "core.dll"}]}
 A = {
     "CVE": "A",
     "CVSSScoreSets": scores((["100"], 9.0), (["100", "200"], 7.0)),
@@ -53,7 +54,7 @@ A_AGAIN = {
     "CVE": "A",
     "Threats": [record(1, [], "Exploited:Yes")],
     "ProductStatuses": [record(None, ["100"])],
-    "Remediations": [fix("F2", ["100", "777"]) | {"FixedBuild": "2.1.99.5", "AffectedFiles": [{"FileName": "core.dll"}]}],
+    "Remediations": [fix("F2", ["100", "777"]) | SECOND_FIX],
 }
 B = {
     "CVE": "B",

@@ -11,8 +11,8 @@ from patchloom.functions.periods import calendar_order
 from patchloom.plans.flat_tables import load_documents
 from patchloom.plans.report import REPORT_FIELDS, STANDARD_RULES, ReportSettings, build_report
 from patchloom.sources import files
-from patchloom.sources.month_folders import EXACT_CSV, months_of, read_months, replace_months
-from patchloom.sources.scratch import scratch_folder
+from patchloom.sources.month_folders import EXACT_CSV, PARQUET, by_month, months_of, read_months, replace_months
+from patchloom.sources.scratch import scratch_folder, short_lived
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +42,16 @@ def _pin_settings(spark: SparkSession, output_dir: str, settings: ReportSettings
     _mark(spark, output_dir, "settings", fingerprint)
 
 
+def _staged(bulletins: DataFrame, months: list[str]) -> DataFrame:
+    """The bulletins of ``months`` in a scratch folder for each, so that a step reads no month but its own.
+
+    Arranging them while they are still compact also evens out the tasks and keeps a month to a few large files.
+    """
+    folder = scratch_folder(bulletins.sparkSession, "backfill-input")
+    replace_months(by_month(bulletins.where(F.col("doc_key").isin(months))), folder, PARQUET, ())
+    return read_months(bulletins.sparkSession, folder, PARQUET, bulletins.schema)
+
+
 def backfill(
     bulletins: DataFrame,
     output_dir: str,
@@ -51,21 +61,20 @@ def backfill(
     """Write the report of every month that is not yet complete, oldest first, and return all stored rows.
 
     A month is marked complete only after its files are in place, and an unmarked month is written afresh, so a
-    stop at any point loses or repeats nothing. Each step scans the archive once: fewer months per step lose less
-    work on a stop, and more of them read less.
+    stop at any point loses or repeats nothing. The pending bulletins are read from the archive once, however many
+    steps there are. Fewer months per step lose less work on a stop, and more of them keep more tasks busy.
     """
     spark = bulletins.sparkSession
     _pin_settings(spark, output_dir, settings)
-    # A step's bulletins lie thick in some input files and thin in the rest. Arranging them while they are still
-    # compact evens out the tasks and keeps each month to a few large files.
-    report = build_report(bulletins.repartitionByRange("doc_key", "doc_id"), settings)
     pending = sorted(set(months_of(bulletins)) - completed_months(spark, output_dir), key=calendar_order)
-    for start in range(0, len(pending), months_per_step):
-        months = pending[start : start + months_per_step]
-        replace_months(report.where(F.col("doc_key").isin(months)), output_dir, EXACT_CSV, months)
-        for key in months:
-            _mark(spark, output_dir, "complete", key)
-        logger.info("completed %s", ", ".join(months))
+    with short_lived():
+        report = build_report(_staged(bulletins, pending), settings)
+        for start in range(0, len(pending), months_per_step):
+            months = pending[start : start + months_per_step]
+            replace_months(report.where(F.col("doc_key").isin(months)), output_dir, EXACT_CSV, months)
+            for key in months:
+                _mark(spark, output_dir, "complete", key)
+            logger.info("completed %s", ", ".join(months))
     files.touch(spark, f"{output_dir}/_SUCCESS")
     return read_months(spark, output_dir, EXACT_CSV, report.schema)
 

@@ -27,6 +27,7 @@ from tests.builders import (
     csv_rows,
     entry,
     frame,
+    plan_of,
     response,
     run_sql,
     update,
@@ -57,6 +58,16 @@ def test_the_monthly_report_writes_its_month_and_a_rerun_replaces_only_that(spar
     assert spark.read.parquet(f"{output}/quarantine").count() == 1
 
 
+def test_a_report_job_returns_the_files_of_the_months_that_it_wrote(spark, tmp_path):
+    output = str(tmp_path / "output")
+    documents = [bulletin(1, [entry("old")]), bulletin(2, [entry("other")], doc_key="2022-May")]
+    reports.archive_report(spark, write_tables(tmp_path / "first", bulletins=documents), output)
+    reissue = write_tables(tmp_path / "second", bulletins=[bulletin(3, [entry("")])])
+    written = reports.archive_report(spark, reissue, output)
+    assert bag(written, "doc_id", "doc_key", "CVE") == {(3, "2022-Apr", ""): 1}
+    assert all(name.endswith(".csv") for name in written.inputFiles())
+
+
 def test_the_monthly_report_names_a_month_that_no_feed_has(spark, tmp_path):
     data = write_tables(tmp_path, bulletin_responses=[response(1, body([entry("CVE-1")]), status=404)])
     with pytest.raises(MissingMonthError, match="2022-Apr"):
@@ -95,6 +106,22 @@ def test_a_stopped_backfill_resumes_without_redoing_complete_months(spark, tmp_p
         backfill.report_backfill(spark, data, str(output), LEGACY_RULES)
 
 
+def test_a_backfill_reads_the_archives_bulletins_once_for_all_steps(spark, tmp_path, monkeypatch):
+    documents = [bulletin(number, [entry(key)], doc_key=key) for number, key in enumerate(["2022-Jan", "2022-Feb", ""])]
+    data, output = write_tables(tmp_path / "data", bulletins=documents), str(tmp_path / "output")
+    write, writes = backfill.replace_months, []
+
+    def recording(rows, *arguments):
+        reads_archive = any("bulletins.parquet" in name for name in rows.inputFiles())
+        writes.append((reads_archive, "PartitionFilters" in plan_of(rows)))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(backfill, "replace_months", recording)
+    first = bag(backfill.report_backfill(spark, data, output, months_per_step=1))
+    assert writes == [(True, False)] + [(False, True)] * 3
+    assert len(first) == 3 and bag(backfill.report_backfill(spark, data, output)) == first
+
+
 def test_a_stored_report_follows_only_newer_copies(spark, tmp_path):
     stored = StoredReport(spark, str(tmp_path), "doc_id")
 

@@ -1,5 +1,6 @@
 """Products, and whole feeds, that have the same vulnerabilities."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +21,17 @@ LEAST_LIKELIHOOD = 0.7
 _MENTION_FIELDS = (*AFFECTED_FIELDS, f"{THREATS}.ProductID", f"{REMEDIATIONS}.ProductID")
 
 
-def cooccurrence_rules(affected: DataFrame, least_shared: int = LEAST_SHARED_CVES) -> DataFrame:
+def cooccurrence_rules(
+    affected: DataFrame, least_shared: int = LEAST_SHARED_CVES, least_containment: Fraction = Fraction(0)
+) -> DataFrame:
     """Per feed, each ordered pair of products that enough CVEs affect together, with its CVE counts.
 
-    ``affected`` has distinct rows of ``feed_id``, ``cve`` and ``product_id``.
+    ``affected`` has distinct rows of ``feed_id``, ``cve`` and ``product_id``. A pair must also share
+    ``least_containment`` of the CVEs of the product that has fewer, rounded down.
     """
     members = affected.selectExpr("feed_id", "product_id AS set_id", "cve AS element")
     both_ways = "stack(2, set_a, set_b, size_a, size_b, set_b, set_a, size_b, size_a)"
-    return overlapping_sets(members, least_shared, scope=["feed_id"]).selectExpr(
+    return overlapping_sets(members, least_shared, least_containment=least_containment, scope=["feed_id"]).selectExpr(
         "feed_id", f"{both_ways} AS (product_a, product_b, cves_a, cves_b)", "shared AS shared_cves"
     )
 
@@ -111,8 +115,10 @@ def suggest_products(bulletins: DataFrame, least_likelihood: float = LEAST_LIKEL
         .agg(F.expr(f"bool_or{AFFECTS} AS affected"))
     )
     affected = mentions.where("affected")
+    # The added hit is worth less than one CVE, which rounding down allows for. So this prunes no likely rule.
+    containment = Fraction(math.floor(least_likelihood * 100), 100)
     rules = (
-        cooccurrence_rules(affected)
+        cooccurrence_rules(affected, least_containment=containment)
         .withColumn("likelihood", F.expr("(shared_cves + 1) / (cves_a + 1)"))
         .where(f"likelihood >= {least_likelihood} AND shared_cves < cves_a")
         .withColumnsRenamed({"product_a": "because_of", "product_b": "product_id"})

@@ -44,14 +44,16 @@ def overlapping_sets(
     members: DataFrame,
     least_shared: int = 1,
     least_similarity: Fraction = Fraction(0),
+    least_containment: Fraction = Fraction(0),
     least_size: int = 1,
     scope: Sequence[str] = (),
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """All pairs of sets in one ``scope`` that reach the given overlap, Jaccard similarity and size.
+    """All pairs of sets in one ``scope`` that reach the given overlap, Jaccard similarity, containment and size.
 
     ``members`` has distinct rows of ``set_id`` and ``element``, and is read three times. The result has ``set_a`` <
-    ``set_b``, their sizes ``size_a`` and ``size_b``, and the exact number ``shared``.
+    ``set_b``, their sizes ``size_a`` and ``size_b``, and the exact number ``shared``. A containment asks for that
+    share of the smaller set, rounded down to whole elements.
 
     This is prefix filtering with positions (Xiao, Wang, Lin and Yu, 2008). Sets that must share k elements share
     one even if each withholds its k - 1 commonest, so the elements that would pair the most sets pair none. The
@@ -59,15 +61,21 @@ def overlapping_sets(
     """
     part, whole = least_similarity.as_integer_ratio()
     needed_alone = f"greatest({least_shared}, ceil(size * {part} / {whole}))"
-    needed = f"greatest({least_shared}, ceil((size_a + size_b) * {part} / {whole + part}))"
     pair = [*scope, "set_a", "set_b", "size_a", "size_b"]
 
+    def needed_by(smaller: str, larger: str) -> str:
+        contained = f"bigint({smaller}) * {least_containment.numerator} div {least_containment.denominator}"
+        return f"greatest({least_shared}, {contained}, ceil(({smaller} + {larger}) * {part} / {whole + part}))"
+
+    # Until the last step, side a is the smaller set. Knowing that lets it withhold more than side b can.
+    needed = needed_by("size_a", "size_b")
     ranked = materialize(_ranked(members, scope).where(f"size >= {least_size}"))
-    prefixes = ranked.where(f"commoner >= {needed_alone} - 1")
+    smaller = ranked.where(f"commoner >= {needed_by('size', 'size')} - 1")
+    larger = ranked.where(f"commoner >= {needed_alone} - 1")
     met = (
-        _side(prefixes, scope, "a", "b", block_sets)
-        .join(_side(prefixes, scope, "b", "a", block_sets).hint("merge"), [*scope, "element", "block_a", "block_b"])
-        .where("set_a < set_b")
+        _side(smaller, scope, "a", "b", block_sets)
+        .join(_side(larger, scope, "b", "a", block_sets).hint("merge"), [*scope, "element", "block_a", "block_b"])
+        .where("size_a < size_b OR size_a = size_b AND set_a < set_b")
         .groupBy(*pair)
         .agg(F.count("*").alias("met"), F.min("commoner_a").alias("rest_a"), F.min("commoner_b").alias("rest_b"))
         .where(f"met + least(rest_a, rest_b) >= {needed}")
@@ -87,4 +95,12 @@ def overlapping_sets(
         .groupBy(*pair)
         .agg(F.expr("max(met) + count(found) AS shared"))
         .where(f"shared >= {needed}")
+        .selectExpr(
+            *scope,
+            "least(set_a, set_b) AS set_a",
+            "greatest(set_a, set_b) AS set_b",
+            "if(set_a < set_b, size_a, size_b) AS size_a",
+            "if(set_a < set_b, size_b, size_a) AS size_b",
+            "shared",
+        )
     )

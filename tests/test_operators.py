@@ -89,8 +89,11 @@ def test_a_grid_join_spreads_a_key_that_is_hot_on_both_sides(spark):
     assert max(tasks) < sum(tasks) / 4
 
 
-@pytest.mark.parametrize(("least_shared", "least_similarity"), [(1, 0), (3, 0), (1, Fraction(2, 5))])
-def test_prefix_filtering_loses_no_pair(spark, least_shared, least_similarity):
+@pytest.mark.parametrize(
+    ("least_shared", "least_similarity", "least_containment"),
+    [(1, 0, 0), (3, 0, 0), (1, Fraction(2, 5), 0), (2, 0, Fraction(7, 10))],
+)
+def test_prefix_filtering_loses_no_pair(spark, least_shared, least_similarity, least_containment):
     random = Random(7)
     sets = {name: {0, *random.sample(range(1, 25), random.randint(0, 9))} for name in range(60)}
     sets |= {60: sets[1], 61: set(range(40))}
@@ -99,6 +102,7 @@ def test_prefix_filtering_loses_no_pair(spark, least_shared, least_similarity):
         (a, b, len(sets[a]), len(sets[b]), shared)
         for a, b in combinations(sets, 2)
         if (shared := len(sets[a] & sets[b])) >= max(least_shared, least_similarity * len(sets[a] | sets[b]))
+        and shared >= int(least_containment * min(len(sets[a]), len(sets[b])))
     ]
-    found = overlapping_sets(members, least_shared, least_similarity, block_sets=4)
+    found = overlapping_sets(members, least_shared, least_similarity, least_containment, block_sets=4)
     assert bag(found, "set_a", "set_b", "size_a", "size_b", "shared") == Counter(expected)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchloom.operators.ordered import with_running_total
-from patchloom.sources.scratch import materialize_measured
+from patchloom.sources.scratch import LoopState
 
 SPOT = ["chain", "place"]
 
@@ -33,14 +33,14 @@ def _places(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     state = nodes.join(kept, "node", "left").selectExpr(
         "node", "back", "struct(back IS NOT NULL AS follows, node AS chain, 0L AS place) AS head"
     )
-    state, looking = materialize_measured(state, F.count("back"))
-    span = 1
+    loop, span = LoopState(), 1
+    state, looking = loop.advance(state, F.count("back"))
     while looking:
         earlier = state.selectExpr("node AS back", "back AS further", "head AS seen")
         head = F.least("head", F.col("seen").withField("place", F.col("seen.place") + span))
         back = F.when(F.col("seen.chain") != F.col("head.chain"), F.col("further"))
         doubled = state.dropna().join(earlier, "back").select("node", back.alias("back"), head.alias("head"))
-        state, looking = materialize_measured(doubled.union(state.where("back IS NULL")), F.count("back"))
+        state, looking = loop.advance(doubled.union(state.where("back IS NULL")), F.count("back"))
         span *= 2
     return state.select("node", "head.chain", "head.place")
 
@@ -65,11 +65,11 @@ def _exits(places: DataFrame, edges: DataFrame) -> DataFrame:
 def cut_into_chains(nodes: DataFrame, edges: DataFrame) -> Chains:
     """Index the graph of the distinct ``nodes`` and the ``edges`` (``source``, ``target``) between them."""
     places = _places(nodes, edges)
-    reach, offered = places, _exits(places, edges)
+    loop, reach, offered = LoopState(), places, _exits(places, edges)
     while True:
         merged = reach.withColumn("fresh", F.lit(False)).unionByName(offered.withColumn("fresh", F.lit(True)))
         best = merged.groupBy("node", "chain").agg(F.expr("min(struct(place, fresh)) AS best"))
-        reach, improved = materialize_measured(best.select("node", "chain", "best.*"), F.count_if("fresh"))
+        reach, improved = loop.advance(best.select("node", "chain", "best.*"), F.count_if("fresh"))
         if not improved:
             return Chains(places, reach.drop("fresh"))
         entered = reach.where("fresh").join(places.toDF("via", *SPOT), SPOT).select("node", "via")

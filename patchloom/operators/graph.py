@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchloom.operators.chains import cut_into_chains
-from patchloom.sources.scratch import materialize, materialize_measured
+from patchloom.sources.scratch import LoopState, materialize, materialize_measured
 
 
 def _extended(heads: DataFrame, tails: DataFrame, scope: str) -> DataFrame:
@@ -67,7 +67,8 @@ def root_paths(edges: DataFrame, scope: str) -> DataFrame:
     core, layers = _peel(edges, scope)
     shortcuts = materialize(reduce(DataFrame.unionByName, (into for into, _ in layers), core))
     roots = edges.select(scope, "source").subtract(edges.select(scope, "target"))
-    paths, improved = materialize(roots.selectExpr("*", "source AS target", "0 AS hops", "true AS fresh")), True
+    loop, starts = LoopState(), roots.selectExpr("*", "source AS target", "0 AS hops", "true AS fresh")
+    paths, improved = loop.advance(starts, F.count("*"))
     while improved:
         offered = _extended(paths.where("fresh"), shortcuts, scope).withColumn("fresh", F.lit(True))
         best = (
@@ -76,7 +77,7 @@ def root_paths(edges: DataFrame, scope: str) -> DataFrame:
             .groupBy(scope, "source", "target")
             .agg(F.expr("min(struct(hops, fresh)) AS best"))
         )
-        paths, improved = materialize_measured(best.select(scope, "source", "target", "best.*"), F.count_if("fresh"))
+        paths, improved = loop.advance(best.select(scope, "source", "target", "best.*"), F.count_if("fresh"))
     return paths.where("hops > 0").drop("fresh")
 
 
@@ -97,7 +98,8 @@ def circle_members(edges: DataFrame, scope: str) -> DataFrame:
     that it is both entered from and left for, and there is at most one such.
     """
     core, layers = _peel(edges, scope)
-    members = materialize(_core_components(core, scope))
+    loop = LoopState()
+    members, _ = loop.advance(_core_components(core, scope), F.count("*"))
 
     def touched(layer: DataFrame, own: str, other: str) -> DataFrame:
         labelled = layer.join(members.withColumnRenamed("node", other), [scope, other], "left")
@@ -105,5 +107,5 @@ def circle_members(edges: DataFrame, scope: str) -> DataFrame:
 
     for into, out_of in reversed(layers):
         joining = touched(into, "target", "source").intersect(touched(out_of, "source", "target"))
-        members = materialize(members.unionByName(joining))
+        members, _ = loop.advance(members.unionByName(joining), F.count("*"))
     return members.selectExpr(scope, "explode(array(node, component)) AS node", "component").distinct()

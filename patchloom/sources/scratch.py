@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -23,12 +23,16 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts as long as the Spark application, or the enclosing :func:`short_lived` block."""
+def _removable_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], None]]:
     path, remove = files.make_temporary_folder(spark, _shared_folder(spark), f"patchloom-{label}")
     if block := _current_block.get():
         block.callback(remove)
-    return path
+    return path, remove
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that lasts as long as the Spark application, or the enclosing :func:`short_lived` block."""
+    return _removable_folder(spark, label)[0]
 
 
 @contextmanager
@@ -65,3 +69,19 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
+
+
+class LoopState:
+    """The table that a loop carries from step to step. Only its latest version stays on disk."""
+
+    def __init__(self) -> None:
+        self._remove_latest: Callable[[], None] = lambda: None
+
+    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+        """As :func:`materialize_measured`. Once ``rows`` are stored, the version before them is removed."""
+        folder, remove = _removable_folder(rows.sparkSession, "step")
+        observation = Observation()
+        rows.observe(observation, measure.alias("measure")).write.parquet(folder, mode="append")
+        self._remove_latest()
+        self._remove_latest = remove
+        return _stored(rows, folder), observation.get["measure"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patchloom.sources import files, month_folders
 from patchloom.sources.keyed_table import KeyedTable
 from patchloom.sources.month_folders import CSV, EXACT_CSV, JSON_LINES, PARQUET, read_months, replace_months
-from patchloom.sources.scratch import materialize, scratch_folder, short_lived
+from patchloom.sources.scratch import LoopState, materialize, scratch_folder, short_lived
 from tests.builders import bag
 
 # Made-up cells that tend to break CSV writers and readers.
@@ -107,6 +107,15 @@ def test_a_short_lived_block_removes_only_its_own_folders(spark):
     assert (files.exists(spark, passing), files.exists(spark, later), lasting.count()) == (False, True, 3)
 
 
+def test_a_loop_keeps_only_its_latest_step(spark):
+    loop, rows, written = LoopState(), spark.range(3), []
+    for _ in range(3):
+        rows, total = loop.advance(rows.selectExpr("id + 1 AS id"), F.sum("id"))
+        written.append(rows.inputFiles()[0])
+    assert [files.exists(spark, name) for name in written] == [False, False, True]
+    assert (total, sorted(rows.collect())) == (12, [(3,), (4,), (5,)])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

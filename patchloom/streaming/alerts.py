@@ -49,7 +49,8 @@ def _not_yet_raised(alerts: DataFrame, table: KeyedTable) -> DataFrame:
     """The alerts that are new, or come from an earlier update than the stored one."""
     if not table.exists():
         return alerts
-    raised = table.read().selectExpr(*ALERT_KEY, "struct(published_at, update_id) AS raised")
+    alerts = materialize(alerts)
+    raised = table.rows_like(alerts).selectExpr(*ALERT_KEY, "struct(published_at, update_id) AS raised")
     compared = alerts.join(raised, ALERT_KEY, "left")
     return compared.where("raised IS NULL OR struct(published_at, update_id) < raised").drop("raised")
 
@@ -64,10 +65,11 @@ def stream_critical_alerts(
     """Raise one alert for each product of the family that an arriving update scores as critical.
 
     Products are looked up in the bulletins that are current when the stream starts. Repeated and later updates
-    leave an alert as it is, and an earlier one that arrives late takes its place.
+    leave an alert as it is, and an earlier one that arrives late takes its place. A micro-batch reads only the
+    parts of the stored alerts that hold its own vulnerabilities.
     """
     output_dir = output_dir or scratch_folder(spark, "alerts")
-    table = KeyedTable(spark, f"{output_dir}/alerts", ALERT_KEY)
+    table = KeyedTable(spark, f"{output_dir}/alerts", ALERT_KEY, clustered_by=["feed_id", "cve"])
     names = materialize(product_names(load_current(spark, data_dir, tree=True), family))
 
     def apply(scores: DataFrame) -> None:

@@ -39,7 +39,8 @@ def resolve_revisits(captures: DataFrame, min_bytes: int = 1000, archive_bytes:
     digest. Payloads move once, by a key of their own, into partitions of about ``archive_bytes``.
 
     A null payload is empty, and a null id or URL ranks lowest. Each of several equal rows is a capture of its
-    own, numbered in ``copy``. Other columns are not returned.
+    own, numbered in ``copy``. Other columns are not returned. Records from archives that already hold revisits
+    must pass through :func:`restore_captures` first.
     """
     keyed = (
         captures.select(F.col("page_id").cast("long"), "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
@@ -213,3 +214,26 @@ def index_records(records: DataFrame) -> DataFrame:
     revisits = headers.where("record_type = 'revisit'").drop("payload_bytes")
     resolved = revisits.join(materialize(originals), "payload_digest", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
+
+
+def restore_captures(records: DataFrame, task_bytes: int = 32 << 20) -> DataFrame:
+    """The ``page_id``, ``url`` and full ``payload`` of each record from :func:`read_archives`, revisits included.
+
+    The result can go to :func:`resolve_revisits`, to merge archives that were deduplicated separately. The revisits
+    of one payload are joined with it in shares that restore about ``task_bytes`` each, however many there are. A
+    revisit whose payload no response holds fails the job, since it would otherwise pass for an empty page.
+    """
+    responses = records.where("record_type = 'response'").select("page_id", "url", "payload")
+    revisits = materialize(records.where("record_type = 'revisit'").drop("payload"))
+    wanted = materialize(revisits.groupBy("payload_digest").count())
+    payloads = responses.select(F.sha1("payload").alias("payload_digest"), "payload").dropDuplicates(["payload_digest"])
+    shares = F.ceil(F.col("count") * (F.octet_length("payload") + _HEADER_BYTES) / task_bytes)
+    originals = materialize(payloads.join(wanted, "payload_digest").withColumn("shares", F.least(shares, "count")))
+    copies = originals.selectExpr("payload_digest", "payload", "explode(sequence(0L, shares - 1)) AS share")
+    missing = F.raise_error(F.concat_ws(" ", F.lit("no response holds the payload of revisit"), "record_id", "url"))
+    restored = (
+        revisits.join(originals.select("payload_digest", "shares"), "payload_digest", "left")
+        .withColumn("share", F.pmod(F.xxhash64("record_id", "page_id", "url"), "shares"))
+        .join(copies.hint("merge"), ["payload_digest", "share"], "left")
+    )
+    return responses.union(restored.select("page_id", "url", F.coalesce("payload", missing)))

@@ -8,9 +8,9 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException, PythonException, SparkRuntimeException
 
-from patchloom.llm.warc import index_records, read_archives, resolve_revisits, write_archives
+from patchloom.llm.warc import index_records, read_archives, resolve_revisits, restore_captures, write_archives
 from tests.llm.corpora import table
 
 CAPTURES = "page_id long, url string, payload binary"
@@ -81,10 +81,23 @@ def test_archives_with_repeats_can_be_rewritten_without_them(spark, tmp_path):
         write_archives(resolve_revisits(captures), f"{tmp_path}/full")
 
 
+def test_deduplicated_archives_can_be_merged_without_losing_a_payload(spark, tmp_path):
+    crawls = {"first": [(page, "a:", HOT) for page in range(20)], "second": [(30, "b:", HOT), (31, "b:", SMALL)] * 2}
+    for name, rows in crawls.items():
+        write_archives(resolve_revisits(table(spark, rows, CAPTURES)), f"{tmp_path}/{name}")
+    records = read_archives(spark, f"{tmp_path}/first").union(read_archives(spark, f"{tmp_path}/second"))
+    captures = restore_captures(records, task_bytes=5000)
+    assert Counter(map(tuple, captures.collect())) == Counter(crawls["first"] + crawls["second"])
+    write_archives(resolve_revisits(captures), f"{tmp_path}/both")
+    assert Counter(fields["WARC-Type"] for fields, _ in members(tmp_path / "both")) == {"response": 3, "revisit": 21}
+
+
 def test_a_revisit_without_its_response_stays_unresolved(spark, tmp_path):
     record = f"WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Digest: sha1:{'AB' * 20}\r\nContent-Length: 0\r\n\r\n"
     (tmp_path / "plain.warc").write_bytes(record.encode() + b"\r\n\r\n")
     assert listed(spark, tmp_path) == Counter([(None, None, "ab" * 20, None)])
+    with pytest.raises(SparkRuntimeException, match="no response holds"):
+        restore_captures(read_archives(spark, str(tmp_path))).collect()
 
 
 def test_a_damaged_archive_fails(spark, tmp_path):

@@ -21,6 +21,8 @@ from patchloom.llm.licence_texts import COPYRIGHT_LINE, FUNCTION_WORDS, OTHER_SE
 from patchloom.sources.scratch import materialize
 
 UNKNOWN = "unknown"
+# A line break ends a paragraph unless it wraps a sentence: one that goes on in lower case, after any comment signs.
+PARAGRAPH_BREAK = r"\n(?:(?<=[.!?\n]\r?\n)|(?![\h#*/;>-]*+\p{Ll}))"
 _VARIANTS = 16
 _TEMPERATURES = [0.5, 0.7, 1.0, 1.4, 2.0]
 _UNKNOWN_SHIFTS = [-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0]
@@ -135,11 +137,11 @@ def scan_licences(
     model: LicenceModel,
     min_probability: float = 0.5,
     min_similarity: float = 0.7,
-    separator: str = r"\n",
+    separator: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
     """Add the confirmed ``notices``, best first, and as ``license`` the family of the best one, or ``unknown``.
 
-    Paragraphs are what the pattern ``separator`` separates; pass one for blank lines if lines are wrapped. A notice
+    Paragraphs are what the pattern ``separator`` separates: by default lines, with wrapped ones joined. A notice
     is a ``paragraph``, by number, that the classifier puts in a ``family`` with a ``probability`` of at least
     ``min_probability``, and whose ``similarity``, the largest share that it holds of the n-grams of one of that
     family's templates, is at least ``min_similarity``. Notices rank by similarity, probability, then family name.

@@ -87,6 +87,10 @@ NOTICES = {
     "The library is made available under the GNU Lesser General Public License.": "LGPL",
     "The server is covered by the GNU Affero General Public License v3.": "AGPL",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
+    " * Redistribution and use in source and binary forms, with or without\n"
+    " * modification, are permitted provided that the following conditions\n * are met:": "BSD",
+    "# Permission is hereby granted, free of charge, to any person\r\n"
+    "# obtaining a copy of this software and associated documentation\r\n# files.": "MIT",
     "Photos licensed under CC BY 4.0": "CC-BY",
     "Photos licensed under CC BY-NC 4.0": "CC-BY-NC",
     "Photos licensed under CC BY-SA 4.0": "CC-BY-SA",

@@ -3,17 +3,23 @@
 A seed is the shortest n-gram at a position of an item whose words are rare enough together, by the word counts of
 the whole corpus. Rarity is taken from the words and not from the n-gram's own count, so an item stays findable
 however often it leaked. Seeds join items to passages, and Smith-Waterman alignment scores each such passage.
+
+Items are hashed onto *shelves* of bounded size, and a passage travels to a shelf once, however many of its items
+share a seed with it. So a stock phrase of many items and many documents never makes a row for each pair of them.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from patchloom.llm.documents import attach, row_key, text_key, whole_text
 from patchloom.llm.words import Words, chain_hashes, slices, split_words
@@ -25,6 +31,8 @@ _LONGEST_SEED = 6
 _COUNT_SLOTS = 1 << 17
 _FILTER_BITS_PER_SEED, _MAX_FILTER_BITS = 512, 1 << 28
 _PASSAGES_PER_ROW = 256
+# A shelf's passages are split into lanes of about this many words, so that a much-copied item fills many tasks.
+_LANE_WORDS = 1 << 18
 _MATCHES = "key binary, item binary, similarity double, match_start long, match_end long"
 
 
@@ -75,16 +83,22 @@ def _word_bits(texts: DataFrame) -> Broadcast:
     return texts.sparkSession.sparkContext.broadcast(np.log2(counts.sum() / counts))
 
 
+def _sown(
+    rows: pa.RecordBatch, words: Words, hashes: np.ndarray, word_bits: np.ndarray, seed_bits: float
+) -> Iterator[pa.RecordBatch]:
+    bits = so_far = word_bits[hashes % _COUNT_SLOTS]
+    wanting = np.ones(len(hashes), bool)
+    for length, grams in _ngrams(hashes):
+        so_far = so_far[:-1] + bits[length - 1 :]
+        rare = wanting[:-1] & ((so_far >= seed_bits) | (length == _LONGEST_SEED))
+        wanting = wanting[:-1] & ~rare
+        yield _located(rows, words, grams, np.flatnonzero(rare), length)
+
+
 def _seeds(items: DataFrame, word_bits: Broadcast, seed_bits: float) -> DataFrame:
     def sow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, hashes in _in_slices(batches):
-            bits = so_far = word_bits.value[hashes % _COUNT_SLOTS]
-            wanting = np.ones(len(hashes), bool)
-            for length, grams in _ngrams(hashes):
-                so_far = so_far[:-1] + bits[length - 1 :]
-                rare = wanting[:-1] & ((so_far >= seed_bits) | (length == _LONGEST_SEED))
-                wanting = wanting[:-1] & ~rare
-                yield _located(rows, words, grams, np.flatnonzero(rare), length)
+        for part in _in_slices(batches):
+            yield from _sown(*part, word_bits.value, seed_bits)
 
     return items.select("key", "text").mapInArrow(sow, "key binary, seed long, position long, words long")
 
@@ -113,24 +127,49 @@ def _hits(texts: DataFrame, seed_filter: Broadcast) -> DataFrame:
     return texts.mapInArrow(probe, "key binary, seed long, position long")
 
 
-def _passages(hits: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Each document's ``passages`` around the places where a seed suggests that an item starts, a few to a row."""
-    sown = seeds.selectExpr("seed", "key AS item", "position AS item_position", "words")
-    places = (
-        hits.join(sown, "seed")
-        .withColumn("origin", F.expr("position - item_position"))
-        .groupBy("key", "item", F.expr("floor(origin / words) AS band"))
-        .agg(F.expr("greatest(0, min(origin - words)) AS start"), F.expr("max(origin + 2 * words) AS end"))
+def _spans(hits: DataFrame, seeds: DataFrame, shelf: Column) -> DataFrame:
+    """Per document and ``shelf``, the disjoint stretches in which an item could lie, each with its ``hits``."""
+    reach = seeds.groupBy("seed", shelf.alias("shelf")).agg(
+        F.expr("max(position + words) AS before"), F.expr("max(2 * words - position) AS after")
     )
-    number = F.row_number().over(Window.partitionBy("key").orderBy("item", "band"))
+    in_order = Window.partitionBy("key", "shelf").orderBy("start", "position", "seed")
+    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        places.join(items.selectExpr("key AS item", "text"), "item")
-        .withColumn("part", F.floor(number / _PASSAGES_PER_ROW))
-        .groupBy("key", "part")
-        .agg(F.collect_list(F.struct("item", "text", "start", "end")).alias("passages"))
+        hits.join(materialize(reach), "seed")
+        .withColumns({"start": F.expr("greatest(0, position - before)"), "end": F.expr("position + after")})
+        .withColumn("opens", F.col("start") > covered_to)
+        .withColumn("span", F.count_if("opens").over(in_order))
+        .groupBy("key", "shelf", "span")
+        .agg(F.expr("min(start) AS start"), F.expr("max(end) AS end"), F.expr("collect_set((seed, position)) AS hits"))
     )
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all the half-open ranges, one range after another."""
+    lengths = ends - starts
+    return np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
+def _passages(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The spans with their plain words as ``text``. A document is split into words once for many of them."""
+    carried = ["key", "shelf", "lane", "start", "end", "hits"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, (vocabulary, codes, bounds), _ in _in_slices(batches):
+            owners = rows["spans"].value_parent_indices().to_numpy()
+            wanted = pa.RecordBatch.from_struct_array(rows["spans"].flatten())
+            starts = bounds[owners] + wanted["start"].to_numpy()
+            ends = np.minimum(bounds[owners] + wanted["end"].to_numpy(), bounds[owners + 1])
+            words = vocabulary.take(codes[_ranges(starts, ends)])
+            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(ends - starts)), words)
+            yield wanted.append_column("text", pc.binary_join(lists, pa.scalar(" ", words.type)))
+
+    number = F.row_number().over(Window.partitionBy("key").orderBy("shelf", "span"))
+    parts = spans.withColumn("part", F.floor(number / _PASSAGES_PER_ROW)).groupBy("key", "part")
+    joined = texts.join(parts.agg(F.collect_list(F.struct(*carried)).alias("spans")), "key")
+    return joined.mapInArrow(cut, spans.select(*carried).schema.add("text", "string"))
+
+
 def _best_ending(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     ramp = GAP * np.arange(len(passage) + 1)
     scores, best = np.zeros_like(ramp), (0, 0, 0)
@@ -149,37 +188,81 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return score, end - _best_ending(item[:item_end][::-1], passage[:end][::-1])[2], end
 
 
-def _aligned(texts: DataFrame, passages: DataFrame, threshold: float) -> DataFrame:
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, hashes in _in_slices(batches):
-            owners = rows["passages"].value_parent_indices().to_pylist()
-            names, item_texts, starts, ends = rows["passages"].flatten().flatten()
-            item_words, item_hashes = _plain_words(item_texts)
-            documents, items = np.split(hashes, words.bounds[1:]), np.split(item_hashes, item_words.bounds[1:])
-            found = []
-            for owner, name, item, start, end in zip(owners, names, items, starts.to_pylist(), ends.to_pylist()):
-                passage = documents[owner][start:end]
-                needed = math.ceil(MATCH * max(threshold * len(item), min(len(item), _LONGEST_SEED)))
-                # No alignment can match more of the item's words than the passage has.
-                if MATCH * sum(map(set(passage.tolist()).__contains__, item.tolist())) >= needed:
-                    score, first, last = align(item, passage)
-                    if score >= needed:
-                        found.append((rows["key"][owner], name, score / MATCH / len(item), start + first, start + last))
-            if found:
-                yield pa.record_batch(list(zip(*found)), ["key", "item", "similarity", "match_start", "match_end"])
-
-    return texts.join(passages, "key").mapInArrow(extend, _MATCHES)
+class _Shelf:
+    """The items of one shelf, indexed by their seeds."""
+
+    def __init__(self, texts: pa.Array, word_bits: np.ndarray, seed_bits: float, threshold: float):
+        self._words, hashes = _plain_words(texts)
+        sown = _sown(pa.record_batch({"key": np.arange(len(texts))}), self._words, hashes, word_bits, seed_bits)
+        seeds = pa.Table.from_batches(sown).sort_by("seed")
+        self._seeds, self._holders, self._positions = (seeds[name].to_numpy() for name in ("seed", "key", "position"))
+        lengths = np.diff(self._words.bounds)
+        self._needed = np.ceil(MATCH * np.maximum(threshold * lengths, np.minimum(lengths, _LONGEST_SEED)))
+
+    def encode(self, passages: pa.Array) -> list[np.ndarray]:
+        """Each passage as numbers of the items' words. All other words share one further number."""
+        words, known = split_words(passages), self._words.vocabulary
+        numbers = pc.index_in(words.vocabulary, known).fill_null(len(known)).to_numpy()
+        return np.split(numbers[words.codes], words.bounds[1:-1])
+
+    def _reachable(self, items: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """The items that could score enough: no alignment matches more of their words than the passage has."""
+        held = np.zeros(len(self._words.vocabulary) + 1, bool)
+        held[passage] = True
+        starts, ends = self._words.bounds[items], self._words.bounds[items + 1]
+        found, firsts = held[self._words.codes[_ranges(starts, ends)]], np.cumsum(ends - starts) - (ends - starts)
+        return items[MATCH * np.add.reduceat(found, firsts) >= self._needed[items]]
+
+    def matches(self, passage: np.ndarray, start: int, hits: list[dict]) -> Iterator[tuple[int, float, int, int]]:
+        """Item, similarity and extent of each match in a passage that lies at word ``start`` of its document."""
+        places = defaultdict(list)
+        for hit in hits:
+            places[hit["seed"]].append(hit["position"])
+        entries = _ranges(*(self._seeds.searchsorted(list(places), side) for side in ("left", "right")))
+        holders = self._holders[entries]
+        for item in self._reachable(np.unique(holders), passage).tolist():
+            words, own = self._words.codes[slice(*self._words.bounds[item : item + 2])], entries[holders == item]
+            shifted = [np.subtract(places[seed], at) for seed, at in zip(self._seeds[own], self._positions[own])]
+            origins = np.unique(np.concatenate(shifted))
+            for band in np.split(origins, np.flatnonzero(np.diff(origins // len(words))) + 1):
+                offset = max(0, int(band[0]) - len(words))
+                window = passage[offset - start : band[-1] + 2 * len(words) - start]
+                if len(self._reachable(np.array([item]), window)):
+                    score, first, last = align(words, window)
+                    if score >= self._needed[item]:
+                        yield item, score / MATCH / len(words), offset + first, offset + last
+
+
+def _aligned(
+    texts: DataFrame, spans: DataFrame, items: DataFrame, word_bits: Broadcast, seed_bits: float, threshold: float
+) -> DataFrame:
+    def extend(passages: pa.Table, shelved: pa.Table) -> pa.Table:
+        found = []
+        if len(passages):
+            shelf = _Shelf(shelved["text"].combine_chunks(), word_bits.value, seed_bits, threshold)
+            names, encoded = shelved["key"].to_pylist(), shelf.encode(passages["text"].combine_chunks())
+            for passage, row in zip(encoded, passages.select(["key", "start", "hits"]).to_pylist()):
+                matches = shelf.matches(passage, row["start"], row["hits"])
+                found += [(row["key"], names[item], *match) for item, *match in matches]
+        return pa.Table.from_struct_array(pa.array(found, arrow_match))
+
+    arrow_match = to_arrow_type(StructType.fromDDL(_MATCHES))
+    lanes = materialize(spans.groupBy("shelf").agg(F.expr(f"ceil(sum(end - start) / {_LANE_WORDS}) AS lanes")))
+    passages = _passages(texts, spans.join(lanes, "shelf").withColumn("lane", F.expr("pmod(hash(key, span), lanes)")))
+    shelves = items.join(lanes, "shelf").selectExpr("shelf", "explode(sequence(0L, lanes - 1)) AS lane", "key", "text")
+    return passages.groupBy("shelf", "lane").cogroup(shelves.groupBy("shelf", "lane")).applyInArrow(extend, _MATCHES)
 
 
 def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, seed_bits: float = 26
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, seed_bits: float = 26, shelf_bytes: int = 1 << 20
 ) -> DataFrame:
     """Add ``contaminated``, and the ``matches`` with the items of ``benchmark`` (``item_id``, ``text``), best first.
 
     Case and punctuation are ignored. An aligned word scores 2, and a changed, added or missing one costs 1. A match
     has the ``item_id``, the ``similarity``, which is its share of a verbatim copy's score and at least
     ``threshold``, and the word positions ``match_start`` and ``match_end``. Each item is listed once. A seed must
-    carry ``seed_bits`` bits; lower values find more heavily edited copies for more alignments.
+    carry ``seed_bits`` bits; lower values find more heavily edited copies for more alignments. A task holds about
+    ``shelf_bytes`` of items, which does not change the result.
 
     A match is worth at least six words, so a shorter item must occur whole, and one of a single word or of a few
     common ones never matches. Null and empty texts match nothing. Items of equal text go by their smallest id.
@@ -187,11 +270,13 @@ def flag_contamination(
     """
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     keyed = benchmark.groupBy(text_key().alias("key"), whole_text().alias("text"))
-    items = materialize(keyed.agg(F.min("item_id").alias("item_id")))
-    seeds, seed_count = materialize_measured(_seeds(items, _word_bits(texts), seed_bits), F.count("*"))
-    passages = _passages(_hits(texts, _seed_filter(seeds, seed_count)), seeds, items)
+    items, item_bytes = materialize_measured(keyed.agg(F.expr("min(item_id) item_id")), F.sum(F.octet_length("text")))
+    shelf = F.pmod(F.xxhash64("key"), F.lit(math.ceil((item_bytes or 1) / shelf_bytes)))
+    word_bits = _word_bits(texts)
+    seeds, seed_count = materialize_measured(_seeds(items, word_bits, seed_bits), F.count("*"))
+    spans = materialize(_spans(_hits(texts, _seed_filter(seeds, seed_count)), seeds, shelf))
     matches = (
-        _aligned(texts, passages, threshold)
+        _aligned(texts, spans, items.withColumn("shelf", shelf), word_bits, seed_bits, threshold)
         .join(items.selectExpr("key AS item", "item_id"), "item")
         .groupBy("key", "item")
         .agg(F.max(F.struct("similarity", "item_id", "match_start", "match_end")).alias("match"))

@@ -1,9 +1,11 @@
 """Planted copies of benchmark items are found, and the alignment equals the plain recurrence."""
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from patchloom.llm import decontamination
 from patchloom.llm.decontamination import align, flag_contamination
 from tests.llm.corpora import edited, odd_rows, prose, table
 
@@ -26,7 +28,8 @@ def test_alignment_equals_the_recurrence(item, passage):
     assert score == plain_smith_waterman(item, passage) == plain_smith_waterman(item, passage[start:end])
 
 
-def test_edited_copies_score_as_when_every_document_is_aligned_with_every_item(spark):
+@pytest.mark.parametrize("shelf_bytes", [1 << 20, 300])
+def test_edited_copies_score_as_when_every_document_is_aligned_with_every_item(spark, shelf_bytes):
     items = [prose(f"item {number}", 20 + 5 * number) for number in range(5)]
     documents = []
     for seed in range(90):
@@ -35,7 +38,7 @@ def test_edited_copies_score_as_when_every_document_is_aligned_with_every_item(s
         documents.append(prose(f"before {seed}", seed) + copy + prose(f"after {seed}", 30))
     rows = [(doc_id, " ".join(words)) for doc_id, words in enumerate(documents)] + odd_rows()
     benchmark = table(spark, [(item_id, " ".join(words)) for item_id, words in enumerate(items)], ITEMS)
-    flagged = flag_contamination(table(spark, rows), benchmark).drop("text").collect()
+    flagged = flag_contamination(table(spark, rows), benchmark, shelf_bytes=shelf_bytes).drop("text").collect()
 
     similarities = {
         (doc_id, item_id): plain_smith_waterman(item, words) / 2 / len(item)
@@ -57,5 +60,22 @@ def test_an_item_is_found_however_often_it_leaked_and_however_it_is_written(spar
     assert [row.matches for row in flagged] == [[(1.0, 4, 3, 28)]] * 301 + [[(1.0, None, 3, 12)], []]
 
 
+def test_a_stock_phrase_sends_one_passage_for_all_items_and_still_seeds_a_match(spark, monkeypatch):
+    phrase = prose("stock phrase", 12)
+    questions = [prose(f"question {number}", 24) for number in range(200)]
+    # Every second word is changed, so the phrase holds the only seeds of this copy.
+    copy = [word if at % 2 else "changed" for at, word in enumerate(questions[7])]
+    rows = [(doc_id, " ".join(phrase + prose(doc_id, 40))) for doc_id in range(150)] + [(150, " ".join(phrase + copy))]
+    items = [(item_id, " ".join(phrase + question)) for item_id, question in enumerate(questions)]
+    cut, sent = decontamination._passages, []
+    monkeypatch.setattr(decontamination, "_passages", lambda *inputs: sent.append(cut(*inputs)) or sent[0])
+    monkeypatch.setattr(decontamination, "_LANE_WORDS", 1000)
+
+    flagged = flag_contamination(table(spark, rows), table(spark, items, ITEMS)).where("contaminated")
+    assert flagged.select("doc_id", "matches.item_id").collect() == [(150, [7])]
+    lanes = [row["count"] for row in sent[0].groupBy("lane").count().collect()]
+    assert sum(lanes) == len(rows) and max(lanes) < len(rows) / 4
+
+
 def test_without_items_nothing_is_contaminated(spark):
     assert flag_contamination(table(spark, odd_rows()), table(spark, [], ITEMS)).where("contaminated").isEmpty()

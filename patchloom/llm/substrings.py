@@ -9,10 +9,15 @@ Documents are hashed into blocks and their windows into shards. Blocks and shard
 
 The sketch grows with the corpus but is never collected or broadcast, and a unique window costs under three bytes
 of shuffle. However common a window is, a block sends it once in each step.
+
+Both steps are tree aggregations with a bounded fan-out. Where there are more shards than that, *relays* stand
+between: each merges what a group of senders has for a range of shards, passes it on, and hands the answers back.
+So messages stay full at any size, and a shard hears of a common window from a bounded number of senders.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,13 +41,17 @@ _RESULT = "text string, n_words long, n_removed long, removed_spans array<struct
 
 
 class _Windows(NamedTuple):
-    """The windows of a block. An address holds the shard in its upper half and selects counters by its lower half."""
+    """The windows of a block. An address holds the shard in its upper half and selects counters by its lower half.
+
+    The block sends one message for each range of ``2 ** range_bits`` shards.
+    """
 
     word_bounds: np.ndarray
     starts: np.ndarray
     doc_ids: np.ndarray
     fingerprints: np.ndarray
     addresses: np.ndarray
+    range_bits: int
 
 
 class _Suspects(NamedTuple):
@@ -52,60 +62,99 @@ class _Suspects(NamedTuple):
     leaders: np.ndarray
 
 
-def _windows(block: pa.Table, size: int, shards: int) -> _Windows:
+class _Merged(NamedTuple):
+    """The distinct ``entries`` among received ones, ordered by their ``addresses``.
+
+    Each received entry belongs to one of these ``groups``. Its answer is yes if it is ``marked`` or its group's is.
+    """
+
+    entries: np.ndarray
+    addresses: np.ndarray
+    groups: np.ndarray
+    marked: np.ndarray
+
+
+def _addresses(fingerprints: np.ndarray, shards: int) -> np.ndarray:
+    return (fingerprints[0] % shards) << 32 | fingerprints[1] >> 32
+
+
+def _windows(block: pa.Table, size: int, shards: int, range_bits: int = 0) -> _Windows:
     words = split_words(block["text"].combine_chunks())
     starts = words.ngram_starts(size)
     prints = np.stack([ngram_hashes(half[words.codes], size)[starts] for half in words.hashes()])
     doc_ids = block["doc_id"].cast(pa.int64()).fill_null(_AFTER_ALL_IDS).to_numpy()[words.owners()[starts]]
-    return _Windows(words.bounds, starts, doc_ids, prints, (prints[0] % shards) << 32 | prints[1] >> 32)
+    return _Windows(words.bounds, starts, doc_ids, prints, _addresses(prints, shards), range_bits)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """64-bit integers, compressed by byte position so that small values take little room."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+def _pack(entries: np.ndarray) -> bytes:
+    """Rows of 64-bit integers, the first as gaps, compressed by byte position so that small values take little room."""
+    values = np.append(np.diff(entries[0], prepend=np.uint64(0)), entries[1:])
+    return bytes([len(entries)]) + zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpack(body: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(body), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(body[1:]), np.uint8).reshape(8, -1)
+    entries = planes.T.copy().view("<u8").reshape(body[0], -1)
+    np.cumsum(entries[0], out=entries[0])
+    return entries
 
 
-def _messages(blocks: Sequence, shards: Sequence, bodies: Sequence, repeated: Sequence) -> pa.Table:
+def _messages(senders: Sequence, shards: Sequence, bodies: Sequence, repeated: Sequence) -> pa.Table:
     columns = {"block": pa.int64(), "shard": pa.int64(), "body": pa.binary(), "repeated": pa.binary()}
-    return pa.table([blocks, shards, bodies, repeated], schema=pa.schema(columns))
+    return pa.table([senders, shards, bodies, repeated], schema=pa.schema(columns))
 
 
-def _by_shard(addresses: np.ndarray) -> dict[int, slice]:
-    """Where each shard's entries lie among addresses that are ordered by shard."""
-    shards, starts = np.unique(addresses >> 32, return_index=True)
+def _by_shard(addresses: np.ndarray, range_bits: int) -> dict[int, slice]:
+    """Where the entries of each range of shards lie among ordered addresses."""
+    shards, starts = np.unique(addresses >> 32 + range_bits, return_index=True)
     return {shard: slice(*span) for shard, span in zip(shards.tolist(), pairwise([*starts, len(addresses)]))}
 
 
-def _bitmaps(answers: np.ndarray, lengths: Sequence[int]) -> list[bytes]:
-    return [np.packbits(part).tobytes() for part in np.split(answers, np.cumsum(lengths)[:-1])]
+def _questions(sender: pa.Scalar, entries: np.ndarray, places: dict[int, slice], carried: dict[int, bytes]) -> pa.Table:
+    bodies = [_pack(entries[:, at]) for at in places.values()]
+    return _messages([sender] * len(places), list(places), bodies, [carried.get(shard) for shard in places])
+
+
+def _received(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of all messages side by side, and where each message's entries end."""
+    parts = [_unpack(body) for body in messages["body"].to_pylist()]
+    return np.concatenate(parts, axis=1), np.cumsum([part.shape[1] for part in parts])
+
+
+def _replies(messages: pa.Table, answers: np.ndarray, ends: np.ndarray) -> pa.Table:
+    bitmaps = [np.packbits(part).tobytes() for part in np.split(answers, ends[:-1])]
+    return _messages(messages["block"], messages["shard"], bitmaps, messages["repeated"])
 
 
-def _answers(replies: pa.Table, column: str, addresses: np.ndarray) -> np.ndarray:
-    """The shards' answer for each of the addresses that a block asked about; no where a shard sent nothing."""
-    answers, places = np.zeros(len(addresses), bool), _by_shard(addresses)
-    for shard, bitmap in zip(replies["shard"].to_pylist(), replies[column].to_pylist()):
+def _bitmaps(replies: pa.Table) -> dict[int, bytes]:
+    return dict(zip(replies["shard"].to_pylist(), replies["body"].to_pylist()))
+
+
+def _answers(replies: pa.Table, addresses: np.ndarray, range_bits: int) -> np.ndarray:
+    """The answer for each of the addresses that a sender asked about; no where nothing came back."""
+    answers, places = np.zeros(len(addresses), bool), _by_shard(addresses, range_bits)
+    for shard, bitmap in _bitmaps(replies).items():
         place = places[shard]
         answers[place] = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=place.stop - place.start)
     return answers
 
 
 def _sparse_sketch(block: pa.Table, windows: _Windows) -> pa.Table:
-    """The gaps between the block's addresses, each with one more bit for a count that saturates at two."""
+    """The block's addresses, each with one more bit for a count that saturates at two."""
     addresses, counts = np.unique(windows.addresses, return_counts=True)
-    entries = (addresses & 0xFFFFFFFF) << 1 | (counts > 1)
-    parts = {shard: _pack(np.diff(entries[at], prepend=np.uint64(0))) for shard, at in _by_shard(addresses).items()}
-    return _messages([block["block"][0]] * len(parts), list(parts), list(parts.values()), [None] * len(parts))
+    entries = addresses[None] << 1 | (counts > 1)
+    return _questions(block["block"][0], entries, _by_shard(addresses, windows.range_bits), {})
+
+
+def _merge_sketches(entries: np.ndarray) -> _Merged:
+    addresses, groups = np.unique(entries[0] >> 1, return_inverse=True)
+    repeated = np.bincount(groups, (entries[0] & 1) + 1.0) > 1
+    return _Merged(addresses[None] << 1 | repeated, addresses, groups, repeated[groups])
 
 
 def _estimate(parts: pa.Table, width: int) -> pa.Table:
     """Merge a shard's parts of all sketches, and mark the entries whose smallest counter is two or more."""
-    received = [np.cumsum(_unpack(body)) for body in parts["body"].to_pylist()]
-    lengths = [len(part) for part in received]
-    entries = np.concatenate(received)
+    (entries,), ends = _received(parts)
     counts = (entries & 1).astype(np.uint32) + 1
     repeated = np.ones(len(entries), bool)
     for multiplier in np.random.default_rng(0).integers(2**64, size=_SKETCH_DEPTH, dtype=np.uint64) | 1:
@@ -113,7 +162,7 @@ def _estimate(parts: pa.Table, width: int) -> pa.Table:
         counters = np.zeros(width, np.uint32)
         np.add.at(counters, cells, counts)
         repeated &= counters[cells] > 1
-    return _messages(parts["block"], parts["shard"], [None] * len(parts), _bitmaps(repeated, lengths))
+    return _replies(parts, repeated, ends)
 
 
 def _group_starts(fingerprints: np.ndarray) -> np.ndarray:
@@ -122,10 +171,10 @@ def _group_starts(fingerprints: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _suspects(windows: _Windows, replies: pa.Table) -> _Suspects:
+def _suspects(windows: _Windows, estimates: pa.Table) -> _Suspects:
     """A group's leader is a window of its smallest document id."""
     addresses, entry_of = np.unique(windows.addresses, return_inverse=True)
-    members = np.flatnonzero(_answers(replies, "repeated", addresses)[entry_of])
+    members = np.flatnonzero(_answers(estimates, addresses, windows.range_bits)[entry_of])
     members = members[np.lexsort((windows.doc_ids[members], *windows.fingerprints[:, members], entry_of[members]))]
     starts = _group_starts(windows.fingerprints[:, members])
     return _Suspects(members, np.cumsum(starts) - 1, members[starts])
@@ -134,30 +183,64 @@ def _suspects(windows: _Windows, replies: pa.Table) -> _Suspects:
 def _claims(block: pa.Table, windows: _Windows, estimates: pa.Table) -> pa.Table:
     """Fingerprint and smallest id of each suspect. The estimates travel along, for the block to use them again."""
     leaders = _suspects(windows, estimates).leaders
-    bitmaps = dict(zip(estimates["shard"].to_pylist(), estimates["repeated"].to_pylist()))
-    bodies = {
-        shard: _pack(np.append(windows.fingerprints[:, leaders[at]], windows.doc_ids[leaders[at]].view(np.uint64)))
-        for shard, at in _by_shard(windows.addresses[leaders]).items()
-    }
-    shards = list(bodies)
-    return _messages([block["block"][0]] * len(shards), shards, list(bodies.values()), [bitmaps[s] for s in shards])
+    entries = np.vstack([windows.fingerprints[:, leaders], windows.doc_ids[leaders].view(np.uint64)])
+    places = _by_shard(windows.addresses[leaders], windows.range_bits)
+    return _questions(block["block"][0], entries, places, _bitmaps(estimates))
+
+
+def _merge_claims(entries: np.ndarray, shards: int) -> _Merged:
+    """Group claims by fingerprint, keep the smallest document id of each group, and mark those that it beats."""
+    addresses, doc_ids = _addresses(entries, shards), entries[2].view(np.int64)
+    order = np.lexsort((*entries[:2], addresses >> 32))
+    starts, groups = _group_starts(entries[:2, order]), np.empty_like(order)
+    groups[order] = np.cumsum(starts) - 1
+    firsts, smallest = order[starts], np.minimum.reduceat(doc_ids[order], np.flatnonzero(starts))
+    merged = np.vstack([entries[:2, firsts], smallest.view(np.uint64)])
+    return _Merged(merged, addresses[firsts], groups, doc_ids > smallest[groups])
 
 
 def _settle(claims: pa.Table) -> pa.Table:
-    """Group a shard's claims by fingerprint, and mark those that a smaller document id beats."""
-    received = [_unpack(body).reshape(3, -1) for body in claims["body"].to_pylist()]
-    entries = np.concatenate(received, axis=1).view(np.int64)
-    order = np.lexsort(entries[:2])
-    starts, doc_ids = _group_starts(entries[:2, order]), entries[2, order]
-    beaten = np.empty(len(order), bool)
-    beaten[order] = doc_ids > np.minimum.reduceat(doc_ids, np.flatnonzero(starts))[np.cumsum(starts) - 1]
-    bitmaps = _bitmaps(beaten, [part.shape[1] for part in received])
-    return _messages(claims["block"], claims["shard"], bitmaps, claims["repeated"])
+    entries, ends = _received(claims)
+    return _replies(claims, _merge_claims(entries, 1).marked, ends)
+
+
+def _tree(shards: int, fan_out: int) -> tuple[int, int]:
+    """The fewest levels of relays that keep to ``fan_out``, and how many bits of the shard each of them resolves."""
+    bits = (shards - 1).bit_length()
+    hops = max(1, math.ceil(bits / (fan_out.bit_length() - 1)))
+    return hops - 1, math.ceil(bits / hops)
+
+
+def _ask(
+    messages: DataFrame,
+    answer: Callable[[pa.Table], pa.Table],
+    merge: Callable[[np.ndarray], _Merged],
+    levels: int,
+    level_bits: int,
+) -> DataFrame:
+    """The shards' replies to ``messages``, by way of ``levels`` of relays. To the next level, a relay is a block."""
+    if not levels:
+        return messages.groupBy("shard").applyInArrow(answer, _MESSAGE)
+    range_bits = (levels - 1) * level_bits
+
+    def forward(held: pa.Table) -> pa.Table:
+        merged = merge(_received(held)[0])
+        return _questions(held["relay"][0], merged.entries, _by_shard(merged.addresses, range_bits), {})
+
+    def hand_back(held: pa.Table, replies: pa.Table) -> pa.Table:
+        entries, ends = _received(held)
+        merged = merge(entries)
+        return _replies(held, merged.marked | _answers(replies, merged.addresses, range_bits)[merged.groups], ends)
+
+    relays = messages.withColumn("relay", F.shiftright("block", level_bits)).groupBy("relay", "shard")
+    replies = _ask(relays.applyInArrow(forward, _MESSAGE), answer, merge, levels - 1, level_bits)
+    returning = replies.withColumn("range", F.shiftright("shard", level_bits)).groupBy("block", "range")
+    return relays.cogroup(returning).applyInArrow(hand_back, _MESSAGE)
 
 
 def _covered_words(windows: _Windows, rulings: pa.Table, size: int) -> np.ndarray:
-    members, groups, leaders = _suspects(windows, rulings)
-    beaten = _answers(rulings, "body", windows.addresses[leaders])
+    members, groups, leaders = _suspects(windows, pa.table({"shard": rulings["shard"], "body": rulings["repeated"]}))
+    beaten = _answers(rulings, windows.addresses[leaders], windows.range_bits)
     starts = windows.starts[members[beaten[groups] | (windows.doc_ids[members] > windows.doc_ids[leaders][groups])]]
     slots = windows.word_bounds[-1] + 1
     return np.cumsum(np.bincount(starts, minlength=slots) - np.bincount(starts + size, minlength=slots)) > 0
@@ -179,7 +262,7 @@ def _cut(text: str, covered: np.ndarray) -> tuple[str, int, int, list[tuple[int,
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, block_bytes: int = 4 << 20, sketch_width: int = 1 << 23
+    docs: DataFrame, window: int = 13, block_bytes: int = 4 << 20, sketch_width: int = 1 << 23, fan_out: int = 4096
 ) -> DataFrame:
     """Remove each word in a run of ``window`` words that a document with a smaller ``doc_id`` holds too.
 
@@ -188,15 +271,17 @@ def remove_repeated_passages(
     ``removed_spans`` as half-open ranges of word positions.
 
     A task holds a block of about ``block_bytes`` of text, or one longer document, or a shard with ``sketch_width``
-    counters in each row. Neither setting changes the result; larger values mean fewer and fuller messages.
+    counters in each row. A block or relay sends at most ``fan_out`` messages in a step, which by default takes no
+    relays up to 50 GB of text and one level of them up to 200 TB. None of these settings changes the result.
 
     A null text comes back empty. Repeats within a document stay. Rows of equal id, repeated rows among them, take
     nothing from each other, and a null id comes after all others.
     """
-    if window < 1:
-        raise ValueError("a window holds at least one word")
+    if window < 1 or fan_out < 2:
+        raise ValueError("a window holds at least one word, and the fan-out is at least two")
     total = corpus_bytes(docs)
     shards = max(1, math.ceil(total * _COUNTERS_PER_BYTE / sketch_width))
+    levels, level_bits = _tree(shards, fan_out)
     added = StructType.fromDDL(_RESULT)
     # Without other columns, all three passes over the blocks read one and the same shuffle.
     hidden, restored = passengers(docs, ["doc_id", *added.names])
@@ -204,24 +289,27 @@ def remove_repeated_passages(
     result = StructType(blocks.drop("block", "text").schema.fields + added.fields)
     arrow_result = to_arrow_schema(result)
 
+    def windows_of(block: pa.Table) -> _Windows:
+        return _windows(block, window, shards, levels * level_bits)
+
     def sketch(block: pa.Table) -> pa.Table:
-        return _sparse_sketch(block, _windows(block, window, shards))
+        return _sparse_sketch(block, windows_of(block))
 
     def estimate(parts: pa.Table) -> pa.Table:
         return _estimate(parts, sketch_width)
 
     def claim(block: pa.Table, estimates: pa.Table) -> pa.Table:
-        return _claims(block, _windows(block, window, shards), estimates)
+        return _claims(block, windows_of(block), estimates)
 
     def cut(block: pa.Table, rulings: pa.Table) -> pa.Table:
-        windows = _windows(block, window, shards)
+        windows = windows_of(block)
         covered = np.split(_covered_words(windows, rulings, window), windows.word_bounds[1:])
         outcomes = zip(*map(_cut, block["text"].to_pylist(), covered))
         return pa.table([*block.drop_columns(["block", "text"]).columns, *outcomes], schema=arrow_result)
 
     texts = blocks.select("block", "doc_id", "text").groupBy("block")
-    estimates = texts.applyInArrow(sketch, _MESSAGE).groupBy("shard").applyInArrow(estimate, _MESSAGE)
+    estimates = _ask(texts.applyInArrow(sketch, _MESSAGE), estimate, _merge_sketches, levels, level_bits)
     claims = texts.cogroup(estimates.groupBy("block")).applyInArrow(claim, _MESSAGE)
-    rulings = claims.groupBy("shard").applyInArrow(_settle, _MESSAGE)
+    rulings = _ask(claims, _settle, partial(_merge_claims, shards=shards), levels, level_bits)
     cleaned = blocks.groupBy("block").cogroup(rulings.groupBy("block")).applyInArrow(cut, result)
     return cleaned.select("doc_id", *restored, *added.names)

@@ -36,8 +36,14 @@ def overlapping_rows():
 
 @pytest.mark.parametrize(
     "settings",
-    [{}, {"block_bytes": 20_000, "sketch_width": 50_000}, {"window": 1, "block_bytes": 90_000}, {"window": 50}],
-    ids=["one block", "many blocks and shards", "single words", "long windows"],
+    [
+        pytest.param({}, id="one block"),
+        pytest.param({"block_bytes": 20_000, "sketch_width": 50_000}, id="many blocks and shards"),
+        pytest.param({"block_bytes": 20_000, "sketch_width": 25_000, "fan_out": 4}, id="one level of relays"),
+        pytest.param({"block_bytes": 20_000, "sketch_width": 50_000, "fan_out": 2}, id="two levels of relays"),
+        pytest.param({"window": 1, "block_bytes": 90_000}, id="single words"),
+        pytest.param({"window": 50}, id="long windows"),
+    ],
 )
 def test_equals_brute_force(spark, settings):
     rows = overlapping_rows()
@@ -68,3 +74,18 @@ def test_merged_sketches_lose_no_repeat_and_stop_most_other_windows(width, most_
     passing = substrings._suspects(windows[0], estimates[:1]).members
     assert set(range(100)) <= set(passing)
     assert np.count_nonzero(passing >= 100) <= most_unique_passing * 10_000
+
+
+@pytest.mark.parametrize("shards, levels", [(1, 0), (4096, 0), (4097, 1), (8_000_000, 1), (2**24 + 1, 2)])
+def test_a_block_sends_few_messages_however_many_shards_there_are(shards, levels):
+    found, level_bits = substrings._tree(shards, 4096)
+    block = pa.table({"block": [0], "doc_id": [0], "text": [text(0, 50_000)]})
+    messages = substrings._sparse_sketch(block, substrings._windows(block, 13, shards, found * level_bits))
+    assert found == levels and len(messages) <= 4096 and 2**level_bits <= 4096
+
+
+def test_a_relay_passes_a_common_window_on_once_with_its_smallest_id():
+    claims = np.array([[7, 9, 7, 7], [1, 1, 1, 1], [4, 8, -3, -3]]).view(np.uint64)
+    merged = substrings._merge_claims(claims, 100)
+    assert merged.entries.view(np.int64).T.tolist() == [[7, 1, -3], [9, 1, 8]]
+    assert merged.marked.tolist() == [True, False, False, False]

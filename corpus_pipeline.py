@@ -4,6 +4,8 @@ A stage takes a session, the documents that its predecessor kept and the data fo
 columns that they were given. Nulls, repeated rows and empty tables are treated as each stage's operator says.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from patchloom.llm.packing import pack_documents
 from patchloom.llm.quality import score_quality
 from patchloom.llm.queries import learn_quality, tokenizer_file
 from patchloom.llm.substrings import remove_repeated_passages
-from patchloom.sources.scratch import materialize
+from patchloom.sources import files
+from patchloom.sources.scratch import scratch_folder, short_lived
 
 # Long enough to leave common sentences alone, and most benchmark items whole for the next stage to find.
 PASSAGE_WORDS = 50
@@ -61,9 +64,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, by way of Parquet tables in the shared checkpoint folder."""
+def _finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    attempts = (f"{folder}/{name}" for name in files.children(spark, folder))
+    return next((attempt for attempt in attempts if files.exists(spark, f"{attempt}/_SUCCESS")), None)
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and return the packed pieces.
+
+    Each stage's result is a Parquet table ``<stage>/attempt-<id>`` in ``output_dir``, by default a temporary folder
+    in the shared checkpoint folder. Its working tables go as soon as it is stored. A stopped run is resumed by
+    giving the same ``output_dir``: finished stages are read back, even if the input has changed since, and an
+    unfinished attempt is ignored and left where it is.
+    """
+    output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not (table := _finished_attempt(spark, f"{output_dir}/{name}")):
+            table = f"{output_dir}/{name}/attempt-{uuid.uuid4().hex}"
+            with short_lived():
+                writer = stage(spark, docs, sf_dir).write
+                writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(table)
+        docs = spark.read.parquet(files.escape_glob(table))
     return docs

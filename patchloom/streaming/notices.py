@@ -6,8 +6,7 @@ from patchloom.functions.periods import MICROS_PER_HOUR
 from patchloom.jobs.requests import with_period
 from patchloom.operators.joins import grid_join
 from patchloom.schema import FEED_MONTH, REQUESTS, archive_schema
-from patchloom.sources import tables
-from patchloom.sources.files import escape_glob
+from patchloom.sources import files, tables
 from patchloom.sources.scratch import scratch_folder
 from patchloom.streaming.runtime import CATCH_UP, Pace, run
 
@@ -16,8 +15,9 @@ NOTICE_HOURS = 14 * 24
 _NOTICE = NOTICE_HOURS * MICROS_PER_HOUR
 # Time is cut into slots as long as the notice period. A request looks into two, and meets no copies beyond them.
 _MEETING_PLACE = [*FEED_MONTH, "slot"]
-# Any slot may become hot, so each is split. The grid shapes the join's state: a new one needs a new checkpoint.
-_GRID = (4, 2)
+# Any slot may become hot, so each is split: its requests and its copies into so many shares.
+DEFAULT_GRID = (4, 2)
+_GRID_MARKER = "_grid="
 
 
 def _request_slots(requests: DataFrame) -> DataFrame:
@@ -29,26 +29,44 @@ def _copy_slots(copies: DataFrame) -> DataFrame:
     return copies.selectExpr("doc_id", *FEED_MONTH, "fetched_at", f"unix_micros(fetched_at) DIV {_NOTICE} AS slot")
 
 
-def stale_notices(requests: DataFrame, copies: DataFrame) -> DataFrame:
+def _pin_grid(spark: SparkSession, output_dir: str, grid: tuple[int, int]) -> None:
+    """Refuse to resume on another grid, where new rows would miss those in the join's state."""
+    if min(grid) < 1:
+        raise ValueError(f"each side needs at least one share, got {grid}")
+    marker = f"{_GRID_MARKER}{grid[0]}x{grid[1]}"
+    if any(name.startswith(_GRID_MARKER) and name != marker for name in files.children(spark, output_dir)):
+        raise ValueError(f"the stream in {output_dir} was started with another grid than {grid}")
+    files.touch(spark, f"{output_dir}/{marker}")
+
+
+def stale_notices(requests: DataFrame, copies: DataFrame, grid: tuple[int, int] = DEFAULT_GRID) -> DataFrame:
     """Pair each request with the copies of its bulletin that were fetched within 14 days after it."""
     return (
-        grid_join(_request_slots(requests), _copy_slots(copies), _MEETING_PLACE, *_GRID)
+        grid_join(_request_slots(requests), _copy_slots(copies), _MEETING_PLACE, *grid)
         .where(f"unix_micros(fetched_at) - unix_micros(as_of) BETWEEN 1 AND {_NOTICE}")
         .select("request_id", "doc_id", *FEED_MONTH, "as_of", "fetched_at")
     )
 
 
 def stream_stale_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    grid: tuple[int, int] = DEFAULT_GRID,
 ) -> DataFrame:
     """Tell users when a newer copy of the bulletin arrives soon after they ran its report.
 
-    Two streams are joined, and Spark's file sink writes each pair to ``notices`` exactly once.
+    Two streams are joined, and Spark's file sink writes each pair to ``notices`` exactly once. The requests and the
+    copies of a feed's month are cut into ``grid`` shares, and each pair of shares can have a task of its own. A row
+    is kept in the state once for each share of the other side. The grid is fixed by the first start.
     """
     output_dir = output_dir or scratch_folder(spark, "stale-reports")
+    _pin_grid(spark, output_dir, grid)
     notices = stale_notices(
         tables.stream_table(spark, data_dir, tables.REQUESTS, REQUESTS, pace.batch_bytes),
         tables.stream_table(spark, data_dir, tables.ARCHIVE, archive_schema((), tree=False), pace.batch_bytes),
+        grid,
     )
     run(spark, notices.writeStream.format("parquet").option("path", f"{output_dir}/notices"), output_dir, pace)
-    return spark.read.schema(notices.schema).parquet(escape_glob(f"{output_dir}/notices"))
+    return spark.read.schema(notices.schema).parquet(files.escape_glob(f"{output_dir}/notices"))

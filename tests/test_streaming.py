@@ -140,6 +140,16 @@ def test_a_month_that_becomes_hot_after_the_start_is_spread(spark, tmp_path):
     assert max(bag(notices, "_metadata.file_name").values()) < 1200 / 2
 
 
+def test_the_grid_can_be_chosen_but_not_changed_on_resuming(spark, tmp_path):
+    requests = [{"request_id": number, "feed_id": 1, "as_of": at()} for number in range(9)]
+    copies = [bulletin(number, [], hours=1) for number in range(7)]
+    data, output = write_tables(tmp_path / "data", report_requests=requests, bulletins=copies), str(tmp_path / "output")
+    notices = stream_stale_reports(spark, data, output, grid=(5, 3))
+    assert bag(notices, "request_id", "doc_id") == dict.fromkeys(product(range(9), range(7)), 1)
+    with pytest.raises(ValueError, match="another grid"):
+        stream_stale_reports(spark, data, output)
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, after):
     settings = spark.conf.getAll
     after(stream_daily_updates, update(1, "A", 0))

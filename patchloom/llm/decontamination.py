@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from patchloom.llm.documents import attach, row_key, text_key, whole_text
+from patchloom.llm.floods import thinned
 from patchloom.llm.words import Words, chain_hashes, slices, split_words
 from patchloom.sources.scratch import materialize, materialize_measured
 
@@ -77,7 +78,7 @@ def _word_bits(texts: DataFrame) -> Broadcast:
             np.add.at(counts, hashes % _COUNT_SLOTS, 1)
         yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    totals = texts.select("text").mapInArrow(count, "slot long, count long").groupBy("slot").sum("count").toArrow()
+    totals = texts.mapInArrow(count, "slot long, count long").groupBy("slot").sum("count").toArrow()
     counts = np.ones(_COUNT_SLOTS)
     counts[totals[0].to_numpy()] += totals[1].to_numpy()
     return texts.sparkSession.sparkContext.broadcast(np.log2(counts.sum() / counts))
@@ -268,11 +269,12 @@ def flag_contamination(
     common ones never matches. Null and empty texts match nothing. Items of equal text go by their smallest id.
     Documents' ids may be null or repeat, and repeated rows get equal results.
     """
-    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    searched = thinned(docs.select("doc_id", "text"), shelf_bytes)
+    texts = searched.select(row_key().alias("key"), whole_text().alias("text"))
     keyed = benchmark.groupBy(text_key().alias("key"), whole_text().alias("text"))
     items, item_bytes = materialize_measured(keyed.agg(F.expr("min(item_id) item_id")), F.sum(F.octet_length("text")))
     shelf = F.pmod(F.xxhash64("key"), F.lit(math.ceil((item_bytes or 1) / shelf_bytes)))
-    word_bits = _word_bits(texts)
+    word_bits = _word_bits(docs.select(whole_text().alias("text")))
     seeds, seed_count = materialize_measured(_seeds(items, word_bits, seed_bits), F.count("*"))
     spans = materialize(_spans(_hits(texts, _seed_filter(seeds, seed_count)), seeds, shelf))
     matches = (

@@ -1,6 +1,5 @@
 """What all operators assume of a table of documents, and how they add their results to it."""
 
-import math
 import pickle
 from collections.abc import Callable, Sequence
 
@@ -10,9 +9,6 @@ from pyspark.sql import functions as F
 
 from patchloom.sources.files import escape_glob
 
-# What a row weighs besides its text, so that empty documents fill blocks too.
-_ROW_BYTES = 64
-
 
 def load_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The Parquet file or folder ``<table>.parquet`` in a data folder."""
@@ -38,19 +34,6 @@ def row_key() -> Column:
     return _digest(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), whole_text()))
 
 
-def corpus_bytes(docs: DataFrame) -> int:
-    """The size of all documents, from which operators derive how many blocks and shards they need."""
-    return docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
-
-
-def block_of(total_bytes: int, block_bytes: int) -> Column:
-    """A document's block, one of enough to hold about ``block_bytes`` each.
-
-    It depends on id and text alone, so a retried task sees the same block and a group of copies is spread evenly.
-    """
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, math.ceil(total_bytes / block_bytes))))
-
-
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchloom.llm.documents import attach, passengers, row_key, text_key, whole_text
+from patchloom.llm.floods import thinned
 from patchloom.llm.minhash import HASHES, Matcher
 from patchloom.llm.words import slices, stacked
 from patchloom.operators.components import connected_components
@@ -177,7 +178,7 @@ def group_near_duplicates(docs: DataFrame, matcher: Matcher | None = None, tile_
     A null or blank text has no shingles and is its own component. Rows are judged by their text even if ids
     repeat, so repeated rows get equal results. A null id ranks last, and is ``kept`` only if it reaches no other.
     """
-    nodes = _with_leaders(docs, matcher or Matcher(), tile_bytes)
+    nodes = _with_leaders(thinned(docs.select("doc_id", "text"), tile_bytes), matcher or Matcher(), tile_bytes)
     return (
         attach(docs, text_key(), nodes.selectExpr("key", "n_shingles", "leader.doc_id AS component_id"))
         .withColumn("component_id", F.expr("if(n_shingles = 0, doc_id, component_id)"))
@@ -190,8 +191,10 @@ def drop_near_duplicates(docs: DataFrame, matcher: Matcher | None = None, tile_b
 
     Exactly one stays even if that id is null or repeated. Texts without words stay once for each id.
     """
-    leaders = _with_leaders(docs, matcher or Matcher(), tile_bytes).where("leader = first")
     hidden, restored = passengers(docs, [])
-    keyed = docs.select(*hidden, row_key().alias("row"), whole_text().rlike(r"[^\x20\x09-\x0D]").alias("has_words"))
+    rows = thinned(docs.select("doc_id", "text", *hidden), tile_bytes)
+    leaders = _with_leaders(rows, matcher or Matcher(), tile_bytes).where("leader = first")
+    keyed = rows.withColumns({"row": row_key(), "has_words": whole_text().rlike(r"[^\x20\x09-\x0D]")})
+    keyed = keyed.drop("doc_id", "text")
     judged = keyed.join(leaders.selectExpr("leader.row", "true AS leads"), "row", "left")
     return judged.where("leads OR NOT has_words").dropDuplicates(["row"]).select(*restored)

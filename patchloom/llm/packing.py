@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patchloom.llm.byte_bpe import Encoder
-from patchloom.llm.documents import block_of, corpus_bytes, share, whole_text
+from patchloom.llm.documents import share, whole_text
+from patchloom.llm.floods import in_blocks
 
 _PIECES = "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, token_ids binary"
 
@@ -84,7 +85,8 @@ def pack_documents(
     A document fills whole sequences first. Its tail is cut once more, at a multiple of ``grain``, which gives the
     differencing small items to even the sequences out with. A ``grain`` of ``capacity`` keeps tails whole, for a
     few percent of padding instead of a fraction of one. Documents are hashed into pools of about ``pool_bytes``
-    that are packed independently, so the result depends neither on the input's layout nor on retries.
+    that are packed independently, so the result does not depend on retries. It depends on the input's layout only
+    where the repeats of one row fill more than a pool, and are dealt over all pools.
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with a null id; equal
     sizes are taken in order of id and text. Other columns are not returned. Executors need no tokenizer file.
@@ -108,8 +110,8 @@ def pack_documents(
                 offset += len(ids)
         return pa.table(list(zip(*placed)), schema=arrow_pieces)
 
-    pool = block_of(corpus_bytes(docs), pool_bytes)
-    pools = docs.select(pool.alias("pool"), F.col("doc_id").cast("long"), whole_text().alias("text"))
+    placed, _ = in_blocks(docs.select("doc_id", "text"), pool_bytes)
+    pools = placed.select(F.col("block").alias("pool"), F.col("doc_id").cast("long"), whole_text().alias("text"))
     return pools.groupBy("pool").applyInArrow(pack, _PIECES)
 
 

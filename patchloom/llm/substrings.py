@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patchloom.llm.documents import block_of, corpus_bytes, passengers, whole_text
+from patchloom.llm.documents import passengers, whole_text
+from patchloom.llm.floods import in_blocks
 from patchloom.llm.words import ngram_hashes, split_words
 
 _SKETCH_DEPTH = 3
@@ -279,13 +280,13 @@ def remove_repeated_passages(
     """
     if window < 1 or fan_out < 2:
         raise ValueError("a window holds at least one word, and the fan-out is at least two")
-    total = corpus_bytes(docs)
-    shards = max(1, math.ceil(total * _COUNTERS_PER_BYTE / sketch_width))
-    levels, level_bits = _tree(shards, fan_out)
     added = StructType.fromDDL(_RESULT)
     # Without other columns, all three passes over the blocks read one and the same shuffle.
     hidden, restored = passengers(docs, ["doc_id", *added.names])
-    blocks = docs.select(block_of(total, block_bytes).alias("block"), "doc_id", whole_text().alias("text"), *hidden)
+    placed, total = in_blocks(docs.select("doc_id", "text", *hidden), block_bytes)
+    blocks = placed.withColumn("text", whole_text())
+    shards = max(1, math.ceil(total * _COUNTERS_PER_BYTE / sketch_width))
+    levels, level_bits = _tree(shards, fan_out)
     result = StructType(blocks.drop("block", "text").schema.fields + added.fields)
     arrow_result = to_arrow_schema(result)
 

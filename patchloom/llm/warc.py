@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patchloom.llm.floods import Census
 from patchloom.sources import files
-from patchloom.sources.scratch import materialize, materialize_measured
+from patchloom.sources.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
@@ -31,6 +32,18 @@ _RECORDS = (
 )
 
 
+def _dealt_copies(flooding: DataFrame, originals: DataFrame, archives: int) -> DataFrame:
+    """A flood's rows with ``original`` and ``copy``. They are counted, sent once to an archive, and repeated there."""
+    counted = flooding.groupBy(*flooding.columns).count()
+    return (
+        counted.join(originals.select("digest", "original"), "digest", "left")
+        .withColumn("first_copy", F.expr(f"explode(sequence(1L, least(count, {archives})))"))
+        .repartition(archives, "capture", "first_copy")
+        .withColumn("copy", F.expr(f"explode(sequence(first_copy, count, {archives}L))"))
+        .drop("count", "first_copy")
+    )
+
+
 def resolve_revisits(captures: DataFrame, min_bytes: int = 1000, archive_bytes: int = 32 << 20) -> DataFrame:
     """Decide which ``captures`` (``page_id``, ``url``, binary ``payload``) become revisits, and of which response.
 
@@ -47,25 +60,27 @@ def resolve_revisits(captures: DataFrame, min_bytes: int = 1000, archive_bytes:
         .withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload")})
         .withColumn("capture", F.sha1(F.to_json(F.struct("page_id", "url", "digest"))))
     )
-    weight = F.zeroifnull(F.sum(F.col("size") + _HEADER_BYTES))
-    headers, total_bytes = materialize_measured(keyed.drop("payload"), weight)
+    headers = materialize(keyed.drop("payload"))
+    census = Census(headers, F.xxhash64("capture"), F.col("size") + _HEADER_BYTES, archive_bytes)
     eligible = headers.where(F.col("size") >= min_bytes)
     groups = eligible.groupBy("digest").agg(
         F.max(F.struct("page_id", "url", "capture")).alias("original"), F.count("*").alias("captures")
     )
     # Stored, so that adaptive execution can split the join at a hot digest.
     originals = materialize(groups.where("captures > 1"))
-    repeats = eligible.join(originals, "digest").select("capture", "original")
+    repeats = census.calm(eligible).join(originals, "digest").select("capture", "original")
 
-    archives = max(captures.sparkSession.sparkContext.defaultParallelism, math.ceil(total_bytes / archive_bytes))
-    is_revisit = F.expr("original.capture <> capture OR copy > 1")
-    return (
-        keyed.repartition(archives, "capture")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("capture").orderBy("capture")))
+    archives = max(captures.sparkSession.sparkContext.defaultParallelism, math.ceil(census.total_bytes / archive_bytes))
+    records = (
+        census.calm(keyed)
+        .repartition(archives, "capture")
+        .withColumn("copy", F.row_number().over(Window.partitionBy("capture").orderBy("capture")).cast("long"))
         .join(repeats.repartition(archives, "capture").distinct(), "capture", "left")
-        .withColumn("original", F.when(is_revisit, F.col("original")))
-        .withColumn("payload", F.when(F.isnull("original"), F.col("payload")))
     )
+    if census.floods:
+        records = records.unionByName(_dealt_copies(census.flooding(keyed), originals, archives))
+    original = F.when(F.expr("original.capture <> capture OR copy > 1"), F.col("original"))
+    return records.withColumns({"original": original, "payload": F.when(F.isnull(original), F.col("payload"))})
 
 
 def _record_id(capture: str, copy: int, date: str) -> str:

@@ -68,27 +68,26 @@ def grouped_by(records: str, field: str) -> Column:
     """)
 
 
-def hash_table(items: Column, key: Callable[[Column], Column]) -> Column:
+def hash_table(items: Column, key: str = "item") -> Column:
     """A list dealt into buckets by the hash of ``key``, so that :func:`bucket` finds a key without a full scan.
 
-    Each item and each bucket's start is coded as one number, and a single sort brings them into place.
+    ``key`` is an SQL expression of ``item``. Each item and each bucket's start is coded as one number, and a single
+    sort brings them into place. As SQL text this reaches the JVM in one call rather than in hundreds.
     """
-
-    def dealt(items: Column) -> Column:
-        count, base = F.ceil(F.size(items) / _BUCKET_ITEMS).cast("int"), F.size(items).cast("bigint") + 1
-        places = F.transform(items, lambda item, at: F.pmod(F.hash(key(item)), count) * base + at + 1)
-
-        def cut(codes: Column) -> Column:
-            def members(start: Column, end: Column) -> Column:
-                return F.transform(F.slice(codes, start + 2, end - start - 1), lambda code: items[code % base - 1])
-
-            borders = F.filter(F.sequence(F.lit(0), F.size(codes) - 1), lambda at: codes[at] % base == 0)
-            return let(borders, lambda at: F.zip_with(F.slice(at, 1, count), F.slice(at, 2, count), members))
-
-        codes = F.sort_array(F.concat(places, F.sequence(F.lit(0), count * base, base)))
-        return F.when(count <= 1, F.array(items)).otherwise(let(codes, cut))
-
-    return let(fill_missing_lists(items), dealt)
+    count, base = f"((size(items) + {_BUCKET_ITEMS - 1}) div {_BUCKET_ITEMS})", "(size(items) + 1L)"
+    places = f"transform(items, (item, at) -> pmod(hash({key}), {count}) * {base} + at + 1)"
+    own_codes = "slice(codes, borders[number] + 2, next_border - borders[number] - 1)"
+    members = f"transform({own_codes}, code -> items[code % {base} - 1])"
+    dealt = F.expr(f"""
+        items -> if(size(items) <= {_BUCKET_ITEMS}, array(items),
+            transform(array(sort_array(concat({places}, sequence(0L, {count} * {base}, {base})))), codes ->
+                transform(array(filter(sequence(0, size(codes) - 1), at -> codes[at] % {base} = 0)), borders ->
+                    transform(slice(borders, 2, size(codes)), (next_border, number) -> {members})
+                )[0]
+            )[0]
+        )
+    """)
+    return F.call_function("transform", F.array(fill_missing_lists(items)), dealt)[0]
 
 
 def bucket(table: str, key: Column | str) -> Column:
@@ -98,7 +97,7 @@ def bucket(table: str, key: Column | str) -> Column:
 
 def by_product(records: Column) -> Column:
     """The :func:`hash_table` of records that have a single ``ProductID``."""
-    return hash_table(records, lambda record: record["ProductID"])
+    return hash_table(records, "item.ProductID")
 
 
 def explode_candidates(table: str, product_id: str) -> Column:

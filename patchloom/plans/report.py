@@ -125,7 +125,7 @@ def _with_blank_entry(groups: DataFrame, peers: str, is_first_peer: str) -> Data
     # A row reaches its threat's key, and a row without a threat reaches the null id.
     threat_keys = F.flatten(THREATS)["ProductID"]
     threatless = F.array_repeat(F.lit(None), F.least(F.lit(1), F.size(F.array_except(score_keys, threat_keys))))
-    reached = hash_table(F.concat(F.array_intersect(score_keys, threat_keys), threatless), lambda key: key)
+    reached = hash_table(F.concat(F.array_intersect(score_keys, threat_keys), threatless))
     entries = f"concat(if(_entries[0].CVE IS NULL, array(), _entries), if({is_first_peer}, array(NULL), array()))"
     return groups.withColumns({"_reached": reached, "_entries": F.expr(entries)})
 

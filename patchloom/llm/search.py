@@ -1,20 +1,20 @@
 """Exact top-k inner-product search that skips candidates by a table of distances to pivots.
 
 By the triangle inequality, the distance between a query and a candidate is at least the largest difference of
-their distances to any pivot. With both norms, that lower bound is an upper bound of their inner product.
+their distances to any pivot. With both norms, that lower bound is an upper bound of their inner product. The
+same bound, taken over the ranges of a whole cell of candidates, keeps a query from being sent to that cell at all.
 """
 
-import math
-from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchloom.operators.ranking import top_rows
-from patchloom.sources.scratch import materialize, materialize_measured
+from patchloom.sources.scratch import materialize
 
 _PIVOT_SAMPLE = 1024
 # Bounds are loosened by this share, which is far more than floating point can be off.
@@ -56,7 +56,10 @@ def _choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
 
 
 def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add each vector's ``distances`` to the pivots, and as its ``cell`` the number of the nearest one."""
+    """The stored vectors with their ``distances`` to the pivots, and as ``cell`` the number of the nearest one.
+
+    Each row draws a ``lot``, which tells even repeated rows apart and, being stored, stays the same on a retry.
+    """
 
     @F.arrow_udf("array<double>")
     def distances(lists: pa.Array) -> pa.Array:
@@ -66,7 +69,60 @@ def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
         return pa.ListArray.from_arrays(np.arange(0, table.size + 1, len(pivots)), table.ravel())
 
     measured = vectors.select("vec_id", "vector", distances("vector").alias("distances"))
-    return measured.withColumn("cell", F.expr("int(array_position(distances, array_min(distances))) - 1"))
+    cell = F.expr("int(array_position(distances, array_min(distances))) - 1")
+    return materialize(measured.withColumns({"cell": cell, "lot": F.xxhash64(F.monotonically_increasing_id())}))
+
+
+def _ceilings(squares: np.ndarray, gaps: np.ndarray, extent: np.ndarray) -> np.ndarray:
+    """The highest inner products of vectors that lie ``gaps`` apart or more, by the sum of their squared norms."""
+    return (squares * (1 + _SLACK) - np.maximum(0, gaps - _SLACK * extent) ** 2) / 2
+
+
+class Cells(NamedTuple):
+    """Each cell's number of candidates, and their least and greatest distance to each pivot, the origin first."""
+
+    sizes: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    def within_reach(self, distances: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """For each query, by its ``distances`` to the pivots, which cells could hold a score as high as its floor."""
+        reached = np.zeros((len(distances), len(self.sizes)), bool)
+        for cell in np.flatnonzero(self.sizes):
+            lows, highs = self.lows[cell], self.highs[cell]
+            gaps = np.maximum(lows - distances, distances - highs).max(axis=1)
+            squares = highs[0] ** 2 + distances[:, 0] ** 2
+            reached[:, cell] = _ceilings(squares, gaps, highs.max() + distances.max(axis=1)) >= floors
+        return reached
+
+
+def _measure_cells(table: DataFrame, pivots: int) -> Cells:
+    cells = Cells(np.zeros(pivots, np.int64), np.zeros((pivots, pivots)), np.zeros((pivots, pivots)))
+    by_pivot = table.select("cell", F.posexplode("distances").alias("pivot", "distance")).groupBy("cell", "pivot")
+    for cell, pivot, size, low, high in by_pivot.agg(F.count("*"), F.min("distance"), F.max("distance")).collect():
+        cells.sizes[cell], cells.lows[cell, pivot], cells.highs[cell, pivot] = size, low, high
+    return cells
+
+
+def _visits(queries: DataFrame, cells: Cells) -> DataFrame:
+    """Each query once for every ``cell`` that its ``floor`` does not rule out."""
+
+    @F.arrow_udf("array<int>")
+    def reached(distances: pa.Array, floors: pa.Array) -> pa.Array:
+        marks = cells.within_reach(_matrix(distances), floors.fill_null(_NO_FLOOR).to_numpy())
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(marks.sum(axis=1))), marks.nonzero()[1].astype(np.int32))
+
+    routed = materialize(queries.withColumn("cell", reached("distances", "floor")))
+    return routed.withColumn("cell", F.explode("cell"))
+
+
+def _rows_per_cell(rows: DataFrame, pivots: int) -> np.ndarray:
+    counts = dict(rows.groupBy("cell").count().collect())
+    return np.array([counts.get(cell, 0) for cell in range(pivots)])
+
+
+def _of_cell(numbers: np.ndarray) -> Column:
+    return F.lit(numbers.astype(int).tolist())[F.col("cell")]
 
 
 class PivotBlock:
@@ -78,11 +134,6 @@ class PivotBlock:
         self._distances = np.ascontiguousarray(distances.T)
         self._farthest = distances.max()
 
-    def _ceilings(self, query: np.ndarray, distances: np.ndarray) -> np.ndarray:
-        gaps = np.abs(self._distances - distances[:, None]).max(axis=0)
-        gaps = np.maximum(0, gaps - _SLACK * (self._farthest + distances.max()))
-        return ((self._squares + np.square(query, dtype=float).sum()) * (1 + _SLACK) - gaps**2) / 2
-
     def search(
         self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor: int = _NO_FLOOR
     ) -> tuple[np.ndarray, np.ndarray, int]:
@@ -90,7 +141,9 @@ class PivotBlock:
 
         Candidates are scored in order of their bounds, until no bound left can even tie with the k-th score.
         """
-        ceilings = self._ceilings(query, distances)
+        gaps = np.abs(self._distances - distances[:, None]).max(axis=0)
+        squares = self._squares + np.square(query, dtype=float).sum()
+        ceilings = _ceilings(squares, gaps, self._farthest + distances.max())
         waiting = np.flatnonzero((ceilings >= floor) & (self._ids != query_id))
         waiting = waiting[np.argsort(-ceilings[waiting])]
         ids, scores, scored = np.empty(0, np.int64), np.empty(0, np.int64), 0
@@ -106,7 +159,9 @@ class PivotBlock:
         return ids, scores, scored
 
 
-def _search_blocks(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+def _search_blocks(candidates: DataFrame, queries: DataFrame, groups: np.ndarray, k: int) -> DataFrame:
+    """The hits of the queries in their ``block``, which is copied once for each of its cell's ``groups`` of them."""
+
     def search(block: pa.Table, group: pa.Table) -> pa.Table:
         hits = [np.empty((3, 0), np.int64)]
         if len(block) and len(group):
@@ -118,7 +173,10 @@ def _search_blocks(candidates: DataFrame, queries: DataFrame, k: int) -> DataFra
                 hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
         return pa.table(list(np.concatenate(hits, axis=1)), names=["query_id", "vec_id", "score"])
 
-    return candidates.groupBy("block", "group").cogroup(queries.groupBy("block", "group")).applyInArrow(search, _HITS)
+    ways = _of_cell(groups)
+    copies = candidates.where(ways > 0).withColumn("group", F.explode(F.sequence(F.lit(0), ways - 1)))
+    grouped = queries.withColumn("group", F.pmod(F.hash("lot"), ways))
+    return copies.groupBy("block", "group").cogroup(grouped.groupBy("block", "group")).applyInArrow(search, _HITS)
 
 
 def top_inner_products(
@@ -128,32 +186,29 @@ def top_inner_products(
 
     Both inputs are results of :func:`quantize`. Candidates are cut into blocks by their nearest pivot, and a task
     holds about ``block_rows`` candidates and as many queries. A query first searches a block of its own pivot, and
-    takes the k-th score found there to all other blocks as a floor. The ``pivots`` come from a sample of 1,024
-    rows; their choice changes the work but not the result.
+    takes the k-th score found there as a floor to the blocks of those cells that could reach it. The ``pivots``
+    come from a sample of 1,024 rows; their choice changes the work but not the result.
 
     Ties go to the smaller id, and a query never finds its own id. A shorter vector counts as filled up with zeros.
     Every row is a candidate, also a repeated one, and queries that share an id share one ranking.
     """
     chosen = _choose_pivots(vectors, pivots)
-    table = materialize(_pivot_table(vectors, chosen))
-    asking, query_count = materialize_measured(_pivot_table(queries, chosen), F.count("*"))
-    sizes = dict(table.groupBy("cell").count().collect())
-    ways = [math.ceil(sizes.get(cell, 1) / block_rows) for cell in range(len(chosen))]
-    firsts, cell = list(accumulate(ways, initial=0)), F.col("cell")
-    home = (F.lit(firsts)[cell] + F.pmod(F.xxhash64("vec_id", "vector"), F.lit(ways)[cell])).cast("int")
-    groups = max(1, math.ceil(query_count / block_rows))
-
-    candidates = table.withColumn("block", home).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    asking = asking.withColumns({"home": home, "group": F.pmod(F.hash("vec_id", "vector"), F.lit(groups))})
+    table = _pivot_table(vectors, chosen)
+    cells = _measure_cells(table, len(chosen))
+    blocks = np.maximum(1, np.ceil(cells.sizes / block_rows))
+    first, ways = _of_cell(np.cumsum(blocks) - blocks), _of_cell(blocks)
+    home = (first + F.pmod("lot", ways)).cast("int")
+    candidates, asking = table.withColumn("block", home), _pivot_table(queries, chosen).withColumn("home", home)
+
     at_home = asking.withColumns({"block": F.col("home"), "floor": F.lit(None).cast("long")})
-    near = materialize(_search_blocks(candidates, at_home, k))
+    home_groups = np.ceil(_rows_per_cell(asking, len(chosen)) / blocks / block_rows)
+    near = materialize(_search_blocks(candidates, at_home, home_groups, k))
     floor = F.when(F.count("*") >= k, F.min("score"))
     floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(floor.alias("floor"))
-    elsewhere = (
-        asking.join(floors, "vec_id", "left")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(firsts[-1] - 1))))
-        .where("block <> home")
-    )
-    hits = near.union(_search_blocks(candidates, elsewhere, k))
+
+    visits = _visits(asking.join(floors, "vec_id", "left"), cells)
+    elsewhere = visits.withColumn("block", F.explode(F.sequence(first, first + ways - 1))).where("block <> home")
+    visiting_groups = np.ceil(_rows_per_cell(visits, len(chosen)) / block_rows)
+    hits = near.union(_search_blocks(candidates, elsewhere, visiting_groups, k))
     ranked = top_rows(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from patchloom.llm.search import PivotBlock, quantize, top_inner_products
+from patchloom.llm.search import Cells, PivotBlock, quantize, top_inner_products
 from tests.builders import bag
 from tests.llm.corpora import table
 
@@ -40,6 +40,7 @@ def test_equals_brute_force(spark, settings):
     rows = list(enumerate(vector.tolist() for vector in vectors + [centres[0] * 31] * 120))
     rows += [(400, None), (405, [1.0, None]), (410, [math.nan] * 8), (415, [math.inf] * 8), (420, [1e30] * 8)]
     rows += [(425, []), (430, [0.0] * 8), (-435, [9.0]), (440, [5e5] * 11), (None, [99.0] * 8), rows[5], rows[7]]
+    rows += [rows[8]] * 100
     assert searched(spark, rows, **settings) == Counter(brute_force(rows, settings["k"]))
 
 
@@ -56,3 +57,20 @@ def test_pivots_spare_most_scores_of_clustered_vectors():
     _, scores, scored = PivotBlock(np.arange(2000), vectors, distances).search(0, vectors[0], distances[0], 5)
     assert scores.tolist() == sorted(vectors[1:] @ vectors[0], reverse=True)[:5]
     assert scored < 200
+
+
+def test_a_query_goes_to_every_cell_that_reaches_its_floor_and_to_few_others():
+    random = np.random.default_rng(6)
+    pivots = np.vstack([np.zeros(16, int), random.integers(-1000, 1000, (20, 16))])
+    vectors = pivots[1 + np.arange(2000) % 20] + random.integers(-20, 20, (2000, 16))
+    distances = np.linalg.norm(vectors[:, None] - pivots, axis=2)
+    members = distances.argmin(axis=1) == np.arange(21)[:, None]
+    lows = np.stack([distances[own].min(axis=0, initial=np.inf) for own in members])
+    highs = np.stack([distances[own].max(axis=0, initial=0) for own in members])
+    cells, scores = Cells(members.sum(axis=1), lows, highs), vectors[:100] @ vectors.T
+
+    for k in (5, 500):
+        floors = np.sort(scores)[:, -k]
+        needed = (scores >= floors[:, None]) @ members.T
+        assert cells.within_reach(distances[:100], floors)[needed].all()
+    assert cells.within_reach(distances[:100], np.sort(scores)[:, -5]).mean() < 0.1

@@ -17,8 +17,10 @@ from patchloom.operators.ranking import top_rows
 from patchloom.sources.scratch import materialize
 
 _PIVOT_SAMPLE = 1024
-# Bounds are loosened by this share, which is far more than floating point can be off.
-_SLACK = 1e-9
+# Bounds are loosened by this share, which is far more than single precision can be off.
+_SLACK = 1e-5
+# Each type with a product of norms below which it holds every partial sum of an integer inner product exactly.
+_EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52, np.int64: np.inf}
 _FIRST_BATCH = 32
 _NO_FLOOR = np.iinfo(np.int64).min
 _HITS = "query_id long, vec_id long, score long"
@@ -126,13 +128,13 @@ def _of_cell(numbers: np.ndarray) -> Column:
 
 
 class PivotBlock:
-    """A block of candidates with their rows of the pivot table."""
+    """A block of candidates with their rows of the pivot table. Scores are computed in the fastest exact type."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
-        self._ids, self._vectors = ids, vectors
+        self._ids, self._vectors = ids, {kind: vectors.astype(kind, copy=False) for kind in _EXACT_BELOW}
         self._squares = np.square(vectors, dtype=float).sum(axis=1)
-        self._distances = np.ascontiguousarray(distances.T)
-        self._farthest = distances.max()
+        self._distances = np.ascontiguousarray(distances.T, np.float32)
+        self._farthest, self._longest = distances.max(), np.sqrt(self._squares.max())
 
     def search(
         self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor: int = _NO_FLOOR
@@ -141,21 +143,26 @@ class PivotBlock:
 
         Candidates are scored in order of their bounds, until no bound left can even tie with the k-th score.
         """
-        gaps = np.abs(self._distances - distances[:, None]).max(axis=0)
-        squares = self._squares + np.square(query, dtype=float).sum()
-        ceilings = _ceilings(squares, gaps, self._farthest + distances.max())
+        square, differences = np.square(query, dtype=float).sum(), self._distances - np.float32(distances[:, None])
+        gaps = np.abs(differences, out=differences).max(axis=0).astype(float)
+        ceilings = _ceilings(self._squares + square, gaps, self._farthest + distances.max())
         waiting = np.flatnonzero((ceilings >= floor) & (self._ids != query_id))
         waiting = waiting[np.argsort(-ceilings[waiting])]
+        kind = next(kind for kind, limit in _EXACT_BELOW.items() if self._longest * np.sqrt(square) < limit)
+        vectors = self._vectors[kind]
+        query = query[: vectors.shape[1]].astype(kind)
         ids, scores, scored = np.empty(0, np.int64), np.empty(0, np.int64), 0
         while len(waiting):
-            batch, waiting = np.split(waiting, [_FIRST_BATCH + 2 * scored])
-            found = self._vectors[batch] @ query[: self._vectors.shape[1]]
-            ids, scores = np.append(ids, self._ids[batch[found >= floor]]), np.append(scores, found[found >= floor])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, scored = ids[best], scores[best], scored + len(batch)
-            if len(best) == k:
-                floor = scores[-1]
-                waiting = waiting[ceilings[waiting] >= floor]
+            batch = waiting[: _FIRST_BATCH + 2 * scored]
+            waiting, scored = waiting[len(batch) :], scored + len(batch)
+            found = (vectors.take(batch, axis=0) @ query).astype(np.int64)
+            if (good := found >= floor).any():
+                ids, scores = np.append(ids, self._ids[batch[good]]), np.append(scores, found[good])
+                best = np.lexsort((ids, -scores))[:k]
+                ids, scores = ids[best], scores[best]
+                if len(best) == k:
+                    floor = scores[-1]
+                    waiting = waiting[ceilings[waiting] >= floor]
         return ids, scores, scored
 
 

@@ -74,3 +74,14 @@ def test_a_query_goes_to_every_cell_that_reaches_its_floor_and_to_few_others():
         needed = (scores >= floors[:, None]) @ members.T
         assert cells.within_reach(distances[:100], floors)[needed].all()
     assert cells.within_reach(distances[:100], np.sort(scores)[:, -5]).mean() < 0.1
+
+
+@pytest.mark.parametrize("size", [2**bits for bits in (2, 9, 10, 11, 13, 24, 25, 28)])
+def test_scores_that_differ_by_one_are_told_apart_at_every_magnitude(size):
+    vectors = np.random.default_rng(7).integers(-2, 3, (300, 8)) + np.array([size] * 6 + [0, 0])
+    distances = np.linalg.norm(vectors[:, None] - np.vstack([np.zeros(8), vectors[:7]]), axis=2)
+    block = PivotBlock(np.arange(300), vectors, distances)
+    for query in range(20):
+        ids, scores, _ = block.search(query, vectors[query], distances[query], 5)
+        ranked = sorted((-score, other) for other, score in enumerate(vectors @ vectors[query]) if other != query)
+        assert list(zip(-scores, ids)) == ranked[:5]

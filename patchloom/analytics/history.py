@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patchloom.functions.lists import concatenated, length
+from patchloom.functions.lists import concatenated, distinct_records, length
 from patchloom.functions.periods import month_start
 from patchloom.functions.versions import version_order
 from patchloom.operators.nested import with_computed
@@ -28,7 +28,7 @@ def newest_revisions(bulletins: DataFrame) -> DataFrame:
             revision["Description"]["Value"].alias("description"),
         )
 
-    history = F.array_distinct(F.transform(concatenated(f"members.{REVISIONS}"), comparable))
+    history = distinct_records(F.transform(concatenated(f"members.{REVISIONS}"), comparable))
     return (
         with_computed(entries_per_cve(bulletins), "history", history)
         .where("cve IS NOT NULL AND size(history) > 0")

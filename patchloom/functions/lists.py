@@ -47,25 +47,35 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def grouped_by(records: str, field: str) -> Column:
-    """Split the list column ``records`` into lists that agree on ``field``, nulls being equal.
+def _groups(records: str, key: str, result: str) -> str:
+    """SQL for a list with a ``result`` for each group, in which ``{members}`` and ``{first}``, its position, are set.
 
-    Records keep their order within a group. The positions are sorted by key and cut where the key changes, which
-    is n log n where filtering the list once per key would be quadratic. The three outer lambdas only name a
-    value, as :func:`let` does.
+    The positions are sorted by key and cut where the key changes, which is n log n where filtering the list once per
+    key would be quadratic. The three outer lambdas only name a value, as :func:`let` does.
     """
-    keys = f"sort_array(transform(items, (item, at) -> struct(item.{field} AS key, at AS at)))"
+    keys = f"sort_array(transform(items, (item, at) -> struct({key} AS key, at AS at)))"
     is_border = "at IN (0, size(sorted)) OR get(sorted, at).key IS DISTINCT FROM get(sorted, at - 1).key"
     members = "transform(sequence(borders[number], next_border - 1), at -> items[sorted[at].at])"
-    return F.expr(f"""
+    result = result.format(members=members, first="sorted[borders[number]].at")
+    return f"""
         transform(array(coalesce({records}, array())), items ->
             transform(array({keys}), sorted ->
                 transform(array(filter(sequence(0, size(sorted)), at -> {is_border})), borders ->
-                    transform(slice(borders, 2, size(sorted)), (next_border, number) -> {members})
+                    transform(slice(borders, 2, size(sorted)), (next_border, number) -> {result})
                 )[0]
             )[0]
         )[0]
-    """)
+    """
+
+
+def grouped_by(records: str, field: str) -> Column:
+    """Split the list column ``records`` into lists that agree on ``field``, nulls being equal, and keep their order."""
+    return F.expr(_groups(records, f"item.{field}", "{members}"))
+
+
+def groups_in_order(records: str, key: str) -> str:
+    """SQL for :func:`grouped_by` with the groups in order of first appearance. ``key`` is an expression of ``item``."""
+    return f"sort_array({_groups(records, key, 'struct({first} AS at, {members} AS own)')}).own"
 
 
 def hash_table(items: Column, key: str = "item") -> Column:
@@ -90,6 +100,11 @@ def hash_table(items: Column, key: str = "item") -> Column:
     return F.call_function("transform", F.array(fill_missing_lists(items)), dealt)[0]
 
 
+def distinct_records(records: Column) -> Column:
+    """A list's distinct records, in no order. ``array_distinct`` compares each with every other, so it gets buckets."""
+    return F.flatten(F.transform(hash_table(records), lambda few: F.array_distinct(few)))
+
+
 def bucket(table: str, key: Column | str) -> Column:
     """The few items of a :func:`hash_table` among which are all that have the ``key``."""
     return F.col(table)[F.pmod(F.hash(key), F.size(table))]

@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patchloom.functions.lists import at_least_one, concatenated, fill_missing_lists, grouped_by, length, product_key
+from patchloom.functions.lists import (
+    at_least_one,
+    concatenated,
+    distinct_records,
+    fill_missing_lists,
+    grouped_by,
+    length,
+    product_key,
+)
 from patchloom.functions.tree import families
 from patchloom.operators.nested import drop_columns, flat_fields, flatten_structs, prefix_columns, unnest
 from patchloom.schema import (
@@ -144,7 +152,7 @@ def distinct_remediation_table(bulletins: DataFrame) -> DataFrame:
     """Each bulletin's remediations per CVE and product, once, regardless of the files they list."""
     document = document_columns(bulletins)
     listed = per_product(concatenated(f"members.{REMEDIATIONS}"), record_shape(bulletins, REMEDIATIONS))
-    table = entries_per_cve(bulletins).select(*document, F.col("cve").alias("CVE"), F.inline(F.array_distinct(listed)))
+    table = entries_per_cve(bulletins).select(*document, F.col("cve").alias("CVE"), F.inline(distinct_records(listed)))
     return prefix_columns(table, f"{REMEDIATIONS}_", spare=document)
 
 

@@ -1,9 +1,12 @@
 """Reports of very wide bulletins, of months without rows, and of archives in many files."""
 
+from time import perf_counter
+
 import pytest
 
 from patchloom.analytics.exposure import product_exposure
 from patchloom.jobs.reports import april_2022_report, monthly_report, report_csv_export
+from patchloom.plans.flat_tables import distinct_remediation_table
 from patchloom.plans.report import build_report, wide_table
 from tests.builders import (
     append_rows,
@@ -34,6 +37,18 @@ def test_each_of_many_products_meets_only_its_own_threat_fix_and_name(spark):
     assert named == {(*row, f"OS {row[0]}"): 1 for row in expected[:-10]}
 
 
+def test_distinct_remediations_take_time_in_proportion_to_the_products(spark):
+    def seconds(count):
+        products = [str(number) for number in range(count)]
+        wide = {"CVE": "A", "Remediations": [fix("FX1", products), fix("FX1", products[::-1]), fix("FX2", ["0"])]}
+        table, start = distinct_remediation_table(frame(spark, "bulletins", [bulletin(1, [wide])])), perf_counter()
+        assert bag(table, "Remediations_ProductID") == {(product,): 1 + (product == "0") for product in products}
+        return perf_counter() - start
+
+    # Comparing every record with every other would take 64 times as long.
+    assert 16 * seconds(4_000) > seconds(32_000)
+
+
 def test_exposure_picks_the_current_copies_once(spark, small_dir):
     assert plan_of(product_exposure(spark, small_dir)).count("ReadSchema") == 2
 

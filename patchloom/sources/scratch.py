@@ -53,6 +53,12 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     return _stored(rows, folder)
 
 
+def store_new(rows: DataFrame, folder: str) -> DataFrame:
+    """As :func:`store`, but for a ``folder`` that does not exist yet. One that does is an error, and stays as it is."""
+    rows.write.parquet(folder)
+    return _stored(rows, folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 

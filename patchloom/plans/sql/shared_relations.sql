@@ -111,6 +111,21 @@ updates AS (
     FROM (SELECT DISTINCT ON (update_id) * FROM vuln_updates)
     WHERE published_at IS NOT NULL
 ),
+entry_states AS (
+    SELECT * EXCLUDE (e), if(change_type = 'withdraw', NULL, {
+        title: e.Title.Value,
+        score: list_max([s.BaseScore FOR s IN e.CVSSScoreSets]),
+        fixes: coalesce(list_sort(list_distinct([r.Description.Value FOR r IN e.Remediations IF r.Type = 2])), [])
+    }) AS state
+    FROM (
+        FROM entries QUALIFY row_number() OVER (PARTITION BY doc_id, cve ORDER BY entry_index DESC) = 1
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (entry), entry AS e FROM updates
+    )
+    WHERE cve IS NOT NULL
+),
+listed_states AS (FROM entry_states WHERE doc_id IS NOT NULL),
+announced_states AS (SELECT * EXCLUDE (doc_id, fetched_at) FROM entry_states WHERE doc_id IS NULL),
 requests AS (
     SELECT *, strftime(make_timestamp(epoch_us(as_of))::DATE - 30, '%Y-%b') AS doc_key FROM report_requests
 )

@@ -4,15 +4,17 @@ import csv
 import json
 import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow
+import pyarrow.dataset
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from patchloom import schema
@@ -130,6 +132,19 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def stored_rows():
+    """Gives a list that gains the number of rows of every Parquet table that is written within the block."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counted(writer, path, **options):
+        write(writer, path, **options)
+        counts.append(pyarrow.dataset.dataset(path).count_rows())
+
+    with patch.object(DataFrameWriter, "parquet", counted):
+        yield counts
+
+
 def run_sql(folder, statement: str) -> pyarrow.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

@@ -1,47 +1,77 @@
-"""Multinomial naive Bayes as a table, so that neither the classes nor the vocabulary have to fit anywhere."""
+"""Multinomial naive Bayes as tables. The vocabulary need not fit anywhere; a number for each class must fit a row."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patchloom.models.training import CONSTANT_TOKEN
-from patchloom.sources.scratch import materialize
+from patchloom.sources.scratch import materialize, store
 
 # What is added to the count of every token in every class.
 SMOOTHING = 0.1
 
 
-def fit_naive_bayes(training: DataFrame) -> DataFrame:
-    """From ``label`` and distinct ``tokens``, a row for each ``token`` and ``label`` that occur together.
+class NaiveBayes(NamedTuple):
+    """A fitted model.
 
-    ``prior`` is the class's log count and ``unseen`` its log-likelihood of a token that it never had. ``gain`` is
-    how much likelier this token is than that, and ``leads`` marks one row of each token.
+    Attributes:
+        classes: Each ``label`` with its ``number``, its log ``prior``, and as ``unseen`` its log-likelihood of a
+            token that it never had.
+        tokens: Each ``token`` with a sparse vector of ``gains``: how much likelier than that it is in each class.
     """
+
+    classes: DataFrame
+    tokens: DataFrame
+
+
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """A vector from sorted pairs of ``number`` and ``gain``. JSON is the one way to make it sparse without Python."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": entries["number"], "values": entries["gain"]}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def fit_naive_bayes(training: DataFrame, folder: str) -> NaiveBayes:
+    """Fit to each row's ``label`` and distinct ``tokens``, save the model in ``folder``, and return it as saved."""
     counts = materialize(training.selectExpr("label", "explode(tokens) AS token").groupBy("label", "token").count())
-    vocabulary = counts.agg(F.count_distinct("token")).scalar()
-    classes = counts.groupBy("label").agg(
-        F.log(F.max(F.when(F.col("token") == CONSTANT_TOKEN, F.col("count")))).alias("prior"),
-        F.sum("count").alias("tokens"),
-    )
-    classes = classes.withColumn("unseen", -F.log(F.col("tokens") / SMOOTHING + vocabulary))
-    leads = F.row_number().over(Window.partitionBy("token").orderBy("label")) == 1
-    return counts.join(materialize(classes), "label").select(
-        "token", "label", "prior", "unseen", F.log1p(F.col("count") / SMOOTHING).alias("gain"), leads.alias("leads")
-    )
-
-
-def predict_naive_bayes(model: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    is_constant, vocabulary = F.col("token") == CONSTANT_TOKEN, counts.agg(F.count_distinct("token")).scalar()
+    totals = counts.groupBy("label").agg(F.max(F.when(is_constant, F.col("count"))), F.sum("count"))
+    listed = totals.toDF("label", "rows", "tokens").agg(F.expr("sort_array(collect_list(struct(*))) AS listed"))
+    unseen = -F.log(F.col("class.tokens") / SMOOTHING + vocabulary)
+    # The token that every row has is part of the prior.
+    prior = F.log("class.rows") + F.log1p(F.col("class.rows") / SMOOTHING) + F.col("unseen")
+    numbered = listed.selectExpr("posexplode(listed) AS (number, class)").withColumn("unseen", unseen)
+    classes = store(numbered.select("number", "class.label", prior.alias("prior"), "unseen"), f"{folder}/classes")
+
+    entry = F.struct("number", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
+    gains = _sparse_vector(classes.count(), F.sort_array(F.collect_list(entry))).alias("gains")
+    tokens = counts.where(~is_constant).join(classes, "label").groupBy("token").agg(gains)
+    return NaiveBayes(classes, store(tokens, f"{folder}/tokens"))
+
+
+def token_evidence(model: NaiveBayes, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each known token of each row, however many classes there are."""
+    return rows.select(*keys, F.explode("tokens").alias("token")).join(model.tokens, "token")
+
+
+def predict_naive_bayes(model: NaiveBayes, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``keys`` of each row with the likeliest label of its ``tokens`` as ``prediction``; ties go to the least.
 
     Tokens that no class had are ignored.
     """
-    evidence = (
-        rows.select(*keys, F.explode("tokens").alias("token"))
-        .join(model, "token")
-        .groupBy(*keys, "label", "prior", "unseen")
-        .agg(F.sum("gain").alias("gain"), F.count_if("leads").alias("leads"))
-    )
-    known_tokens = F.sum("leads").over(Window.partitionBy(*keys))
-    scored = evidence.withColumn("score", F.round(F.col("prior") + F.col("gain") + known_tokens * F.col("unseen"), 9))
-    return scored.groupBy(*keys).agg(F.expr("min(struct(-score, label)).label AS prediction"))
+    no_gains = _sparse_vector(model.classes.count(), F.array().cast("array<struct<number: int, gain: double>>"))
+    evidence = token_evidence(model, rows, keys).unionByName(rows.select(*keys, no_gains.alias("gains")), True)
+    summed = evidence.groupBy(*keys).agg(Summarizer.sum(F.col("gains")).alias("gains"), F.count("token").alias("known"))
+
+    def loss(own: Column, gain: Column) -> Column:
+        return F.struct(-F.round(own["prior"] + gain + F.col("known") * own["unseen"], 9), own["label"].alias("label"))
+
+    classes = model.classes.agg(F.expr("sort_array(collect_list(struct(*)))")).scalar()
+    best = F.array_min(F.zip_with("classes", vector_to_array(F.col("gains")), loss))
+    return summed.withColumn("classes", classes).select(*keys, best["label"].alias("prediction"))

@@ -57,7 +57,7 @@ def classify_weaknesses(bulletins: DataFrame, output_dir: str, held_out_prefix:
     examples = Examples(bulletins, F.col("CWE.ID"), distinct_words(wording()), held_out_prefix)
     unseen = examples.held_out.withColumnRenamed("label", "cwe_id")
     if examples.training_rows:
-        model = store(fit_naive_bayes(examples.training), f"{output_dir}/model")
+        model = fit_naive_bayes(examples.training, f"{output_dir}/model")
         scored = predict_naive_bayes(model, unseen, ["doc_id", "entry_index", "cwe_id"])
         scored = scored.withColumnRenamed("prediction", "predicted_cwe_id")
     else:

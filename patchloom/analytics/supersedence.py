@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchloom.operators.chains import Chains, count_reached, cut_into_chains
 from patchloom.operators.components import connected_components
 from patchloom.operators.cover import greedy_cover
-from patchloom.operators.graph import circle_members, root_paths
+from patchloom.operators.graph import circle_members, reaching_roots
 from patchloom.operators.joins import salted_join
 from patchloom.operators.ordered import with_running_total
+from patchloom.operators.reach import Reach, count_reached, index_reach
 from patchloom.plans.flat_tables import entries
 from patchloom.plans.listings import FIX_FIELDS, fix_records
 from patchloom.schema import REMEDIATION_FIX, REMEDIATIONS
@@ -33,31 +33,22 @@ def _edges(fixes: DataFrame) -> DataFrame:
     return pieces.withColumn("target", F.trim("target")).where("target NOT IN ('', source)")
 
 
-def _chains(fixes: DataFrame) -> Chains:
-    """The chains of all feeds' fixes, the replaced ones included. A node is a feed with a fix id."""
+def _reach(fixes: DataFrame) -> Reach:
+    """What all feeds' fixes replace, the replaced ones included. A node is a feed with a fix id."""
     edges = _edges(fixes).selectExpr(*(f"struct(feed_id, {end} AS fix_id) AS {end}" for end in ("source", "target")))
-    return cut_into_chains(fixes.selectExpr(_NODE).union(edges.select("target")).distinct(), edges)
-
-
-def _empty_paths(fix_ids: DataFrame) -> DataFrame:
-    """The path of no hops from each of the fixes to itself."""
-    return fix_ids.selectExpr("feed_id", "fix_id AS source", "fix_id AS target", "0 AS hops")
+    return index_reach(fixes.selectExpr(_NODE).union(edges.select("target")).distinct(), edges)
 
 
 def final_fixes(bulletins: DataFrame) -> DataFrame:
     """Per fix, the number of fixes that it leads to and that nothing supersedes, and the greatest of them."""
     fixes = _fixes(bulletins)
     edges = _edges(fixes)
-    superseded = edges.select("feed_id", "target")
-    return (
-        root_paths(edges, "feed_id")
-        .unionByName(_empty_paths(fixes.select(*FIX).subtract(superseded)))
-        # Listed without a source too, a fix that circles cut off from every final one still gets its row.
-        .unionByName(superseded, allowMissingColumns=True)
-        .groupBy("feed_id", F.col("target").alias("fix_id"))
-        .agg(F.count("source").alias("final_fixes"), F.expr("max(struct(source, hops)) AS latest"))
-        .selectExpr(*FIX, "final_fixes", "latest.source AS latest_fix_id", "latest.hops")
-    )
+    superseded = edges.select("feed_id", "target").distinct()
+    finals = fixes.select(*FIX).subtract(superseded)
+    finals = finals.selectExpr(*FIX, "1L AS final_fixes", "fix_id AS latest_fix_id", "0 AS hops")
+    # A fix that circles cut off from every final one still gets its row.
+    others = superseded.join(reaching_roots(edges, "feed_id"), superseded.columns, "left")
+    return finals.union(others.selectExpr("feed_id", "target", "zeroifnull(roots)", "source", "hops"))
 
 
 def latest_superseding_fix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +59,9 @@ def latest_superseding_fix(spark: SparkSession, data_dir: str) -> DataFrame:
 def fix_coverage(bulletins: DataFrame) -> DataFrame:
     """Per fix, its own distinct CVEs, the fixes it replaces through any chain, and the distinct CVEs of them all."""
     fixes = _fixes(bulletins, "cve")
-    chains, closes = _chains(fixes), fixes.selectExpr(_NODE, "struct(feed_id, cve) AS element")
-    members = materialize(closes.where("element.cve IS NOT NULL").distinct().join(chains.places, "node"))
-    counted = count_reached(chains, members).join(members.groupBy("node").count(), "node", "left")
+    reach, closes = _reach(fixes), fixes.selectExpr(_NODE, "struct(feed_id, cve) AS element")
+    members = materialize(closes.where("element.cve IS NOT NULL").distinct().join(reach.places, "node"))
+    counted = count_reached(reach, members).join(members.groupBy("node").count(), "node", "left")
     return counted.selectExpr(
         "node.*", "zeroifnull(count) AS direct_cves", "nodes - 1 AS replaced_fixes", "elements AS total_cves"
     )
@@ -127,8 +118,8 @@ def install_plan(bulletins: DataFrame) -> DataFrame:
     """
     fixes = _fixes(bulletins, "cve", "ProductID")
     own = fixes.selectExpr(*FIX, "cve", "explode(ProductID) AS product_id").dropna()
-    chains, members = _chains(fixes), own.selectExpr(_NODE, "struct(feed_id, cve, product_id) AS element")
-    picks = greedy_cover(chains, members.join(chains.places, "node")).select("node.*", "gain")
+    reach, members = _reach(fixes), own.selectExpr(_NODE, "struct(feed_id, cve, product_id) AS element")
+    picks = greedy_cover(reach, members.join(reach.places, "node")).select("node.*", "gain")
     ordered = with_running_total(picks.withColumn("rank", -F.col("gain")), ["feed_id"], ["rank", "fix_id"], "gain")
     totals = materialize(picks.groupBy("feed_id").agg(F.sum("gain").alias("total")))
     progress = ["gain AS newly_covered", "total - running_total AS still_uncovered"]

@@ -5,32 +5,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patchloom.operators.chains import SPOT, Chains, count_reached
-from patchloom.operators.ordered import with_running_least
+from patchloom.operators.blocks import in_blocks, with_blocks
+from patchloom.operators.reach import Reach, count_reached
 from patchloom.sources.scratch import materialize, materialize_measured
 
 
-def _claims(chains: Chains, members: DataFrame) -> DataFrame:
+def _claims(reach: Reach, members: DataFrame) -> DataFrame:
     """Each ``element`` with the ``best`` node that covers it: that of the greatest gain, then the least one."""
-    bidders = chains.reach.join(count_reached(chains, members).where("elements > 0"), "node")
-    timeline = bidders.selectExpr(*SPOT, "struct(-elements AS loss, node) AS bid", "0 AS turn")
-    timeline = timeline.unionByName(members.withColumn("turn", F.lit(1)), allowMissingColumns=True)
-    offered = with_running_least(materialize(timeline), ["chain"], ["place", "turn"], "bid", "best")
-    return offered.where("turn = 1").groupBy("element").agg(F.min("best").alias("best"))
+    bidders = in_blocks(reach.ranges.join(count_reached(reach, members).where("elements > 0"), "node"))
+    bids = materialize(bidders.groupBy("block").agg(F.expr("min(struct(-elements AS loss, node)) AS bid")))
+    return with_blocks(members, reach.levels).join(bids, "block").groupBy("element").agg(F.min("bid").alias("best"))
 
 
-def greedy_cover(chains: Chains, members: DataFrame) -> DataFrame:
+def greedy_cover(reach: Reach, members: DataFrame) -> DataFrame:
     """Keep choosing the node that covers the most uncovered elements; ties go to the least node.
 
-    ``members`` has each node's own elements by ``chain``, ``place`` and ``element``. Returns each chosen ``node``
+    ``members`` has each node's own elements as its ``place`` and an ``element``. Returns each chosen ``node``
     with the ``gain`` in elements that it brought. Sorting by falling gain, then node, gives the order of choice.
 
     A step takes all nodes that outrank every node they overlap. Gains only fall, so nothing that overlaps such a
     node can be chosen before it, and the one-by-one choice would take it too, with the same gain.
     """
-    members, picks = materialize(members.select(*SPOT, "element")), []
+    members, picks = materialize(members.select("place", "element").distinct()), []
     while True:
-        claims = materialize(_claims(chains, members))
+        claims = materialize(_claims(reach, members))
         certain = claims.groupBy("best").agg(F.count("*").alias("gain")).where("gain = -best.loss")
         picks.append(certain.select("best.node", "gain"))
         uncovered = members.join(claims.join(certain, "best", "left_anti"), "element", "left_semi")

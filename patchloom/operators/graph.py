@@ -7,13 +7,19 @@ a lost executor costs at most one step.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchloom.operators.chains import cut_into_chains
+from patchloom.operators.reach import index_reach
 from patchloom.sources.scratch import LoopState, materialize, materialize_measured
 
 
+def _set_key(member: str) -> Column:
+    """Aggregate: 120 bits that stand for a set of distinct members, and that are combined without gathering these."""
+    halves = (f"bit_xor(bigint(conv(substring(md5(string({member})), {start}, 15), 16, 10)))" for start in (1, 17))
+    return F.array(*map(F.expr, halves))
+
+
 def _extended(heads: DataFrame, tails: DataFrame, scope: str) -> DataFrame:
     """The paths made of one of ``heads`` followed by one of ``tails``."""
     first = heads.selectExpr(scope, "source", "target AS via", "hops AS earlier")
@@ -81,12 +87,27 @@ def root_paths(edges: DataFrame, scope: str) -> DataFrame:
     return paths.where("hops > 0").drop("fresh")
 
 
+def reaching_roots(edges: DataFrame, scope: str) -> DataFrame:
+    """Each ``target`` below a root: how many ``roots`` reach it, the greatest as ``source``, and its fewest ``hops``.
+
+    Roots with the same successors reach the same nodes in as many hops, so the greatest of them travels for all.
+    """
+    edges = materialize(edges.where("source <> target").select(scope, "source", "target").distinct())
+    origin, entered = [scope, "source"], edges.selectExpr(scope, "target AS source")
+    successors = edges.join(entered, origin, "left_anti").groupBy(*origin).agg(_set_key("target").alias("successors"))
+    shared = successors.groupBy(scope, "successors").agg(F.max("source").alias("source"), F.count("*").alias("roots"))
+    shared = materialize(shared.drop("successors"))
+    travelled = materialize(edges.join(entered.union(shared.select(*origin)), origin, "left_semi"))
+    reached = root_paths(travelled, scope).join(shared, origin).groupBy(scope, "target")
+    tallied = reached.agg(F.sum("roots").alias("roots"), F.expr("max(struct(source, hops)) AS greatest"))
+    return tallied.select(scope, "target", "roots", "greatest.*")
+
+
 def _core_components(core: DataFrame, scope: str) -> DataFrame:
     """Each ``node`` with the least one that reaches exactly what it does. Each of two such nodes reaches the other."""
     edges = core.selectExpr(*(f"struct({scope}, {end} AS node) AS {end}" for end in ("source", "target")))
     nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    reached = F.sha2(F.to_json(F.array_sort(F.collect_list(F.struct("chain", "place")))), 256)
-    labelled = materialize(cut_into_chains(nodes, edges).reach.groupBy("node").agg(reached.alias("reached")))
+    labelled = materialize(index_reach(nodes, edges).ranges.groupBy("node").agg(_set_key("place").alias("reached")))
     least = labelled.groupBy("reached").agg(F.min("node.node").alias("component"))
     return labelled.join(materialize(least), "reached").where("node.node <> component").select("node.*", "component")
 

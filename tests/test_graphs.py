@@ -6,14 +6,15 @@ from random import Random
 
 import pytest
 
-from patchloom.analytics.supersedence import fix_coverage
-from patchloom.operators.chains import Chains, count_reached, cut_into_chains
+from patchloom.analytics.supersedence import final_fixes, fix_coverage, install_plan
+from patchloom.operators.blocks import in_blocks, with_blocks
 from patchloom.operators.components import connected_components
 from patchloom.operators.cover import greedy_cover
-from patchloom.operators.graph import circle_members, root_paths
+from patchloom.operators.graph import circle_members, reaching_roots, root_paths
+from patchloom.operators.reach import count_reached, index_reach
 from patchloom.sources.scratch import materialize
 from tests.brute_force import distances_from, greedy_picks, sets_of
-from tests.builders import bag, bulletin, fix, frame
+from tests.builders import bag, bulletin, fix, frame, stored_rows
 
 
 def graph_shapes():
@@ -29,6 +30,8 @@ def graph_shapes():
         "linked circles": [(0, 1), (1, 0), (1, 2), (2, 3), (3, 4), (4, 5), (5, 3), (5, 6)],
         "tangle": [(random.randrange(25), random.randrange(25)) for _ in range(45)],
         "sparse": [(random.randrange(90), random.randrange(90)) for _ in range(70)],
+        "comb": [*pairwise(range(25)), *((node, 60 - node) for node in range(25)), *((node, 70) for node in (38, 50))],
+        "circle of trees": [(30, 31), (31, 32), (32, 30), *((30 + at % 3, at) for at in range(6)), (0, 23), (0, 46)],
     }
 
 
@@ -46,33 +49,33 @@ def graphs(spark):
 
 def indexed(edges):
     edges = edges.selectExpr(*(f"struct(shape, {end} AS id) AS {end}" for end in ("source", "target")))
-    return cut_into_chains(edges.selectExpr("explode(array(source, target)) AS node").distinct(), edges)
+    return index_reach(edges.selectExpr("explode(array(source, target)) AS node").distinct(), edges)
 
 
 @pytest.fixture(scope="module")
 def covering(graphs):
-    """The shapes' chains, an element for most nodes, and each node's reach by breadth-first search."""
+    """The shapes' index, an element for most nodes, and each node's reach by breadth-first search."""
     edges, hops = graphs
-    chains = indexed(edges)
-    members = chains.places.where("node.id % 5 > 0").selectExpr("*", "struct(node.shape, node.id % 23) AS element")
+    reach = indexed(edges)
+    members = reach.places.where("node.id % 5 > 0").selectExpr("*", "struct(node.shape, node.id % 23) AS element")
     own = [(shape, node, node) for shape, pairs in graph_shapes().items() for pair in pairs for node in pair]
-    return chains, materialize(members), sets_of(((shape, start), end) for shape, start, end in [*own, *hops])
+    return reach, materialize(members), sets_of(((shape, start), end) for shape, start, end in [*own, *hops])
 
 
 def elements_of(nodes):
     return {node % 23 for node in nodes if node % 5}
 
 
-def test_chains_count_what_breadth_first_search_reaches(covering):
-    chains, members, reached = covering
+def test_ranges_count_what_breadth_first_search_reaches(covering):
+    reach, members, reached = covering
     expected = Counter((*node, len(nodes), len(elements_of(nodes))) for node, nodes in reached.items())
-    assert bag(count_reached(chains, members), "node.*", "nodes", "elements") == expected
+    assert bag(count_reached(reach, members), "node.*", "nodes", "elements") == expected
 
 
 def test_greedy_cover_of_reached_elements_chooses_as_the_sequential_algorithm_does(covering):
-    chains, members, reached = covering
+    reach, members, reached = covering
     picks = greedy_picks({node: {(node[0], item) for item in elements_of(nodes)} for node, nodes in reached.items()})
-    assert bag(greedy_cover(chains, members), "node.*", "gain") == Counter((*node, gain) for node, gain, _ in picks)
+    assert bag(greedy_cover(reach, members), "node.*", "gain") == Counter((*node, gain) for node, gain, _ in picks)
 
 
 def test_root_paths_are_the_paths_from_unreached_nodes(graphs):
@@ -82,6 +85,20 @@ def test_root_paths_are_the_paths_from_unreached_nodes(graphs):
     assert bag(root_paths(edges, "shape")) == expected
 
 
+def test_roots_that_travel_together_are_counted_one_by_one(graphs):
+    edges, hops = graphs
+    reached = {(shape, end) for shape, _, end in hops}
+    roots = sets_of(((key[0], key[2]), (key[1], count)) for key, count in hops.items() if key[:2] not in reached)
+    assert bag(reaching_roots(edges, "shape")) == Counter((*node, len(own), *max(own)) for node, own in roots.items())
+
+
+def test_a_range_and_a_point_share_one_block_if_it_lies_there_and_else_none(spark):
+    ranges = spark.range(1, 20).selectExpr("id AS place", "explode(sequence(id + 1, 20)) AS stop")
+    points = with_blocks(spark.range(22).toDF("place"), 5).selectExpr("block", "place AS point")
+    expected = Counter((place, stop, point) for place, stop in ranges.collect() for point in range(place, stop))
+    assert bag(in_blocks(ranges).join(points, "block").drop("block")) == expected
+
+
 def test_circles_are_the_nodes_that_reach_one_another(graphs):
     edges, hops = graphs
     partners = sets_of(((shape, start), end) for shape, start, end in hops if (shape, end, start) in hops)
@@ -110,10 +127,10 @@ def test_greedy_cover_chooses_as_the_sequential_algorithm_does(spark):
     }
     rows = [(scope, *pair) for scope, pairs in scopes.items() for pair in pairs]
     members = materialize(spark.createDataFrame(rows, ["scope", "name", "item"])).selectExpr(
-        "struct(scope, name) AS node", "node AS chain", "0 AS place", "struct(scope, item) AS element"
+        "struct(scope, name) AS node", "struct(scope, item) AS element"
     )
-    unlinked = members.drop("element").distinct()
-    picks = greedy_cover(Chains(unlinked, unlinked), members).select("node.*", "gain")
+    unlinked = index_reach(members.select("node").distinct(), members.selectExpr("node AS source", "node AS target"))
+    picks = greedy_cover(unlinked, members.join(unlinked.places, "node")).select("node.*", "gain")
     expected = [(scope, *pick[:2]) for scope, pairs in scopes.items() for pick in greedy_picks(sets_of(pairs))]
     assert bag(picks) == Counter(expected)
 
@@ -126,3 +143,30 @@ def test_coverage_of_many_roots_above_a_long_chain(spark):
     coverage = fix_coverage(frame(spark, "bulletins", [bulletin(1, entries)]))
     replaced = [*range(count), *[count] * count]
     assert bag(coverage) == Counter((1, name, 1, older, older + 1) for (name, _), older in zip(links, replaced))
+
+
+def fixes_of(spark, links):
+    entries = [{"CVE": cve, "Remediations": [fix(name, supersedes=older)]} for name, older, cve in links]
+    return frame(spark, "bulletins", [bulletin(1, entries)])
+
+
+def test_a_chain_with_a_side_branch_at_every_fix_stores_a_few_rows_for_each(spark):
+    count = 500
+    links = [(f"roll{at}", f"{'zap' if at % 2 else 'hot'}{at},roll{max(0, at - 1)}", f"C{at}") for at in range(count)]
+    links += [(f"{'zap' if at % 2 else 'hot'}{at}", None, f"C{at + 1}") for at in range(count)]
+    with stored_rows() as stored:
+        coverage, plan = fix_coverage(fixes_of(spark, links)), install_plan(fixes_of(spark, links))
+    expected = [(1, 2 * at + 1, at + 2) for at in range(count)] + [(1, 0, 1)] * count
+    assert bag(coverage) == Counter((1, name, *counts) for (name, *_), counts in zip(links, expected))
+    assert plan.collect() == [(1, 1, f"roll{count - 1}", count + 1, 0)] and max(stored) < 5 * len(links)
+
+
+def test_many_final_fixes_above_a_chain_store_a_few_rows_for_each(spark):
+    count = 200
+    links = [(f"link{at}", f"link{max(0, at - 1)}", None) for at in range(count)]
+    links += [(f"root{at}", f"link{count - 1}", None) for at in range(count)]
+    with stored_rows() as stored:
+        found = final_fixes(fixes_of(spark, links))
+    expected = [(count, "root99", count - at) for at in range(count)] + [(1, f"root{at}", 0) for at in range(count)]
+    assert bag(found) == Counter((1, name, *own) for (name, *_), own in zip(links, expected))
+    assert max(stored) < 2 * len(links)

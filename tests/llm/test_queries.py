@@ -16,7 +16,7 @@ from patchloom.llm.documents import load_table
 from patchloom.llm.equivalent_sql import corpus_sql
 from patchloom.sources.scratch import materialize
 from tests.builders import bag
-from tests.llm.corpora import odd_rows, table, words_of
+from tests.llm.corpora import odd_rows, table, with_clashing_columns, words_of
 
 
 def beside(result, data_dir, name):
@@ -25,7 +25,14 @@ def beside(result, data_dir, name):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.archive_pages, queries.repeated_passages, queries.near_duplicate_groups, queries.nearest_embeddings],
+    [
+        queries.archive_pages,
+        queries.repeated_passages,
+        queries.near_duplicate_groups,
+        queries.nearest_embeddings,
+        queries.manifest_drill,
+        queries.top_collocations,
+    ],
 )
 def test_a_query_equals_its_sql(spark, medium_dir, query):
     database = duckdb.connect()
@@ -36,6 +43,18 @@ def test_a_query_equals_its_sql(spark, medium_dir, query):
     assert bag(result) == Counter(expected.fetchall())
 
 
+def test_approximate_neighbours_are_nearly_all_the_true_ones(spark, large_dir):
+    vectors = pd.read_parquet(f"{large_dir}/embeddings.parquet").set_index("vec_id").embedding
+    points, found = np.stack(vectors).astype(float), queries.approximate_neighbours(spark, large_dir).toPandas()
+    assert sorted(found.query_id) == sorted(vectors.index[vectors.index % 100 == 0].repeat(10))
+    true = 0
+    for query_id, hits in found.sort_values("rank").groupby("query_id"):
+        distances = pd.Series(np.linalg.norm(points - vectors[query_id], axis=1), vectors.index).drop(query_id)
+        assert hits.score.tolist() == pytest.approx(sorted(distances[hits.vec_id]), rel=1e-14)
+        true += hits.vec_id.isin(distances.nsmallest(10).index).sum()
+    assert true >= 0.9 * len(found)
+
+
 def test_pieces_have_the_checksums_of_the_librarys_ids(spark, small_dir):
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
     pieces = beside(queries.packed_pieces(spark, small_dir), small_dir, "documents")
@@ -64,6 +83,22 @@ def test_held_out_languages(spark, medium_dir):
     assert (held_out.lang_pred == held_out.lang).mean() >= 0.95
 
 
+@pytest.mark.parametrize(
+    "query, name, column, wrong, fold, folds",
+    [
+        (queries.document_quality, "labels", "quality", 0, 0, 5),
+        (queries.document_languages, "documents", "lang", "xx", 2, 4),
+    ],
+)
+def test_held_out_labels_are_never_learnt(spark, small_dir, tmp_path, query, name, column, wrong, fold, folds):
+    for own in ("documents", "labels"):
+        rows = pd.read_parquet(f"{small_dir}/{own}.parquet")
+        if own == name:
+            rows.loc[[zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in rows.doc_id], column] = wrong
+        rows.to_parquet(tmp_path / f"{own}.parquet")
+    assert bag(query(spark, str(tmp_path))) == bag(query(spark, small_dir))
+
+
 def test_licence_lines_and_nothing_else_are_found(spark, medium_dir):
     marks = {"Apache": "Apache", "BY-NC": "CC-BY-NC", "GNU": "GPL", "MIT License": "MIT", "rights res": "proprietary"}
     for row in beside(queries.document_licences(spark, medium_dir), medium_dir, "documents").itertuples():
@@ -94,6 +129,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, medium_dir):
     assert sorted(kept[3].values()) == [(at, text, len(text), 7) for at, text in ((0, one), (1, texts[1]), (5, three))]
 
 
+def test_the_stages_pass_on_columns_of_any_name(spark, small_dir):
+    docs = with_clashing_columns(load_table(spark, small_dir, "documents"))
+    docs = docs.selectExpr("*", "'a' AS predicted", "'b' AS n_words", "'c' AS contaminated", "'d' AS has_words")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = materialize(stage(spark, docs, small_dir))
+        assert kept.dtypes == docs.dtypes and kept.first()[-4:] == tuple("abcd")
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["no documents", "odd documents"])
 def test_the_pipeline_runs_without_labels_and_items(spark, tmp_path, rows):
     table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

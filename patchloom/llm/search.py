@@ -9,47 +9,44 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patchloom.llm.vectors import as_matrix, finite_embeddings
 from patchloom.operators.ranking import top_rows
 from patchloom.sources.scratch import materialize
 
 _PIVOT_SAMPLE = 1024
+# A pivot farther out would leave too few digits to tell ordinary vectors apart.
+_FARTHEST_PIVOT = 2**31
 # Bounds are loosened by this share, which is far more than single precision can be off.
 _SLACK = 1e-5
 # Each type with a product of norms below which it holds every partial sum of an integer inner product exactly.
-_EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52, np.int64: np.inf}
+_EXACT_BELOW = {np.float32: 2**23, np.float64: 2**52, np.int64: 2**62}
+# Scores are cut off here, which is far enough beyond a long to show that they do not fit one.
+_WIDEST_SCORE = 2**64
 _FIRST_BATCH = 32
-_NO_FLOOR = np.iinfo(np.int64).min
-_HITS = "query_id long, vec_id long, score long"
+_NO_FLOOR = -np.inf
+_HITS = "query_id long, vec_id long, score decimal(20, 0)"
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Each ``vec_id`` with its ``embedding`` as the integer ``vector`` of ``floor(scale * x)``.
 
-    Left out are rows with a null id or vector, with a null or non-finite component, or with a scaled length of
-    2^31 or more, whose scores would not fit in a long.
+    Left out are rows with a null id or vector, or with a null or non-finite component. The integers are kept as
+    doubles, which hold them exactly at any size. A component that leaves the range of a double when scaled raises.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
-
-
-def _matrix(lists: pa.Array | pa.ChunkedArray, min_width: int = 0) -> np.ndarray:
-    """Lists as the rows of a matrix, filled up with zeros."""
-    lengths, values = pc.list_value_length(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    matrix = np.zeros((len(lists), lengths.max(initial=min_width)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+    too_large = "raise_error('a scaled component is beyond the range of a double')"
+    rounding = f"CASE WHEN abs(x) < 1e18 THEN double(floor(x)) WHEN abs(x) < double('inf') THEN x ELSE {too_large} END"
+    vector = f"transform(transform(embedding, x -> double(x) * {scale}), x -> {rounding})"
+    return finite_embeddings(embeddings).selectExpr("vec_id", f"{vector} AS vector")
 
 
 def _choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     """From the origin on, each pivot is the vector of a bounded sample that lies farthest from those before it."""
     sample = vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(_PIVOT_SAMPLE)
-    points = _matrix(sample.toArrow()["vector"]).astype(float)
+    points = as_matrix(sample.toArrow()["vector"])
+    points = points[np.abs(points).max(axis=1, initial=0) < _FARTHEST_PIVOT]
     pivots, gaps = [np.zeros(points.shape[1])], np.linalg.norm(points, axis=1)
     while len(pivots) < count and gaps.any():
         pivots.append(points[gaps.argmax()])
@@ -65,7 +62,7 @@ def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def distances(lists: pa.Array) -> pa.Array:
-        points = _matrix(lists, pivots.shape[1]).astype(float)
+        points = as_matrix(lists, pivots.shape[1])
         padded = np.pad(pivots, [(0, 0), (0, points.shape[1] - pivots.shape[1])])
         table = np.stack([np.linalg.norm(points - pivot, axis=1) for pivot in padded], axis=1)
         return pa.ListArray.from_arrays(np.arange(0, table.size + 1, len(pivots)), table.ravel())
@@ -77,7 +74,8 @@ def _pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 def _ceilings(squares: np.ndarray, gaps: np.ndarray, extent: np.ndarray) -> np.ndarray:
     """The highest inner products of vectors that lie ``gaps`` apart or more, by the sum of their squared norms."""
-    return (squares * (1 + _SLACK) - np.maximum(0, gaps - _SLACK * extent) ** 2) / 2
+    ceilings = (squares * (1 + _SLACK) - np.maximum(0, gaps - _SLACK * extent) ** 2) / 2
+    return np.where(np.isfinite(ceilings), ceilings, np.inf)
 
 
 class Cells(NamedTuple):
@@ -111,7 +109,7 @@ def _visits(queries: DataFrame, cells: Cells) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def reached(distances: pa.Array, floors: pa.Array) -> pa.Array:
-        marks = cells.within_reach(_matrix(distances), floors.fill_null(_NO_FLOOR).to_numpy())
+        marks = cells.within_reach(as_matrix(distances), floors.fill_null(_NO_FLOOR).to_numpy())
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(marks.sum(axis=1))), marks.nonzero()[1].astype(np.int32))
 
     routed = materialize(queries.withColumn("cell", reached("distances", "floor")))
@@ -127,41 +125,61 @@ def _of_cell(numbers: np.ndarray) -> Column:
     return F.lit(numbers.astype(int).tolist())[F.col("cell")]
 
 
+def _single(distances: np.ndarray) -> np.ndarray:
+    """Distances in single precision. Cutting off those that it cannot hold only narrows the gaps between them."""
+    return np.ascontiguousarray(np.minimum(distances, 1e38), np.float32)
+
+
+def _wide_score(one: np.ndarray, other: np.ndarray) -> int:
+    return max(-_WIDEST_SCORE, min(sum(int(x) * int(y) for x, y in zip(one, other)), _WIDEST_SCORE))
+
+
 class PivotBlock:
     """A block of candidates with their rows of the pivot table. Scores are computed in the fastest exact type."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray):
         self._ids, self._vectors = ids, {kind: vectors.astype(kind, copy=False) for kind in _EXACT_BELOW}
         self._squares = np.square(vectors, dtype=float).sum(axis=1)
-        self._distances = np.ascontiguousarray(distances.T, np.float32)
-        self._farthest, self._longest = distances.max(), np.sqrt(self._squares.max())
+        self._lengths = np.sqrt(self._squares).clip(1)
+        self._distances, self._extents = _single(distances.T), distances.max(axis=1)
+
+    def _scores(self, batch: np.ndarray, query: np.ndarray, length: float) -> np.ndarray:
+        """Exact scores. Only the pairs whose partial sums could overflow a long are left to Python's integers."""
+        sizes = self._lengths[batch] * length
+        largest = sizes.max()
+        kind = next((kind for kind, limit in _EXACT_BELOW.items() if largest < limit), None)
+        if kind:
+            return (self._vectors[kind].take(batch, axis=0) @ query.astype(kind)).astype(np.int64)
+        scores, is_wide = np.empty(len(batch), object), sizes >= _EXACT_BELOW[np.int64]
+        scores[is_wide] = [_wide_score(vector, query) for vector in self._vectors[np.float64][batch[is_wide]]]
+        if not is_wide.all():
+            scores[~is_wide] = self._scores(batch[~is_wide], query, length).tolist()
+        return scores
 
     def search(
-        self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor: int = _NO_FLOOR
+        self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor: float = _NO_FLOOR
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """Ids and scores of the best ``k`` that reach ``floor``, and how many scores it took to find them.
 
         Candidates are scored in order of their bounds, until no bound left can even tie with the k-th score.
         """
-        square, differences = np.square(query, dtype=float).sum(), self._distances - np.float32(distances[:, None])
+        square, differences = np.square(query, dtype=float).sum(), self._distances - _single(distances[:, None])
         gaps = np.abs(differences, out=differences).max(axis=0).astype(float)
-        ceilings = _ceilings(self._squares + square, gaps, self._farthest + distances.max())
+        ceilings = _ceilings(self._squares + square, gaps, self._extents + distances.max())
         waiting = np.flatnonzero((ceilings >= floor) & (self._ids != query_id))
         waiting = waiting[np.argsort(-ceilings[waiting])]
-        kind = next(kind for kind, limit in _EXACT_BELOW.items() if self._longest * np.sqrt(square) < limit)
-        vectors = self._vectors[kind]
-        query = query[: vectors.shape[1]].astype(kind)
+        query, length = query[: self._vectors[np.float64].shape[1]], max(1, np.sqrt(square))
         ids, scores, scored = np.empty(0, np.int64), np.empty(0, np.int64), 0
         while len(waiting):
             batch = waiting[: _FIRST_BATCH + 2 * scored]
             waiting, scored = waiting[len(batch) :], scored + len(batch)
-            found = (vectors.take(batch, axis=0) @ query).astype(np.int64)
-            if (good := found >= floor).any():
+            found = self._scores(batch, query, length)
+            if (good := found.astype(float) >= floor).any():
                 ids, scores = np.append(ids, self._ids[batch[good]]), np.append(scores, found[good])
                 best = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[best], scores[best]
                 if len(best) == k:
-                    floor = scores[-1]
+                    floor = float(scores[-1])
                     waiting = waiting[ceilings[waiting] >= floor]
         return ids, scores, scored
 
@@ -170,15 +188,17 @@ def _search_blocks(candidates: DataFrame, queries: DataFrame, groups: np.ndarray
     """The hits of the queries in their ``block``, which is copied once for each of its cell's ``groups`` of them."""
 
     def search(block: pa.Table, group: pa.Table) -> pa.Table:
-        hits = [np.empty((3, 0), np.int64)]
+        hits = []
         if len(block) and len(group):
-            vectors = _matrix(block["vector"])
-            index = PivotBlock(block["vec_id"].to_numpy(), vectors, _matrix(block["distances"]))
-            asked = group["vec_id"].to_numpy(), _matrix(group["vector"], vectors.shape[1]), _matrix(group["distances"])
-            for query_id, query, distances, floor in zip(*asked, group["floor"].fill_null(_NO_FLOOR).to_numpy()):
-                ids, scores, _ = index.search(query_id, query, distances, k, floor)
-                hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.concatenate(hits, axis=1)), names=["query_id", "vec_id", "score"])
+            vectors, floors = as_matrix(block["vector"]), group["floor"].fill_null(_NO_FLOOR).to_numpy()
+            asked = as_matrix(group["vector"], vectors.shape[1]), as_matrix(group["distances"]), floors
+            with np.errstate(over="ignore", invalid="ignore"):
+                index = PivotBlock(block["vec_id"].to_numpy(), vectors, as_matrix(block["distances"]))
+                for query_id, query, distances, floor in zip(group["vec_id"].to_pylist(), *asked):
+                    ids, scores, _ = index.search(query_id, query, distances, k, floor)
+                    hits += [(query_id, *hit) for hit in zip(ids.tolist(), scores.tolist())]
+        hit = pa.struct({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.decimal128(20)})
+        return pa.Table.from_struct_array(pa.array(hits, hit))
 
     ways = _of_cell(groups)
     copies = candidates.where(ways > 0).withColumn("group", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -197,7 +217,9 @@ def top_inner_products(
     come from a sample of 1,024 rows; their choice changes the work but not the result.
 
     Ties go to the smaller id, and a query never finds its own id. A shorter vector counts as filled up with zeros.
-    Every row is a candidate, also a repeated one, and queries that share an id share one ranking.
+    Every row is a candidate, also a repeated one, and queries that share an id share one ranking. Vectors of any
+    length take part, and only a score that is returned must fit a long; one that does not raises an error. An empty
+    table of candidates or of queries gives no rows.
     """
     chosen = _choose_pivots(vectors, pivots)
     table = _pivot_table(vectors, chosen)
@@ -207,10 +229,10 @@ def top_inner_products(
     home = (first + F.pmod("lot", ways)).cast("int")
     candidates, asking = table.withColumn("block", home), _pivot_table(queries, chosen).withColumn("home", home)
 
-    at_home = asking.withColumns({"block": F.col("home"), "floor": F.lit(None).cast("long")})
+    at_home = asking.withColumns({"block": F.col("home"), "floor": F.lit(None).cast("double")})
     home_groups = np.ceil(_rows_per_cell(asking, len(chosen)) / blocks / block_rows)
     near = materialize(_search_blocks(candidates, at_home, home_groups, k))
-    floor = F.when(F.count("*") >= k, F.min("score"))
+    floor = F.when(F.count("*") >= k, F.min("score").cast("double"))
     floors = near.groupBy(F.col("query_id").alias("vec_id")).agg(floor.alias("floor"))
 
     visits = _visits(asking.join(floors, "vec_id", "left"), cells)
@@ -218,4 +240,6 @@ def top_inner_products(
     visiting_groups = np.ceil(_rows_per_cell(visits, len(chosen)) / block_rows)
     hits = near.union(_search_blocks(candidates, elsewhere, visiting_groups, k))
     ranked = top_rows(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    too_wide = F.format_string("the score of vector %d for query %d does not fit a long", "vec_id", "query_id")
+    score = F.coalesce(F.col("score").try_cast("long"), F.raise_error(too_wide))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))

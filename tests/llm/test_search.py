@@ -17,7 +17,7 @@ def brute_force(rows, k):
     usable = [
         (vec_id, [math.floor(256 * x) for x in vector])
         for vec_id, vector in rows
-        if vec_id is not None and vector is not None and all(x is not None and abs(x) < 1e6 for x in vector)
+        if vec_id is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector)
     ]
     hits = defaultdict(list)
     for query_id, query in usable:
@@ -38,7 +38,7 @@ def test_equals_brute_force(spark, settings):
     centres = random.normal(size=(6, 8))
     vectors = [(centres[n % 6] + random.normal(size=8) / 10) * random.choice([0.01, 1, 30]) for n in range(240)]
     rows = list(enumerate(vector.tolist() for vector in vectors + [centres[0] * 31] * 120))
-    rows += [(400, None), (405, [1.0, None]), (410, [math.nan] * 8), (415, [math.inf] * 8), (420, [1e30] * 8)]
+    rows += [(400, None), (405, [1.0, None]), (410, [math.nan] * 8), (415, [math.inf] * 8)]
     rows += [(425, []), (430, [0.0] * 8), (-435, [9.0]), (440, [5e5] * 11), (None, [99.0] * 8), rows[5], rows[7]]
     rows += [rows[8]] * 100
     assert searched(spark, rows, **settings) == Counter(brute_force(rows, settings["k"]))
@@ -49,6 +49,20 @@ def test_fewer_candidates_than_k(spark, rows):
     assert searched(spark, rows) == Counter(brute_force(rows, 5))
 
 
+def test_long_vectors_take_part_as_long_as_the_returned_scores_fit(spark):
+    rows = [(0, [1.0, 0.5]), (1, [1e7, 0.0]), (2, [0.5, 1.0]), (3, [1.0, 1.0]), (50, [0.0, 1e7]), (4, [-1e30, -1e30])]
+    rows += [(55, [1.0, 0.0, 3e38, 3e38]), (6, [2.0, 0.0, 3e38, -3e38]), (7, [3.0, 0.0, 0.0, 0.0, 1e200]), (60, [0.0])]
+    found = searched(spark, rows, k=3, block_rows=4)
+    assert found == Counter(brute_force(rows, 3))
+    assert (0, 1, 1, 655_360_000_000) in found and (55, 3, 6, 2 * 256**2) in found
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_returned_score_beyond_a_long_raises(spark, sign):
+    with pytest.raises(Exception, match="vector 1 for query 0 does not fit a long"):
+        searched(spark, [(0, [2e7]), (1, [sign * 2e7])])
+
+
 def test_pivots_spare_most_scores_of_clustered_vectors():
     random = np.random.default_rng(5)
     centres = random.integers(-1000, 1000, (20, 16))

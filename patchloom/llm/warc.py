@@ -5,8 +5,10 @@ import gzip
 import hashlib
 import io
 import math
+import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import islice
 from string import punctuation
@@ -26,6 +28,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:blank"
 _HEADER_BYTES = 512
 _BATCH_RECORDS = 256
+# What a write leaves in its folder until every archive has its name.
+_UNFINISHED = re.compile(r"_temporary|part-.*\.txt")
+_RENAMING_THREADS = 32
 _RECORDS = (
     "file string, record_type string, record_id string, page_id long, url string, date string, "
     "payload_digest string, refers_to_record string, payload binary"
@@ -53,7 +58,8 @@ def resolve_revisits(captures: DataFrame, min_bytes: int = 1000, archive_bytes:
 
     A null payload is empty, and a null id or URL ranks lowest. Each of several equal rows is a capture of its
     own, numbered in ``copy``. Other columns are not returned. Records from archives that already hold revisits
-    must pass through :func:`restore_captures` first.
+    must pass through :func:`restore_captures` first. A very long payload is one record, even if it overfills its
+    archive. An empty table gives no records.
     """
     keyed = (
         captures.select(F.col("page_id").cast("long"), "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
@@ -128,7 +134,7 @@ def write_archives(
 
     Every record is a gzip member of its own, with fresh headers: id, date (now, unless ``captured_at`` is given),
     lengths, digests, and the page id in ``WARC-Page-ID``. What a URI may not hold is percent-encoded, and a null
-    or empty URL becomes ``about:blank``.
+    or empty URL becomes ``about:blank``. The marker ``_SUCCESS`` is written last.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -142,10 +148,13 @@ def write_archives(
     def members(rows: pa.Array) -> pa.Array:
         return pa.array([member(row.as_py()) for row in rows], pa.binary())
 
-    records.select(members(F.struct("*")).cast("string")).write.text(folder, lineSep="\0")
-    for name in files.children(records.sparkSession, folder):
-        if name.endswith(".txt"):
-            files.rename(records.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    writer = records.select(members(F.struct("*")).cast("string")).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).text(folder, lineSep="\0")
+    spark = records.sparkSession
+    parts = [f"{folder}/{name}" for name in files.children(spark, folder) if _UNFINISHED.fullmatch(name)]
+    with ThreadPoolExecutor(_RENAMING_THREADS) as pool:
+        list(pool.map(lambda part: files.rename(spark, part, f"{part.removesuffix('.txt')}.warc.gz"), parts))
+    files.touch(spark, f"{folder}/_SUCCESS")
 
 
 def _split_records(name: str, content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -191,8 +200,11 @@ def _parsed(name: str, fields: dict[str, str], block: bytes) -> dict:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of the archives in ``folder``, with a response's ``payload`` as stored.
 
-    A task holds one archive as it is on disk and unpacks it record by record. A damaged archive fails the job.
+    A task holds one archive as it is on disk and unpacks it record by record. A damaged archive fails the job,
+    and a folder whose writing was stopped is refused.
     """
+    if any(map(_UNFINISHED.fullmatch, files.children(spark, folder))):
+        raise ValueError(f"the archives in {folder} were not written to the end")
     arrow_records = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

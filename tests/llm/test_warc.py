@@ -6,11 +6,13 @@ import hashlib
 import zlib
 from collections import Counter
 from datetime import UTC, datetime
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException, SparkRuntimeException
 
 from patchloom.llm.warc import index_records, read_archives, resolve_revisits, restore_captures, write_archives
+from patchloom.sources import files
 from tests.llm.corpora import table
 
 CAPTURES = "page_id long, url string, payload binary"
@@ -107,6 +109,36 @@ def test_a_damaged_archive_fails(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_random_captures_equal_a_plain_resolution(spark, tmp_path):
+    random = Random(3)
+    payloads = [random.randbytes(random.randrange(995, 1005)) for _ in range(60)]
+    rows = [(page, "a:", random.choice(payloads)) for page in random.sample(range(10_000), 300)]
+    write_archives(resolve_revisits(table(spark, rows, CAPTURES)), f"{tmp_path}/all")
+    expected = Counter()
+    for page, _, payload in rows:
+        last = max(other for other, _, same in rows if same == payload)
+        original = last if len(payload) >= 1000 and last != page else None
+        expected[page, len(payload), hashlib.sha1(payload).hexdigest(), original] += 1
+    assert listed(spark, tmp_path / "all") == expected and (tmp_path / "all/_SUCCESS").exists()
+
+
+def test_a_stopped_write_is_neither_marked_nor_read_as_whole(spark, tmp_path, monkeypatch):
+    rename = files.rename
+
+    def failing_once(session, path, new_path):
+        if "part-00000" in path:
+            raise OSError("stopped")
+        rename(session, path, new_path)
+
+    monkeypatch.setattr(files, "rename", failing_once)
+    records = resolve_revisits(table(spark, [(page, "a:", SMALL) for page in range(50)], CAPTURES))
+    with pytest.raises(OSError, match="stopped"):
+        write_archives(records, f"{tmp_path}/part")
+    assert not (tmp_path / "part/_SUCCESS").exists()
+    with pytest.raises(ValueError, match="not written to the end"):
+        read_archives(spark, f"{tmp_path}/part")
+
+
 def test_no_captures(spark, tmp_path):
     write_archives(resolve_revisits(table(spark, [], CAPTURES)), f"{tmp_path}/none")
     assert not listed(spark, tmp_path / "none")

@@ -267,7 +267,10 @@ def flag_contamination(
 
     A match is worth at least six words, so a shorter item must occur whole, and one of a single word or of a few
     common ones never matches. Null and empty texts match nothing. Items of equal text go by their smallest id.
-    Documents' ids may be null or repeat, and repeated rows get equal results.
+    Documents' ids may be null or repeat, and repeated rows get equal results. Matches of equal similarity are listed
+    by falling item id, and of an item's equal matches the last counts. A very long text is searched whole. An empty
+    table gives no rows, and an empty benchmark flags nothing. One alignment must reach the threshold by itself, so
+    an item whose parts were put in another order is found only if a single part does.
     """
     searched = thinned(docs.select("doc_id", "text"), shelf_bytes)
     texts = searched.select(row_key().alias("key"), whole_text().alias("text"))

@@ -111,7 +111,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
 
     It is ambiguous if the score leads the runner-up's by less than ``min_lead``. Only the text is looked at, all
     of it, without a shuffle. Ties go to the first language by name. A text that is null or has no letter, and any
-    text under a model that learned nothing, is ``und`` with score 0 and ambiguous.
+    text under a model that learned nothing, is ``und`` with score 0 and ambiguous. A very long text is read whole,
+    and repeated rows get equal results. An empty table gives no rows.
     """
     shared, result = share(docs, model), StructType.fromDDL(_RESULT)
     arrow_result = to_arrow_type(result)

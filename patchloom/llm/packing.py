@@ -90,6 +90,7 @@ def pack_documents(
 
     A null or empty text is the end id alone. Every row is packed, also a repeated one or one with a null id; equal
     sizes are taken in order of id and text. Other columns are not returned. Executors need no tokenizer file.
+    A very long text is encoded whole and spans as many sequences as it needs. An empty table gives no rows.
     """
     encoder = share(docs, Encoder(tokenizer_file))
     ending = np.array([end_id], "<u4")
@@ -116,7 +117,10 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``length``, its ``token_ids`` without padding, and its ``piece_offsets``."""
+    """Each ``sequence_id`` with its ``length``, its ``token_ids`` without padding, and its ``piece_offsets``.
+
+    No pieces give no sequences.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "token_ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), ordered.alias("pieces"))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

@@ -124,7 +124,8 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, th
 
     Every text is compared with every example of the broadcast model, a block at a time and without a shuffle. All
     examples that tie with the last of the ``neighbours`` vote too. Only the text is looked at; null counts as empty
-    and is scored like any other. A model without examples scores 0.5.
+    and is scored like any other. A very long text is scored whole, and repeated rows get equal scores. A model
+    without examples scores 0.5. An empty table gives no rows.
     """
     shared, shapes = share(docs, model), _shape_table()
 

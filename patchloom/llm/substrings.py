@@ -276,7 +276,7 @@ def remove_repeated_passages(
     relays up to 50 GB of text and one level of them up to 200 TB. None of these settings changes the result.
 
     A null text comes back empty. Repeats within a document stay. Rows of equal id, repeated rows among them, take
-    nothing from each other, and a null id comes after all others.
+    nothing from each other, and a null id comes after all others. An empty table gives no rows.
     """
     if window < 1 or fan_out < 2:
         raise ValueError("a window holds at least one word, and the fan-out is at least two")

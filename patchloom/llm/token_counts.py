@@ -150,7 +150,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 1 << 1
     it. A text of up to ``chunk_chars`` characters is one chunk and is counted where it is read. Longer ones are
     cut into chunks that reach ``overlap`` characters into their neighbours. Neither setting changes the result.
 
-    A null or empty text has no tokens. Ids play no part, and repeated rows get equal counts.
+    A null or empty text has no tokens. Ids play no part, and repeated rows get equal counts. An empty table gives
+    no rows.
     """
     if not 0 < 2 * overlap <= chunk_chars:
         raise ValueError("the overlap must be positive and at most half a chunk")

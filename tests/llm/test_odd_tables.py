@@ -7,7 +7,7 @@ from patchloom.llm.decontamination import flag_contamination
 from patchloom.llm.languages import fit_language_model, identify_languages
 from patchloom.llm.licences import scan_licences
 from patchloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from patchloom.llm.packing import pack_documents
+from patchloom.llm.packing import assemble_sequences, pack_documents
 from patchloom.llm.quality import fit_quality_model, score_quality
 from patchloom.llm.queries import tokenizer_file
 from patchloom.llm.substrings import remove_repeated_passages
@@ -58,6 +58,7 @@ def test_other_columns_pass_through_unless_the_operator_has_one_of_that_name(doc
 
 
 def test_packing_ignores_other_columns(docs, arguments):
-    assert pack_documents(docs.limit(0), *arguments[pack_documents]).isEmpty()
+    nothing = pack_documents(docs.limit(0), *arguments[pack_documents])
+    assert nothing.isEmpty() and assemble_sequences(nothing).isEmpty()
     packed = pack_documents(with_clashing_columns(docs), *arguments[pack_documents])
     assert {row.doc_id for row in packed.collect()} == {1, 2, 4, None}

@@ -31,6 +31,18 @@ def test_encoding_by_distinct_words_equals_the_library(encoders, texts):
     assert [ids.tolist() for ids in ours.encode(pa.array(["before", *texts], pa.string())[1:])] == expected
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 7, 30])
+def test_differencing_equals_the_plain_version_with_whole_tuples(count):
+    # Sizes this varied leave no ties for the two versions to break differently.
+    sizes = Random(count).sample(range(1, 10**12), 80)
+    partitions = [[size] + [0] * (count - 1) for size in sizes]
+    while len(partitions) > 1:
+        partitions.sort(key=lambda loads: max(loads) - min(loads))
+        one, other = sorted(partitions.pop()), sorted(partitions.pop(), reverse=True)
+        partitions.append([*map(sum, zip(one, other))])
+    assert sorted(load for load, _ in difference(sizes, count)) == sorted(partitions[0])
+
+
 def test_differencing_gives_the_textbook_partitions():
     assert sorted(load for load, _ in difference([8, 7, 6, 5, 4], 2)) == [14, 16]
     assert sorted(load for load, _ in difference([8, 7, 6, 5, 4], 3)) == [8, 11, 11]

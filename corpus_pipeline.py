@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages that are each stored before the next begins.
 
 A stage takes a session, the documents that its predecessor kept and the data folder. All but the last return the
-columns that they were given. Nulls, repeated rows and empty tables are treated as each stage's operator says.
+columns that they were given. That holds for extra columns of any name. Nulls, very long texts, ties and repeated
+rows are treated as each stage's operator says, and every stage turns an empty table into an empty table.
 """
 
 import uuid

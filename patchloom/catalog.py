@@ -14,7 +14,19 @@ from patchloom.analytics import (
     similarity,
     supersedence,
 )
-from patchloom.jobs import backfill, family_export, ingest, merge, normalize, refresh, reports, requests
+from patchloom.jobs import (
+    backfill,
+    cleaning,
+    compaction,
+    family_export,
+    ingest,
+    merge,
+    normalize,
+    refresh,
+    reports,
+    requests,
+    timeline,
+)
 from patchloom.models import clusters, exploitation, topics, wording
 from patchloom.plans import flat_tables, stages
 from patchloom.streaming import alerts, notices, report, sequences, updates
@@ -37,6 +49,10 @@ QUERIES = (
     merge.vulnerability_merge,
     normalize.normalize_bulletins,
     family_export.family_bulletin_export,
+    compaction.archive_compaction,
+    cleaning.clean_bulletins,
+    timeline.vulnerability_history,
+    timeline.update_reconciliation,
     flat_tables.vulnerabilities,
     flat_tables.revisions,
     flat_tables.scores,
@@ -112,3 +128,6 @@ QUERIES = (
     clusters.product_risk_clusters,
     topics.note_topics,
 )
+
+# These take the folder that one of the jobs above wrote, in place of a data folder.
+LOOKUPS = (compaction.restore_bulletins, timeline.vulnerabilities_as_of)

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass, replace
 from datetime import date, datetime
 
-from patchloom.catalog import QUERIES
+from patchloom.catalog import LOOKUPS, QUERIES
 from patchloom.plans.report import MATCH_RULES
 from patchloom.session import get_session
 from patchloom.sources.landing import MissingMonthError
@@ -35,6 +35,8 @@ _OPTIONS = {
     "size": {"type": int, "help": "entries per month and severity (default: %(default)s)"},
     "seed": {"type": int, "help": "which sample to draw (default: %(default)s)"},
     "topics": {"type": int, "help": "number of themes (default: %(default)s)"},
+    "doc_ids": {"type": int, "nargs": "+", "help": "the bulletins to restore (default: all)"},
+    "moment": {"type": datetime.fromisoformat, "help": "an instant, in UTC if it names no zone (default: now)"},
 }
 
 
@@ -63,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="patchloom", description="Reports and analyses of security bulletins.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for query in QUERIES:
+    for query in (*QUERIES, *LOOKUPS):
         text = inspect.getdoc(query)
         command = commands.add_parser(query.__name__.replace("_", "-"), help=text.splitlines()[0], description=text)
         command.set_defaults(query=query)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from patchloom.catalog import QUERIES
+from patchloom.catalog import LOOKUPS, QUERIES
 from patchloom.cli import build_parser, main
 from patchloom.functions.periods import period_key_of
 from tests.builders import body, bulletin, csv_rows, entry, response, write_tables
@@ -16,7 +16,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 def test_every_query_is_a_documented_command():
     parser = build_parser()
     manual = Path(__file__).parents[1].joinpath("JOBS.md").read_text(encoding="utf-8")
-    for query in QUERIES:
+    for query in (*QUERIES, *LOOKUPS):
         command = query.__name__.replace("_", "-")
         assert parser.parse_args([command, "--input", "in", "--output", "out"]).query is query
         assert f"| `{command}`" in manual

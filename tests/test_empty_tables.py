@@ -1,12 +1,17 @@
-"""The jobs that loop or fit a model end, without rows, when there is nothing to work on."""
+"""The jobs that loop, store tables or fit a model end, without rows, when there is nothing to work on."""
 
 import pytest
 
 from patchloom.analytics import similarity, supersedence
+from patchloom.jobs import cleaning, compaction, timeline
 from patchloom.models import clusters, topics, wording
 from patchloom.streaming import sequences
 
 JOBS = [
+    compaction.archive_compaction,
+    cleaning.clean_bulletins,
+    timeline.vulnerability_history,
+    timeline.update_reconciliation,
     supersedence.latest_superseding_fix,
     supersedence.supersedence_cycles,
     supersedence.cumulative_fix_coverage,

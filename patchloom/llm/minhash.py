@@ -3,13 +3,14 @@
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from patchloom.llm.words import Words, ngram_hashes, split_words
+from patchloom.llm.words import Words, chain_hashes, ngram_hashes, split_words
 
 HASHES = 256
 _BATCH = 32
@@ -60,16 +61,33 @@ class Matcher:
             ordered = np.sort(shingles[start : start + count])
             yield np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
 
+    def hashed_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Each text's distinct shingles, as sorted 64-bit hashes."""
+        words = self._words(texts)
+        return self._sets(words, ngram_hashes(words.hashes()[0][words.codes], self._size))
+
+    def reaches(self, size: int) -> np.ndarray:
+        """The largest set that one of ``size`` can match if they share nothing before its first, second, ... shingle.
+
+        The list ends where no set can.
+        """
+        part, whole = self._threshold.as_integer_ratio()
+        return np.arange(size, math.ceil(size * self._threshold) - 1, -1) * (part + whole) // part - size
+
     def sketches(self, texts: pa.Array) -> Iterator[tuple[int, bytes | None]]:
         """Each text's number of distinct shingles and, if it has any, its signature of 16-bit values."""
-        words = self._words(texts)
-        for shingles in self._sets(words, ngram_hashes(words.hashes()[0][words.codes], self._size)):
+        for shingles in self.hashed_sets(texts):
             halves = shingles.view(np.uint32).reshape(-1, 2, 1)
             least = np.full_like(self._multipliers, 2**32 - 1)
             for start in range(0, len(halves), _SHINGLES_AT_ONCE):
                 least = np.minimum(least, (halves[start : start + _SHINGLES_AT_ONCE] * self._multipliers).min(axis=0))
             yield len(shingles), (least ^ least >> 16).astype(np.uint16).tobytes() if len(shingles) else None
 
+    def buckets(self, signatures: np.ndarray) -> np.ndarray:
+        """For each signature, a hash of each band."""
+        banded = signatures[:, : self.bands * self.band_rows].reshape(len(signatures), self.bands, self.band_rows)
+        return reduce(chain_hashes, banded.astype(np.uint64).transpose(2, 0, 1))
+
     def plausible(self, signature: np.ndarray, signatures: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The ``rows`` of ``signatures`` that survive the comparison with ``signature``, batch after batch."""
         matches = np.zeros(len(rows), np.int64)
@@ -94,20 +112,23 @@ class Matcher:
     ) -> Iterator[tuple[int, int]]:
         """Enough links to connect all similar texts of different ``sides``, beyond the known ``components``."""
         sets, limit = self._numbered_sets(texts)
-        banded = signatures[:, : self.bands * self.band_rows].reshape(len(sets), self.bands, -1).astype(np.uint32)
-        buckets = banded @ self._multipliers.ravel()[: self.band_rows]
-        held, components = np.zeros(limit, bool), components.copy()
+        is_shared = np.bincount(np.concatenate(sets), minlength=limit) > 1
+        sizes, shareable = np.array([(len(shingles), is_shared[shingles].sum()) for shingles in sets]).T
+        buckets, held, components = self.buckets(signatures), np.zeros(limit, np.int32), components.copy()
         for row, shingles in enumerate(sets):
-            others = np.flatnonzero((sides > sides[row]) & (components != components[row]))
-            others = others[(buckets[others] == buckets[row]).any(axis=1)]
-            held[shingles] = True
-            for other in self.plausible(signatures[row], signatures, others).tolist():
-                if components[other] != components[row] and self._similar(shingles, sets[other], held):
-                    components[components == components[other]] = components[row]
-                    yield row, other
-            held[shingles] = False
-
-    def _similar(self, shingles: np.ndarray, others: np.ndarray, held: np.ndarray) -> bool:
-        shared = np.count_nonzero(held[others])
-        union = len(shingles) + len(others) - shared
-        return shared * self._threshold.denominator >= union * self._threshold.numerator
+            could = self._enough(np.minimum(shareable, shareable[row]), sizes + sizes[row])
+            others = np.flatnonzero(could & (sides > sides[row]) & (components != components[row]))
+            others = self.plausible(signatures[row], signatures, others[(buckets[others] == buckets[row]).any(axis=1)])
+            if not len(others):
+                continue
+            held[shingles] = 1
+            marks = held[np.concatenate([sets[other] for other in others.tolist()])]
+            held[shingles] = 0
+            shared = np.add.reduceat(marks, np.cumsum(sizes[others]) - sizes[others])
+            similar = others[self._enough(shared, sizes[others] + sizes[row])]
+            reached, firsts = np.unique(components[similar], return_index=True)
+            components[np.isin(components, reached)] = components[row]
+            yield from ((row, other) for other in similar[firsts].tolist())
+
+    def _enough(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        return shared * self._threshold.denominator >= (both_sizes - shared) * self._threshold.numerator

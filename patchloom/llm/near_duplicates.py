@@ -1,26 +1,28 @@
 """Groups of near-duplicate documents: MinHash bands, sequential Bayesian pruning, then exact verification.
 
 Equal texts become one node. Nodes that share a band's bucket are candidates, but candidate pairs never become
-rows. Instead, neighbouring nodes are put in *tiles* of bounded size, and a task that is given one or two tiles
+rows. Instead, whole families of nodes are put in *tiles* of bounded size, and a task that is given one or two tiles
 compares their nodes and returns only the links that connect something new. That happens twice:
 
-1. Each tile meets itself, and each node meets the *hub*, or smallest node, of its buckets. This is linear, and it
-   connects a group of close copies however large the group is.
-2. In buckets that still span several components, the nodes outside the largest component meet all others.
-
-Before two tiles meet, the signatures alone decide which of their nodes need to bring their text.
+1. Each tile meets itself and the *hub* of each of its nodes, which is the best-connected node of that node's
+   buckets. This is linear, and it connects a group of close copies however large the group is.
+2. In buckets that still span several tiles and components, the nodes outside the largest component meet all
+   others. Where these are a crowd, a lossless filter on rare shingles first splits the bucket. A pair is then judged
+   only in the first band that it shares, and by its signatures, before either node brings its text.
 """
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchloom.llm.documents import attach, passengers, row_key, text_key, whole_text
 from patchloom.llm.floods import thinned
 from patchloom.llm.minhash import HASHES, Matcher
+from patchloom.llm.prefix_filter import circles
 from patchloom.llm.words import slices, stacked
 from patchloom.operators.components import connected_components
 from patchloom.sources.scratch import materialize, materialize_measured
@@ -28,10 +30,14 @@ from patchloom.sources.scratch import materialize, materialize_measured
 # What a node weighs besides its text. It bounds the nodes of a tile, and so the pairs that one task looks at.
 _NODE_BYTES = 1 << 12
 _TILE_BYTES = 1 << 22
+# Families that fill less than one such part of a tile share tiles.
+_SMALL_PART = 8
+# With more nodes than this outside its largest component, a bucket's pairs cost more than filtering them does.
+_CROWD = 64
 
 
 def _nodes(docs: DataFrame, matcher: Matcher) -> DataFrame:
-    """One ``node`` for each distinct text, with its sketch and the ``first`` row that has it."""
+    """One ``node`` for each distinct text, with its sketch, its ``weight`` and the ``first`` row that has it."""
     sketch_type = pa.struct({"n_shingles": pa.int64(), "signature": pa.binary()})
 
     @F.arrow_udf("n_shingles long, signature binary")
@@ -40,129 +46,149 @@ def _nodes(docs: DataFrame, matcher: Matcher) -> DataFrame:
 
     rows = docs.select(
         text_key().alias("key"),
+        (F.octet_length(whole_text()).cast("long") + _NODE_BYTES).alias("weight"),
         F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_key().alias("row")).alias("first"),
         sketch(whole_text()).alias("sketch"),
     )
-    distinct = rows.groupBy("key").agg(F.min("first").alias("first"), F.first("sketch").alias("sketch"))
-    return materialize(distinct.select(F.monotonically_increasing_id().alias("node"), "key", "first", "sketch.*"))
+    distinct = rows.groupBy("key", "weight").agg(F.min("first").alias("first"), F.first("sketch").alias("sketch"))
+    node = F.monotonically_increasing_id().alias("node")
+    return materialize(distinct.select(node, "key", "weight", "first", "sketch.*"))
 
 
 def _bucket_members(nodes: DataFrame, matcher: Matcher) -> DataFrame:
-    """Each ``bucket`` that holds more than one ``node``, with these nodes and its ``hub``."""
+    """Each ``bucket`` of a ``band`` that holds more than one ``node``, with these and their number as ``size``."""
     width = 2 * matcher.band_rows
     bands = nodes.where("n_shingles > 0").withColumn("band", F.explode(F.lit(list(range(matcher.bands)))))
-    members = bands.selectExpr("node", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket")
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("nodes"))
-    return materialize(members.join(materialize(buckets.where("nodes > 1").drop("nodes")), "bucket"))
+    bucket = f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket"
+    members = bands.selectExpr("node", "band", bucket)
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return materialize(members.join(materialize(buckets.where("size > 1")), "bucket"))
+
+
+def _hubs(members: DataFrame) -> DataFrame:
+    """Each candidate ``node`` with its ``hub``. Among copies, that with the most company is nearest to the original."""
+    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    best = members.join(company, "node").groupBy("bucket").agg(F.expr("max(struct(company, node)) AS best"))
+    return materialize(members.join(materialize(best), "bucket").groupBy("node").agg(F.expr("max(best).node AS hub")))
+
+
+def _tiled(docs: DataFrame, nodes: DataFrame, hubs: DataFrame, tile_bytes: int) -> DataFrame:
+    """The candidates with ``hub``, ``signature``, ``text`` and ``tile``. A family's hubs all have the same hub."""
+    families = hubs.join(hubs.toDF("hub", "family"), "hub").join(nodes, "node")
+    wanted = families.select("node", "hub", "family", "weight", "signature", "first.row")
+    wanted, total = materialize_measured(wanted, F.zeroifnull(F.sum("weight")))
+    small = tile_bytes // _SMALL_PART
+    large = wanted.groupBy("family").agg(F.sum("weight").alias("bytes")).where(F.col("bytes") > small)
+    shared_tile = f"pmod(xxhash64(family), {1 + total // (2 * small)})"
+    own_tile = f"xxhash64(family, pmod(xxhash64(node), ceil(bytes / {tile_bytes})))"
+    placed = wanted.join(materialize(large), "family", "left").selectExpr(
+        "row", "node", "hub", "signature", f"if(bytes IS NULL, {shared_tile}, {own_tile}) AS tile"
+    )
+    texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
+    return materialize(texts.join(placed, "row").dropDuplicates(["row"]).drop("row"))
 
 
-def _tiled(docs: DataFrame, nodes: DataFrame, members: DataFrame, tile_bytes: int) -> DataFrame:
-    """The candidates with ``signature``, ``text`` and ``tile``. Nodes with the same smallest hub share tiles."""
-    anchors = members.groupBy("node").agg(F.min("hub").alias("anchor"))
-    wanted = anchors.join(nodes, "node").select("node", "anchor", "signature", "first.row")
-    texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
-    weight = F.octet_length("text") + _NODE_BYTES
-    candidates = materialize(texts.join(wanted, "row").dropDuplicates(["row"]).withColumn("weight", weight))
-    tiles = candidates.groupBy("anchor").agg(F.ceil(F.sum("weight") / tile_bytes).alias("ways"))
-    return candidates.join(materialize(tiles.where("ways > 1")), "anchor", "left").selectExpr(
-        "node", "signature", "text", "xxhash64(anchor, pmod(xxhash64(node), ways)) AS tile"
-    )
+def _links(guests: DataFrame, matcher: Matcher) -> DataFrame:
+    """Hold the meetings of the tiles ``low`` and ``high``, and return the exactly verified links that they find."""
 
+    def meet(present: pa.Table) -> pa.Table:
+        nodes, tiles, components = (present[name].to_numpy() for name in ("node", "tile", "component"))
+        sides = nodes if present["low"][0] == present["high"][0] else tiles
+        signatures = stacked(present["signature"].combine_chunks(), np.uint16, HASHES)
+        found = matcher.spanning_links(present["text"].combine_chunks(), signatures, sides, components)
+        links = np.array(list(found), int).reshape(-1, 2)
+        return pa.table({"source": nodes[links[:, 0]], "target": nodes[links[:, 1]]})
 
-def _entrant() -> Column:
-    return F.struct("node", "tile", "component", "signature")
+    return guests.groupBy("low", "high").applyInArrow(meet, "source long, target long")
 
 
-def _hub_blocks(members: DataFrame, tiled: DataFrame) -> DataFrame:
-    """Each hub, on the ``left``, against the nodes of one other tile that are in its buckets, on the ``right``."""
-    spokes = members.where("node <> hub").select("hub", "node").distinct().join(tiled, "node")
-    rights = spokes.groupBy("hub", "tile").agg(F.collect_list(_entrant()).alias("right"))
-    hubs = tiled.select(F.col("node").alias("hub"), F.array(_entrant()).alias("left"))
-    return rights.join(hubs, "hub").where("tile <> left[0].tile")
+def _home_meetings(tiled: DataFrame) -> DataFrame:
+    """Each node in its own tile, and each hub in every tile that has one of its nodes."""
+    seats = tiled.selectExpr("explode(array(node, hub)) AS node", "tile AS low").distinct()
+    return materialize(seats).join(tiled, "node").selectExpr("*", "low AS high", "node AS component")
 
 
-def _open_buckets(members: DataFrame, tiled: DataFrame, slice_nodes: int) -> DataFrame:
-    """The buckets with unsettled pairs: their ``main`` component, and the slices needed outside and inside it."""
-    extent = [F.min("low").alias("low"), F.max("high").alias("high")]
-    return (
-        members.join(tiled.selectExpr("node", "component", "tile AS low", "tile AS high"), "node")
-        .groupBy("bucket", "component")
-        .agg(F.count("*").alias("nodes"), *extent)
+def _open_buckets(members: DataFrame) -> tuple[DataFrame, int]:
+    """The buckets with unsettled pairs: their ``main`` component, and the nodes ``outside`` and ``inside`` it.
+
+    The most nodes outside any of them are returned too.
+    """
+    buckets = (
+        members.groupBy("bucket", "component")
+        .agg(F.count("*").alias("nodes"), F.min("tile").alias("low"), F.max("tile").alias("high"))
         .groupBy("bucket")
         .agg(
             F.max_by("component", "nodes").alias("main"),
-            F.ceil((F.sum("nodes") - F.max("nodes")) / slice_nodes).alias("outside"),
-            F.ceil(F.max("nodes") / slice_nodes).alias("inside"),
-            *extent,
+            (F.sum("nodes") - F.max("nodes")).alias("outside"),
+            F.max("nodes").alias("inside"),
+            (F.min("low") < F.max("high")).alias("scattered"),
         )
-        .where("outside > 0 AND low < high")
-        .drop("low", "high")
     )
+    return materialize_measured(buckets.where("outside > 0 AND scattered"), F.zeroifnull(F.max("outside")))
 
 
-def _remaining_blocks(members: DataFrame, tiled: DataFrame, buckets: DataFrame) -> DataFrame:
+def _without_crowds(members: DataFrame, buckets: DataFrame, tiled: DataFrame, matcher: Matcher) -> DataFrame:
+    """The members of the open buckets, with each crowded bucket split into its circles."""
+    crowded = members.join(buckets.where(F.col("outside") > _CROWD), "bucket", "left_semi")
+    calm = members.join(buckets.where(F.col("outside") <= _CROWD), "bucket", "left_semi")
+    crowd = materialize(tiled.join(crowded, "node", "left_semi").select("node", "component", "text"))
+    split = crowded.join(circles(crowd, matcher), "node").withColumn("bucket", F.xxhash64("bucket", "circle"))
+    return materialize(calm.unionByName(split.drop("circle")))
+
+
+def _blocks(members: DataFrame, buckets: DataFrame, slice_nodes: int) -> DataFrame:
     """Each slice outside a bucket's main component, on the ``left``, against itself and each later slice."""
+    buckets = buckets.withColumns({name: F.ceil(F.col(name) / slice_nodes) for name in ("outside", "inside")})
     number = F.expr("if(component = main, outside + pmod(hash(node), inside), pmod(hash(node), outside))")
-    sliced = members.join(buckets, "bucket").join(tiled, "node").withColumn("slice", number)
-    rights = sliced.groupBy("bucket", "slice", "outside", "inside").agg(F.collect_list(_entrant()).alias("right"))
+    sliced = members.join(buckets, "bucket").groupBy("bucket", "band", number.alias("slice"), "outside", "inside")
+    rights = sliced.agg(F.collect_list(F.struct("node", "tile", "component", "signature")).alias("right"))
     lefts = rights.where("slice < outside").selectExpr(
         "bucket", "right AS left", "explode(sequence(slice, outside + inside - 1)) AS slice"
     )
-    return lefts.join(rights, ["bucket", "slice"])
+    return lefts.join(rights, ["bucket", "slice"]).select("band", "left", "right")
 
 
-def _seats(blocks: DataFrame, matcher: Matcher) -> DataFrame:
-    """Each ``node`` with every other tile, its ``host``, in which it has a partner that survives pruning."""
+def _away_meetings(blocks: DataFrame, tiled: DataFrame, matcher: Matcher) -> DataFrame:
+    """Each node at the meeting with every other tile, its ``host``, in which it has a partner that survives pruning."""
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seats = set()
-            for left, right in zip(*batch.columns):
+            for band, left, right in zip(*batch.columns):
                 *numbers, signatures = pa.concat_arrays([left.values, right.values]).flatten()
                 nodes, tiles, components = map(np.asarray, numbers)
                 signatures = stacked(signatures, np.uint16, HASHES)
+                earlier, is_right = matcher.buckets(signatures)[:, : band.as_py()], np.arange(len(nodes)) >= len(left)
                 for row in range(len(left)):
-                    others = np.flatnonzero((tiles != tiles[row]) & (components != components[row]))
-                    others = matcher.plausible(signatures[row], signatures, others[others >= len(left)])
-                    seats.update((node, int(tiles[row])) for node in nodes[others].tolist())
-                    seats.update((int(nodes[row]), tile) for tile in np.unique(tiles[others]).tolist())
+                    others = np.flatnonzero(is_right & (tiles != tiles[row]) & (components != components[row]))
+                    others = others[(earlier[others] != earlier[row]).all(axis=1)]
+                    others = matcher.plausible(signatures[row], signatures, others)
+                    seats.update(product(nodes[others].tolist(), [int(tiles[row])]))
+                    seats.update(product([int(nodes[row])], tiles[others].tolist()))
             if seats:
                 yield pa.record_batch(list(zip(*seats)), names=["node", "host"])
 
-    return blocks.select("left", "right").mapInArrow(prune, "node long, host long").distinct()
-
-
-def _links(seats: DataFrame, tiled: DataFrame, matcher: Matcher) -> DataFrame:
-    """Hold the meetings, and return the exactly verified links that they find."""
-
-    def meet(guests: pa.Table) -> pa.Table:
-        nodes, tiles, components = (guests[name].to_numpy() for name in ("node", "tile", "component"))
-        sides = nodes if guests["low"][0] == guests["high"][0] else tiles
-        signatures = stacked(guests["signature"].combine_chunks(), np.uint16, HASHES)
-        found = matcher.spanning_links(guests["text"].combine_chunks(), signatures, sides, components)
-        links = np.array(list(found), int).reshape(-1, 2)
-        return pa.table({"source": nodes[links[:, 0]], "target": nodes[links[:, 1]]})
-
-    meeting = {"low": F.least("tile", "host"), "high": F.greatest("tile", "host")}
-    guests = seats.join(tiled, "node").withColumns(meeting)
-    return guests.groupBy(*meeting).applyInArrow(meet, "source long, target long")
+    seats = blocks.mapInArrow(prune, "node long, host long").distinct()
+    return seats.join(tiled, "node").selectExpr("*", "least(tile, host) AS low", "greatest(tile, host) AS high")
 
 
 def _with_leaders(docs: DataFrame, matcher: Matcher, tile_bytes: int) -> DataFrame:
     """The nodes, each with the first row of its whole component as ``leader``."""
     nodes = _nodes(docs, matcher)
     members = _bucket_members(nodes, matcher)
-    tiled = _tiled(docs, nodes, members, tile_bytes)
-
-    apart = tiled.withColumn("component", F.col("node"))
-    seats = _seats(_hub_blocks(members, apart), matcher).union(tiled.select("node", "tile"))
-    components = connected_components(_links(seats, apart, matcher))
+    tiled = _tiled(docs, nodes, _hubs(members), tile_bytes)
+    components = connected_components(_links(_home_meetings(tiled), matcher))
 
     joined = tiled.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    buckets, unsettled = materialize_measured(_open_buckets(members, joined, tile_bytes // _NODE_BYTES), F.count("*"))
-    if unsettled:
-        seats = _seats(_remaining_blocks(members, joined, buckets), matcher)
-        components = connected_components(_links(seats, joined, matcher).union(components))
+    members = members.join(joined.select("node", "tile", "component"), "node")
+    buckets, outside = _open_buckets(members)
+    if outside > _CROWD:
+        members = _without_crowds(members, buckets, joined, matcher)
+        buckets, outside = _open_buckets(members)
+    if outside:
+        signed = members.join(buckets, "bucket", "left_semi").join(tiled.select("node", "signature"), "node")
+        guests = _away_meetings(_blocks(signed, buckets, tile_bytes // _NODE_BYTES), joined, matcher)
+        components = connected_components(_links(guests, matcher).union(components))
 
     leaders = components.join(nodes, "node").groupBy("component").agg(F.min("first").alias("leader"))
     led = components.join(materialize(leaders), "component")
@@ -177,6 +203,7 @@ def group_near_duplicates(docs: DataFrame, matcher: Matcher | None = None, tile_
 
     A null or blank text has no shingles and is its own component. Rows are judged by their text even if ids
     repeat, so repeated rows get equal results. A null id ranks last, and is ``kept`` only if it reaches no other.
+    A very long text is compared whole, even if it overfills its tile. An empty table gives no rows.
     """
     nodes = _with_leaders(thinned(docs.select("doc_id", "text"), tile_bytes), matcher or Matcher(), tile_bytes)
     return (

@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from patchloom.llm import near_duplicates
 from patchloom.llm.minhash import Matcher
 from patchloom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from tests.builders import bag
+from patchloom.llm.prefix_filter import circles
+from tests.builders import bag, stored_rows
 from tests.llm.corpora import edited, odd_rows, prose, table, words_of
 
 
@@ -40,13 +42,46 @@ def similar_rows(size):
     return [(doc_id * 37 % 1009, " ".join(words)) for doc_id, words in enumerate(texts)] + [(None, "ONE"), *odd_rows()]
 
 
-@pytest.mark.parametrize("size, tile_bytes", [(2, 1 << 22), (2, 30_000), (5, 80_000)])
-def test_equals_brute_force(spark, size, tile_bytes):
+@pytest.mark.parametrize("size, tile_bytes, crowd", [(2, 1 << 22, 64), (2, 30_000, 4), (5, 80_000, 0)])
+def test_equals_brute_force(spark, monkeypatch, size, tile_bytes, crowd):
+    monkeypatch.setattr(near_duplicates, "_CROWD", crowd)
     rows = similar_rows(size)
     grouped = group_near_duplicates(table(spark, rows), Matcher(size), tile_bytes)
     assert bag(grouped.drop("text")) == Counter(brute_force(rows, size))
 
 
+def test_similar_texts_are_always_in_one_circle(spark):
+    rows = list(enumerate(value for _, value in similar_rows(2) if words_of(value)))
+    crowd = table(spark, rows, "node long, text string").selectExpr("*", "node AS component")
+    found = dict(circles(crowd, Matcher(2)).collect())
+    assert all(found[node] == found[least] for node, _, least, alone in brute_force(rows, 2) if not alone)
+
+
+@pytest.mark.parametrize("own_words, groups", [(3, 1), (9, 1200)], ids=["linked", "just under the threshold"])
+def test_twice_the_group_is_about_twice_the_work(spark, monkeypatch, own_words, groups):
+    steps, links, blocks = [], near_duplicates._links, near_duplicates._blocks
+
+    def meeting(guests, matcher):
+        steps.append(guests.count())
+        return links(guests, matcher)
+
+    def pairing(*given):
+        steps.append(blocks(*given).selectExpr("zeroifnull(sum(size(left) * size(right)))").first()[0])
+        return blocks(*given)
+
+    monkeypatch.setattr(near_duplicates, "_links", meeting)
+    monkeypatch.setattr(near_duplicates, "_blocks", pairing)
+    work = []
+    for count in (600, 1200):
+        docs = table(spark, [(at, " ".join(prose("shared", 60) + prose(at, own_words))) for at in range(count)])
+        with stored_rows() as stored:
+            grouped = group_near_duplicates(docs, Matcher(2), tile_bytes=200_000)
+        work.append(sum(stored))
+        assert sum(steps) < 2 * count
+        steps.clear()
+    assert work[1] < 2.3 * work[0] and grouped.where("kept").count() == groups
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     words = prose(1, 200)
     same, near, other = " ".join(words), " ".join(words[1:]), " ".join(prose(2, 50))

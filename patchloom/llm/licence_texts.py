@@ -1,117 +1,274 @@
 """The wording from which the licence classifier learns, and against which its predictions are confirmed."""
 
-# For each family: its usual short notices, and sentences of its published text or standard header.
-TEMPLATES = {
+UNKNOWN = "unknown"
+
+# What each family is called, in prose and as SPDX identifiers. The unknown class has licences of no listed family.
+NAMES = {
+    UNKNOWN: (
+        "Artistic License",
+        "Boost Software License",
+        "Business Source License",
+        "CDDL-1.0",
+        "Common Development and Distribution License",
+        "European Union Public License",
+        "GNU Free Documentation License",
+        "LicenseRef",
+        "Microsoft Public License",
+        "Python Software Foundation License",
+        "SIL Open Font License",
+        "Zlib",
+    ),
     "AGPL": (
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
-        "General Public License as published by the Free Software Foundation.",
         "GNU Affero General Public License",
-        "SPDX-License-Identifier: AGPL-3.0",
-    ),
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License.",
-        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
-        "Released under the Apache 2.0 license.",
-        "SPDX-License-Identifier: Apache-2.0",
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met.",
-        "Use of this source code is governed by a BSD-style license.",
-        "Licensed under the BSD 3-Clause License.",
-        "Released under the BSD License.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "SPDX-License-Identifier: BSD-2-Clause",
+        "Affero General Public License",
+        "Affero GPL",
+        "GNU AGPL",
+        "AGPL license",
+        "AGPL-3.0-only",
+        "AGPLv3",
     ),
+    "Apache": ("Apache License, Version 2.0", "Apache Software License", "Apache 2.0 license", "Apache 2"),
+    "BSD": ("BSD License", "BSD 3-Clause License", "2-clause BSD license", "BSD-style license", "BSD-2-Clause", "BSD"),
     "CC-BY": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY 4.0.",
+        "Creative Commons Attribution 4.0 International License",
+        "Creative Commons Attribution License",
+        "Creative Commons BY",
+        "CC BY license",
+        "CC-BY-3.0",
     ),
     "CC-BY-NC": (
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Creative Commons Attribution-NonCommercial 4.0 International License",
         "Creative Commons Attribution-NonCommercial-ShareAlike License",
         "Creative Commons Attribution-NonCommercial-NoDerivatives License",
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "Licensed under CC BY-NC-ND 4.0.",
+        "Creative Commons Attribution Non-Commercial",
+        "Creative Commons BY-NC",
+        "CC BY-NC 4.0",
+        "CC BY-NC-SA license",
+        "CC-BY-NC-ND-4.0",
     ),
     "CC-BY-ND": (
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
-        "Licensed under CC BY-ND 4.0.",
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "Creative Commons Attribution-NoDerivs License",
+        "Creative Commons BY-ND",
+        "CC BY-ND 4.0",
     ),
     "CC-BY-SA": (
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-        "Licensed under CC BY-SA 4.0.",
+        "Creative Commons Attribution-ShareAlike 4.0 International License",
+        "Creative Commons Attribution-Share Alike License",
+        "Creative Commons BY-SA",
+        "CC BY-SA license",
+        "CC-BY-SA-4.0",
+    ),
+    "EPL": ("Eclipse Public License 2.0", "Eclipse Public License v1.0", "EPL license", "EPL-2.0"),
+    "GPL": (
+        "GNU General Public License",
+        "GNU General Public License, version 3",
+        "General Public License",
+        "GNU GPL",
+        "GPL license",
+        "GPL-2.0-or-later",
+        "GPLv2",
+        "GNU GPLv2",
     ),
-    "EPL": (
-        "This program and the accompanying materials are made available under the terms of the Eclipse Public License.",
-        "Licensed under the Eclipse Public License 2.0.",
-        "SPDX-License-Identifier: EPL-2.0",
+    "ISC": ("ISC License", "ISC-style license", "ISC"),
+    "LGPL": (
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "Lesser General Public License, version 3",
+        "GNU Lesser GPL",
+        "GNU LGPL",
+        "LGPL license",
+        "LGPL-2.1-only",
+        "LGPLv2.1",
     ),
+    "MIT": ("MIT License", "MIT License (MIT)", "MIT-style license", "Expat license", "MIT"),
+    "MPL": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0", "MPL license", "MPL-2.0", "MPLv2"),
+    "proprietary": ("proprietary license", "Proprietary"),
+    "public-domain": ("CC0 1.0 Universal", "CC0-1.0", "Creative Commons Zero", "Unlicense", "Public Domain"),
+}
+
+# What may stand in the place of a name without being one.
+VAGUE_NAMES = ("License", "same license", "separate commercial agreement", "Example Community License")
+
+# Words of a name that a notice may leave out.
+OPTIONAL_WORDS = ("clause", "international", "later", "license", "only", "or", "style", "universal", "v", "version")
+
+# Sentences of each family's published text or standard header that no other family has.
+PASSAGES = {
+    "AGPL": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+        "General Public License as published by the Free Software Foundation.",
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+        "specifically designed to ensure cooperation with the community in the case of network server software.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+    ),
+    "Apache": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+        "compliance with the License.",
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
+        "each Contributor hereby grants to You a perpetual, worldwide, non-exclusive, no-charge, royalty-free, "
+        "irrevocable copyright license to reproduce, prepare Derivative Works of",
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by '
+        "Sections 1 through 9 of this document.",
+    ),
+    "BSD": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+        "that the following conditions are met.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.",
+    ),
+    "EPL": ("The accompanying program is provided under the terms of this Eclipse Public License.",),
     "GPL": (
-        "Licensed under the GNU General Public License, version 3.",
-        "Released under the GNU GPL, version 2.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation.",
-        "GNU General Public License",
-        "SPDX-License-Identifier: GPL-3.0",
-        "SPDX-License-Identifier: GPL-2.0",
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+        "You should have received a copy of the GNU General Public License along with this program.",
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted.",
-        "Licensed under the ISC License.",
-        "SPDX-License-Identifier: ISC",
     ),
     "LGPL": (
-        "Licensed under the GNU Lesser General Public License, version 3.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation.",
-        "GNU Lesser General Public License",
-        "SPDX-License-Identifier: LGPL-2.1",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
+        "the GNU General Public License, supplemented by the additional permissions listed below.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
     ),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files.",
-        "Licensed under the MIT License.",
-        "Released under the MIT License.",
-        "Distributed under the terms of the MIT License.",
-        "The MIT License",
-        "SPDX-License-Identifier: MIT",
     ),
     "MPL": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "Licensed under the Mozilla Public License 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one",
+        '"Covered Software" means Source Code Form to which the initial Contributor has attached the notice in '
+        "Exhibit A",
     ),
     "proprietary": (
         "All rights reserved.",
-        "No part of this publication may be reproduced without the prior written permission of the publisher.",
-        "Proprietary and confidential. Unauthorized copying of this file is strictly prohibited.",
+        "No part of this publication may be reproduced",
+        "Proprietary and confidential.",
+        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
     ),
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
-        "This work is dedicated to the public domain.",
-        "CC0 1.0 Universal",
-        "SPDX-License-Identifier: CC0-1.0",
-        "SPDX-License-Identifier: Unlicense",
+        "dedicated to the public domain",
+        "placed in the public domain",
+        "released into the public domain",
+        "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and "
+        "surrenders all of Affirmer's Copyright and Related Rights",
     ),
 }
 
-# Sentences that share words with the notices but grant none of these licences.
+# Ways to put a work under a named licence: a verb with any of the links, or a phrase of its own. Each follows a
+# subject, and each can be denied.
+VERBS = (
+    "licensed",
+    "released",
+    "distributed",
+    "made available",
+    "shared",
+    "published",
+    "provided",
+    "offered",
+    "open source and available",
+    "licensed to you",
+    "free software",
+    "used",
+    "freely redistributable",
+    "contributed",
+    "supplied to the public",
+)
+LINKS = ("under the {}", "under {}", "under the terms of the {}", "under the terms and conditions of the {}")
+GRANTS = (
+    "covered by the {}",
+    "subject to the {}",
+    "governed by a {}",
+    "{}-licensed",
+    "subject to the terms of the {}",
+    "licensed as {}",
+    "licensed with the {}",
+    "{}-licensed software",
+    "governed by the terms of the {}",
+    "{} licensed, like the rest",
+)
+SUBJECTS = ("", "", "This file is", "This software is", "The library is", "All images are", "The text is", "It is")
+DENIALS = ("not", "not", "not", "no longer", "never", "isn't", "neither")
+
+# Tags and other notices that stand on their own.
+TAGS = (
+    "SPDX-License-Identifier: {}",
+    'license = "{}"',
+    "License :: OSI Approved :: {}",
+    "You may use, copy and redistribute it under the terms of the {}",
+    "Code license - {}",
+    "@license {}",
+    "Licensing: {}",
+    "The license is {}",
+    "We license our work under the {}",
+    "You can reuse this under {}",
+)
+TITLES = ("The {}", "{}", "{} Version 2, June 1991", "{} Copyright (c) The Authors", "{} Version 1.0")
+
+# Ways to name a licence without putting anything under it.
+MENTIONS = (
+    "It is compatible with the {}",
+    "Choose a free software license, such as the {}",
+    "Unlike the {}, this license has no such condition",
+    "What is the difference between the {} and other licenses?",
+    "The court discussed the {} at length",
+    "See the {} for more details",
+    "It was inspired by the {}",
+    "The {} was written by lawyers and is often criticized",
+    "A comparison of the {} with its rivals",
+    "Many people dislike the {}",
+    '"Other License" means either the {} or any later versions of those licenses',
+    "If it were released under the {}, we could use it",
+    "The {} does not permit that, and it requires more",
+    "Do not submit code that is licensed under the {}",
+    "Why did you choose the {}?",
+    "The license steward may publish revised or new versions of the {} from time to time",
+    "This article explains the history of the {}",
+    "We cannot distribute it under the {}",
+    "Should I release my work under the {}?",
+    "It is similar to the {} but shorter",
+    "You have permission to link or combine any covered work with a work licensed under the {}",
+    "It is incompatible with the ordinary {}, which is a copyleft license",
+    "Here is the {} again",
+    "Then came the {}",
+    "Our lawyers read the {} and had questions",
+    "A note on the {}",
+    "The {} is popular",
+    "That is more than the {} allows",
+    "Those who know the {} agree",
+    "Students compare the {} with other licenses",
+)
+
+# What often stands before or after a notice of any family without changing it.
+HEADINGS = ("", "", "", "Copyright (c) The Authors.", "Copyright (c) The Authors. All rights reserved.", "Example.")
+ENDINGS = (
+    "",
+    "",
+    "",
+    "or later",
+    "only",
+    "or any later version",
+    "by its authors, except where stated",
+    "that can be found in the LICENSE file",
+    "; see the file COPYING for details",
+    "; you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+)
+
+# Sentences that share words with the notices, or that many licences have, but that grant none of these licences.
 OTHER_SENTENCES = (
     "She studied at MIT and works on free software.",
     "The Apache server writes one log file for each day.",
     "A gnu is a large antelope, and the general public may see one in the zoo.",
     "You may not drive without a license, and a licensed driver must carry it.",
     "The pub is licensed under the laws of the state.",
-    "Licensed under the terms of a separate commercial agreement.",
-    "Released under the Example Community License, version 1.0.",
-    "SPDX-License-Identifier: LicenseRef-Example",
+    "The site runs under Apache on a BSD system.",
+    "He worked under a professor at MIT, which licensed the patent to a company.",
     "Version 2.0 was released in May, and version 3 will follow.",
     "All seats are reserved, and all passengers have equal rights.",
     "The House of Commons praised the creative work of the foundation.",
@@ -119,10 +276,17 @@ OTHER_SENTENCES = (
     "No part of the source code was published, and permission to copy it was not granted.",
     "The eclipse was visible to any person, free of charge.",
     "The domain is public, and this file is available in text and binary forms.",
+    "The book was published by MIT Press.",
+    "The camera stores its images in a proprietary format.",
+    "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not "
+    "allowed.",
+    'The software is provided "as is", without warranty of any kind, express or implied.',
+    "This program is distributed in the hope that it will be useful, but without any warranty.",
+    "Any attempt otherwise to copy, modify or sublicense it will terminate your rights under this License.",
+    "You may copy and distribute the work under the terms of this License, provided that you keep all notices.",
+    "If the work does not specify a version number of this License, you may choose any version ever published by "
+    "the Free Software Foundation.",
 )
 
-# What often stands in front of a notice of any family without changing it.
-COPYRIGHT_LINE = "Copyright (c) The Authors. All rights reserved."
-
 # Words that say nothing on their own or next to each other.
 FUNCTION_WORDS = tuple("a an and are as at be by for from in is it of on or that the this to was with".split())

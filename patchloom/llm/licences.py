@@ -1,137 +1,103 @@
 """Licence notices in documents, found by a trained paragraph classifier and confirmed against templates.
 
-The scan uses built-in DataFrame functions only. The model is fitted by Spark ML on variants of the templates, so
-its size depends on them and not on the corpus.
+A family has two kinds of template, and both are compared in word order: its *names* next to words that grant a
+licence, and *passages* of its published text. The scan uses built-in DataFrame functions only.
 """
 
-import json
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import add
-from typing import NamedTuple
+import re
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchloom.llm.documents import attach, row_key, whole_text
-from patchloom.llm.licence_texts import COPYRIGHT_LINE, FUNCTION_WORDS, OTHER_SENTENCES, TEMPLATES
+from patchloom.llm.licence_model import END, FAMILIES, START, LicenceModel, constant_table, log_share, ngrams, words
+from patchloom.llm.licence_texts import NAMES, OPTIONAL_WORDS, PASSAGES, UNKNOWN
+from patchloom.operators.nested import with_computed
 from patchloom.sources.scratch import materialize
 
-UNKNOWN = "unknown"
-# A line break ends a paragraph unless it wraps a sentence: one that goes on in lower case, after any comment signs.
-PARAGRAPH_BREAK = r"\n(?:(?<=[.!?\n]\r?\n)|(?![\h#*/;>-]*+\p{Ll}))"
-_VARIANTS = 16
-_TEMPERATURES = [0.5, 0.7, 1.0, 1.4, 2.0]
-_UNKNOWN_SHIFTS = [-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0]
+_MARGIN = r"[\h#*/;>-]*+"
+# A line break ends a paragraph after a full stop or a blank line, and before a tag such as "Author:". Elsewhere it
+# wraps a sentence if that goes on in lower case, after any comment signs, or with any word after a full line.
+PARAGRAPH_BREAK = (
+    rf"\n(?:(?<=[.!?\n]\r?\n)|(?={_MARGIN}\p{{Lu}}[\p{{L}}-]*+:\h)"
+    rf"|(?!{_MARGIN}\p{{Ll}})(?:(?<![^\n]{{50}}\n)|(?!{_MARGIN}[\p{{L}}\p{{N}}(])))"
+)
+# What a grant by name counts for, in words of a passage. It outweighs a routine "All rights reserved".
+_NAME_EVIDENCE = 8
+_GRANT_BEFORE = r" (?:under|licens(?:e|es|ed|ing)|(?:covered|governed) by|subject to)(?: \S+){0,7}"
+_TITLE_AFTER = rf"(?: (?:{'|'.join(OPTIONAL_WORDS)}))+(?: \S+)? (?:{END}|copyright) "
 
 
-class LicenceModel(NamedTuple):
-    """Calibrated ``weights`` and ``intercepts`` for each of the ``families``, of which the first is unknown."""
+def _plain(text: str) -> list[str]:
+    return [word for word in re.findall("cc0|[a-z]+", text.lower()) if word != "the"]
 
-    families: list[str]
-    intercepts: list[float]
-    weights: DataFrame
-    templates: DataFrame
 
+def _names(family: str) -> list[list[str]]:
+    return [[word for word in _plain(name) if word not in OPTIONAL_WORDS] for name in NAMES[family]]
 
-def _constant_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
-    """Unlike ``createDataFrame``, this starts no Python process on an executor."""
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{columns}>>")
-    return materialize(spark.range(1, numPartitions=1).select(F.inline(parsed)))
 
+def _passages(family: str) -> list[list[str]]:
+    return list(map(_plain, PASSAGES.get(family, ())))
 
-def _ngrams(paragraphs: DataFrame) -> DataFrame:
-    """A row for every word and every pair of words of ``paragraph``, as ``ngram``, beside the other columns."""
-    others = paragraphs.drop("paragraph").columns
-    spelling = F.replace(F.lower("paragraph"), F.lit("licence"), F.lit("license"))
-    return (
-        paragraphs.select(*others, F.regexp_extract_all(spelling, F.lit(r"[\p{L}\p{N}]+"), 0).alias("word"))
-        .select(*others, F.inline(F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("next"))))
-        .select(*others, F.explode(F.array("word", F.concat("word", F.lit(" "), "next"))).alias("ngram"))
-    )
 
+def _key_word(template: list[str]) -> str:
+    """The word without which a template is not met."""
+    return max(template, key=len)
 
-def _examples(sentences: DataFrame) -> DataFrame:
-    """Variants of each sentence, as sets of n-grams. Variant 0 is the sentence itself, and later ones lose words.
 
-    Every single word is an example of the unknown class too, so that no word names a licence on its own.
-    """
-    survives = "(word, place) -> pmod(xxhash64(sentence, variant, place), 100) >= variant"
-    shortened = F.expr(f"array_join(filter(split(sentence, ' '), {survives}), ' ')")
-    heading = F.when(F.expr("label > 0 AND variant % 3 = 1"), COPYRIGHT_LINE)
-    variants = sentences.withColumn("variant", F.explode(F.lit(list(range(_VARIANTS)))))
-    ngrams = _ngrams(variants.withColumn("paragraph", F.concat_ws(" ", heading, shortened)))
-    telling = ngrams.where(F.size(F.array_except(F.split("ngram", " "), F.lit(list(FUNCTION_WORDS)))) > 0)
-    lone = telling.where("ngram NOT LIKE '% %'").selectExpr("0", "ngram", f"pmod(hash(ngram), {_VARIANTS})", "ngram")
-    examples = telling.union(lone).coalesce(1).groupBy("label", "sentence", "variant")
-    return materialize(examples.agg(F.collect_set("ngram").alias("ngrams")).sortWithinPartitions("sentence", "variant"))
-
-
-def _log_share(logits: Sequence[Column], chosen: Column) -> Column:
-    top = F.greatest(*logits)
-    return chosen - top - F.log(reduce(add, (F.exp(logit - top) for logit in logits)))
-
-
-def _calibration(held_out: DataFrame, classes: int) -> tuple[float, float]:
-    """The temperature, and the shift of the unknown class, that give the held-out variants the least log loss."""
-    grid = (
-        held_out.select("label", vector_to_array("rawPrediction").alias("raw"))
-        .withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
-        .withColumn("shift", F.explode(F.lit(_UNKNOWN_SHIFTS)))
-        .withColumn("logits", F.expr("transform(raw, (logit, class) -> logit / temperature + if(class = 0, shift, 0))"))
-    )
-    logits = F.col("logits")
-    loss = -F.avg(_log_share([logits[number] for number in range(classes)], logits[F.col("label")]))
-    return tuple(grid.coalesce(1).groupBy("temperature", "shift").agg(loss.alias("loss")).orderBy("loss").first()[:2])
-
-
-def fit_licence_model(spark: SparkSession, templates: Mapping[str, Sequence[str]] = TEMPLATES) -> LicenceModel:
-    """Fit a multinomial logistic regression to three quarters of the variants, and calibrate it on the rest."""
-    families = [UNKNOWN, *templates]
-    texts = [OTHER_SENTENCES, *templates.values()]
-    sentences = [{"label": label, "sentence": sentence} for label, own in enumerate(texts) for sentence in own]
-    examples = _examples(_constant_table(spark, sentences, "label: int, sentence: string"))
-    vocabulary = sorted(examples.select(F.explode("ngrams")).agg(F.collect_set("col")).first()[0])
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features").transform(examples)
-    is_held_out = F.expr("variant % 4 = 3")
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
-    fitted = regression.fit(vectors.where(~is_held_out))
-    temperature, shift = _calibration(fitted.transform(vectors.where(is_held_out)), len(families))
-
-    intercepts = (fitted.interceptVector.toArray() / temperature).tolist()
-    coefficients = (fitted.coefficientMatrix.toArray().T / temperature).round(4).tolist()
-    rows = [{"feature": at, "ngram": ngram, "weights": coefficients[at]} for at, ngram in enumerate(vocabulary)]
-    weights = _constant_table(spark, rows, "feature: int, ngram: string, weights: array<double>")
-    originals = examples.where("label > 0 AND variant = 0").coalesce(1)
-    by_family = originals.groupBy("label").agg(F.collect_list("ngrams").alias("templates"))
-    return LicenceModel(families, [intercepts[0] + shift, *intercepts[1:]], weights, by_family)
-
-
-def _predictions(docs: DataFrame, model: LicenceModel, separator: str) -> DataFrame:
-    """Each paragraph's likeliest ``label``. One without a known n-gram is unknown, and never leaves its task."""
+def _templates(spark: SparkSession) -> DataFrame:
+    """For each ``label``, the pattern of a ``grant`` by name, and its ``passages`` as runs of three words."""
+
+    def described(family: str) -> dict:
+        name = f" (?:{'|'.join(map(' '.join, _names(family)))})"
+        grant = f"{_GRANT_BEFORE}{name} |{name}(?: clause)? licensed | {START}(?: \\S+ clause)?{name}{_TITLE_AFTER}"
+        passages = [
+            {"word": f" {_key_word(own)} ", "runs": [f" {' '.join(run)} " for run in zip(own, own[1:], own[2:])]}
+            for own in _passages(family)
+        ]
+        return {"label": FAMILIES.index(family), "grant": grant, "passages": passages}
+
+    columns = "label: int, grant: string, passages: array<struct<word: string, runs: array<string>>>"
+    return constant_table(spark, list(map(described, FAMILIES)), columns)
+
+
+def _paragraphs(docs: DataFrame, separator: str) -> DataFrame:
+    """The ``words`` of each paragraph that has a key word. No other could be confirmed, and none leaves its task."""
+    key_words = {_key_word(own) for family in FAMILIES for own in _names(family) + _passages(family)}
     paragraphs = docs.select(row_key().alias("key"), whole_text().alias("text")).select(
-        "key", F.posexplode(F.split("text", separator)).alias("number", "paragraph")
+        "key", F.posexplode(F.split("text", separator)).alias("paragraph", "text")
     )
-    weights, names = F.broadcast(model.weights), [f"logit_{label}" for label in range(len(model.families))]
+    worded = with_computed(paragraphs, "words", words("text")).drop("text")
+    return materialize(worded.where(F.exists("words", lambda word: word.isin(sorted(key_words)))).distinct())
+
+
+def _predictions(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
+    """Each paragraph's likeliest ``label`` and its ``probability``. Weights are decimals, so sums have no order."""
+    names = [f"logit_{label}" for label in range(len(FAMILIES))]
     sums = [(F.sum(F.col("weights")[at]) + model.intercepts[at]).alias(name) for at, name in enumerate(names)]
     logits = [F.col(name) for name in names]
+    label = F.array_position(F.array(*logits), F.greatest(*logits)).cast("int") - 1
+    probability = F.exp(log_share(logits, F.greatest(*logits)))
     return (
-        _ngrams(paragraphs)
-        .join(weights, "ngram")
-        .groupBy("key", "number")
-        .agg(F.collect_set("feature").alias("features"))
-        .select("key", "number", F.explode(F.sort_array("features")).alias("feature"))
-        .join(weights, "feature")
-        .groupBy("key", "number")
-        .agg(F.collect_list("ngram").alias("ngrams"), *sums)
-        .withColumn("label", F.array_position(F.array(*logits), F.greatest(*logits)).cast("int") - 1)
-        .withColumn("probability", F.exp(_log_share(logits, F.greatest(*logits))))
+        paragraphs.select("key", "paragraph", F.explode(ngrams("words")).alias("ngram"))
+        .join(F.broadcast(model.weights), "ngram")
+        .groupBy("key", "paragraph")
+        .agg(*sums)
+        .select("key", "paragraph", label.alias("label"), probability.alias("probability"))
     )
 
 
+def _best_match(min_similarity: float) -> Column:
+    """The ``words`` and ``similarity`` of the longest template that ``text`` meets, or null."""
+    ahead = "locate(run, text, seen.at + 1)"
+    follow = f"(seen, run) -> if({ahead} > 0, struct({ahead} AS at, seen.found + 1 AS found), seen)"
+    tally = "seen -> struct(seen.found + 2 AS words, seen.found / size(own.runs) AS similarity)"
+    compared = f"aggregate(own.runs, struct(0 AS at, 0 AS found), {follow}, {tally})"
+    passages = f"transform(filter(passages, own -> contains(text, own.word)), own -> {compared})"
+    named = f"struct({_NAME_EVIDENCE} AS words, double(text RLIKE `grant`) AS similarity)"
+    return F.expr(f"array_max(filter(array_append({passages}, {named}), own -> own.similarity >= {min_similarity}))")
+
+
 def scan_licences(
     docs: DataFrame,
     model: LicenceModel,
@@ -139,26 +105,34 @@ def scan_licences(
     min_similarity: float = 0.7,
     separator: str = PARAGRAPH_BREAK,
 ) -> DataFrame:
-    """Add the confirmed ``notices``, best first, and as ``license`` the family of the best one, or ``unknown``.
+    """Add the confirmed ``notices`` and, as ``license``, the family with the most evidence in all, or ``unknown``.
 
     Paragraphs are what the pattern ``separator`` separates: by default lines, with wrapped ones joined. A notice
     is a ``paragraph``, by number, that the classifier puts in a ``family`` with a ``probability`` of at least
-    ``min_probability``, and whose ``similarity``, the largest share that it holds of the n-grams of one of that
-    family's templates, is at least ``min_similarity``. Notices rank by similarity, probability, then family name.
-
-    A null or empty text is ``unknown``. Ids may be null or repeat, and repeated rows get equal results.
+    ``min_probability``, and that meets a template of that family. Its ``similarity`` is 1 for a grant by name, and
+    for a passage the share of its runs of three words that the paragraph has in order, at least ``min_similarity``.
+    Its ``evidence`` is the probability times the words matched. A grant of a named licence that belongs to no listed
+    family is a notice of ``unknown``, and is weighed like any other.
+
+    Families with equal evidence go to the least name. Notices are listed by their family's rank, then by falling
+    evidence, then by paragraph. A null or empty text is ``unknown``, and a very long one is scanned whole. Ids may
+    be null or repeat, and repeated rows get equal results. An empty table gives no rows.
     """
-    similarity = F.expr("array_max(transform(templates, own -> size(array_intersect(own, ngrams)) / size(own)))")
-    family = F.lit(model.families)[F.col("label")]
-    notice = F.struct("similarity", "probability", family.alias("family"), F.col("number").alias("paragraph"))
+    paragraphs = _paragraphs(docs, separator)
+    likely = _predictions(paragraphs, model).where(F.col("probability") >= min_probability)
+    compared = likely.join(paragraphs, ["key", "paragraph"]).join(F.broadcast(_templates(docs.sparkSession)), "label")
+    compared = with_computed(compared, "text", F.format_string(" %s ", F.array_join("words", " "))).drop("words")
+    notice = F.expr("struct(-evidence, paragraph, struct(family, paragraph, probability, similarity, evidence) notice)")
+    total = "aggregate(own, 0D, (sum, notice) -> sum - notice.evidence)"
     notices = (
-        _predictions(docs, model, separator)
-        .where(F.col("probability") >= min_probability)
-        .join(F.broadcast(model.templates), "label")
-        .withColumn("similarity", similarity)
-        .where(F.col("similarity") >= min_similarity)
+        with_computed(compared, "best", _best_match(min_similarity))
+        .where("best IS NOT NULL")
+        .select("key", "paragraph", "probability", "best.*", F.lit(FAMILIES)[F.col("label")].alias("family"))
+        .withColumn("evidence", F.col("probability") * F.col("words"))
+        .groupBy("key", "family")
+        .agg(F.sort_array(F.collect_list(notice))["notice"].alias("own"))
         .groupBy("key")
-        .agg(F.sort_array(F.collect_list(notice), asc=False).alias("notices"))
+        .agg(F.expr(f"flatten(sort_array(collect_list(struct({total}, family, own))).own) AS notices"))
     )
     best = F.coalesce(F.col("notices")[0]["family"], F.lit(UNKNOWN))
     return attach(docs, row_key(), notices).withColumns({"license": best, "notices": F.coalesce("notices", F.array())})

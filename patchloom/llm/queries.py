@@ -10,7 +10,8 @@ from patchloom.llm.collocations import mine_collocations
 from patchloom.llm.decontamination import flag_contamination
 from patchloom.llm.documents import load_table
 from patchloom.llm.languages import fit_language_model, identify_languages
-from patchloom.llm.licences import fit_licence_model, scan_licences
+from patchloom.llm.licence_model import fit_licence_model
+from patchloom.llm.licences import scan_licences
 from patchloom.llm.manifest import FIELDS, build_manifest, fold_proof, leaf_digest
 from patchloom.llm.minhash import Matcher
 from patchloom.llm.near_duplicates import group_near_duplicates

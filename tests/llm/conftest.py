@@ -2,7 +2,7 @@
 
 import pytest
 
-from patchloom.llm.licences import fit_licence_model
+from patchloom.llm.licence_model import fit_licence_model
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,13 @@
-"""The quality, language and licence classifiers on made-up documents that they have not seen."""
+"""The quality and language classifiers on made-up documents that they have not seen."""
 
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from patchloom.llm import languages, quality
 from patchloom.llm.languages import LanguageModel, codewords, decode, fit_language_model, identify_languages
-from patchloom.llm.licences import scan_licences
 from patchloom.llm.quality import SHARPNESS, QualityModel, fit_quality_model, score_quality, vote
 from tests.llm.corpora import odd_rows, prose, table, text
 
@@ -37,6 +38,13 @@ def test_quality_of_unlabelled_documents(spark):
     assert len(model.labels) == 300 and all(0 <= row.score <= 1 for row in scored)
     assert all(row.predicted == (row.doc_id % 7 > 2) for row in scored if row.doc_id in range(500, 700))
 
+    scores = {row.doc_id: row.score for row in scored}
+    for doc_id, value in rows[500::9]:
+        latent = next(quality._term_vectors(pa.array([value]), quality._shape_table()))[0] @ model.projection
+        cosines = [(example @ latent / np.linalg.norm(latent), label) for example, label in zip(*model[1:])]
+        similarities, votes = np.array(sorted(cosines)[-15:]).T
+        assert scores[doc_id] == pytest.approx(np.average(votes, weights=similarities**SHARPNESS), abs=1e-4)
+
 
 def test_quality_without_examples(spark):
     docs = table(spark, odd_rows())
@@ -72,49 +80,16 @@ def test_languages_of_unseen_documents(spark):
     for row in identify_languages(table(spark, unseen, WITH_LANGUAGE), model).collect():
         assert row.lang in (row.lang_pred, None) and 0 <= row.score <= 1
         assert row.ambiguous == (row.doc_id > 1)
+        if row.doc_id == 1:
+            margins = sum(own["value"] * model.weights[own["slot"]] for own in languages._features(row.text))
+            losses = [
+                sum(weight * np.log1p(np.exp(-bit * margin)) for weight, bit, margin in zip(weights, word, margins))
+                for weights, word in zip(model.reliability, model.codewords)
+            ]
+            assert [row.lang_pred, row.runner_up] == [model.languages[at] for at in np.argsort(losses)[:2]]
 
 
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0)), ([(1, "some words", "en")], ("en", 1.0))])
 def test_fewer_than_two_languages(spark, rows, expected):
     model = fit_language_model(table(spark, rows, WITH_LANGUAGE))
     assert identify_languages(table(spark, [(1, "text")]), model).select("lang_pred", "score").first() == expected
-
-
-NOTICES = {
-    "This project is distributed under the MIT licence, see the file COPYING.": "MIT",
-    "Copyright 2020 Example Ltd. All rights reserved. Licensed under the Apache License, Version 2.0": "Apache",
-    "This work is licensed under the GNU General Public License, version 2 or later.": "GPL",
-    "The library is made available under the GNU Lesser General Public License.": "LGPL",
-    "The server is covered by the GNU Affero General Public License v3.": "AGPL",
-    "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
-    " * Redistribution and use in source and binary forms, with or without\n"
-    " * modification, are permitted provided that the following conditions\n * are met:": "BSD",
-    "# Permission is hereby granted, free of charge, to any person\r\n"
-    "# obtaining a copy of this software and associated documentation\r\n# files.": "MIT",
-    "Photos licensed under CC BY 4.0": "CC-BY",
-    "Photos licensed under CC BY-NC 4.0": "CC-BY-NC",
-    "Photos licensed under CC BY-SA 4.0": "CC-BY-SA",
-    f"© 2021 Example Press. ALL RIGHTS RESERVED. {text(1, 300)}": "proprietary",
-    "Ich fahre mit dem Zug und habe keine License.": "unknown",
-    "The Apache helicopter is flown under a military license.": "unknown",
-    "Licensed under the Frobnicator License.": "unknown",
-    "All tables are reserved; the rights of guests are listed below.": "unknown",
-}
-
-
-def test_licences_in_unseen_wordings(spark, licence_model):
-    rows = [(at, f"{text(at, 30)}\n\n{notice}\nthe end of it") for at, notice in enumerate(NOTICES)]
-    scanned = scan_licences(table(spark, rows + odd_rows()), licence_model)
-    found = {row.doc_id: row for row in scanned.drop("text").collect()}
-    assert {notice: found.pop(at).license for at, notice in enumerate(NOTICES)} == NOTICES
-    assert all(row.license == "unknown" and row.notices == [] for row in found.values())
-
-
-def test_every_notice_of_a_document_is_listed_without_python(spark, licence_model, capsys):
-    docs = table(spark, [(1, "Released under the MIT License.\nSome prose.\nAll rights reserved.")] * 2)
-    scanned = scan_licences(docs, licence_model)
-    for row in scanned.collect():
-        assert {(notice.paragraph, notice.family) for notice in row.notices} == {(0, "MIT"), (2, "proprietary")}
-    scanned.explain()
-    plan = capsys.readouterr().out
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "RDD"))

@@ -38,7 +38,8 @@ def run(spark, model, data, output):
     rows = model(spark, data, str(output)).collect()
     assert Counter(row[:3] for row in rows) == Counter(labelled(model, data, held_out=True))
     assert None not in [row[3] for row in rows]
-    assert Path(output, "model", "_SUCCESS" if model is weakness_classifier else "stages").exists()
+    saved = ["classes/_SUCCESS", "tokens/_SUCCESS"] if model is weakness_classifier else ["stages"]
+    assert all(Path(output, "model", part).exists() for part in saved)
     (figures,) = [json.loads(line) for file in output.glob("metrics/*.json") for line in file.read_text().splitlines()]
     training = [label for *_, label in labelled(model, data, held_out=False) if label is not None]
     return [row[2:] for row in rows if row[2] is not None], training, figures

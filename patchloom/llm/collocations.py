@@ -130,7 +130,7 @@ def _scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
 
 def _lowered(candidates: DataFrame, cutoffs: DataFrame, depth: int) -> DataFrame:
     """Each ``cutoff`` lowered until ``depth`` more candidates reach it, or to 0. A window holds a row per score."""
-    below = candidates.join(cutoffs, "lang").where("score < cutoff").groupBy("lang", "score").count()
+    below = candidates.groupBy("lang", "score").count().join(cutoffs, "lang").where("score < cutoff")
     reached = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("score")))
     deep = below.withColumn("reached", reached).where(F.col("reached") >= depth).select("lang", "score")
     return deep.union(cutoffs.selectExpr("lang", "0L")).groupBy("lang").agg(F.max("score").alias("cutoff"))
@@ -183,7 +183,7 @@ def mine_collocations(
     lang = F.make_valid_utf8(F.coalesce("lang", F.lit(UNDETERMINED)))
     texts = docs.select(lang.alias("lang"), whole_text().alias("text"))
     counts = _count(texts, (0, 1, 2), min_count)
-    totals = counts.where("phrase = ''").selectExpr("lang", "a AS n")
+    totals = materialize(counts.where("phrase = ''").selectExpr("lang", "a AS n"))
     candidates = _scored(counts.where(_size() == 2), counts)
 
     depth, expanded = 2 * top, None

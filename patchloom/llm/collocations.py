@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from patchloom.llm.documents import whole_text
 from patchloom.llm.words import Words, chain_hashes, ngram_hashes, slices, split_words
 from patchloom.operators.ordered import with_running_total
+from patchloom.session import supply_settings
 from patchloom.sources.scratch import materialize, materialize_measured
 
 SCALE = 1_000_000
@@ -31,6 +32,8 @@ _PHRASE = ["lang", "phrase"]
 # A pass knows its frontier by a bitmap of at most 16 MB. A fuller one lets more phrases be counted, never fewer.
 _BITS_PER_PHRASE, _MOST_BITS = 256, 1 << 27
 _RIGHT, _LEFT = 0, 1
+# The counts that a task merges fill its heap, so little text may wait beside them.
+_PASS_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 class _Pieces(NamedTuple):
@@ -109,7 +112,12 @@ def _count(texts: DataFrame, sizes: Sequence[int], min_count: int, bitmap: np.nd
                 yield pieces.tally(starts, size, part["lang"].dictionary_encode())
 
     partial = _salted(texts).mapInArrow(tally, "lang string, phrase string, a long")
-    return materialize(partial.groupBy(*_PHRASE).agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
+    supplied = supply_settings(texts.sparkSession, _PASS_SETTINGS)
+    try:
+        return materialize(partial.groupBy(*_PHRASE).agg(F.sum("a").alias("a")).where(F.col("a") >= min_count))
+    finally:
+        for name in supplied:
+            texts.sparkSession.conf.unset(name)
 
 
 def _size() -> Column:

@@ -108,10 +108,10 @@ def _home_meetings(tiled: DataFrame) -> DataFrame:
     return materialize(seats).join(tiled, "node").selectExpr("*", "low AS high", "node AS component")
 
 
-def _open_buckets(members: DataFrame) -> tuple[DataFrame, int]:
-    """The buckets with unsettled pairs: their ``main`` component, and the nodes ``outside`` and ``inside`` it.
+def _unsettled(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members of the buckets that have unsettled pairs, and the most nodes that any of these has ``outside``.
 
-    The most nodes outside any of them are returned too.
+    Each comes with its bucket's ``main`` component, and the numbers of nodes ``outside`` and ``inside`` that.
     """
     buckets = (
         members.groupBy("bucket", "component")
@@ -124,23 +124,25 @@ def _open_buckets(members: DataFrame) -> tuple[DataFrame, int]:
             (F.min("low") < F.max("high")).alias("scattered"),
         )
     )
-    return materialize_measured(buckets.where("outside > 0 AND scattered"), F.zeroifnull(F.max("outside")))
+    buckets, most = materialize_measured(buckets.where("outside > 0 AND scattered"), F.zeroifnull(F.max("outside")))
+    return members.join(buckets, "bucket"), most
 
 
-def _without_crowds(members: DataFrame, buckets: DataFrame, tiled: DataFrame, matcher: Matcher) -> DataFrame:
-    """The members of the open buckets, with each crowded bucket split into its circles."""
-    crowded = members.join(buckets.where(F.col("outside") > _CROWD), "bucket", "left_semi")
-    calm = members.join(buckets.where(F.col("outside") <= _CROWD), "bucket", "left_semi")
+def _without_crowds(members: DataFrame, tiled: DataFrame, matcher: Matcher) -> DataFrame:
+    """The unsettled ``members``, with each crowded bucket split into its circles."""
+    members = materialize(members)
+    crowded = members.where(F.col("outside") > _CROWD)
     crowd = materialize(tiled.join(crowded, "node", "left_semi").select("node", "component", "text"))
     split = crowded.join(circles(crowd, matcher), "node").withColumn("bucket", F.xxhash64("bucket", "circle"))
-    return materialize(calm.unionByName(split.drop("circle")))
+    both = members.where(F.col("outside") <= _CROWD).unionByName(split.drop("circle"))
+    return materialize(both.select("bucket", "band", "node", "tile", "component"))
 
 
-def _blocks(members: DataFrame, buckets: DataFrame, slice_nodes: int) -> DataFrame:
+def _blocks(members: DataFrame, slice_nodes: int) -> DataFrame:
     """Each slice outside a bucket's main component, on the ``left``, against itself and each later slice."""
-    buckets = buckets.withColumns({name: F.ceil(F.col(name) / slice_nodes) for name in ("outside", "inside")})
+    members = members.withColumns({name: F.ceil(F.col(name) / slice_nodes) for name in ("outside", "inside")})
     number = F.expr("if(component = main, outside + pmod(hash(node), inside), pmod(hash(node), outside))")
-    sliced = members.join(buckets, "bucket").groupBy("bucket", "band", number.alias("slice"), "outside", "inside")
+    sliced = members.groupBy("bucket", "band", number.alias("slice"), "outside", "inside")
     rights = sliced.agg(F.collect_list(F.struct("node", "tile", "component", "signature")).alias("right"))
     lefts = rights.where("slice < outside").selectExpr(
         "bucket", "right AS left", "explode(sequence(slice, outside + inside - 1)) AS slice"
@@ -180,14 +182,12 @@ def _with_leaders(docs: DataFrame, matcher: Matcher, tile_bytes: int) -> DataFra
     components = connected_components(_links(_home_meetings(tiled), matcher))
 
     joined = tiled.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    members = members.join(joined.select("node", "tile", "component"), "node")
-    buckets, outside = _open_buckets(members)
+    members, outside = _unsettled(members.join(joined.select("node", "tile", "component"), "node"))
     if outside > _CROWD:
-        members = _without_crowds(members, buckets, joined, matcher)
-        buckets, outside = _open_buckets(members)
+        members, outside = _unsettled(_without_crowds(members, joined, matcher))
     if outside:
-        signed = members.join(buckets, "bucket", "left_semi").join(tiled.select("node", "signature"), "node")
-        guests = _away_meetings(_blocks(signed, buckets, tile_bytes // _NODE_BYTES), joined, matcher)
+        blocks = _blocks(members.join(tiled.select("node", "signature"), "node"), tile_bytes // _NODE_BYTES)
+        guests = _away_meetings(blocks, joined, matcher)
         components = connected_components(_links(guests, matcher).union(components))
 
     leaders = components.join(nodes, "node").groupBy("component").agg(F.min("first").alias("leader"))

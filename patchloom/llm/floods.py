@@ -14,6 +14,7 @@ from patchloom.sources.scratch import materialize
 
 # What a row weighs besides its text, so that empty documents fill blocks too.
 _ROW_BYTES = 64
+_BLOCKS_PER_TASK = 8
 
 
 class Census:
@@ -62,6 +63,16 @@ def in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     return placed, census.total_bytes
 
 
+def spread(rows: DataFrame, blocks: float, *keys: str) -> DataFrame:
+    """Rows that weigh so many ``blocks``, ready to be grouped by ``keys`` in enough tasks to give each a few.
+
+    Where the session's shuffle partitions are enough, the grouping's own shuffle does that.
+    """
+    tasks = math.ceil(blocks / _BLOCKS_PER_TASK)
+    enough = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= tasks
+    return rows if enough else rows.repartition(tasks, *keys)
+
+
 def thinned(docs: DataFrame, task_bytes: int) -> DataFrame:
     """The documents with one row left of each flood, for work whose result does not depend on repeats."""
     census = _census(docs, task_bytes)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from patchloom.llm.byte_bpe import Encoder
 from patchloom.llm.documents import share, whole_text
-from patchloom.llm.floods import in_blocks
+from patchloom.llm.floods import in_blocks, spread
 
 _PIECES = "doc_id long, doc_tokens long, start long, length long, sequence_id long, offset long, token_ids binary"
 
@@ -111,9 +111,9 @@ def pack_documents(
                 offset += len(ids)
         return pa.table(list(zip(*placed)), schema=arrow_pieces)
 
-    placed, _ = in_blocks(docs.select("doc_id", "text"), pool_bytes)
+    placed, total = in_blocks(docs.select("doc_id", "text"), pool_bytes)
     pools = placed.select(F.col("block").alias("pool"), F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return pools.groupBy("pool").applyInArrow(pack, _PIECES)
+    return spread(pools, total / pool_bytes, "pool").groupBy("pool").applyInArrow(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

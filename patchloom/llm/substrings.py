@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patchloom.llm.documents import passengers, whole_text
-from patchloom.llm.floods import in_blocks
+from patchloom.llm.floods import in_blocks, spread
 from patchloom.llm.words import ngram_hashes, split_words
 
 _SKETCH_DEPTH = 3
@@ -218,10 +218,11 @@ def _ask(
     merge: Callable[[np.ndarray], _Merged],
     levels: int,
     level_bits: int,
+    load: float,
 ) -> DataFrame:
     """The shards' replies to ``messages``, by way of ``levels`` of relays. To the next level, a relay is a block."""
     if not levels:
-        return messages.groupBy("shard").applyInArrow(answer, _MESSAGE)
+        return spread(messages, load, "shard").groupBy("shard").applyInArrow(answer, _MESSAGE)
     range_bits = (levels - 1) * level_bits
 
     def forward(held: pa.Table) -> pa.Table:
@@ -233,8 +234,9 @@ def _ask(
         merged = merge(entries)
         return _replies(held, merged.marked | _answers(replies, merged.addresses, range_bits)[merged.groups], ends)
 
-    relays = messages.withColumn("relay", F.shiftright("block", level_bits)).groupBy("relay", "shard")
-    replies = _ask(relays.applyInArrow(forward, _MESSAGE), answer, merge, levels - 1, level_bits)
+    routed = messages.withColumn("relay", F.shiftright("block", level_bits))
+    relays = spread(routed, load, "relay", "shard").groupBy("relay", "shard")
+    replies = _ask(relays.applyInArrow(forward, _MESSAGE), answer, merge, levels - 1, level_bits, load)
     returning = replies.withColumn("range", F.shiftright("shard", level_bits)).groupBy("block", "range")
     return relays.cogroup(returning).applyInArrow(hand_back, _MESSAGE)
 
@@ -284,7 +286,8 @@ def remove_repeated_passages(
     # Without other columns, all three passes over the blocks read one and the same shuffle.
     hidden, restored = passengers(docs, ["doc_id", *added.names])
     placed, total = in_blocks(docs.select("doc_id", "text", *hidden), block_bytes)
-    blocks = placed.withColumn("text", whole_text())
+    load = total / block_bytes
+    blocks = spread(placed.withColumn("text", whole_text()), load, "block")
     shards = max(1, math.ceil(total * _COUNTERS_PER_BYTE / sketch_width))
     levels, level_bits = _tree(shards, fan_out)
     result = StructType(blocks.drop("block", "text").schema.fields + added.fields)
@@ -309,8 +312,8 @@ def remove_repeated_passages(
         return pa.table([*block.drop_columns(["block", "text"]).columns, *outcomes], schema=arrow_result)
 
     texts = blocks.select("block", "doc_id", "text").groupBy("block")
-    estimates = _ask(texts.applyInArrow(sketch, _MESSAGE), estimate, _merge_sketches, levels, level_bits)
+    estimates = _ask(texts.applyInArrow(sketch, _MESSAGE), estimate, _merge_sketches, levels, level_bits, load)
     claims = texts.cogroup(estimates.groupBy("block")).applyInArrow(claim, _MESSAGE)
-    rulings = _ask(claims, _settle, partial(_merge_claims, shards=shards), levels, level_bits)
+    rulings = _ask(claims, _settle, partial(_merge_claims, shards=shards), levels, level_bits, load)
     cleaned = blocks.groupBy("block").cogroup(rulings.groupBy("block")).applyInArrow(cut, result)
     return cleaned.select("doc_id", *restored, *added.names)

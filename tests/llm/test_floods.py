@@ -52,6 +52,17 @@ def test_every_row_of_a_flood_is_packed(docs):
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
 
 
+def test_tasks_grow_with_the_blocks_beyond_the_sessions_partitions(spark):
+    docs = table(spark, [*ORDINARY, FLOOD])
+    cleaned = remove_repeated_passages(docs, block_bytes=1500, sketch_width=1 << 14, fan_out=4)
+    pieces = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), pool_bytes=1500)
+    cleaned, pieces = (rows.withColumn("task", F.spark_partition_id()).collect() for rows in (cleaned, pieces))
+    assert sorted((row.doc_id, row.text) for row in cleaned) == [*ORDINARY, (500, "end")]
+    assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == [*range(400), 500]
+    for rows in (cleaned, pieces):
+        assert len({row.task for row in rows}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_a_flood_of_near_copies_goes(docs):
     kept = drop_near_duplicates(with_clashing_columns(docs), tile_bytes=TASK_BYTES)
     assert bag(kept, "doc_id", "text") == Counter([*ORDINARY, (None, None)])

@@ -20,6 +20,8 @@ from patchloom.llm.training import choose_examples, code_points, ngram_slots
 UNDETERMINED = "und"
 _LONGEST_NGRAM, _SLOT_BITS = 4, 15
 _EXCERPT_CHARS = 40
+_VIEWS = 2
+_HELD_BACK_EVERY = 5
 _EPOCHS, _FIRST_RATE = 3, 4.0
 _FEATURE = np.dtype([("slot", np.uint16), ("value", np.float16)])
 _RESULT = "lang_pred string, score double, runner_up string, ambiguous boolean"
@@ -66,12 +68,26 @@ def _fit_bits(examples: list[np.ndarray], bits: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _reliability(examples: list[np.ndarray], classes: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """Each language's weights of the bits, by how often a trial fit gets them right on documents that it never saw."""
+    held_back = np.zeros(len(examples), bool)
+    for language in range(len(code)):
+        own = np.flatnonzero(classes == language)
+        held_back[own] = (np.arange(len(own)) // _VIEWS + 1) % _HELD_BACK_EVERY == 0
+    trial = _fit_bits([examples[row] for row in np.flatnonzero(~held_back)], code[classes[~held_back]])
+    right = np.ones_like(code)
+    for row in np.flatnonzero(held_back):
+        right[classes[row]] += _margins(examples[row], trial) * code[classes[row]] > 0
+    return right / right.sum(axis=1, keepdims=True)
+
+
 def fit_language_model(docs: DataFrame, max_examples: int = 4096) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of up to ``max_examples`` documents, shared evenly among the languages.
 
     The examples are chosen by hash, and their number bounds both the fit and the model. Each is learned whole and
     by a short excerpt, so that short texts are recognised too. Copies count once. Rows with a null language or
-    without a letter are ignored.
+    without a letter are ignored. The bits' reliability is measured on every fifth example of a language, held back
+    from a trial fit; a language with fewer weighs its bits alike.
     """
     labelled = docs.where(whole_text().rlike(r"\p{L}")).selectExpr("xxhash64(text) AS key", "lang AS label", "text")
     chosen = choose_examples(labelled.drop("text"), max_examples, balanced=True)
@@ -92,10 +108,7 @@ def fit_language_model(docs: DataFrame, max_examples: int = 4096) -> LanguageMod
     languages, classes = np.unique(rows["label"].to_numpy(), return_inverse=True)
     code = codewords(len(languages))
     weights = _fit_bits(examples, code[classes])
-    right = np.ones_like(code)
-    for features, language in zip(examples, classes):
-        right[language] += _margins(features, weights) * code[language] > 0
-    return LanguageModel(languages.tolist(), code, weights, right / right.sum(axis=1, keepdims=True))
+    return LanguageModel(languages.tolist(), code, weights, _reliability(examples, classes, code))
 
 
 def decode(margins: np.ndarray, model: LanguageModel) -> np.ndarray:

@@ -67,6 +67,15 @@ def test_an_unreliable_bit_counts_for_less():
     assert (decode(margins, even).argmax(), decode(margins, uneven).argmax()) == (1, 0)
 
 
+def test_a_bit_that_was_only_learnt_by_heart_is_not_reliable(spark):
+    # The first two languages are one and the same, so only memory can tell their examples apart.
+    spoken = [("a", "abcdefgh")] * 160 + [("b", "abcdefgh")] * 40 + [("c", "stuvwxyz")] * 100
+    rows = [(at, text(at, 8, letters=letters), lang) for at, (lang, letters) in enumerate(spoken)]
+    model = fit_language_model(table(spark, rows, WITH_LANGUAGE))
+    parts_the_twins = model.codewords[0] != model.codewords[1]
+    assert model.reliability[1][parts_the_twins].max() < model.reliability[1][~parts_the_twins].min() / 4
+
+
 def test_languages_of_unseen_documents(spark):
     alphabets = {f"l{start}": "abcdefghijklmnopqrstuvwxyzαβγδεζ"[3 * start :][:8] for start in range(9)}
     spoken = ["l0"] * 600 + list(alphabets) * 20

@@ -24,16 +24,20 @@ def _balanced_means(points: np.ndarray, count: int) -> list[np.ndarray]:
     return _balanced_means(low, count // 2) + _balanced_means(high, count - count // 2)
 
 
+def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` centroids, but at least one, that share a sample's distinct points evenly."""
+    points = np.unique(sample.clip(-_FARTHEST, _FARTHEST), axis=0) if len(sample) else np.zeros((1, 1))
+    return np.stack(_balanced_means(points, max(1, min(count, len(points)))))
+
+
 class CentroidGraph:
-    """At most ``count`` centroids that share a sample evenly, each linked to its nearest ones and to a few far off.
+    """The result of :func:`balanced_centroids`, each centroid linked to its nearest ones and to a few far off.
 
     The far links span powers of two along the order of the splits, so every centroid can be reached from any other.
     """
 
-    def __init__(self, sample: np.ndarray, count: int):
-        points = np.unique(sample.clip(-_FARTHEST, _FARTHEST), axis=0) if len(sample) else np.zeros((1, 1))
-        self.centroids = np.stack(_balanced_means(points, max(1, min(count, len(points)))))
-        total = len(self.centroids)
+    def __init__(self, centroids: np.ndarray):
+        self.centroids, total = centroids, len(centroids)
         spans = 1 << np.arange(total.bit_length())
         far = (np.arange(total)[:, None] + np.append(spans, -spans)) % total
         self._links = np.hstack([self._nearest(self.centroids, _DEGREE + 1)[0], far]).astype(np.int32)

@@ -18,14 +18,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchloom.llm.centroids import CentroidGraph
+from patchloom.llm.centroids import CentroidGraph, balanced_centroids
 from patchloom.llm.documents import share
 from patchloom.llm.vectors import as_matrix, finite_embeddings
 from patchloom.operators.ranking import top_rows
-from patchloom.sources.scratch import materialize
+from patchloom.sources import files
+from patchloom.sources.scratch import materialize, store_new
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +39,7 @@ _LEAST_LISTS = 8
 # Distances from inner products can be off by a share of the squared norms, but by far less than this one.
 _SLACK = 1e-11
 _HITS = "query_id long, vec_id long, lot long, score double"
+_COMPLETE = "_COMPLETE"
 
 
 class PostingIndex(NamedTuple):
@@ -134,6 +136,24 @@ def _calibrated(index: PostingIndex, k: int, target: float) -> PostingIndex:
     return index._replace(ratio=ratio, recall=recall(ratio))
 
 
+def _posted(graph: CentroidGraph, vectors: DataFrame, copies: int, boundary: float, first_lot: int = 0) -> PostingIndex:
+    """The vectors in the lists of a graph, not yet calibrated."""
+    shared = share(vectors, graph)
+
+    @F.arrow_udf("array<int>")
+    def lists(values: pa.Array) -> pa.Array:
+        numbers, taken = shared.value.assign(as_matrix(values).astype(float), copies, boundary)
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(taken.sum(axis=1))), numbers[taken].astype(np.int32))
+
+    lot = (F.monotonically_increasing_id() + first_lot).alias("lot")
+    postings = materialize(vectors.select("vec_id", "vector", lot, lists("vector").alias("lists")))
+    sizes, homes = np.zeros((2, len(graph.centroids)), np.int64)
+    members = postings.select(F.posexplode("lists").alias("copy", "list")).groupBy("list")
+    for number, size, own in members.agg(F.count("*"), F.count_if(F.col("copy") == 0)).collect():
+        sizes[number], homes[number] = size, own
+    return PostingIndex(graph, postings, sizes, homes)
+
+
 def build_index(
     vectors: DataFrame, k: int = 10, recall: float = 0.96, list_rows: int = 64, copies: int = 4, boundary: float = 1.1
 ) -> PostingIndex:
@@ -148,21 +168,43 @@ def build_index(
     # Thinning first keeps every task from sending a whole sample of its own.
     thinned = vectors.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(max(1, count))) < 2 * sample_rows)
     sample = _points(thinned.orderBy(F.hash("vec_id", "vector")).limit(sample_rows).toArrow())
-    graph = CentroidGraph(sample, min(math.ceil(count / list_rows), sample_rows // _SAMPLE_PER_LIST))
-    shared = share(vectors, graph)
+    centroids = balanced_centroids(sample, min(math.ceil(count / list_rows), sample_rows // _SAMPLE_PER_LIST))
+    return _calibrated(_posted(CentroidGraph(centroids), vectors, copies, boundary), k, recall)
 
-    @F.arrow_udf("array<int>")
-    def lists(values: pa.Array) -> pa.Array:
-        numbers, taken = shared.value.assign(as_matrix(values).astype(float), copies, boundary)
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(taken.sum(axis=1))), numbers[taken].astype(np.int32))
 
-    lot = F.monotonically_increasing_id().alias("lot")
-    postings = materialize(vectors.select("vec_id", "vector", lot, lists("vector").alias("lists")))
-    sizes, homes = np.zeros((2, len(graph.centroids)), np.int64)
-    members = postings.select(F.posexplode("lists").alias("copy", "list")).groupBy("list")
-    for number, size, own in members.agg(F.count("*"), F.count_if(F.col("copy") == 0)).collect():
-        sizes[number], homes[number] = size, own
-    return _calibrated(PostingIndex(graph, postings, sizes, homes), k, recall)
+def extend_index(
+    index: PostingIndex, vectors: DataFrame, k: int = 10, recall: float = 0.96, copies: int = 4, boundary: float = 1.1
+) -> PostingIndex:
+    """The index with more rows of :func:`usable_vectors`, posted as in :func:`build_index` to the lists that it has.
+
+    Earlier postings are not rewritten. The ratio is fitted anew over all rows, so vectors unlike the first ones cost
+    work but not recall; build a new index once ``sizes`` have become uneven. An id that is there already is repeated.
+    """
+    first_lot = index.postings.agg(F.zeroifnull(F.max("lot") + 1)).first()[0]
+    graph, postings, sizes, homes, *_ = _posted(index.graph, vectors, copies, boundary, first_lot)
+    both = PostingIndex(graph, index.postings.unionByName(postings), index.sizes + sizes, index.homes + homes)
+    return _calibrated(both, k, recall)
+
+
+def save_index(index: PostingIndex, folder: str) -> None:
+    """Write an index as the tables ``postings`` and ``lists`` in a ``folder`` that does not hold one yet."""
+    spark = index.postings.sparkSession
+    columns = [np.arange(len(index.sizes)), list(index.graph.centroids), index.sizes, index.homes]
+    lists = spark.createDataFrame(pa.table(columns, ["list", "centroid", "size", "homes"]))
+    store_new(index.postings, f"{folder}/postings")
+    store_new(lists.withColumns({"ratio": F.lit(index.ratio), "recall": F.lit(index.recall)}), f"{folder}/lists")
+    files.touch(spark, f"{folder}/{_COMPLETE}")
+
+
+def open_index(spark: SparkSession, folder: str) -> PostingIndex:
+    """The index that :func:`save_index` wrote. One whose writing was stopped is refused."""
+    if not files.exists(spark, f"{folder}/{_COMPLETE}"):
+        raise FileNotFoundError(f"{folder} holds no complete index")
+    postings, lists = (spark.read.parquet(f"{files.escape_glob(folder)}/{name}") for name in ("postings", "lists"))
+    lists = lists.toArrow().sort_by("list")
+    counts = (lists[name].to_numpy() for name in ("size", "homes"))
+    calibration = (lists[name][0].as_py() for name in ("ratio", "recall"))
+    return PostingIndex(CentroidGraph(as_matrix(lists["centroid"])), postings, *counts, *calibration)
 
 
 def _by_shard(batch: pa.RecordBatch, rows: np.ndarray, shards: np.ndarray, lists: np.ndarray) -> pa.RecordBatch:

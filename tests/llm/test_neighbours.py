@@ -6,8 +6,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from patchloom.llm.centroids import CentroidGraph
-from patchloom.llm.neighbours import build_index, nearest_neighbours, usable_vectors
+from patchloom.llm.centroids import CentroidGraph, balanced_centroids
+from patchloom.llm.neighbours import (
+    build_index,
+    extend_index,
+    nearest_neighbours,
+    open_index,
+    save_index,
+    usable_vectors,
+)
+from tests.builders import bag
 from tests.llm.corpora import table
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -72,20 +80,38 @@ def test_fewer_candidates_than_k(spark, rows):
     assert searched(spark, rows, k=5, every=5)[1] == Counter(brute_force(rows, 5, 5))
 
 
+def test_a_saved_index_answers_alike_and_takes_vectors_from_elsewhere(spark, tmp_path):
+    rows, later = list(enumerate(clustered(600, 10).tolist())), list(enumerate(clustered(400, 4, seed=2).tolist(), 600))
+    index, found = searched(spark, rows, k=10, every=20, list_rows=12)
+    with pytest.raises(FileNotFoundError, match="no complete index"):
+        open_index(spark, str(tmp_path))
+    save_index(index, str(tmp_path))
+    opened, vectors = open_index(spark, str(tmp_path)), usable_vectors(table(spark, rows + later, EMBEDDINGS))
+    assert (opened.ratio, opened.recall) == (index.ratio, index.recall)
+    again = nearest_neighbours(opened, vectors.where("vec_id % 20 = 0 AND vec_id < 600"))
+    assert Counter(map(tuple, again.collect())) == found
+
+    extended = extend_index(opened, vectors.where("vec_id >= 600"))
+    assert extended.homes.sum() == extended.postings.select("lot").distinct().count() == 1000
+    pairs = bag(nearest_neighbours(extended, vectors.where("vec_id % 20 = 0")), "query_id", "vec_id")
+    truth = {(query_id, vec_id) for query_id, _, vec_id, _ in brute_force(rows + later, 10, 20)}
+    assert len(pairs) == 500 and len(truth & set(pairs)) >= 450
+
+
 def test_lists_are_balanced_where_the_density_is_not():
     points = np.vstack([clustered(3000, 1) / 100, clustered(1000, 50)])
-    sizes = np.bincount(CentroidGraph(points, 100).assign(points, 1, 1.0)[0][:, 0])
+    sizes = np.bincount(CentroidGraph(balanced_centroids(points, 100)).assign(points, 1, 1.0)[0][:, 0])
     assert sizes.max() <= 3 * 40
 
 
 def test_only_vectors_near_a_boundary_are_copied():
-    graph = CentroidGraph(np.array([[-1.0], [1.0]]), 2)
+    graph = CentroidGraph(np.array([[-1.0], [1.0]]))
     assert graph.assign(np.array([[0.02], [0.5]]), 4, 1.1)[1].sum(axis=1).tolist() == [2, 1]
 
 
 def test_the_graph_finds_the_centroids_within_the_ratio():
     points = clustered(8000, 100)
-    graph, found, wanted = CentroidGraph(points, 2000), 0, 0
+    graph, found, wanted = CentroidGraph(balanced_centroids(points, 2000)), 0, 0
     for point in points[::97] + 0.3:
         distances = np.linalg.norm(graph.centroids - point, axis=1)
         within = set(np.flatnonzero(distances <= 1.5 * distances.min()))

@@ -9,7 +9,7 @@ its way there. Nothing is sent back down, and no exchange has more members than
 Digests are SHA-256 as lower-case hex text, and a node is the digest of its children's digests, put together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,6 +147,21 @@ def build_manifest(
     )
 
 
+def check_presented(docs: DataFrame, presented: Mapping[str, str], fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The manifest of ``docs``, and whether a second version of each row is ``verified`` by the row's proof.
+
+    ``presented`` names, for some of the ``fields``, the column that holds the second version, such as the text after
+    a step that should have changed nothing. ``folded_root`` is where that version's leaf and the proof lead. Only
+    the leaf travels with the row, so no proof is shuffled. Odd rows count as in :func:`build_manifest`.
+    """
+    if unknown := set(presented) - set(fields):
+        raise ValueError(f"no leaf covers {sorted(unknown)}")
+    versions = docs.withColumn("folded_root", _leaf_of([presented.get(name, name) for name in fields]))
+    manifest = build_manifest(versions, fields, carry=["folded_root"])
+    folded = manifest.select("doc_id", *_ADDED, fold_proof("folded_root", "proof").alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def audit(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Each ``doc_id`` of a table or of its stored manifest with a ``status``, given a ``root`` that is trusted.
 

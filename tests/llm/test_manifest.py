@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from patchloom.llm.manifest import audit, build_manifest, fold_proof
+from patchloom.llm.manifest import audit, build_manifest, check_presented, fold_proof
 from patchloom.sources.scratch import materialize
 from tests.builders import bag
 from tests.llm.corpora import odd_rows, table, with_clashing_columns
@@ -71,6 +71,17 @@ def test_a_lone_row_is_its_own_root_and_no_row_has_none(spark):
     assert build_manifest(docs.limit(0)).collect() == []
 
 
+def test_only_an_unchanged_version_is_verified(spark):
+    versions = [("Text", "Text"), ("Text", "text"), (None, None), (None, ""), ("", None), ("é", "é")]
+    rows = [(at, "web", "en" if at % 2 else None, 4, *pair) for at, pair in enumerate(versions)]
+    docs = table(spark, rows, f"{COLUMNS}, verified string")
+    found = check_presented(docs, {"text": "verified"}).collect()
+    assert {row.doc_id: row.verified for row in found} == {at: old == new for at, (old, new) in enumerate(versions)}
+    assert {row[:4] for row in found} == {row[:4] for row in brute_force([row[:5] for row in rows], 8)}
+    with pytest.raises(ValueError, match="no leaf covers"):
+        check_presented(docs, {"title": "verified"})
+
+
 def test_an_audit_tells_what_happened_to_each_id(spark):
     rows = [(doc_id, "web", "en", 4, "Text") for doc_id in range(6)]
     manifest = materialize(build_manifest(table(spark, rows, COLUMNS)))

@@ -3,8 +3,11 @@
 A month is fetched again and again, mostly unchanged. The store is three tables: each feed's distinct ``entries``
 and distinct ``trees``, once each under a digest of their content, and ``manifests`` that list the digests of each
 copy. Repeats are merged before they are shuffled, and everything is keyed by digest, so no feed is a hot key.
+
+Later downloads become *additions*: the same three tables, in a folder of their own, with only what is new.
 """
 
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,6 +23,7 @@ from patchloom.sources.tables import load_archive
 _COPY = ("doc_id", "feed_id", "doc_key", "fetched_at")
 _ADDRESS = ["feed_id", "digest"]
 _VERIFIED = "_VERIFIED"
+_ADDITIONS = "additions"
 
 
 class RestoreError(RuntimeError):
@@ -27,7 +31,7 @@ class RestoreError(RuntimeError):
 
 
 class CompactStore(NamedTuple):
-    """``entries`` and ``trees`` hold the ``content`` of each feed's ``digest``, and the ``first_doc_id`` to have it."""
+    """``entries`` and ``trees`` hold the ``content`` of each feed's ``digest``, and ``manifests`` a row per copy."""
 
     entries: DataFrame
     trees: DataFrame
@@ -40,10 +44,23 @@ def content_digest(value: Column) -> Column:
 
 
 def _distinct(archive: DataFrame, content: Column) -> DataFrame:
-    parts = archive.select(*_COPY, content.alias("content")).where("content IS NOT NULL")
-    earliest = F.expr("min(struct(fetched_at, doc_id)).doc_id AS first_doc_id")
+    parts = archive.select("feed_id", content.alias("content")).where("content IS NOT NULL")
     addressed = parts.groupBy("feed_id", content_digest(F.col("content")).alias("digest"))
-    return addressed.agg(earliest, F.first("content").alias("content"))
+    return addressed.agg(F.first("content").alias("content"))
+
+
+def _taken_apart(archive: DataFrame) -> CompactStore:
+    manifests = archive.select(
+        *_COPY,
+        content_digest(F.col("producttree")).alias("tree_digest"),
+        F.transform("vulnerability", content_digest).alias("entry_digests"),
+    )
+    entries, trees = _distinct(archive, F.explode("vulnerability")), _distinct(archive, F.col("producttree"))
+    return CompactStore(entries, trees, manifests)
+
+
+def _written(store: CompactStore, folder: str) -> CompactStore:
+    return CompactStore(*(store_new(rows, f"{folder}/{name}") for name, rows in store._asdict().items()))
 
 
 def restore(store: CompactStore, doc_ids: Sequence[int] | None = None) -> DataFrame:
@@ -78,32 +95,50 @@ def verify(archive: DataFrame, store: CompactStore) -> None:
 
 def compact(archive: DataFrame, folder: str) -> CompactStore:
     """Write the archive as a store in ``folder``, which must not hold one yet, and mark it once it is verified."""
-    manifests = archive.select(
-        *_COPY,
-        content_digest(F.col("producttree")).alias("tree_digest"),
-        F.transform("vulnerability", content_digest).alias("entry_digests"),
-    )
-    tables = _distinct(archive, F.explode("vulnerability")), _distinct(archive, F.col("producttree")), manifests
-    store = CompactStore(*(store_new(rows, f"{folder}/{name}") for name, rows in zip(CompactStore._fields, tables)))
+    store = _written(_taken_apart(archive), folder)
     verify(archive, store)
     files.touch(archive.sparkSession, f"{folder}/{_VERIFIED}")
     return store
 
 
+def extend(downloads: DataFrame, folder: str) -> CompactStore:
+    """Add bulletins to the store in ``folder``, writing only what it lacks, and return the whole store.
+
+    The addition counts once all ``downloads`` have been restored and found equal. So a stopped or repeated call is
+    harmless, and a stored ``doc_id`` with other content raises :class:`RestoreError`. One writer at a time.
+    """
+    spark, addition = downloads.sparkSession, f"{folder}/{_ADDITIONS}/{uuid.uuid4().hex}"
+    stored = open_store(spark, folder)
+    compared = zip(_taken_apart(downloads), stored, (_ADDRESS, _ADDRESS, ["doc_id"]))
+    added = _written(CompactStore(*(new.join(old, key, "left_anti") for new, old, key in compared)), addition)
+    store = CompactStore(*map(DataFrame.unionByName, stored, added))
+    verify(downloads, store._replace(manifests=store.manifests.join(downloads, "doc_id", "left_semi")))
+    files.touch(spark, f"{addition}/{_VERIFIED}")
+    return store
+
+
 def open_store(spark: SparkSession, folder: str) -> CompactStore:
-    """The store that :func:`compact` wrote. One that was left unfinished, or failed its check, is refused."""
+    """The store that :func:`compact` wrote, with its verified additions. An unverified store is refused."""
     if not files.exists(spark, f"{folder}/{_VERIFIED}"):
         raise RestoreError(f"{folder} holds no verified store")
-    return CompactStore(*(spark.read.parquet(f"{files.escape_glob(folder)}/{name}") for name in CompactStore._fields))
+    additions = (f"{folder}/{_ADDITIONS}/{name}" for name in files.children(spark, f"{folder}/{_ADDITIONS}"))
+    loads = [files.escape_glob(path) for path in (folder, *additions) if files.exists(spark, f"{path}/{_VERIFIED}")]
+    return CompactStore(*(spark.read.parquet(*(f"{load}/{name}" for load in loads)) for name in CompactStore._fields))
+
+
+def _first_holders(manifests: DataFrame, digest: Column) -> DataFrame:
+    """Each feed's ``digest`` with the earliest ``doc_id`` to hold it, which an addition may still change."""
+    held = manifests.select(*_COPY, digest.alias("digest")).where("digest IS NOT NULL")
+    return held.groupBy(*_ADDRESS).agg(F.expr("min(struct(fetched_at, doc_id)).doc_id AS doc_id"))
 
 
 def contents(store: CompactStore) -> DataFrame:
     """Per restored bulletin: its entries and CVEs, how many entries it was the first to hold, and its tree's origin."""
     outline = store._replace(
         entries=store.entries.withColumn("content", F.col("content.CVE")),
-        trees=store.trees.withColumn("content", F.col("first_doc_id")),
+        trees=_first_holders(store.manifests, F.col("tree_digest")).withColumnRenamed("doc_id", "content"),
     )
-    firsts = store.entries.groupBy(F.col("first_doc_id").alias("doc_id")).count()
+    firsts = _first_holders(store.manifests, F.explode("entry_digests")).groupBy("doc_id").count()
     return (
         restore(outline)
         .join(firsts, "doc_id", "left")
@@ -119,13 +154,16 @@ def contents(store: CompactStore) -> DataFrame:
     )
 
 
-def archive_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, append: bool = False
+) -> DataFrame:
     """Store each feed's distinct entries and product trees once, prove that every copy comes back, and list them.
 
-    The archive itself is left as it is.
+    The archive itself is left as it is. With ``append`` it is added to the store that ``output_dir`` already holds.
     """
     archive = load_archive(spark, data_dir, WHOLE_ENTRY, tree=True)
-    return contents(compact(archive, output_dir or scratch_folder(spark, "compacted")))
+    write = extend if append else compact
+    return contents(write(archive, output_dir or scratch_folder(spark, "compacted")))
 
 
 def restore_bulletins(spark: SparkSession, data_dir: str, doc_ids: Sequence[int] | None = None) -> DataFrame:

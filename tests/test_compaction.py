@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patchloom.cli import main
 from patchloom.jobs import compaction
-from patchloom.jobs.compaction import RestoreError, compact, contents, open_store, restore_bulletins, verify
+from patchloom.jobs.compaction import RestoreError, compact, contents, extend, open_store, restore_bulletins, verify
 from tests.builders import TREE, arrow_table, bag, bulletin, entry, frame
 
 # Entries that differ only in what is null and what is empty, or in the order of a list.
@@ -90,6 +90,20 @@ def test_a_store_that_failed_its_check_cannot_be_opened(spark, tmp_path, monkeyp
         open_store(spark, str(tmp_path))
 
 
+def test_additions_in_any_order_give_the_store_of_one_run(spark, folder, tmp_path):
+    grown = str(tmp_path)
+    compact(frame(spark, "bulletins", ARCHIVE[2:4]), grown)
+    for downloads in (ARCHIVE[3:], [], ARCHIVE[:3]):
+        extend(frame(spark, "bulletins", downloads), grown)
+    with pytest.raises(RestoreError, match="the first is 2"):
+        extend(frame(spark, "bulletins", [bulletin(2, [entry("other")]), bulletin(8, [entry("new")])]), grown)
+
+    store, whole = open_store(spark, grown), open_store(spark, folder)
+    assert [rows.count() for rows in store] == [rows.count() for rows in whole]
+    assert bag(contents(store)) == bag(contents(whole))
+    assert documents(restore_bulletins(spark, grown).toArrow()) == documents(arrow_table("bulletins", ARCHIVE))
+
+
 def test_a_store_is_never_overwritten(spark, folder):
     with pytest.raises(AnalysisException, match="already exists"):
         compact(frame(spark, "bulletins", []), folder)

@@ -30,6 +30,8 @@ _OPTIONS = {
     "batch_bytes": {"type": int, "help": "input per micro-batch (default: %(default)s)"},
     "interval": {"help": "keep running and look for new files this often, like '1 minute' (default: catch up, stop)"},
     "grid": {"type": int, "nargs": 2, "metavar": ("REQUESTS", "COPIES"), "help": "shares that a month is split into"},
+    "parts": {"type": int, "help": "hash parts of the stored history, fixed by the first start (default: %(default)s)"},
+    "append": {"action": "store_true", "help": "add to the store that the output folder already holds"},
     "terms": {"nargs": "+", "help": "words to search for"},
     "count": {"type": int, "help": "products per month (default: %(default)s)"},
     "size": {"type": int, "help": "entries per month and severity (default: %(default)s)"},

@@ -47,6 +47,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(located)
 
 
+def pin(spark: SparkSession, folder: str, setting: str, value: object) -> str:
+    """The value of a ``setting`` that a folder was started with, as text. The first call records ``value``."""
+    prefix = f"_{setting}="
+    for name in children(spark, folder):
+        if name.startswith(prefix):
+            return name.removeprefix(prefix)
+    touch(spark, f"{folder}/{prefix}{value}")
+    return str(value)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file a name that is not taken."""
     file_system, located = _locate(spark, path)

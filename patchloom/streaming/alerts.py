@@ -8,7 +8,7 @@ from patchloom.operators.ranking import top_rows
 from patchloom.plans.flat_tables import family_table
 from patchloom.plans.listings import fields_of
 from patchloom.schema import DEFAULT_FAMILY, FEED_MONTH, SCORES
-from patchloom.sources.keyed_table import KeyedTable
+from patchloom.sources.keyed_table import DEFAULT_PARTS, KeyedTable
 from patchloom.sources.scratch import materialize, scratch_folder
 from patchloom.sources.tables import load_current
 from patchloom.streaming.runtime import CATCH_UP, Pace, run_batches
@@ -61,15 +61,16 @@ def stream_critical_alerts(
     output_dir: str | None = None,
     family: str = DEFAULT_FAMILY,
     pace: Pace = CATCH_UP,
+    parts: int = DEFAULT_PARTS,
 ) -> DataFrame:
     """Raise one alert for each product of the family that an arriving update scores as critical.
 
     Products are looked up in the bulletins that are current when the stream starts. Repeated and later updates
     leave an alert as it is, and an earlier one that arrives late takes its place. A micro-batch reads only the
-    parts of the stored alerts that hold its own vulnerabilities.
+    ``parts`` of the stored alerts that hold its own vulnerabilities; the first start fixes their number.
     """
     output_dir = output_dir or scratch_folder(spark, "alerts")
-    table = KeyedTable(spark, f"{output_dir}/alerts", ALERT_KEY, clustered_by=["feed_id", "cve"])
+    table = KeyedTable(spark, f"{output_dir}/alerts", ALERT_KEY, clustered_by=["feed_id", "cve"], parts=parts)
     names = materialize(product_names(load_current(spark, data_dir, tree=True), family))
 
     def apply(scores: DataFrame) -> None:

@@ -17,7 +17,6 @@ _NOTICE = NOTICE_HOURS * MICROS_PER_HOUR
 _MEETING_PLACE = [*FEED_MONTH, "slot"]
 # Any slot may become hot, so each is split: its requests and its copies into so many shares.
 DEFAULT_GRID = (4, 2)
-_GRID_MARKER = "_grid="
 
 
 def _request_slots(requests: DataFrame) -> DataFrame:
@@ -33,10 +32,9 @@ def _pin_grid(spark: SparkSession, output_dir: str, grid: tuple[int, int]) -> No
     """Refuse to resume on another grid, where new rows would miss those in the join's state."""
     if min(grid) < 1:
         raise ValueError(f"each side needs at least one share, got {grid}")
-    marker = f"{_GRID_MARKER}{grid[0]}x{grid[1]}"
-    if any(name.startswith(_GRID_MARKER) and name != marker for name in files.children(spark, output_dir)):
+    shape = f"{grid[0]}x{grid[1]}"
+    if files.pin(spark, output_dir, "grid", shape) != shape:
         raise ValueError(f"the stream in {output_dir} was started with another grid than {grid}")
-    files.touch(spark, f"{output_dir}/{marker}")
 
 
 def stale_notices(requests: DataFrame, copies: DataFrame, grid: tuple[int, int] = DEFAULT_GRID) -> DataFrame:

@@ -1,7 +1,8 @@
 """Patterns in the order of updates, which a late update can change in hindsight.
 
 Each job keeps a compact history beside its result. A micro-batch adds to the history, reads back the parts that
-hold the vulnerabilities it touched, and writes only the rows of the result that change.
+hold the vulnerabilities it touched, and writes only the rows of the result that change. Choose many more ``parts``
+than a batch has vulnerabilities; the first start fixes their number.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from patchloom.functions.periods import MICROS_PER_HOUR
 from patchloom.functions.scores import CRITICAL_FROM
 from patchloom.operators.ordered import with_previous
-from patchloom.sources.keyed_table import KeyedTable
+from patchloom.sources.keyed_table import DEFAULT_PARTS, KeyedTable
 from patchloom.sources.scratch import materialize, scratch_folder
 from patchloom.streaming.runtime import CATCH_UP, Pace, run_batches
 from patchloom.streaming.updates import IS_PLACEABLE, IS_WITHDRAWAL, SCORE_FIELD, TOP_SCORE, stream_updates
@@ -47,14 +48,14 @@ def changed_steps(history: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def stream_score_escalations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, parts: int = DEFAULT_PARTS
 ) -> DataFrame:
     """Detect updates that raise a vulnerability's score above its previous one.
 
     When a late update falls between two others, the escalation after it is corrected or withdrawn.
     """
     output_dir = output_dir or scratch_folder(spark, "escalations")
-    history = KeyedTable(spark, f"{output_dir}/scores", ["update_id"], clustered_by=_VULNERABILITY)
+    history = KeyedTable(spark, f"{output_dir}/scores", ["update_id"], clustered_by=_VULNERABILITY, parts=parts)
     escalations = KeyedTable(spark, f"{output_dir}/escalations", ["update_id"])
 
     def apply(batch: DataFrame) -> None:
@@ -111,15 +112,15 @@ def changed_bursts(bursts: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def stream_update_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, parts: int = DEFAULT_PARTS
 ) -> DataFrame:
     """Find bursts of updates to one vulnerability across all publishers; more than six quiet hours end a burst.
 
     A late update may extend a burst or unite two.
     """
     output_dir = output_dir or scratch_folder(spark, "bursts")
-    slots = KeyedTable(spark, f"{output_dir}/slots", ["cve", "slot", "feed_id"], clustered_by=["cve"])
-    bursts = KeyedTable(spark, f"{output_dir}/bursts", _BURST, clustered_by=["cve"])
+    slots = KeyedTable(spark, f"{output_dir}/slots", ["cve", "slot", "feed_id"], clustered_by=["cve"], parts=parts)
+    bursts = KeyedTable(spark, f"{output_dir}/bursts", _BURST, clustered_by=["cve"], parts=parts)
 
     def apply(changed_slots: DataFrame) -> None:
         touched = slots.upsert(changed_slots)

@@ -120,3 +120,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+def test_the_number_of_parts_is_fixed_by_a_tables_first_use(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("id", "id % 1500 AS topic")
+    table = KeyedTable(spark, str(tmp_path), ["id"], clustered_by=["topic"], parts=1 << 20)
+    table.upsert(rows)
+    assert spark.read.parquet(f"{tmp_path}/changes-*").select("_part").distinct().count() > 1490
+    assert sorted(row.id for row in table.rows_like(rows.where("id IN (7, 8)")).collect()) == [7, 8, 1507, 1508]
+    with pytest.raises(ValueError, match="has 1048576 parts"):
+        KeyedTable(spark, str(tmp_path), ["id"], clustered_by=["topic"]).rows_like(rows)

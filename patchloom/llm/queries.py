@@ -1,7 +1,6 @@
 """Each operator applied to the tables of a data folder, with its result reduced to columns that are easy to audit."""
 
 import os
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from patchloom.llm.documents import load_table
 from patchloom.llm.languages import fit_language_model, identify_languages
 from patchloom.llm.licence_model import fit_licence_model
 from patchloom.llm.licences import scan_licences
-from patchloom.llm.manifest import FIELDS, build_manifest, fold_proof, leaf_digest
 from patchloom.llm.minhash import Matcher
 from patchloom.llm.near_duplicates import group_near_duplicates
 from patchloom.llm.neighbours import build_index, nearest_neighbours, usable_vectors
@@ -116,20 +114,6 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
-def manifest_drill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in the Merkle manifest, and whether its proof still holds after a drill in tampering.
-
-    The drill puts A-Z in lower case in a third of the texts. The manifest is of the texts as they are.
-    """
-    lowered = F.when(_in_fold(0, 3), F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
-    presented = leaf_digest([lowered if name == "text" else F.col(name) for name in FIELDS])
-    docs = load_table(spark, data_dir, "documents").withColumn("presented", presented)
-    siblings = F.concat_ws("", F.transform("proof", lambda step: F.concat(step["before"], step["after"])))
-    digests = {"proof_sha256": F.sha2(siblings, 256), "folded_root": fold_proof("presented", "proof")}
-    checked = build_manifest(docs, carry=["presented"]).withColumns(digests)
-    return checked.selectExpr("doc_id", "leaf", "subroot", "root", *digests, "folded_root = root AS verified")
-
-
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 100, the ten nearest others that a posting-list index finds."""
     vectors = usable_vectors(load_table(spark, data_dir, "embeddings"))

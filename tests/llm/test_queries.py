@@ -30,7 +30,6 @@ def beside(result, data_dir, name):
         queries.repeated_passages,
         queries.near_duplicate_groups,
         queries.nearest_embeddings,
-        queries.manifest_drill,
         queries.top_collocations,
     ],
 )

@@ -2,12 +2,17 @@
 
 A walk around a tree enters a node, walks around its children, and leaves it. Each step of that walk knows the step
 before it, so all are numbered in a logarithmic number of stored rounds (Tarjan and Vishkin, 1985).
+
+Nodes are non-negative integers. The step that enters node n is 2n, and the one that leaves it is 2n + 1.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchloom.operators.ordered import with_previous, with_running_total
+from patchloom.operators.stretches import STRETCH_ROWS, map_stretches
 from patchloom.sources.scratch import LoopState, materialize
 
 _AFTER_ALL_STEPS = 2**62
@@ -27,44 +32,59 @@ def choose_parents(edges: DataFrame) -> DataFrame:
 
 def _steps(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     """The two steps of each node, each with the one ``back`` from it."""
-
-    def step(node: str, leaves: bool) -> str:
-        return f"if({node} IS NULL, NULL, named_struct('node', {node}, 'leaves', {leaves}))"
-
-    entering = f"{step('node', False)}, coalesce({step('elder', True)}, {step('parent', False)})"
-    leaving = f"{step('node', True)}, coalesce({step('youngest', True)}, {step('node', False)})"
+    entering = "2 * node, coalesce(2 * elder + 1, 2 * parent)"
+    leaving = "2 * node + 1, coalesce(2 * youngest + 1, 2 * node)"
     siblings = with_previous(parents, ["parent"], ["node"], "node", "elder")
     youngest = parents.groupBy("parent").agg(F.max("node")).toDF("node", "youngest")
     related = nodes.join(siblings, "node", "left").join(youngest, "node", "left")
-    return related.selectExpr(f"stack(2, {entering}, {leaving}) AS (step, back)")
+    return materialize(related.selectExpr(f"stack(2, {entering}, {leaving}) AS (step, back)"))
+
+
+def _nearby_walks(steps: DataFrame, stretch_rows: int) -> DataFrame:
+    """Each ``step`` with the ``head`` among the ``span`` steps that its stretch holds in a row, and the one ``back``."""
+
+    def look_back(held: pa.Table) -> pa.Table:
+        step, back = held["step"].to_numpy(), held["back"].fill_null(-1).to_numpy().copy()
+        count, follows = len(step), back >= 0
+        head, turn, span = follows * count + np.arange(count), np.zeros_like(step), np.ones_like(step)
+        while len(rows := np.flatnonzero(np.isin(back, step))):
+            earlier = np.searchsorted(step, back[rows])
+            own, seen = head[rows], head[earlier]
+            turn[rows] = np.where(seen < own, turn[earlier] + span[rows], turn[rows])
+            back[rows] = np.where(seen == own, -1, back[earlier])
+            head[rows], span[rows] = np.minimum(own, seen), span[rows] + span[earlier]
+        head = pa.StructArray.from_arrays([head >= count, step[head % count], turn], ["follows", "walk", "turn"])
+        return pa.table({"step": step, "back": pa.array(back, mask=back < 0), "span": span, "head": head})
+
+    schema = "step long, back long, span long, head struct<follows: boolean, walk: long, turn: long>"
+    return map_stretches(steps, ["step"], look_back, schema, stretch_rows)
 
 
-def _walks(steps: DataFrame) -> DataFrame:
+def _walks(steps: DataFrame, stretch_rows: int) -> DataFrame:
     """Each ``step`` with the ``head`` of its ``walk`` and its ``turn`` there, found by doubling the look back.
 
     The head is the step without a predecessor or, on a circle, the least one, which shows by turning up twice.
     """
-    loop, span = LoopState(), 1
-    start = steps.selectExpr("*", "struct(back IS NOT NULL AS follows, step AS walk, 0L AS turn) AS head")
-    state, looking = loop.advance(start, F.count("back"))
+    loop = LoopState()
+    state, looking = loop.advance(_nearby_walks(steps, stretch_rows), F.count("back"))
     while looking:
-        earlier = state.selectExpr("step AS back", "back AS further", "head AS seen")
-        head = F.least("head", F.col("seen").withField("turn", F.col("seen.turn") + span))
+        head = F.least("head", F.col("seen").withField("turn", F.expr("seen.turn + span")))
         back = F.when(F.col("seen.walk") != F.col("head.walk"), F.col("further"))
-        doubled = state.dropna().join(earlier, "back").select("step", back.alias("back"), head.alias("head"))
-        state, looking = loop.advance(doubled.union(state.where("back IS NULL")), F.count("back"))
-        span *= 2
+        joined = state.dropna().join(state.toDF("back", "further", "more", "seen"), "back")
+        doubled = joined.select("step", back, F.expr("span + more"), head)
+        state, looking = loop.advance(state.where("back IS NULL").union(doubled), F.count("back"))
     return state
 
 
-def lay_out(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+def lay_out(nodes: DataFrame, parents: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """Two rows for each ``node``: the ``place`` where it opens and where it closes, and the ``depth`` just after.
 
     Nodes nest like brackets, and all that lie inside a node descend from it. Where parents form a circle, the walk
     is cut somewhere. A node that the cut leaves open closes at the end of the walk, short of some descendants.
     """
-    ends = [F.expr(f"max(head) FILTER (WHERE {negation} step.leaves)") for negation in ("NOT", "")]
-    visits = _walks(_steps(nodes, parents)).groupBy("step.node").agg(*ends).toDF("node", "opens", "closes")
+    steps = _walks(_steps(nodes, parents), stretch_rows)
+    opens, closes = (steps.where(f"step % 2 = {leaves}").selectExpr("step div 2", "head") for leaves in (0, 1))
+    visits = opens.toDF("node", "opens").join(closes.toDF("node", "closes"), "node")
     closing = f"if(closes.walk = opens.walk AND closes.turn > opens.turn, closes.turn, {_AFTER_ALL_STEPS} - opens.turn)"
     brackets = visits.selectExpr("0 line", "node", "opens.walk", f"stack(2, opens.turn, 1, {closing}, -1) (turn, rise)")
     line = with_running_total(brackets, ["line"], ["walk", "turn"], "rise")

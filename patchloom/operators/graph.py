@@ -5,12 +5,16 @@ once. Graphs of all sizes go through the same loops of joins, each step stored i
 a lost executor costs at most one step.
 """
 
+from collections import defaultdict, deque
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchloom.operators.reach import index_reach
+from patchloom.operators.reach import Reach, index_reach, sum_reached
+from patchloom.operators.stretches import STRETCH_ROWS, map_stretches
 from patchloom.sources.scratch import LoopState, materialize, materialize_measured
 
 
@@ -64,50 +68,90 @@ def _peel(edges: DataFrame, scope: str) -> tuple[DataFrame, list[tuple[DataFrame
         layers.append((into, out_of))
 
 
-def root_paths(edges: DataFrame, scope: str) -> DataFrame:
-    """Each root, a ``source`` that no edge leads to, with every other ``target`` it reaches and the fewest ``hops``.
+def _indexed(edges: DataFrame, scope: str, stretch_rows: int = STRETCH_ROWS) -> Reach:
+    """The index of all the graphs. Its nodes are structs of the scope and a ``node``."""
+    edges = edges.selectExpr(*(f"struct({scope}, {end} AS node) AS {end}" for end in ("source", "target")))
+    return index_reach(edges.selectExpr("explode(array(source, target)) AS node").distinct(), edges, stretch_rows)
 
-    Distances spread outwards from the roots until none improves. Peeling's bypasses keep the steps few.
+
+def _nearby_paths(edges: DataFrame, scope: str, stretch_rows: int) -> DataFrame:
+    """The best path to each node within one stretch, by breadth-first searches from the greatest root downwards."""
+    schema = edges.selectExpr(scope, "source", "target", "int(NULL) AS hops").schema
+
+    def search(held: pa.Table) -> pa.Table:
+        scopes = held[scope].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64)
+        names = pa.concat_arrays(held["source"].chunks + held["target"].chunks).dictionary_encode().indices.to_numpy()
+        sources, targets = (scopes * len(names) + names.reshape(2, -1)).tolist()
+        leaving, paths = defaultdict(list), {}
+        for row, source in enumerate(sources):
+            leaving[source].append(row)
+        for first in np.flatnonzero(held["rooted"])[::-1].tolist():
+            waiting = deque([(sources[first], 1)])
+            while waiting:
+                node, hops = waiting.popleft()
+                for last in leaving.pop(node, ()):
+                    if targets[last] not in paths:
+                        paths[targets[last]] = first, last, hops
+                        waiting.append((targets[last], hops + 1))
+        first, last, hops = np.array(list(paths.values()), np.int32).reshape(-1, 3).T
+        ends = held["source"].take(first), held["target"].take(last)
+        return pa.table([held[scope].take(last), *ends, hops], schema.names)
+
+    return map_stretches(edges, [scope, "source", "target"], search, schema, stretch_rows)
+
+
+def _relaxed(paths: DataFrame, edges: DataFrame, scope: str) -> DataFrame:
+    """The best path to each ``target`` once the ``fresh`` ones have gone one edge further."""
+    offered = _extended(paths.where("fresh"), edges, scope).withColumn("fresh", F.lit(True))
+    rivals = paths.withColumn("fresh", F.lit(False)).unionByName(offered).groupBy(scope, "target")
+    best = rivals.agg(F.expr("max(struct(source, -hops AS nearness, NOT fresh AS known)) AS best"))
+    return best.selectExpr(scope, "best.source", "target", "-best.nearness AS hops", "NOT best.known AS fresh")
+
+
+def _best_paths(edges: DataFrame, scope: str, stretch_rows: int) -> DataFrame:
+    """Each ``target`` below a root, with the greatest such root as ``source`` and the fewest ``hops`` from it.
+
+    That root is also the greatest of every node on the way, so a node passes on just one path. Graphs in which the
+    stretches leave a path to improve are searched anew over peeling's bypasses, which keep the steps few.
     """
-    edges = edges.where("source <> target")
+    nearby = materialize(_nearby_paths(edges, scope, stretch_rows)).withColumn("fresh", F.lit(True))
+    tried = _relaxed(nearby, edges.withColumn("hops", F.lit(1)), scope)
+    tried, improved = materialize_measured(tried, F.count_if("fresh"))
+    if not improved:
+        return tried.drop("fresh")
+    unsettled = materialize(tried.where("fresh").select(scope).distinct())
+    edges = edges.join(unsettled, scope, "left_semi")
     core, layers = _peel(edges, scope)
     shortcuts = materialize(reduce(DataFrame.unionByName, (into for into, _ in layers), core))
-    roots = edges.select(scope, "source").subtract(edges.select(scope, "target"))
-    loop, starts = LoopState(), roots.selectExpr("*", "source AS target", "0 AS hops", "true AS fresh")
-    paths, improved = loop.advance(starts, F.count("*"))
+    paths = edges.where("rooted").selectExpr(scope, "source", "source AS target", "0 hops", "true fresh").distinct()
+    loop = LoopState()
     while improved:
-        offered = _extended(paths.where("fresh"), shortcuts, scope).withColumn("fresh", F.lit(True))
-        best = (
-            paths.withColumn("fresh", F.lit(False))
-            .unionByName(offered)
-            .groupBy(scope, "source", "target")
-            .agg(F.expr("min(struct(hops, fresh)) AS best"))
-        )
-        paths, improved = loop.advance(best.select(scope, "source", "target", "best.*"), F.count_if("fresh"))
-    return paths.where("hops > 0").drop("fresh")
+        paths, improved = loop.advance(_relaxed(paths, shortcuts, scope), F.count_if("fresh"))
+    return tried.join(unsettled, scope, "left_anti").unionByName(paths.where("hops > 0")).drop("fresh")
 
 
-def reaching_roots(edges: DataFrame, scope: str) -> DataFrame:
+def reaching_roots(edges: DataFrame, scope: str, stretch_rows: int = STRETCH_ROWS) -> DataFrame:
     """Each ``target`` below a root: how many ``roots`` reach it, the greatest as ``source``, and its fewest ``hops``.
 
-    Roots with the same successors reach the same nodes in as many hops, so the greatest of them travels for all.
+    A root is a node that no edge leads to. Roots with the same successors reach the same nodes in as many hops, so
+    the greatest stands for all. No row pairs a node with each of its roots: they are summed over the ranges that
+    the node reaches when all edges are turned round.
     """
     edges = materialize(edges.where("source <> target").select(scope, "source", "target").distinct())
-    origin, entered = [scope, "source"], edges.selectExpr(scope, "target AS source")
+    origin, entered = [scope, "source"], edges.selectExpr(scope, "target AS source", "false AS rooted").distinct()
     successors = edges.join(entered, origin, "left_anti").groupBy(*origin).agg(_set_key("target").alias("successors"))
-    shared = successors.groupBy(scope, "successors").agg(F.max("source").alias("source"), F.count("*").alias("roots"))
+    shared = successors.groupBy(scope, "successors").agg(F.max("source").alias("source"), F.count("*").alias("amount"))
     shared = materialize(shared.drop("successors"))
-    travelled = materialize(edges.join(entered.union(shared.select(*origin)), origin, "left_semi"))
-    reached = root_paths(travelled, scope).join(shared, origin).groupBy(scope, "target")
-    tallied = reached.agg(F.sum("roots").alias("roots"), F.expr("max(struct(source, hops)) AS greatest"))
-    return tallied.select(scope, "target", "roots", "greatest.*")
+    edges = materialize(edges.join(entered.union(shared.selectExpr(*origin, "true")), origin))
+    upwards = _indexed(edges.selectExpr(scope, "target AS source", "source AS target"), scope, stretch_rows)
+    roots = shared.selectExpr(f"struct({scope}, source AS node) AS node", "amount")
+    counted = sum_reached(upwards, roots).select("node.*", "amount").toDF(scope, "target", "roots")
+    return counted.join(_best_paths(edges, scope, stretch_rows), [scope, "target"])
 
 
 def _core_components(core: DataFrame, scope: str) -> DataFrame:
     """Each ``node`` with the least one that reaches exactly what it does. Each of two such nodes reaches the other."""
-    edges = core.selectExpr(*(f"struct({scope}, {end} AS node) AS {end}" for end in ("source", "target")))
-    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
-    labelled = materialize(index_reach(nodes, edges).ranges.groupBy("node").agg(_set_key("place").alias("reached")))
+    labelled = materialize(_indexed(core, scope).ranges.groupBy("node").agg(_set_key("place").alias("reached")))
     least = labelled.groupBy("reached").agg(F.min("node.node").alias("component"))
     return labelled.join(materialize(least), "reached").where("node.node <> component").select("node.*", "component")
 

@@ -9,15 +9,20 @@ stored, so a lost executor costs at most one step.
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchloom.operators.blocks import in_blocks, with_blocks
 from patchloom.operators.forest import choose_parents, lay_out
 from patchloom.operators.ordered import with_previous, with_running_least
+from patchloom.operators.stretches import STRETCH_ROWS, map_stretches
 from patchloom.sources.scratch import LoopState, materialize, materialize_measured
 
 _RANGE = ["via", "place", "stop"]
+# A task leaves the rest to the stored rounds before it holds so many ranges for each edge of a full stretch.
+_RANGES_PER_EDGE = 16
 
 
 @dataclass
@@ -51,30 +56,85 @@ def _outermost(known: DataFrame, offered: DataFrame) -> DataFrame:
     return swept.where("covered IS NULL OR back < covered").drop("back", "covered")
 
 
-def index_reach(nodes: DataFrame, edges: DataFrame) -> Reach:
-    """Index the graph of the distinct ``nodes`` and the ``edges`` (``source``, ``target``) between them.
+def _nearby_ranges(edges: DataFrame, brackets: DataFrame, stretch_rows: int) -> DataFrame:
+    """The outermost ranges that each ``node`` enters along the edges of one stretch, by rounds held in memory."""
+
+    def close(held: pa.Table) -> pa.Table:
+        bounds = np.stack([held[name].to_numpy() for name in ("opens", "place", "closes", "stop")])
+        line, ranks = np.unique(bounds.ravel(), return_inverse=True)
+        width, ranks = len(line), ranks.reshape(bounds.shape)
+        (sources, targets), (names, stops, above) = ranks[:2], np.full((3, width), -1)
+        names[sources], names[targets], stops[ranks[:2]] = held["source"], held["target"], ranks[2:]
+        nested = (sources < targets) & (targets < stops[sources])
+        np.maximum.at(above, targets[nested], sources[nested])
+        above = np.where(above < 0, np.arange(width), above)
+
+        # A node and a range make one number, which sorts by node and then by place.
+        def outermost(*offers: np.ndarray) -> np.ndarray:
+            pairs = np.unique(np.concatenate(offers))
+            ends = pairs // width * width + stops[pairs % width]
+            return pairs[ends == np.maximum.accumulate(ends)]
+
+        known, pairs = None, outermost(sources * width + sources, sources * width + targets)
+        while True:
+            nodes, entered = np.divmod(pairs[pairs // width != pairs % width], width)
+            last = np.searchsorted(nodes, entered, "right")
+            counts = last - np.searchsorted(nodes, entered)
+            if np.array_equal(known, pairs) or len(pairs) + counts.sum() > _RANGES_PER_EDGE * stretch_rows:
+                return pa.table([names[nodes], names[entered], line[entered], line[stops[entered]]], ["node", *_RANGE])
+            onward = entered[np.repeat(last - np.cumsum(counts), counts) + np.arange(counts.sum())]
+            grown = outermost(pairs, above[nodes] * width + entered, np.repeat(nodes, counts) * width + onward)
+            known, pairs, above = pairs, grown, above[above]
+
+    placed = edges.join(brackets.toDF("source", "opens", "closes"), "source")
+    placed = placed.join(brackets.toDF("target", "place", "stop"), "target")
+    return map_stretches(placed, ["opens", "place"], close, "node long, via long, place long, stop long", stretch_rows)
+
+
+def _ranges(edges: DataFrame, ancestors: DataFrame, brackets: DataFrame, stretch_rows: int) -> DataFrame:
+    """Each ``node`` with the outermost ranges of all that it reaches.
 
     In each round, the ranges that a node enters are handed twice as far up the forest, and it takes over theirs.
     """
-    edges = materialize(edges.where("source <> target").distinct())
-    ancestors = choose_parents(edges)
-    line = lay_out(nodes, ancestors)
-    brackets = line.groupBy("node").agg(F.min("place").alias("place"), F.max("place").alias("stop"))
-    places, longest = materialize_measured(brackets, F.expr("coalesce(max(stop - place), 1)"))
-
-    ranges = places.selectExpr("node", "node AS via", "place", "stop")
-    offered = edges.selectExpr("source AS node", "target AS via").join(places.toDF(*_RANGE), "via")
+    own = brackets.selectExpr("node", "node AS via", "place", "stop")
+    ranges = own.union(materialize(_nearby_ranges(edges, brackets, stretch_rows))).withColumn("fresh", F.lit(True))
     loop, climb = LoopState(), LoopState()
     while True:
-        ranges, improved = loop.advance(_outermost(ranges, offered), F.count_if("fresh"))
-        if not improved:
-            return Reach(line, places, ranges.select("node", "place", "stop"), longest.bit_length())
-        ancestors, _ = climb.advance(ancestors, F.count("*"))
         entered = ranges.where("via <> node")
         onward = entered.selectExpr("node AS heir", "via AS node", "fresh AS newly").join(entered, "node")
         heirs = ancestors.toDF("node", "heir").join(entered, "node").select("heir", *_RANGE)
         offered = heirs.union(onward.where("newly OR fresh").select("heir", *_RANGE)).toDF("node", *_RANGE)
-        ancestors = ancestors.toDF("node", "via").join(ancestors.toDF("via", "parent"), "via").drop("via")
+        ranges, improved = loop.advance(_outermost(ranges, offered), F.count_if("fresh"))
+        if not improved:
+            return ranges.select("node", "place", "stop")
+        further = ancestors.toDF("node", "via").join(ancestors.toDF("via", "parent"), "via").drop("via")
+        ancestors, _ = climb.advance(further, F.count("*"))
+
+
+def index_reach(nodes: DataFrame, edges: DataFrame, stretch_rows: int = STRETCH_ROWS) -> Reach:
+    """Index the graph of the distinct ``nodes`` and the ``edges`` (``source``, ``target``) between them.
+
+    Nodes are numbered in their order, so the rounds shuffle only integers. A task holds ``stretch_rows`` of them
+    at a time, and the fewer edges join nodes that are far apart in that order, the fewer rounds are stored.
+    """
+    names = materialize(nodes.orderBy("node").select("node", F.monotonically_increasing_id().alias("number")))
+    for end in ("source", "target"):
+        edges = edges.join(names.withColumnRenamed("node", end), end).withColumn(end, F.col("number")).drop("number")
+    edges = materialize(edges.where("source <> target").select("source", "target").distinct())
+    parents = choose_parents(edges)
+    line = lay_out(names.selectExpr("number AS node"), parents, stretch_rows).withColumnRenamed("node", "number")
+    brackets = line.groupBy("number").agg(F.min("place").alias("place"), F.max("place").alias("stop"))
+    places, longest = materialize_measured(names.join(brackets, "number"), F.expr("coalesce(max(stop - place), 1)"))
+    ranges = _ranges(edges, parents, places.selectExpr("number AS node", "place", "stop"), stretch_rows)
+    ranges = materialize(names.join(ranges.withColumnRenamed("node", "number"), "number").drop("number"))
+    return Reach(line, places.drop("number"), ranges, longest.bit_length())
+
+
+def sum_reached(reach: Reach, amounts: DataFrame) -> DataFrame:
+    """Each ``node`` that reaches any node with an ``amount``, itself included, with the sum of those amounts."""
+    total = F.sum("amount").alias("amount")
+    tallies = materialize(with_blocks(reach.places.join(amounts, "node"), reach.levels).groupBy("block").agg(total))
+    return in_blocks(reach.ranges).join(tallies, "block").groupBy("node").agg(total)
 
 
 def _block_totals(reach: Reach, members: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from patchloom.analytics.supersedence import final_fixes, fix_coverage, install_
 from patchloom.operators.blocks import in_blocks, with_blocks
 from patchloom.operators.components import connected_components
 from patchloom.operators.cover import greedy_cover
-from patchloom.operators.graph import circle_members, reaching_roots, root_paths
-from patchloom.operators.reach import count_reached, index_reach
+from patchloom.operators.graph import circle_members, reaching_roots
+from patchloom.operators.reach import count_reached, index_reach, sum_reached
+from patchloom.operators.stretches import STRETCH_ROWS
 from patchloom.sources.scratch import materialize
 from tests.brute_force import distances_from, greedy_picks, sets_of
 from tests.builders import bag, bulletin, fix, frame, stored_rows
@@ -47,9 +48,9 @@ def graphs(spark):
     return materialize(spark.createDataFrame(rows, ["shape", "source", "target"]).coalesce(1)), hops
 
 
-def indexed(edges):
+def indexed(edges, stretch_rows=STRETCH_ROWS):
     edges = edges.selectExpr(*(f"struct(shape, {end} AS id) AS {end}" for end in ("source", "target")))
-    return index_reach(edges.selectExpr("explode(array(source, target)) AS node").distinct(), edges)
+    return index_reach(edges.selectExpr("explode(array(source, target)) AS node").distinct(), edges, stretch_rows)
 
 
 @pytest.fixture(scope="module")
@@ -78,18 +79,25 @@ def test_greedy_cover_of_reached_elements_chooses_as_the_sequential_algorithm_do
     assert bag(greedy_cover(reach, members), "node.*", "gain") == Counter((*node, gain) for node, gain, _ in picks)
 
 
-def test_root_paths_are_the_paths_from_unreached_nodes(graphs):
-    edges, hops = graphs
-    reached = {(shape, end) for shape, _, end in hops}
-    expected = Counter((*pair, count) for pair, count in hops.items() if pair[:2] not in reached)
-    assert bag(root_paths(edges, "shape")) == expected
+def test_graphs_that_span_many_stretches_get_the_same_index(graphs, covering):
+    columns = "node.*", "place", "stop"
+    assert bag(indexed(graphs[0], stretch_rows=7).ranges, *columns) == bag(covering[0].ranges, *columns)
+
 
+def test_an_amount_is_added_once_by_all_that_reach_it(covering):
+    reach, _, reached = covering
+    amounts = sets_of((node, other) for node, nodes in reached.items() for other in nodes if other % 4 == 0)
+    summed = sum_reached(reach, reach.places.where("node.id % 4 = 0").selectExpr("node", "node.id AS amount"))
+    assert bag(summed, "node.*", "amount") == Counter((*node, sum(own)) for node, own in amounts.items())
 
-def test_roots_that_travel_together_are_counted_one_by_one(graphs):
+
+@pytest.mark.parametrize("stretch_rows", [40, STRETCH_ROWS])
+def test_roots_are_counted_and_the_greatest_is_followed_by_its_shortest_path(graphs, stretch_rows):
     edges, hops = graphs
     reached = {(shape, end) for shape, _, end in hops}
     roots = sets_of(((key[0], key[2]), (key[1], count)) for key, count in hops.items() if key[:2] not in reached)
-    assert bag(reaching_roots(edges, "shape")) == Counter((*node, len(own), *max(own)) for node, own in roots.items())
+    expected = Counter((*node, len(own), *max(own)) for node, own in roots.items())
+    assert bag(reaching_roots(edges, "shape", stretch_rows)) == expected
 
 
 def test_a_range_and_a_point_share_one_block_if_it_lies_there_and_else_none(spark):
@@ -170,3 +178,15 @@ def test_many_final_fixes_above_a_chain_store_a_few_rows_for_each(spark):
     expected = [(count, "root99", count - at) for at in range(count)] + [(1, f"root{at}", 0) for at in range(count)]
     assert bag(found) == Counter((1, name, *own) for (name, *_), own in zip(links, expected))
     assert max(stored) < 2 * len(links)
+
+
+def test_a_different_final_fix_above_every_step_of_a_chain_stores_a_few_rows_for_each(spark):
+    count = 500
+    links = [(f"link{at}", f"link{max(0, at - 1)}", None) for at in range(count)]
+    links += [(f"root{at:03}", f"link{at}", None) for at in range(count)]
+    with stored_rows() as stored:
+        found = final_fixes(fixes_of(spark, links))
+    expected = [(count - at, "root499", count - at) for at in range(count)]
+    expected += [(1, f"root{at:03}", 0) for at in range(count)]
+    assert bag(found) == Counter((1, name, *own) for (name, *_), own in zip(links, expected))
+    assert max(stored) < 3 * len(links)

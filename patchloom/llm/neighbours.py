@@ -4,8 +4,8 @@ Every vector is posted to the list of its nearest centroid, and one near a bound
 the graph of centroids and reads only the lists whose centroid is within a ratio of its nearest one. That ratio is
 not guessed: building the index measures recall against brute force, and takes the least that meets a target.
 
-Lists are laid end to end and cut into *shards* of equal size. A task holds one shard, and a list that one vector's
-copies have swollen simply spans several.
+Lists are laid end to end and cut into *shards* of equal size. A task holds one shard, and a long list simply spans
+several. Of many equal vectors, a search reads only the few that can win a tie.
 """
 
 import logging
@@ -26,7 +26,7 @@ from patchloom.llm.documents import share
 from patchloom.llm.vectors import as_matrix, finite_embeddings
 from patchloom.operators.ranking import top_rows
 from patchloom.sources import files
-from patchloom.sources.scratch import materialize, store_new
+from patchloom.sources.scratch import materialize, materialize_measured, store_new
 
 logger = logging.getLogger(__name__)
 
@@ -146,7 +146,10 @@ def _posted(graph: CentroidGraph, vectors: DataFrame, copies: int, boundary: flo
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(taken.sum(axis=1))), numbers[taken].astype(np.int32))
 
     lot = (F.monotonically_increasing_id() + first_lot).alias("lot")
-    postings = materialize(vectors.select("vec_id", "vector", lot, lists("vector").alias("lists")))
+    return _measured(graph, materialize(vectors.select("vec_id", "vector", lot, lists("vector").alias("lists"))))
+
+
+def _measured(graph: CentroidGraph, postings: DataFrame) -> PostingIndex:
     sizes, homes = np.zeros((2, len(graph.centroids)), np.int64)
     members = postings.select(F.posexplode("lists").alias("copy", "list")).groupBy("list")
     for number, size, own in members.agg(F.count("*"), F.count_if(F.col("copy") == 0)).collect():
@@ -207,6 +210,23 @@ def open_index(spark: SparkSession, folder: str) -> PostingIndex:
     return PostingIndex(CentroidGraph(as_matrix(lists["centroid"])), postings, *counts, *calibration)
 
 
+def _contenders(index: PostingIndex, k: int) -> PostingIndex:
+    """The index without those rows of equal vectors that are among the ``k`` nearest of no query.
+
+    Ties go to the smaller id, and a query passes over one id only. So with ``k`` rows of an id at most, the first
+    ``2 * k`` rows of a vector hold every answer. Equal vectors are in the same lists, so a query that reads one
+    reads all. A narrow count finds the vectors that have more rows, and only these are shuffled.
+    """
+    hashed = index.postings.withColumn("hash", F.xxhash64("vector"))
+    crowds, count = materialize_measured(hashed.groupBy("hash").count().where(F.col("count") > 2 * k), F.count("*"))
+    if not count:
+        return index
+    crowded, others = (hashed.join(crowds, "hash", how) for how in ("left_semi", "left_anti"))
+    for keys, order, rows in ((["vec_id"], ["lot"], k), ([], ["vec_id", "lot"], 2 * k)):
+        crowded = top_rows(crowded, ["hash", *keys, "vector"], order, rows, "place").drop("place")
+    return _measured(index.graph, materialize(others.union(crowded).drop("hash")))._replace(ratio=index.ratio)
+
+
 def _by_shard(batch: pa.RecordBatch, rows: np.ndarray, shards: np.ndarray, lists: np.ndarray) -> pa.RecordBatch:
     """Each of the ``rows`` once for each of its shards, with the ``lists`` that it has there."""
     places = pa.table({"row": rows, "shard": shards, "lists": lists.astype(np.int32)})
@@ -231,7 +251,7 @@ def nearest_neighbours(index: PostingIndex, queries: DataFrame, k: int = 10, sha
     A shorter vector counts as filled up with zeros. Every row is a candidate, also a repeated one, and queries that
     share an id share one ranking. Other columns are ignored. An empty index or no queries give no rows.
     """
-    graph, postings, sizes, homes, ratio, _ = index
+    graph, postings, sizes, homes, ratio, _ = _contenders(index, k)
     shared, starts = share(queries, graph), np.cumsum(sizes) - sizes
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

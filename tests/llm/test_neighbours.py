@@ -15,7 +15,7 @@ from patchloom.llm.neighbours import (
     save_index,
     usable_vectors,
 )
-from tests.builders import bag
+from tests.builders import bag, stored_rows
 from tests.llm.corpora import table
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -62,6 +62,17 @@ def test_with_full_recall_it_equals_brute_force_on_odd_rows(spark):
     assert index.homes.sum() == 225 and index.sizes.max() > 25
 
 
+def test_queries_do_not_visit_every_copy_of_a_vector(spark):
+    rows = list(enumerate([*[[3.0] * 4] * 600, *clustered(40, 4, width=4).tolist()]))
+    rows += [rows[0]] * 20 + [rows[2]] * 2
+    vectors = usable_vectors(table(spark, rows, EMBEDDINGS))
+    index = build_index(vectors, k=5, recall=1.0)
+    with stored_rows() as stored:
+        found = nearest_neighbours(index, vectors.where("vec_id % 10 = 0"), k=5, shard_rows=50)
+    assert Counter(map(tuple, found.collect())) == Counter(brute_force(rows, 5, 10))
+    assert index.homes.sum() == len(rows) and max(stored) <= 3 * 64
+
+
 @pytest.mark.parametrize("centres, share_read", [(1, 0.5), (40, 0.05)], ids=["one cloud", "clusters"])
 def test_recall_is_what_the_index_measured(spark, centres, share_read):
     rows = list(enumerate(clustered(3000, centres).tolist()))

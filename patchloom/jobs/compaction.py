@@ -7,15 +7,19 @@ copy. Repeats are merged before they are shuffled, and everything is keyed by di
 Later downloads become *additions*: the same three tables, in a folder of their own, with only what is new.
 """
 
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from patchloom.functions.lists import SEPARATOR, fill_missing_lists
+from patchloom.functions.lists import SEPARATOR, fill_missing_lists, length, let
 from patchloom.schema import SECTIONS, WHOLE_ENTRY
+from patchloom.session import supply_settings
 from patchloom.sources import files
 from patchloom.sources.scratch import scratch_folder, store_new
 from patchloom.sources.tables import load_archive
@@ -24,6 +28,9 @@ _COPY = ("doc_id", "feed_id", "doc_key", "fetched_at")
 _ADDRESS = ["feed_id", "digest"]
 _VERIFIED = "_VERIFIED"
 _ADDITIONS = "additions"
+# What a task sorts in a few hundred MB of memory: so much compressed input, or so many shuffled entries and trees.
+_SPLIT_SIZE = "16m"
+_RECORDS_PER_TASK = 40_000
 
 
 class RestoreError(RuntimeError):
@@ -72,31 +79,87 @@ def restore(store: CompactStore, doc_ids: Sequence[int] | None = None) -> DataFr
         .groupBy("doc_id")
         .agg(F.expr("sort_array(collect_list(struct(place, content))).content AS listed"))
     )
-    with_trees = manifests.withColumnRenamed("tree_digest", "digest").join(store.trees, _ADDRESS, "left")
-    entries = F.when(F.col("entry_digests").isNotNull(), fill_missing_lists("listed")).alias("vulnerability")
+    heads = manifests.selectExpr(*_COPY, "tree_digest AS digest", "entry_digests IS NOT NULL AS has_list")
+    with_trees = heads.join(store.trees, _ADDRESS, "left")
+    entries = F.when(F.col("has_list"), fill_missing_lists("listed")).alias("vulnerability")
     return with_trees.join(listed, "doc_id", "left").select(*_COPY, F.col("content").alias("producttree"), entries)
 
 
+def _numbered(kind: DataType) -> DataType:
+    """A nested type with each field named by its position."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_numbered(kind.elementType))
+    if isinstance(kind, StructType):
+        return StructType([StructField(str(place), _numbered(field.dataType)) for place, field in enumerate(kind)])
+    return kind
+
+
+def _packed(record: Column, kind: DataType) -> Column:
+    """A whole entry or tree in a form that is cheaper to shuffle, and equal only where the records are equal.
+
+    That form is JSON with numbers for names. JSON turns all bytes that are not UTF-8 into the replacement character,
+    so a record whose text shows one goes along itself.
+    """
+
+    def lossless(text: Column) -> Column:
+        return F.struct(text.alias("text"), F.when(text.contains("\ufffd"), record).alias("record"))
+
+    return F.when(record.isNotNull(), let(F.to_json(record.cast(_numbered(kind))), lossless))
+
+
 def verify(archive: DataFrame, store: CompactStore) -> None:
     """Raise :class:`RestoreError` unless the store gives back each bulletin once, equal in every field, and no other.
 
-    The documents themselves are compared, so the check does not rest on the digests.
+    The documents themselves are compared, so the check does not rest on the digests. Each original is shuffled once,
+    to the task that restores its copy, and only the outcome leaves that task.
     """
+    tree, entry = archive.schema["producttree"].dataType, archive.schema["vulnerability"].dataType.elementType
+    packed_archive = archive.select(
+        *_COPY,
+        _packed(F.col("producttree"), tree).alias("producttree"),
+        F.transform("vulnerability", lambda record: _packed(record, entry)).alias("vulnerability"),
+    )
+    packed_store = store._replace(
+        entries=store.entries.withColumn("content", _packed(F.col("content"), entry)),
+        trees=store.trees.withColumn("content", _packed(F.col("content"), tree)),
+    )
     original, restored = (
-        copies.select("doc_id", F.lit(side).alias("side"), F.struct(*_COPY, *SECTIONS).alias("document"))
-        for side, copies in enumerate([archive, restore(store)])
+        copies.select("doc_id", F.struct(*_COPY, *SECTIONS).alias(side))
+        for side, copies in [("original", packed_archive), ("restored", restore(packed_store))]
     )
-    is_same = F.expr("count(*) = 2 AND sum(side) = 1 AND min(document) = max(document) AS same")
-    differing = original.union(restored).groupBy("doc_id").agg(is_same).where("NOT same")
+    is_same = F.expr("count(*) = 1 AND every(original <=> restored) AS same")
+    differing = original.join(restored, "doc_id", "full").groupBy("doc_id").agg(is_same).where("NOT same")
     count, first = differing.agg(F.count("*"), F.min("doc_id")).first()
     if count:
         raise RestoreError(f"the store does not restore {count} of the bulletins; the first is {first}")
 
 
+@contextmanager
+def _tasks_sized_for(archive: DataFrame, stored_records: int = 0) -> Iterator[None]:
+    """Within the block, a larger archive makes more tasks and not larger ones, which would spill what they sort.
+
+    A split size or an initial number of partitions that the session has chosen stays as it is.
+    """
+    spark = archive.sparkSession
+    records = stored_records + (archive.agg(F.sum(length("vulnerability.CVE") + 1)).first()[0] or 0)
+    tasks = max(math.ceil(records / _RECORDS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": _SPLIT_SIZE,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+    }
+    supplied = supply_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for name in supplied:
+            spark.conf.unset(name)
+
+
 def compact(archive: DataFrame, folder: str) -> CompactStore:
     """Write the archive as a store in ``folder``, which must not hold one yet, and mark it once it is verified."""
-    store = _written(_taken_apart(archive), folder)
-    verify(archive, store)
+    with _tasks_sized_for(archive):
+        store = _written(_taken_apart(archive), folder)
+        verify(archive, store)
     files.touch(archive.sparkSession, f"{folder}/{_VERIFIED}")
     return store
 
@@ -110,9 +173,10 @@ def extend(downloads: DataFrame, folder: str) -> CompactStore:
     spark, addition = downloads.sparkSession, f"{folder}/{_ADDITIONS}/{uuid.uuid4().hex}"
     stored = open_store(spark, folder)
     compared = zip(_taken_apart(downloads), stored, (_ADDRESS, _ADDRESS, ["doc_id"]))
-    added = _written(CompactStore(*(new.join(old, key, "left_anti") for new, old, key in compared)), addition)
-    store = CompactStore(*map(DataFrame.unionByName, stored, added))
-    verify(downloads, store._replace(manifests=store.manifests.join(downloads, "doc_id", "left_semi")))
+    with _tasks_sized_for(downloads, stored.entries.count() + stored.trees.count()):
+        added = _written(CompactStore(*(new.join(old, key, "left_anti") for new, old, key in compared)), addition)
+        store = CompactStore(*map(DataFrame.unionByName, stored, added))
+        verify(downloads, store._replace(manifests=store.manifests.join(downloads, "doc_id", "left_semi")))
     files.touch(spark, f"{addition}/{_VERIFIED}")
     return store
 

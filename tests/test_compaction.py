@@ -1,5 +1,7 @@
 """The compacted store: what it holds, what it gives back, and that damage does not go unnoticed."""
 
+from pathlib import Path
+
 import pyarrow.parquet
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 from patchloom.cli import main
 from patchloom.jobs import compaction
 from patchloom.jobs.compaction import RestoreError, compact, contents, extend, open_store, restore_bulletins, verify
-from tests.builders import TREE, arrow_table, bag, bulletin, entry, frame
+from patchloom.schema import WHOLE_ENTRY
+from patchloom.sources.tables import load_archive
+from tests.builders import TREE, arrow_table, bag, bulletin, entry, frame, write_tables
 
 # Entries that differ only in what is null and what is empty, or in the order of a list.
 LOOKALIKES = [
@@ -72,6 +76,15 @@ DAMAGE = {
     "repeated tree": ("trees", lambda rows: rows.union(rows.where("feed_id = 2"))),
     "lost manifest": ("manifests", lambda rows: rows.where("doc_id <> 4")),
     "other order": ("manifests", lambda rows: rows.withColumn("entry_digests", F.reverse("entry_digests"))),
+    "extra manifest": ("manifests", lambda rows: rows.union(rows.withColumn("doc_id", rows.doc_id + 100))),
+    "repeated empty manifest": ("manifests", lambda rows: rows.union(rows.where("doc_id = 4"))),
+    "empty for null": ("manifests", lambda rows: rows.withColumn("entry_digests", F.nvl("entry_digests", F.array()))),
+    "null for empty notes": (
+        "entries",
+        lambda rows: rows.withColumn(
+            "content", rows.content.withField("Notes", F.expr("if(size(content.Notes) = 0, NULL, content.Notes)"))
+        ),
+    ),
 }
 
 
@@ -82,6 +95,19 @@ def test_a_damaged_store_fails_the_comparison(spark, folder, name, damage):
         verify(frame(spark, "bulletins", ARCHIVE), store._replace(**{name: damage(getattr(store, name))}))
 
 
+def test_bytes_that_are_not_utf8_are_kept_and_compared_exactly(spark, tmp_path):
+    def archive(byte):
+        # Deliberately corrupted text, made up for this test.
+        cve = F.lit(bytes([byte])).cast("string")
+        entries = F.transform("vulnerability", lambda record: record.withField("CVE", cve))
+        return frame(spark, "bulletins", [bulletin(1, [entry("A")])]).withColumn("vulnerability", entries)
+
+    store = compact(archive(0xFE), str(tmp_path))
+    assert store.entries.select(F.hex("content.CVE")).first()[0] == "FE"
+    with pytest.raises(RestoreError, match="does not restore 1 of"):
+        verify(archive(0xFF), store)
+
+
 def test_a_store_that_failed_its_check_cannot_be_opened(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "content_digest", lambda value: F.when(value.isNotNull(), F.lit(b"same")))
     with pytest.raises(RestoreError, match="does not restore"):
@@ -108,3 +134,47 @@ def test_a_store_is_never_overwritten(spark, folder):
     with pytest.raises(AnalysisException, match="already exists"):
         compact(frame(spark, "bulletins", []), folder)
     assert open_store(spark, folder).manifests.count() == len(ARCHIVE)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """Make small tables join by shuffling, as large ones do."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def shuffled_bytes(spark, action):
+    """The size of the shuffle files that ``action`` writes."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    action()
+    return sum(file.stat().st_size for file in shuffle_files() - earlier)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_the_comparison_costs_less_than_three_shuffles_of_the_archive(spark, tmp_path):
+    entries = [entry(f"CVE-{number}", [str(number * step % 997) for step in range(1, 9)]) for number in range(2_000)]
+    copies = [bulletin(doc_id, entries[doc_id::200]) for doc_id in range(200)]
+    archive = load_archive(spark, write_tables(tmp_path / "data", bulletins=copies), WHOLE_ENTRY, tree=True)
+    store = compact(archive, f"{tmp_path}/store")
+    once = shuffled_bytes(spark, archive.repartition("doc_id").toArrow)
+    assert 0 < shuffled_bytes(spark, lambda: verify(archive, store)) < 3 * once
+
+
+def test_a_larger_archive_gets_more_tasks_and_the_session_keeps_its_settings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "_RECORDS_PER_TASK", 10)
+    archive = frame(spark, "bulletins", [bulletin(doc_id, [entry(f"CVE-{doc_id}")]) for doc_id in range(100)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    try:
+        settings = spark.conf.getAll
+        assert len(compact(archive, str(tmp_path)).entries.inputFiles()) > int(settings["spark.sql.shuffle.partitions"])
+        assert spark.conf.getAll == settings
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")

@@ -42,14 +42,24 @@ def _pin_settings(spark: SparkSession, output_dir: str, settings: ReportSettings
     _mark(spark, output_dir, "settings", fingerprint)
 
 
-def _staged(bulletins: DataFrame, months: list[str]) -> DataFrame:
-    """The bulletins of ``months`` in a scratch folder for each, so that a step reads no month but its own.
+def _staged(bulletins: DataFrame, complete: set[str]) -> tuple[list[str], DataFrame]:
+    """The months that are not ``complete``, oldest first, and their bulletins in a scratch folder for each.
 
-    Arranging them while they are still compact also evens out the tasks and keeps a month to a few large files.
+    So a step reads no month but its own. Arranging the bulletins while they are still compact also evens out the
+    tasks and keeps a month to a few large files.
     """
     folder = scratch_folder(bulletins.sparkSession, "backfill-input")
-    replace_months(by_month(bulletins.where(F.col("doc_key").isin(months))), folder, PARQUET, ())
-    return read_months(bulletins.sparkSession, folder, PARQUET, bulletins.schema)
+
+    def stage(rows: DataFrame) -> None:
+        replace_months(rows, folder, PARQUET, ())
+
+    if complete:
+        # Parquet skips row groups by a long list of wanted months, but not by one of unwanted months.
+        months = list(set(months_of(bulletins)) - complete)
+        stage(by_month(bulletins.where(F.col("doc_key").isin(months))))
+    else:
+        months = months_of(by_month(bulletins), during=stage)
+    return sorted(months, key=calendar_order), read_months(bulletins.sparkSession, folder, PARQUET, bulletins.schema)
 
 
 def backfill(
@@ -66,9 +76,9 @@ def backfill(
     """
     spark = bulletins.sparkSession
     _pin_settings(spark, output_dir, settings)
-    pending = sorted(set(months_of(bulletins)) - completed_months(spark, output_dir), key=calendar_order)
     with short_lived():
-        report = build_report(_staged(bulletins, pending), settings)
+        pending, staged = _staged(bulletins, completed_months(spark, output_dir))
+        report = build_report(staged, settings)
         for start in range(0, len(pending), months_per_step):
             months = pending[start : start + months_per_step]
             replace_months(report.where(F.col("doc_key").isin(months)), output_dir, EXACT_CSV, months)

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from patchloom.equivalent_sql import sql_of
 from patchloom.jobs import backfill, reports
@@ -122,6 +123,30 @@ def test_a_backfill_reads_the_archives_bulletins_once_for_all_steps(spark, tmp_p
     assert len(first) == 3 and bag(backfill.report_backfill(spark, data, output)) == first
 
 
+def test_a_new_backfill_reads_each_bulletin_once_and_still_finds_every_month(spark, tmp_path):
+    keys = ["2022-Jan", "2022-Jan", "", "a/b=%41"]
+    documents = [bulletin(1, [entry("A")], doc_key=key) for key in keys] + [bulletin(2, None, doc_key="2022-Feb")]
+    data, output = write_tables(tmp_path / "data", bulletins=documents), str(tmp_path / "output")
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    stored = backfill.backfill(spark.read.parquet(f"{data}/bulletins.parquet").where(counted()), output)
+    assert reads.value == len(documents)
+    assert bag(stored, "doc_key") == Counter((key,) for key in keys)
+    assert backfill.completed_months(spark, output) == {*keys, "2022-Feb"}
+
+
+def test_a_backfill_does_not_file_a_bulletin_without_a_month_under_the_empty_key(spark, tmp_path):
+    documents = [bulletin(1, [entry("A")], doc_key=""), bulletin(2, [entry("B")], doc_key=None)]
+    with pytest.raises(AttributeError):
+        backfill.backfill(frame(spark, "bulletins", documents), str(tmp_path))
+    assert not list(tmp_path.glob("doc_key=*"))
+
+
+def test_a_backfill_of_an_empty_archive_completes_no_month(spark, empty_dir, tmp_path):
+    assert backfill.report_backfill(spark, empty_dir, str(tmp_path)).isEmpty()
+    assert backfill.completed_months(spark, str(tmp_path)) == set()
+
+
 def test_a_stored_report_follows_only_newer_copies(spark, tmp_path):
     stored = StoredReport(spark, str(tmp_path), "doc_id")
 

@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 from patchloom.functions.periods import calendar_order
 from patchloom.plans.flat_tables import load_documents
 from patchloom.plans.report import REPORT_FIELDS, STANDARD_RULES, ReportSettings, build_report
+from patchloom.session import temporary_settings
 from patchloom.sources import files
-from patchloom.sources.month_folders import EXACT_CSV, PARQUET, by_month, months_of, read_months, replace_months
+from patchloom.sources.month_folders import (
+    EXACT_CSV,
+    PARQUET,
+    UNSORTED_WRITES,
+    by_month,
+    months_of,
+    read_months,
+    replace_months,
+)
 from patchloom.sources.scratch import scratch_folder, short_lived
 
 logger = logging.getLogger(__name__)
@@ -81,7 +90,9 @@ def backfill(
         report = build_report(staged, settings)
         for start in range(0, len(pending), months_per_step):
             months = pending[start : start + months_per_step]
-            replace_months(report.where(F.col("doc_key").isin(months)), output_dir, EXACT_CSV, months)
+            # Staging has grouped the bulletins by month, so their far larger report need not be sorted by it again.
+            with temporary_settings(spark, UNSORTED_WRITES):
+                replace_months(report.where(F.col("doc_key").isin(months)), output_dir, EXACT_CSV, months)
             for key in months:
                 _mark(spark, output_dir, "complete", key)
             logger.info("completed %s", ", ".join(months))

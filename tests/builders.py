@@ -8,6 +8,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from io import StringIO
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -145,6 +146,27 @@ def stored_rows():
         yield counts
 
 
+@contextmanager
+def finished_tasks(spark):
+    """Gives a list that gains the metrics of every task that ends within the block, from Spark's event log."""
+    context, jvm, metrics = spark.sparkContext._jsc.sc(), spark._jvm, []
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("tasks", jvm.scala.Option.empty(), place, conf)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield metrics
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "tasks").read_bytes().splitlines())
+        metrics.extend(event["Task Metrics"] for event in events if event["Event"] == "SparkListenerTaskEnd")
+
+
 def run_sql(folder, statement: str) -> pyarrow.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")

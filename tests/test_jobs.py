@@ -18,6 +18,7 @@ from patchloom.plans.report import LEGACY_RULES
 from patchloom.schema import FEED_MONTH
 from patchloom.sources.keyed_table import KeyedTable
 from patchloom.sources.landing import MissingMonthError
+from patchloom.sources.month_folders import UNSORTED_WRITES
 from patchloom.streaming.report import stream_report
 from tests.builders import (
     assert_matches_sql,
@@ -27,6 +28,7 @@ from tests.builders import (
     bulletin,
     csv_rows,
     entry,
+    finished_tasks,
     frame,
     plan_of,
     response,
@@ -135,6 +137,18 @@ def test_a_new_backfill_reads_each_bulletin_once_and_still_finds_every_month(spa
     assert backfill.completed_months(spark, output) == {*keys, "2022-Feb"}
 
 
+def test_a_backfill_writes_its_report_without_holding_it_in_memory(spark, tmp_path):
+    entries = [entry("A", ["100", "200"]), entry("B", ["100", "200"]), entry(None), None]
+    documents = [bulletin(number, entries, doc_key=key) for number, key in enumerate(["2022-Jan", "", "2022-Jan"])]
+    data = write_tables(tmp_path, bulletins=documents)
+    with finished_tasks(spark) as tasks:
+        stored = backfill.report_backfill(spark, data)
+    steps = [task for task in tasks if task["Output Metrics"]["Records Written"] > len(documents)]
+    assert {task["Peak Execution Memory"] for task in steps} == {0}
+    assert not any(spark.conf.get(name, None) for name in UNSORTED_WRITES)
+    assert_matches_sql(stored, backfill.report_backfill, data)
+
+
 def test_a_backfill_does_not_file_a_bulletin_without_a_month_under_the_empty_key(spark, tmp_path):
     documents = [bulletin(1, [entry("A")], doc_key=""), bulletin(2, [entry("B")], doc_key=None)]
     with pytest.raises(AttributeError):

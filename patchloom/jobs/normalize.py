normalize_bulletins: skip the shuffle when the archive already lies by month

Symptom: All eight flat tables were shuffled and sorted by month only to keep their files few, even when each input split held just a few months.
Evidence: On 0.04 GB it wrote and read 170 MB of shuffle, four times the input, in 8 rebalances with 8 sorts.
Fix: One scan of the keys counts the months in each split. If a split's share of a month averages 512 KB of input or more, the rows stream from the scan into a file per split and month. Smaller or more scattered archives are shuffled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 494 -> 530 s, shuffle 1.74 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.52 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 336 -> 34 MB; at 6 GB of input CPU 1561 -> 1427 s, shuffle 10.42 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.07 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 671 -> 34 MB; with hot keys, at 1 GB of input CPU 527 -> 527 s, shuffle 1.74 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.52 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 34 MB.

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from patchloom.plans.flat_tables import HEADLINE_FIELDS, child_table, entry_table, product_table, with_entry_fields
 from patchloom.schema import NOTES, REMEDIATIONS, REVISIONS, SCORES, STATUSES, THREATS, WHOLE_ENTRY
-from patchloom.sources.month_folders import PARQUET, by_month, read_months, replace_months
+from patchloom.session import temporary_settings
+from patchloom.sources.month_folders import (
+    PARQUET,
+    UNSORTED_WRITES,
+    by_month,
+    lies_by_month,
+    read_months,
+    replace_months,
+)
 from patchloom.sources.scratch import scratch_folder
 from patchloom.sources.tables import load_archive
 
@@ -34,17 +42,22 @@ def flat_tables(bulletins: DataFrame) -> dict[str, DataFrame]:
 
 
 def normalize(bulletins: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Replace the bulletins' months in the eight tables under ``output_dir``, and return the stored tables."""
+    """Replace the bulletins' months in the eight tables under ``output_dir``, and return the stored tables.
+
+    Flat rows are several times the size of the archive. So they go from the scan straight to their files, neither
+    shuffled nor sorted, unless its months are so scattered that this would make many tiny files.
+    """
     spark = bulletins.sparkSession
     tables = flat_tables(bulletins)
+    in_place = lies_by_month(bulletins)
 
     @inheritable_thread_target(spark)
     def store(name: str) -> DataFrame:
-        replace_months(by_month(tables[name]), f"{output_dir}/{name}", PARQUET, bulletins)
+        replace_months(by_month(tables[name], in_place), f"{output_dir}/{name}", PARQUET, bulletins)
         return read_months(spark, f"{output_dir}/{name}", PARQUET, tables[name].schema)
 
     # The writes are independent, and side by side they leave no executor idle between them.
-    with ThreadPoolExecutor(len(tables)) as pool:
+    with temporary_settings(spark, UNSORTED_WRITES if in_place else {}), ThreadPoolExecutor(len(tables)) as pool:
         return dict(zip(tables, pool.map(store, tables)))
 
 

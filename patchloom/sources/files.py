@@ -4,7 +4,7 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,6 +41,14 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return False
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are read from, without reading them. One of unknown size counts as 0."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (tables.apply(at).stats().sizeInBytes() for at in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it, unless it exists."""
     file_system, located = _locate(spark, path)

@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when stopped or run again."""
 
 import json
+import random
 from collections import Counter
 from datetime import date
 
@@ -11,16 +12,17 @@ from patchloom.equivalent_sql import sql_of
 from patchloom.jobs import backfill, reports
 from patchloom.jobs.family_export import family_bulletin_export
 from patchloom.jobs.merge import ENTRY_KEY, apply_updates, bulletin_archive_merge, vulnerability_merge
-from patchloom.jobs.normalize import normalize_bulletins
+from patchloom.jobs.normalize import flat_tables, normalize, normalize_bulletins
 from patchloom.jobs.refresh import StoredReport
 from patchloom.jobs.requests import requested_reports
 from patchloom.plans.report import LEGACY_RULES
 from patchloom.schema import FEED_MONTH
 from patchloom.sources.keyed_table import KeyedTable
 from patchloom.sources.landing import MissingMonthError
-from patchloom.sources.month_folders import UNSORTED_WRITES
+from patchloom.sources.month_folders import MIN_SHARE_BYTES, UNSORTED_WRITES
 from patchloom.streaming.report import stream_report
 from tests.builders import (
+    append_rows,
     assert_matches_sql,
     at,
     bag,
@@ -225,6 +227,30 @@ def test_normalizing_again_replaces_the_loaded_months(spark, tmp_path):
     assert scores == {(2, "B", "100"): 1, (2, "B", "200"): 1}
 
 
+def test_large_shares_of_a_month_are_normalized_without_a_shuffle_or_sort(spark, tmp_path):
+    # The note is made-up noise, so that it stays large when compressed.
+    noted = entry("A", ["100", "200"], Notes=[None, {"Value": random.Random(0).randbytes(2 * MIN_SHARE_BYTES).hex()}])
+    odd = [bulletin(2, [None, entry(None)], doc_key=key) for key in ("", "2022-May", None, "2022-May")]
+    for documents in ([bulletin(1, [noted]), *odd], [bulletin(3, None, products=None), bulletin(1, [noted])]):
+        append_rows(tmp_path, "bulletins", documents)
+    bulletins = spark.read.parquet(f"{tmp_path}/bulletins.parquet").drop("fetched_at")
+    with finished_tasks(spark) as tasks:
+        stored = normalize(bulletins, str(tmp_path / "tables"))
+    writes = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert {task["Shuffle Read Metrics"]["Total Records Read"] for task in writes} == {0}
+    assert {task["Peak Execution Memory"] for task in writes} == {0}
+    for name, table in flat_tables(bulletins).items():
+        assert Counter(stored[name].toJSON().collect()) == Counter(table.fillna({"doc_key": ""}).toJSON().collect())
+
+
+def test_scattered_months_are_normalized_into_one_file_each(spark, tmp_path):
+    months = ["2022-Jan", "2022-Feb"]
+    for delivery in range(3):
+        append_rows(tmp_path, "bulletins", [bulletin(delivery, [entry("A")], doc_key=key) for key in months])
+    normalize_bulletins(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert len(list(tmp_path.glob("tables/scores/doc_key=*/*.parquet"))) == len(months)
+
+
 def test_the_family_export_is_a_bulletin_of_that_family_alone(spark, tmp_path):
     entries = [entry("other", ["900"]), entry("mixed", ["200", "900", "200"], Notes=[None, {"Value": "kept"}])]
     documents = [bulletin(1, entries), bulletin(2, None, feed_id=2, products=None)]
